@@ -35,9 +35,9 @@ def from_token(token: Column) -> Column:
     return F.regexp_replace(digits, "(..)(..)(..)", "20$1-$2-$3").try_cast("date")
 
 
-def strict_day(name: str) -> Column:
+def strict_day(text: Column | str) -> Column:
     """The date in a text column if it is exactly a real day written yyyy-MM-dd, else null."""
-    return F.regexp_extract(name, _ISO_DAY, 0).try_cast("date")
+    return F.regexp_extract(text, _ISO_DAY, 0).try_cast("date")
 
 
 def strict_month(name: str) -> Column:

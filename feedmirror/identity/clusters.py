@@ -11,6 +11,7 @@ from feedmirror.functions.aggregates import newest_first, newest_value
 from feedmirror.functions.text import non_empty
 from feedmirror.identity.key_links import document_totals
 from feedmirror.operators.graph import connected_components, follow_to_end, link_by_shared_value, with_component
+from feedmirror.operators.joins import look_up
 from feedmirror.schemas import PERSONAL_DATA, text_schema
 from feedmirror.session import materialize
 
@@ -32,7 +33,7 @@ def document_clusters(versions: DataFrame) -> DataFrame:
         F.count_distinct(non_empty("hash")).alias("n_numbers"),
         F.count_distinct("nk").alias("n_keys"),
     )
-    return clustered.select("hash_dc", "cluster_id").distinct().join(sizes, "cluster_id").select("hash_dc", *sizes.columns)
+    return look_up(clustered.select("hash_dc", "cluster_id").distinct(), sizes, ["cluster_id"])
 
 
 def golden_records(versions: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def key_succession(versions: DataFrame) -> DataFrame:
     """
     ranks = versions.groupBy("nk").agg(F.struct(F.max("insert_date").alias("last_seen"), "nk").alias("rank"))
     numbers = versions.where("hash != ''").select("nk", "hash").distinct()
-    leaders = numbers.join(ranks, "nk").groupBy("hash").agg(F.max("rank").alias("leader"))
-    best_neighbours = numbers.join(leaders, "hash").groupBy("nk").agg(F.max("leader")["nk"].alias("next_nk"))
+    leaders = look_up(numbers, ranks, ["nk"]).groupBy("hash").agg(F.max("rank").alias("leader"))
+    best_neighbours = look_up(numbers, leaders, ["hash"]).groupBy("nk").agg(F.max("leader")["nk"].alias("next_nk"))
     successors = materialize(best_neighbours.where("next_nk != nk"))
     chains = successors.join(follow_to_end(successors).toDF("nk", "current_nk", "n_hops"), "nk")
     return ranks.join(chains, "nk", "left").selectExpr(

@@ -11,6 +11,7 @@ from feedmirror.functions.aggregates import newest_first, newest_value
 from feedmirror.functions.dates import strict_month
 from feedmirror.operators.changes import live
 from feedmirror.operators.history import join_as_of
+from feedmirror.operators.joins import look_up
 from feedmirror.operators.persons import key_link
 from feedmirror.schemas import PAYMENT_KEY
 
@@ -22,18 +23,14 @@ def attach_person_key(payment_mirror: DataFrame, person_mirror: DataFrame) -> Da
         link = F.struct(_newest_key(), F.count_distinct("nk").alias("n_keys"))
         return person_mirror.groupBy(column).agg(link.alias(f"by_{column}"))
 
-    return (
-        live(payment_mirror)
-        .join(links_by("hash_dc"), "hash_dc", "left")
-        .join(links_by("hash").where("hash != ''"), "hash", "left")
-        .selectExpr(
-            *PAYMENT_KEY,
-            "po",
-            "coalesce(by_hash_dc, by_hash).nk AS nk",
-            "CASE WHEN by_hash_dc IS NOT NULL THEN 'document' WHEN by_hash IS NOT NULL THEN 'number'"
-            " ELSE 'none' END AS linked_by",
-            "coalesce(by_hash_dc.n_keys, by_hash.n_keys, 0) AS n_keys",
-        )
+    by_document = look_up(live(payment_mirror), links_by("hash_dc"), ["hash_dc"], "left")
+    linked_by = F.when(F.isnotnull("by_hash_dc"), "document").when(F.isnotnull("by_hash"), "number").otherwise("none")
+    return look_up(by_document, links_by("hash").where("hash != ''"), ["hash"], "left").select(
+        *PAYMENT_KEY,
+        "po",
+        F.expr("coalesce(by_hash_dc.nk, by_hash.nk) AS nk"),
+        linked_by.alias("linked_by"),
+        F.expr("coalesce(by_hash_dc.n_keys, by_hash.n_keys, 0) AS n_keys"),
     )
 
 

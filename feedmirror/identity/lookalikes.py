@@ -8,7 +8,8 @@ from feedmirror.identity.clusters import with_cluster_id
 from feedmirror.models.person_match import MatchModel
 from feedmirror.operators.changes import live
 from feedmirror.operators.graph import connected_components, with_component
-from feedmirror.operators.similar_text import near_texts
+from feedmirror.operators.joins import join_fanning_out, look_up
+from feedmirror.operators.similar_text import in_shared_blocks, near_texts
 from feedmirror.session import materialize
 
 PROFILE_FIELDS = ("nm_f", "nm_i", "nm_o", "ad")
@@ -18,12 +19,13 @@ def probable_double_entries(person_mirror: DataFrame) -> DataFrame:
     """Pairs of live keys with the same address and given name, and surnames at most two edits apart."""
     names = ("nm_f", "nm_i", "ad")
     cleaned = live(person_mirror).select("nk", *(tidy(name).alias(name) for name in names)).dropna()
-    people = materialize(cleaned.select(digest("nm_i", "ad").alias("block"), F.col("nm_f").alias("text"), "nk").distinct())
+    blocked = cleaned.select(digest("nm_i", "ad").alias("block"), F.col("nm_f").alias("text"), "nk")
+    people = materialize(in_shared_blocks(blocked).distinct())
     shared_surnames = people.groupBy("block", "text").count().where("count > 1")
     surname_pairs = near_texts(people).union(shared_surnames.select("block", "text", "text", F.lit(0)))
+    halves = surname_pairs.join(people.toDF("block", "text_a", "one"), ["block", "text_a"])
     return (
-        surname_pairs.join(people.toDF("block", "text_a", "one"), ["block", "text_a"])
-        .join(people.toDF("block", "text_b", "other"), ["block", "text_b"])
+        join_fanning_out(halves, people.toDF("block", "text_b", "other"), ["block", "text_b"])
         .where("IF(distance = 0, one < other, one != other)")
         .groupBy(F.least("one", "other").alias("nk_a"), F.greatest("one", "other").alias("nk_b"))
         .agg(F.min("distance").alias("distance"))
@@ -39,46 +41,43 @@ def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float =
     The unit of comparison is a distinct profile of names and address, however many rows repeat it. Two
     profiles are compared if they differ by a slip in just one field, or if one merely lacks the patronymic.
     """
-    cleaned = versions.select("hash_dc", "hash", *(tidy(name).alias(name) for name in PROFILE_FIELDS))
-    described = materialize(cleaned.distinct())
-    clustered = materialize(
-        with_cluster_id(described, described).select("hash_dc", "cluster_id", F.struct(*PROFILE_FIELDS).alias("profile"))
-    )
-    holders = clustered.where(" AND ".join(f"profile.{name} IS NOT NULL" for name in ("nm_f", "nm_i", "ad")))
-    profiles = materialize(
-        holders.groupBy("profile").agg(
-            F.min("cluster_id").alias("anchor"), (F.min("cluster_id") != F.max("cluster_id")).alias("is_shared")
-        )
-    )
-    accepted = model.score(_candidate_profiles(profiles)).where(F.col("score") >= min_score)
-
-    # All holders of two matching profiles are tied to one of them, which takes one link per holder.
-    ties = accepted.select(F.explode(F.array("person_a", "person_b")).alias("profile"), "anchor", "score")
-    links = materialize(
-        ties.join(holders, "profile").where("cluster_id != anchor").groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))
-    )
+    profile = F.struct(*(tidy(name).alias(name) for name in PROFILE_FIELDS)).alias("profile")
+    described = materialize(with_cluster_id(versions.select("hash_dc", profile).distinct(), versions))
+    links = materialize(_learned_links(described, model, min_score))
     ends = links.select(F.explode(F.array("cluster_id", "anchor")).alias("cluster_id"), "score")
     best_scores = ends.groupBy("cluster_id").agg(F.max("score").alias("match_score"))
 
-    documents = clustered.select("hash_dc", "cluster_id").distinct()
-    resolved = with_component(documents, connected_components(links.drop("score")), "cluster_id", "entity_id")
-    sizes = resolved.groupBy("entity_id").agg(F.expr("count_if(hash_dc = cluster_id) AS n_clusters"))
-    return (
-        resolved.join(sizes, "entity_id")
-        .join(best_scores, "cluster_id", "left")
-        .select("hash_dc", "cluster_id", "entity_id", "n_clusters", "match_score")
+    merged = connected_components(links.drop("score"))
+    sizes = merged.groupBy(F.col("root").alias("entity_id")).agg((F.count("*") + 1).alias("n_clusters"))
+    documents = with_component(described.select("hash_dc", "cluster_id").distinct(), merged, "cluster_id", "entity_id")
+    sized = look_up(documents, sizes, ["entity_id"], "left").fillna({"n_clusters": 1})
+    return look_up(sized, best_scores, ["cluster_id"], "left")
+
+
+def _learned_links(described: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
+    """Tie all holders of two matching profiles to one `anchor` among them, with one link per holder."""
+    holders = described.where("profile.nm_f IS NOT NULL AND profile.nm_i IS NOT NULL AND profile.ad IS NOT NULL")
+    profiles = holders.groupBy("profile").agg(
+        F.min("cluster_id").alias("anchor"), (F.min("cluster_id") != F.max("cluster_id")).alias("is_shared")
     )
+    accepted = model.score(_candidate_profiles(materialize(profiles))).where(F.col("score") >= min_score)
+    ties = accepted.select(F.explode(F.array("person_a", "person_b")).alias("profile"), "anchor", "score")
+    links = holders.join(ties, "profile").where("cluster_id != anchor")
+    return links.groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))
 
 
 def _candidate_profiles(profiles: DataFrame) -> DataFrame:
-    """Pairs `person_a`, `person_b` worth scoring, with the `anchor` cluster of the first."""
+    """Pairs `person_a`, `person_b` worth scoring, with an `anchor` cluster that holds one of them."""
 
     def all_but(name: str) -> Column:
         others = (f"profile.{other}" for other in PROFILE_FIELDS if other != name)
         return F.concat(F.lit(name), digest(*others))
 
-    variations = (F.struct(all_but(name).alias("block"), F.col(f"profile.{name}").alias("text")) for name in PROFILE_FIELDS)
-    keyed = profiles.select(F.inline(F.array(*variations)), "profile", "anchor").where("text IS NOT NULL")
+    def varying(name: str) -> Column:
+        return F.struct(all_but(name).alias("block"), F.col(f"profile.{name}").alias("text"))
+
+    blocked = profiles.select(F.inline(F.array(*map(varying, PROFILE_FIELDS))), "profile", "anchor")
+    keyed = materialize(in_shared_blocks(blocked.where("text IS NOT NULL")))
     with_slip = (
         near_texts(keyed)
         .join(keyed.toDF("block", "text_a", "person_a", "anchor"), ["block", "text_a"])

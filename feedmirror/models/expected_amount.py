@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.functions.dates import strict_month
+from feedmirror.functions.spelling import standard_kind
 from feedmirror.functions.text import non_empty
 from feedmirror.operators.changes import live
-from feedmirror.operators.groups import join_nulls_equal
+from feedmirror.operators.joins import join_nulls_equal, look_up
 from feedmirror.schemas import PAYMENT_KEY
 from feedmirror.session import in_parallel, materialize
 
@@ -30,11 +31,6 @@ _SCOPES = {
     "kind": ("kind",),
     "recipient": ("hash_dc",),
 }
-# Cyrillic capitals that senders mix up with the Latin ones below them.
-_LOOKALIKES = (
-    "АВЕКМНОРСТХ",
-    "ABEKMHOPCTX",
-)
 # Medians are taken on a grid of 0.01%. That bounds their state however large the group, and keeps them exact.
 _GRID_DECIMALS = 4
 
@@ -51,7 +47,7 @@ class AmountModel:
         paid = _with_predictors(live(mirror)).select("hash_dc", "number", "kind", "month", F.asinh("sm").alias("size"))
         paid = materialize(paid)
         usual = paid.groupBy("hash_dc", "kind").agg(_median(F.col("size")).alias("usual"))
-        monthly = paid.join(usual, ["hash_dc", "kind"]).where("month IS NOT NULL").groupBy("kind", "month")
+        monthly = look_up(paid, usual, ["hash_dc", "kind"]).where("month IS NOT NULL").groupBy("kind", "month")
         effects = materialize(monthly.agg(_median(F.expr("size - usual")).alias("effect")))
 
         level = F.expr("size - coalesce(effect, 0)")
@@ -82,7 +78,7 @@ class AmountModel:
 
         # A month that the model has not seen is taken to be like the latest one that it has.
         latest = self.effects.groupBy("kind").agg(F.max_by("effect", "month").alias("latest_effect"))
-        rows = rows.join(self.effects, ["kind", "month"], "left").join(latest, "kind", "left")
+        rows = look_up(rows.join(self.effects, ["kind", "month"], "left"), latest, ["kind"], "left")
         size = F.coalesce(*(f"level_{scope}" for scope in _SCOPES)) + F.coalesce("effect", "latest_effect", F.lit(0))
         overall = self._levels_of("constant").first()
         constant = F.lit(overall.level if overall else 0.0)
@@ -116,8 +112,7 @@ def error_report(predicted: DataFrame, cap: float = ERROR_CAP) -> DataFrame:
 
 
 def _with_predictors(payments: DataFrame) -> DataFrame:
-    kind = non_empty(F.translate(F.upper(F.trim("vd")), *_LOOKALIKES))
-    return payments.withColumns({"number": non_empty("hash"), "kind": kind, "month": strict_month("d")})
+    return payments.withColumns({"number": non_empty("hash"), "kind": standard_kind(), "month": strict_month("d")})
 
 
 def _subject(columns: tuple[str, ...]) -> Column:

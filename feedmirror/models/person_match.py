@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import tidy
@@ -20,7 +20,8 @@ from feedmirror.functions.text import tidy
 COMPARED_FIELDS = ("nm_f", "nm_i", "nm_o", "dc", "ad")
 MATCH_SCORE = 0.5
 
-_OUTCOMES = ("equal", "near", "different")
+# The sign of an edit distance, which Spark gives as -1 beyond the limit.
+_EQUAL, _NEAR, _DIFFERENT = 0, 1, -1
 _NEAR_EDITS = 2
 _REGULARIZATION = 0.01
 _SCORE_DECIMALS = 6
@@ -42,7 +43,7 @@ class MatchModel:
         """
         labelled = _compare(verdicts, fields).withColumn("label", F.expr("double(same_person = 1)"))
         patterns = labelled.dropna(subset="label").groupBy("outcomes", "label").count()
-        training = _encode(patterns.union(_prior(verdicts, len(fields))))
+        training = _encode(patterns.union(_prior(verdicts.sparkSession, len(fields))))
         regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4)
         return cls(regression.fit(training.repartition(1).sortWithinPartitions("outcomes", "label", "count")), fields)
 
@@ -57,13 +58,15 @@ class MatchModel:
         """Add `score`, the estimated chance that both are one person, and `is_match`."""
         predicted = self.regression.transform(_encode(_compare(pairs, self.fields)))
         score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
-        return predicted.select(*pairs.columns, score.alias("score")).withColumn("is_match", F.col("score") >= MATCH_SCORE)
+        scored = predicted.select(*pairs.columns, score.alias("score"))
+        return scored.withColumn("is_match", F.col("score") >= MATCH_SCORE)
 
 
 def with_role(pairs: DataFrame, test_every: int = 5) -> DataFrame:
     """Add `role`. Every fifth reviewed pair is held out as `test`; the others are `train` or `unreviewed`."""
     held_out = F.col("pair_id") % test_every == 0
-    return pairs.withColumn("role", F.when(F.isnull("same_person"), "unreviewed").when(held_out, "test").otherwise("train"))
+    role = F.when(F.isnull("same_person"), "unreviewed").when(held_out, "test").otherwise("train")
+    return pairs.withColumn("role", role)
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -83,21 +86,20 @@ def quality(scored: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `outcomes`, with one entry per field that is null if either side is blank."""
-    edits = {
-        f"edits_{name}": F.levenshtein(tidy(f"person_a.{name}"), tidy(f"person_b.{name}"), _NEAR_EDITS) for name in fields
-    }
-    outcomes = (
-        F.expr(f"CASE WHEN {name} = 0 THEN 'equal' WHEN {name} > 0 THEN 'near' WHEN {name} < 0 THEN 'different' END")
-        for name in edits
-    )
-    return pairs.withColumns(edits).withColumn("outcomes", F.array(*outcomes))
+
+    def outcome(name: str) -> Column:
+        edits = F.levenshtein(tidy(f"person_a.{name}"), tidy(f"person_b.{name}"), _NEAR_EDITS)
+        return F.signum(edits).cast("int")
+
+    return pairs.withColumn("outcomes", F.array(*map(outcome, fields)))
 
 
 def _encode(compared: DataFrame) -> DataFrame:
-    one_hot = F.transform("outcomes", lambda found: F.array(*(found.eqNullSafe(name) for name in _OUTCOMES)))
+    one_hot = F.transform("outcomes", lambda found: F.array(*map(found.eqNullSafe, (_EQUAL, _NEAR, _DIFFERENT))))
     return compared.withColumn("features", array_to_vector(F.flatten(one_hot).cast("array<double>")))
 
 
-def _prior(like: DataFrame, n_fields: int) -> DataFrame:
+def _prior(spark: SparkSession, n_fields: int) -> DataFrame:
     """One vote each for "all equal is a match" and "all different is none", so few verdicts are enough."""
-    return like.sparkSession.range(2).selectExpr(f"array_repeat(IF(id = 1, 'equal', 'different'), {n_fields})", "double(id)", "1L")
+    outcomes = f"array_repeat(IF(id = 1, {_EQUAL}, {_DIFFERENT}), {n_fields})"
+    return spark.range(0, 2, numPartitions=1).selectExpr(outcomes, "double(id)", "1L")

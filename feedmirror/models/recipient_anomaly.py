@@ -7,11 +7,9 @@ negative logarithm of the share of recipients at least as high, and the score is
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from feedmirror.operators.changes import live
-from feedmirror.operators.groups import join_nulls_equal
-from feedmirror.schemas import text_schema
+from feedmirror.operators.joins import join_nulls_equal, look_up
 
 TRAITS = (
     "n_payments",
@@ -23,7 +21,6 @@ TRAITS = (
     "n_other_numbers",
     "n_other_documents",
 )
-TAILS = text_schema(["trait", "step", "surprise"], step=DoubleType(), surprise=DoubleType())
 
 # Traits are compared in steps of 2%, which bounds the model at a few thousand rows per trait.
 _STEP = "rint(log1p(value) * 50) AS step"
@@ -54,9 +51,10 @@ def recipient_traits(payment_mirror: DataFrame, payment_delta: DataFrame, person
     offices = paid.groupBy("hash_dc").agg(F.count_distinct("po").alias("n_offices"))
     changes = payment_delta.where("dws_act IN ('U', 'D')").groupBy("hash_dc").agg(F.count("*").alias("n_log_changes"))
 
-    pairings = person_delta.select("hash_dc", "hash").union(paid.select("hash_dc", "hash")).where("hash != ''").distinct()
+    identifiers = person_delta.select("hash_dc", "hash").union(paid.select("hash_dc", "hash"))
+    pairings = identifiers.where("hash != ''").distinct()
     reach = pairings.groupBy("hash").agg((F.count("*") - 1).alias("other_documents"))
-    papers = pairings.join(reach, "hash").groupBy("hash_dc").agg(
+    papers = look_up(pairings, reach, ["hash"]).groupBy("hash_dc").agg(
         (F.count("*") - 1).alias("n_other_numbers"), F.max("other_documents").alias("n_other_documents")
     )
     traits = amounts.join(offices, "hash_dc").join(changes, "hash_dc", "left").join(papers, "hash_dc", "left")
@@ -81,7 +79,8 @@ def rank_recipients(traits: DataFrame, tails: DataFrame) -> DataFrame:
     # Places come from the few thousand distinct rounded scores, so the recipients are never sorted as a whole.
     ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     places = scores.groupBy("score").count().select("score", (ahead + 1).alias("place"))
-    return traits.join(scores, "hash_dc").join(places, "score").select("hash_dc", "place", "score", "main_reason", *TRAITS)
+    ranked = look_up(traits.join(scores, "hash_dc"), places, ["score"])
+    return ranked.select("hash_dc", "place", "score", "main_reason", *TRAITS)
 
 
 def _steps(traits: DataFrame) -> DataFrame:

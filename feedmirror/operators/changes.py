@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.operators.groups import first_per_key, join_nulls_equal, newest_then, with_group_size
+from feedmirror.operators.groups import first_per_key, newest_then, with_group_size
+from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import PAYMENT_FIELDS, PAYMENT_KEY
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.operators.joins import look_up
 from feedmirror.session import materialize
 
 _LINKS_PER_CHUNK = 500_000
@@ -16,7 +17,7 @@ def link_by_shared_value(rows: DataFrame, node: str, shared: str) -> DataFrame:
     """
     members = rows.where(F.isnotnull(shared)).select(node, shared).distinct()
     smallest = members.groupBy(shared).agg(F.min(node).alias("smallest"), F.count("*").alias("members"))
-    return members.join(smallest.where("members > 1"), shared).select(node, "smallest")
+    return look_up(members, smallest.where("members > 1"), [shared]).select(node, "smallest")
 
 
 def connected_components(edges: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
@@ -63,13 +64,13 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node to the smallest neighbour of the node that it points to."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+    return look_up(links, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all nodes that it points to, to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
+    return look_up(links, lowest, ["node"]).selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -1,10 +1,12 @@
-"""Ranking, counting and joining by key, without ever sending all rows of one key to one task."""
+"""Ranking and counting by key, without ever sending all rows of one key to one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmirror.operators.joins import join_nulls_equal
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -30,21 +32,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on shared column names in which null matches null."""
-    renamed = {key: f"right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `group_size`, the number of rows with the same key.
 
     A windowed count would gather a hot key in one task. These counts are combined before the shuffle, and
-    only repeated keys are joined back, by a join that adaptive execution can split.
+    only repeated keys are joined back. The key's hash leads the join, which makes the sort cheap and keeps a
+    later join on the same key from pinning this one's layout.
     """
-    repeated = rows.groupBy(*keys).agg(F.count("*").alias("group_size")).where("group_size > 1")
-    return join_nulls_equal(rows, repeated, keys, "left").fillna({"group_size": 1})
+    hashed, grouping = rows.withColumn("key_hash", F.xxhash64(*keys)), ["key_hash", *keys]
+    repeated = hashed.groupBy(*grouping).agg(F.count("*").alias("group_size")).where("group_size > 1")
+    return join_nulls_equal(hashed, repeated, grouping, "left").drop("key_hash").fillna({"group_size": 1})
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

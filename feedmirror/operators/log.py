@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.operators.changes import Entity, KeyedEntity, any_changed, as_known, on_load_date
-from feedmirror.operators.groups import first_per_key, join_nulls_equal
+from feedmirror.operators.groups import first_per_key
 from feedmirror.operators.history import validity_periods
+from feedmirror.operators.joins import join_nulls_equal
 
 
 def state_as_of(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str) -> DataFrame:
@@ -66,3 +67,23 @@ def mirror_drift(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) -> Data
             F.col("known_insert_date").alias("mirror_stamp"),
         )
     )
+
+
+def impossible_labels(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) -> DataFrame:
+    """The log entries whose label contradicts the state that their key had just before, with the `problem`.
+
+    An update that shows no change is not among them: the log holds values after nulls were filled in.
+    Nor are keys with a null in them, which are always inserts.
+    """
+    moment, state = [*entity.key, "insert_date"], [*entity.tracked, "deleted_flag"]
+    states = first_per_key(mirror.unionByName(entity.versions(log)), moment, entity.version_order())
+    timeline = Window.partitionBy(*entity.key).orderBy("insert_date")
+    before = states.select(*moment, *(F.lag(name).over(timeline).alias(f"known_{name}") for name in state))
+    was_live, label = F.col("known_deleted_flag").eqNullSafe("N"), F.col("dws_act")
+    problem = (
+        F.when(was_live & (label == "I"), "insert_of_live_row")
+        .when(~was_live & ~label.eqNullSafe("I"), "missing_insert")
+        .when(label.isNull() & any_changed(entity.tracked), "unlabelled_update")
+    )
+    judged = log.join(before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
+    return judged.where("problem IS NOT NULL").distinct()

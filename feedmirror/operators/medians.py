@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.operators.groups import join_nulls_equal
+from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.session import materialize
 
 LARGE_GROUP_ROWS = 10_000

@@ -1,4 +1,4 @@
-"""From raw feed records to staged rows: flatten, check, type, pseudonymise and split."""
+"""From raw feed records to staged rows: flatten, check, type and pseudonymise."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from feedmirror.functions import file_names
 from feedmirror.functions.numbers import finite_number, whole_number
 from feedmirror.functions.pseudonyms import Salt, personal_number
-from feedmirror.schemas import PAYMENT_STAGING, PERSON_STAGING
 
 REQUIRED_FIELDS = ("po", "dc", "sm", "pm")
 
@@ -69,8 +68,3 @@ def add_lineage(records: DataFrame, load_date: Column, system_id: str) -> DataFr
             "deleted_flag": F.lit(False),
         }
     )
-
-
-def split_records(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The payment half, which has no clear personal data, and the person half, which has."""
-    return staged.select(*PAYMENT_STAGING.names), staged.select(*PERSON_STAGING.names)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.operators.joins import join_fanning_out
 from feedmirror.session import materialize
 
 # A pair with similarity 0.85 shares at least one band with probability 0.9987.
@@ -42,11 +43,9 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     copied = sets.groupBy("content").count().where("count > 1")
     equal = copied.selectExpr("content AS content_a", "content AS content_b", "1D AS similarity")
     names = sets.select("content", "name")
+    halves = near.union(equal).join(names.toDF("content_a", "one"), "content_a")
     return (
-        near.union(equal)
-        .join(names.toDF("content_a", "one"), "content_a")
-        .hint("rebalance")
-        .join(names.toDF("content_b", "other"), "content_b")
+        join_fanning_out(halves, names.toDF("content_b", "other"), ["content_b"])
         .where("content_a != content_b OR one < other")
         .selectExpr("least(one, other) AS name_a", "greatest(one, other) AS name_b", "similarity")
     )

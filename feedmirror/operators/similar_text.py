@@ -5,6 +5,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.operators.joins import look_up
+
 MAX_EDITS = 2
 
 _SEGMENTS = 6
@@ -13,6 +15,11 @@ _SEGMENTS = 6
 _GROWTH_AND_SHIFT = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
+def in_shared_blocks(rows: DataFrame) -> DataFrame:
+    """Drop the rows that are alone in their `block`. They are usually most, and cannot have a partner."""
+    return look_up(rows, rows.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
+
+
 def near_texts(rows: DataFrame) -> DataFrame:
     """Pairs of different values of `text` in the same `block` that are at most two edits apart.
 
@@ -23,8 +30,6 @@ def near_texts(rows: DataFrame) -> DataFrame:
     costs a fixed number of rows per text whatever its length or the size of its block.
     """
     texts = rows.select("block", "text").distinct()
-    shared_blocks = texts.groupBy("block").count().where("count > 1")
-    texts = texts.join(shared_blocks, "block", "left_semi")
     shorter = _signatures(texts, _GROWTH_AND_SHIFT[:1]).withColumnRenamed("text", "shorter")
     longer = _signatures(texts, _GROWTH_AND_SHIFT).withColumnRenamed("text", "longer")
     return (

@@ -3,10 +3,13 @@
 A `load` is the name of the partition that the work owns: a load date, or a batch id in a stream.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from feedmirror.operators.changes import Changes
 from feedmirror.runs import Run, stamp_run
 from feedmirror.session import cached, in_parallel
 from feedmirror.sources.store import Branch
@@ -19,12 +22,9 @@ class EmptySnapshot(Exception):
 
 def capture_changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run, load: str) -> None:
     """Write the load's delta and duplicates from one join with the mirror. Other loads' rows stay."""
-    if branch.entity.full_snapshots and staged.isEmpty():
-        raise EmptySnapshot(f"no {branch.entity.name} rows are staged for {load}")
-    changes = branch.entity.capture(staged, mirror, run)
-    outputs = [(branch.delta, changes.delta), (branch.duplicates, changes.duplicates)]
-    with cached(changes.labelled):
-        in_parallel(branch.spark, [partial(table.replace_partition, rows, load) for table, rows in outputs])
+    with _changes(branch, staged, mirror, run) as changes:
+        branch.delta.replace_partition(changes.delta, load)
+        branch.duplicates.replace_partition(changes.duplicates, load)
 
 
 def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> Version:
@@ -32,9 +32,15 @@ def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> Vers
 
     The work always starts from the mirror as it stood before the load, so a repeat gives the same labels.
     """
-    mirror = branch.mirror.read_before(load)
-    capture_changes(branch, staged, mirror, run, load)
-    return branch.mirror.prepare(branch.entity.merge(mirror, branch.delta.read_partitions(load)), load)
+    affected, unaffected = branch.mirror.split_before(load, staged)
+    with _changes(branch, staged, affected, run) as changes:
+        branch.delta.replace_partition(changes.delta, load)
+        merged = branch.entity.merge(affected, branch.delta.read_partitions(load))
+        writes = [
+            partial(branch.mirror.prepare, merged, load, unaffected),
+            partial(branch.duplicates.replace_partition, changes.duplicates, load),
+        ]
+        return in_parallel(branch.spark, writes)[0]
 
 
 def apply_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> None:
@@ -50,3 +56,12 @@ def merge_delta(branch: Branch, delta: DataFrame, run: Run) -> None:
 def rebuild_mirror(branch: Branch, log: DataFrame) -> None:
     """Replace the mirror by what the delta log gives on its own."""
     branch.mirror.replace(branch.entity.rebuild(log))
+
+
+@contextmanager
+def _changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run) -> Iterator[Changes]:
+    if branch.entity.full_snapshots and staged.isEmpty():
+        raise EmptySnapshot(f"no {branch.entity.name} rows are staged for {run.load_date}")
+    changes = branch.entity.capture(staged, mirror, run)
+    with cached(changes.labelled):
+        yield changes

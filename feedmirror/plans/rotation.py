@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.pseudonyms import Salt, personal_number
+from feedmirror.operators.joins import look_up
 from feedmirror.session import cached
 from feedmirror.sources.versioned import VersionedTable
 
@@ -26,7 +27,7 @@ def rotate_salt(
     persons = reduce(DataFrame.union, (table.select("hash_dc", "dc", "hash", "gn") for table in person_tables))
     documents = persons.groupBy("hash_dc").agg(new_salt.hash(F.min("dc")).alias("new_hash_dc"))
     numbers = persons.groupBy("hash").agg(new_salt.hash(F.min(personal_number())).alias("new_hash"))
-    with cached(payments.join(documents, "hash_dc", "left").join(numbers, "hash", "left")) as looked_up:
+    with cached(look_up(look_up(payments, documents, ["hash_dc"], "left"), numbers, ["hash"], "left")) as looked_up:
         known = looked_up.where("new_hash_dc IS NOT NULL")
         version = rotated.prepare(known.withColumns({"hash_dc": F.col("new_hash_dc"), "hash": F.col("new_hash")}))
         quarantine.replace(looked_up.where("new_hash_dc IS NULL"))

@@ -22,17 +22,19 @@ def create_store(
     payment_root: str,
     person_root: str,
     contents: Mapping[str, DataFrame] | None = None,
+    **layout,
 ) -> Store:
     """Declare the eight tables and the key link view, in place of older ones of the same names.
 
     With `contents`, the tables end up holding exactly those rows, and tables that it does not name are empty.
-    Without it, whatever already lies at the two locations stays and becomes visible.
+    Without it, whatever already lies at the two locations stays and becomes visible. `layout` is passed on
+    to `Store.at`.
     """
     if contents is not None:
-        undeclared = Store.at(spark, payment_root, person_root)
+        undeclared = Store.at(spark, payment_root, person_root, **layout)
         empty = {label: no_rows(spark, table.schema) for label, table in undeclared.tables().items()}
         import_tables(undeclared, empty | dict(contents))
-    store = Store.at(spark, payment_root, person_root, database=database)
+    store = Store.at(spark, payment_root, person_root, database=database, **layout)
     catalog.create_database(spark, database, f"{payment_root}/_catalog")
     for branch in store:
         declare_branch(branch)
@@ -63,7 +65,8 @@ def declare_branch(branch: Branch) -> None:
 def declare_dated_table(table: FileTable) -> None:
     name = table.catalog_name
     catalog.declare_table(table.spark, name, table.schema, table.file_format, table.path, table.partition_by)
-    catalog.recover_partitions(table.spark, name)
+    if table.partitions():
+        catalog.recover_partitions(table.spark, name)
 
 
 def declare_duplicates(table: FileTable) -> None:
@@ -74,7 +77,8 @@ def declare_duplicates(table: FileTable) -> None:
 
 
 def declare_mirror(mirror: VersionedTable) -> None:
-    catalog.declare_table(mirror.spark, mirror.catalog_name, mirror.schema, ORC, mirror.current_location())
+    location = mirror.location(mirror.current_version())
+    catalog.declare_table(mirror.spark, mirror.catalog_name, mirror.schema, ORC, location)
 
 
 def declare_key_link(persons: Branch, database: str) -> str:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmirror.operators.changes import PAYMENTS
-from feedmirror.operators.log import mirror_drift
+from feedmirror.operators.log import impossible_labels, mirror_drift
 from feedmirror.reports import load_audits
-from feedmirror.sources.datasets import read_table, read_tables
+from feedmirror.sources.datasets import STORE_TABLES, read_table, read_tables
 
 
 def mirror_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,22 @@ def mirror_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror_drift(PAYMENTS, *read_tables(spark, data_dir, "payment_mirror", "payment_delta"))
 
 
+def payment_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find logged labels that contradict the payment's previous state, and would mislead readers of the log."""
+    return impossible_labels(PAYMENTS, *read_tables(spark, data_dir, "payment_mirror", "payment_delta"))
+
+
+def wrong_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per run, the mirror rows stamped in the future, which no later load can update."""
+    runs, payments, persons = read_tables(spark, data_dir, "load_runs", "payment_mirror", "person_mirror")
+    return load_audits.misdated_rows(runs, {"payment": payments, "person": persons})
+
+
+def source_file_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each source file left in each table, to size the damage when a sender recalls one."""
+    return load_audits.file_footprints({name: read_table(spark, data_dir, name) for name in STORE_TABLES})
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each run wrote to the two logs, including runs that wrote nothing."""
     return load_audits.run_totals(*read_tables(spark, data_dir, "load_runs", "payment_delta", "person_delta"))

@@ -1,6 +1,7 @@
 """What the audit queries return, in DuckDB SQL."""
 
 from feedmirror.queries import sql_fragments as sql
+from feedmirror.sources.datasets import STORE_TABLES
 
 MIRROR_DRIFT_AUDIT = f"""
 SELECT l.hash_dc, l.d, l.vd, l.sm,
@@ -15,6 +16,33 @@ FROM {sql.newest_payments(sql.payment_versions("payment_delta"))} l
 LEFT JOIN payment_mirror m ON {sql.same(sql.KEY, "l", "m")}
 WHERE differing IS DISTINCT FROM ''"""
 
+PAYMENT_LABEL_AUDIT = f"""
+WITH versions AS (FROM payment_mirror UNION ALL FROM {sql.payment_versions("payment_delta")}),
+judged AS (
+    SELECT l.dws_job, l.hash_dc, l.d, l.vd, l.sm, l.insert_date, dws_act,
+           CASE WHEN v.deleted_flag IS DISTINCT FROM 'N' THEN if(dws_act = 'I', NULL, 'missing_insert')
+                WHEN dws_act = 'I' THEN 'insert_of_live_row'
+                WHEN dws_act IS NULL AND NOT ({sql.same("po, pm, hash", "l", "v")}) THEN 'unlabelled_update'
+           END AS problem
+    FROM (SELECT *, row_number() OVER () AS row_id FROM payment_delta WHERE d IS NOT NULL AND vd IS NOT NULL) l
+    LEFT JOIN versions v ON {sql.same(sql.KEY, "l", "v")} AND v.insert_date < l.insert_date
+    QUALIFY row_number() OVER (
+        PARTITION BY row_id
+        ORDER BY v.insert_date DESC, v.po, v.pm, v.hash, v.table_name, v.hash_table, v.deleted_flag) = 1)
+SELECT DISTINCT * FROM judged WHERE problem IS NOT NULL"""
+
+WRONG_CLOCK_AUDIT = """
+SELECT entity, dws_job, started_on::VARCHAR AS load_date, count(*) AS n_rows, max(insert_date) AS blocked_until
+FROM (
+    SELECT 'payment' AS entity, dws_job, insert_date FROM payment_mirror
+    UNION ALL SELECT 'person', dws_job, insert_date FROM person_mirror)
+JOIN (SELECT dws_job, timezone('Europe/Moscow', started_at)::DATE AS started_on FROM load_runs) USING (dws_job)
+WHERE try_cast(insert_date[:10] AS DATE) > started_on + 1 GROUP BY ALL"""
+
+SOURCE_FILE_FOOTPRINT = f"""
+PIVOT ({" UNION ALL ".join(f"SELECT table_name, hash_table, 'n_{name}' AS held FROM {name}" for name in STORE_TABLES)})
+ON held IN ({", ".join(f"'n_{name}'" for name in STORE_TABLES)}) USING count(*)"""
+
 RUN_AUDIT = """
 WITH logged AS (
     SELECT dws_job, 'payment' AS entity, dws_act, table_name FROM payment_delta

@@ -79,7 +79,7 @@ def person_mirror_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all staged payment days in order, and return the deltas of all of them."""
-    payments = scratch.store_holding(spark, data_dir, "payment_mirror").payments
+    payments = scratch.payment_branch(spark, data_dir)
     replay_staged_days(payments, read_table(spark, data_dir, "payment_staging"))
     return payments.delta.read()
 

@@ -5,21 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmirror.identity import timelines
 from feedmirror.operators import log
 from feedmirror.operators.changes import PAYMENTS
+from feedmirror.operators.persons import PERSONS
 from feedmirror.plans.maintenance import restore_mirror
 from feedmirror.queries import scratch
 from feedmirror.queries.defaults import RESTORE_MOMENT, RETRACTED_LOAD
-from feedmirror.schemas import PAYMENT_MIRROR
+from feedmirror.schemas import PAYMENT_MIRROR, PERSON_MIRROR
 from feedmirror.sources.datasets import read_person_versions, read_table, read_tables
 
 
 def payment_mirror_as_of(spark: SparkSession, data_dir: str, moment: str = RESTORE_MOMENT) -> DataFrame:
     """Restore the payment mirror to a past moment, in a table beside the current one."""
     mirror, delta = read_tables(spark, data_dir, "payment_mirror", "payment_delta")
-    restored = scratch.versioned_table(spark, "restored-mirror", PAYMENT_MIRROR)
+    restored = scratch.store(spark).payments.side_table("mirror_restored", PAYMENT_MIRROR)
     restore_mirror(PAYMENTS, mirror, delta, moment, restored)
     return restored.read()
 
 
+def person_mirror_as_of(spark: SparkSession, data_dir: str, moment: str = RESTORE_MOMENT) -> DataFrame:
+    """Restore the person mirror to a past moment, to go with the payment mirror of that moment."""
+    mirror, delta = read_tables(spark, data_dir, "person_mirror", "person_delta")
+    restored = scratch.store(spark).persons.side_table("mirror_restored", PERSON_MIRROR)
+    restore_mirror(PERSONS, mirror, delta, moment, restored)
+    return restored.read()
+
+
 def payment_load_retraction(spark: SparkSession, data_dir: str, load_date: str = RETRACTED_LOAD) -> DataFrame:
     """Work out the repairs that undo one bad load date."""
     mirror, delta = read_tables(spark, data_dir, "payment_mirror", "payment_delta")

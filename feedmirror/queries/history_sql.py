@@ -9,6 +9,12 @@ PAYMENT_MIRROR_AS_OF = f"""
 WITH versions AS (FROM (FROM payment_mirror UNION ALL FROM {_LOGGED}) WHERE insert_date <= '{RESTORE_MOMENT}')
 FROM {sql.newest_payments("versions")}"""
 
+PERSON_MIRROR_AS_OF = f"""
+WITH versions AS (
+    FROM (FROM person_mirror UNION ALL FROM {sql.person_versions("person_delta")})
+    WHERE insert_date <= '{RESTORE_MOMENT}')
+FROM {sql.newest_persons("versions")}"""
+
 PAYMENT_LOAD_RETRACTION = f"""
 WITH kept AS (FROM payment_delta WHERE date != '{RETRACTED_LOAD}'),
 repaired AS {sql.newest_payments("payment_mirror", sql.payment_versions("kept"))},

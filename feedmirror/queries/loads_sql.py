@@ -17,6 +17,8 @@ DAILY_LOAD_PAYMENTS = f"{_DAILY} FROM payment_mirror_1"
 
 DAILY_LOAD_PERSONS = f"{_DAILY} FROM person_mirror_1"
 
+DAILY_LOAD_PERSON_DATABASE = f"{_DAILY} SELECT nk, hash_dc, dws_job, insert_date FROM person_mirror_1"
+
 DAILY_LOAD = f"""
 {_DAILY},
 stored(entity, layer, hash_dc, dws_act) AS (

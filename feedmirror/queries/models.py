@@ -28,8 +28,9 @@ def person_match_model(spark: SparkSession, data_dir: str, model_folder: str | N
 
 def probabilistic_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve documents into entities, joining persons by learned similarity of their names and addresses."""
-    model = person_match.MatchModel.fit(read_table(spark, data_dir, "person_pairs"), PROFILE_FIELDS)
-    return resolve_entities(read_person_versions(spark, data_dir), model)
+    path = f"{work_folder(spark, 'match-model')}/model"
+    person_match.MatchModel.fit(read_table(spark, data_dir, "person_pairs"), PROFILE_FIELDS).save(path)
+    return resolve_entities(read_person_versions(spark, data_dir), person_match.MatchModel.load(path, PROFILE_FIELDS))
 
 
 def expected_amount_model(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:

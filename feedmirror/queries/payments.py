@@ -27,6 +27,11 @@ def cross_document_double_payments(spark: SparkSession, data_dir: str) -> DataFr
     return payments.paid_under_several_documents(read_table(spark, data_dir, "payment_mirror"))
 
 
+def respelled_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find payments that the exact key holds twice because their date or kind was spelled differently."""
+    return payments.paid_under_several_spellings(read_table(spark, data_dir, "payment_mirror"))
+
+
 def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months in which a running payment was skipped."""
     return payments.skipped_months(read_table(spark, data_dir, "payment_mirror"))

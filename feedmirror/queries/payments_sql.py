@@ -1,5 +1,6 @@
 """What the payment reports return, in DuckDB SQL."""
 
+from feedmirror.functions.spelling import CYRILLIC_LOOKALIKES, LATIN_LETTERS
 from feedmirror.queries import sql_fragments as sql
 from feedmirror.queries.defaults import AUDIT_SEED
 
@@ -26,6 +27,13 @@ SELECT hash, d, vd, sm, count(DISTINCT hash_dc) AS n_documents,
 FROM {sql.LIVE_PAYMENTS} WHERE hash != '' AND d != '' AND vd != ''
 GROUP BY hash, d, vd, sm HAVING n_documents > 1"""
 
+RESPELLED_DOUBLE_PAYMENTS = f"""
+SELECT hash_dc, try_strptime(trim(d), ['%Y-%m-%d', '%d.%m.%Y'])::DATE::VARCHAR AS day,
+       translate(upper(trim(vd)), '{CYRILLIC_LOOKALIKES}', '{LATIN_LETTERS}') AS kind, sm,
+       count(*) AS n_spellings, max(insert_date) AS last_seen, sm * (count(*) - 1) AS excess_sm
+FROM {sql.LIVE_PAYMENTS} WHERE length(trim(d)) = 10 AND day IS NOT NULL AND kind != ''
+GROUP BY hash_dc, day, kind, sm HAVING n_spellings > 1"""
+
 PAYMENT_GAPS = f"""
 SELECT hash_dc, vd, month AS paid_before, lead(month) OVER (PARTITION BY hash_dc, vd ORDER BY month) AS paid_after,
        (date_diff('month', (month || '-01')::DATE, (paid_after || '-01')::DATE) - 1)::INTEGER AS n_missing

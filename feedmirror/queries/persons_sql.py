@@ -5,7 +5,8 @@ from feedmirror.schemas import PERSONAL_DATA
 
 PAYMENTS_WITH_PERSON_KEY = f"""
 WITH documents AS (
-    SELECT hash_dc, first(nk ORDER BY insert_date DESC, nk) AS nk, count(DISTINCT nk) AS n FROM person_mirror GROUP BY ALL),
+    SELECT hash_dc, first(nk ORDER BY insert_date DESC, nk) AS nk, count(DISTINCT nk) AS n FROM person_mirror
+    GROUP BY ALL),
 numbers AS (
     SELECT hash, first(nk ORDER BY insert_date DESC, nk) AS nk, count(DISTINCT nk) AS n FROM person_mirror
     WHERE hash != '' GROUP BY ALL)

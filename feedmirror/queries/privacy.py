@@ -28,7 +28,8 @@ def pseudonym_audit(spark: SparkSession, data_dir: str, salt: str = SALT) -> Dat
 
 def salt_rotation(spark: SparkSession, data_dir: str, new_salt: str = NEXT_SALT) -> DataFrame:
     """Write the payment mirror anew under another salt, quarantining payments whose document is unknown."""
-    payments, *persons = read_tables(spark, data_dir, "payment_mirror", "person_mirror", "person_delta", "person_staging")
+    payments = read_table(spark, data_dir, "payment_mirror")
+    persons = read_tables(spark, data_dir, "person_mirror", "person_delta", "person_staging")
     rotated = scratch.versioned_table(spark, "rotated-mirror", PAYMENT_MIRROR)
     quarantine = scratch.versioned_table(spark, "unknown-documents", PAYMENT_MIRROR)
     rotate_salt(payments, persons, Salt(spark, new_salt), rotated, quarantine)

@@ -11,14 +11,16 @@ from pyspark.sql.types import StructType
 from feedmirror.functions.file_names import is_due
 from feedmirror.functions.pseudonyms import Salt
 from feedmirror.plans.ingest import Feed
+from feedmirror.plans.person_database import PersonDatabase
 from feedmirror.plans.setup import import_tables
 from feedmirror.queries import defaults
 from feedmirror.session import runs_locally, work_folder
+from feedmirror.sources.bucketed import suggested_buckets
 from feedmirror.sources.catalog import create_database
 from feedmirror.sources.database import Database
 from feedmirror.sources.datasets import read_table
 from feedmirror.sources.drop_folder import land_files
-from feedmirror.sources.store import Store
+from feedmirror.sources.store import Branch, Store
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import VersionedTable
 
@@ -30,6 +32,11 @@ def store(spark: SparkSession, **layout) -> Store:
     return Store.at(spark, work_folder(spark, "payments"), work_folder(spark, "persons"), **layout)
 
 
+def mirror_buckets(spark: SparkSession, data_dir: str) -> int | None:
+    """How to bucket the data set's payment mirror for a job that meets it more than once."""
+    return suggested_buckets(read_table(spark, data_dir, "payment_mirror"))
+
+
 def store_holding(spark: SparkSession, data_dir: str, *labels: str, **layout) -> Store:
     """A store with just the named tables of the data set in it."""
     filled = store(spark, **layout)
@@ -37,6 +44,11 @@ def store_holding(spark: SparkSession, data_dir: str, *labels: str, **layout) ->
     return filled
 
 
+def payment_branch(spark: SparkSession, data_dir: str, **layout) -> Branch:
+    """The payment tables, holding the data set's mirror and ready to take loads."""
+    return store_holding(spark, data_dir, "payment_mirror", buckets=mirror_buckets(spark, data_dir), **layout).payments
+
+
 def copy_into(target: Store, data_dir: str, *labels: str) -> None:
     import_tables(target, {label: read_table(target.spark, data_dir, label) for label in labels})
 
@@ -70,21 +82,21 @@ def landed_feed(spark: SparkSession, data_dir: str, first_load: str, last_load:
 
 
 @contextmanager
-def relational_database(spark: SparkSession, url: str | None) -> Iterator[Database]:
-    """The database at `url`, or else the one that the session names in `spark.feedmirror.jdbc.url`.
+def person_database(spark: SparkSession, url: str | None) -> Iterator[PersonDatabase]:
+    """Person tables under new names, at `url` or else in the database named by `spark.feedmirror.jdbc.url`.
 
     With neither, a local session gets the Derby engine bundled with Spark, in memory and for this block only.
     No other process can see that one, so a cluster has to name a database.
     """
+    prefix = f"p{uuid.uuid4().hex[:8]}"
     if url := url or spark.conf.get(JDBC_URL_SETTING, None):
-        yield Database(spark, url)
+        yield PersonDatabase(Database(spark, url), prefix)
         return
     if not runs_locally(spark):
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
-    embedded = f"jdbc:derby:memory:feedmirror_{uuid.uuid4().hex}"
     try:
-        yield Database(spark, f"{embedded};create=true")
+        yield PersonDatabase(Database(spark, f"jdbc:derby:memory:{prefix};create=true"), prefix)
     finally:
         # Derby reports a successful drop by raising an exception.
         with suppress(Py4JJavaError):
-            Database(spark, f"{embedded};drop=true").transact()
+            Database(spark, f"jdbc:derby:memory:{prefix};drop=true").transact()

@@ -41,7 +41,8 @@ def finite(column: str) -> str:
     return f"(CASE WHEN isfinite({number}) THEN {number} END)"
 
 
-IS_VALID = f"(dc IS NOT NULL AND {whole('po')} IS NOT NULL AND {whole('pm')} IS NOT NULL AND {finite('sm')} IS NOT NULL)"
+IS_VALID = f"""(dc IS NOT NULL AND {finite("sm")} IS NOT NULL
+    AND {whole("po")} IS NOT NULL AND {whole("pm")} IS NOT NULL)"""
 
 
 def on_date(table: str, run: Run) -> str:

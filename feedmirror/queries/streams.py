@@ -36,7 +36,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, salt: str = SALT) ->
 
 def stream_feed_load_payments(spark: SparkSession, data_dir: str, salt: str = SALT) -> DataFrame:
     """Keep the payment tables current straight from arriving XML files, and return the final mirror."""
-    payments = scratch.store_holding(spark, data_dir, "payment_mirror", partition_by=BY_BATCH).payments
+    payments = scratch.payment_branch(spark, data_dir, partition_by=BY_BATCH)
     job = _feed_stream([payments], salt).load
     replay_with_restart(read_tables(spark, data_dir, "feed_files"), _arrived_since(_MIDDLE_OF_FILES), job)
     return payments.mirror.read()
@@ -52,7 +52,7 @@ def stream_feed_load_persons(spark: SparkSession, data_dir: str, salt: str = SAL
 
 def stream_payment_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the payment log as a stream, and return the mirror that it leads to."""
-    mirror = scratch.store_holding(spark, data_dir, "payment_mirror").payments.mirror
+    mirror = scratch.payment_branch(spark, data_dir).mirror
     job = partial(mirrors.follow_keyed_log, mirror=mirror)
     replay_with_restart(read_tables(spark, data_dir, "payment_delta"), _loaded_since(_MIDDLE_OF_LOG), job)
     return mirror.read()
@@ -69,7 +69,7 @@ def stream_person_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_office_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live totals per office current as payments are inserted, moved and deleted."""
-    payments = scratch.store_holding(spark, data_dir, "payment_mirror").payments
+    payments = scratch.payment_branch(spark, data_dir)
     totals = payments.side_table("office_totals", mirrors.OFFICE_TOTALS)
     job = partial(mirrors.follow_office_totals, mirror=payments.mirror, totals=totals)
     replay_with_restart(read_tables(spark, data_dir, "payment_delta"), _loaded_since(_MIDDLE_OF_LOG), job)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions import file_names
 from feedmirror.functions.dates import BUSINESS_ZONE, local_day, local_stamp, to_token
+from feedmirror.operators.joins import look_up
 from feedmirror.operators.records import with_fault
 from feedmirror.runs import date_range, days_before
 from feedmirror.session import materialize, spread
@@ -40,7 +41,7 @@ def redeliveries(files: DataFrame) -> DataFrame:
     originals = checksums.groupBy("hash_table").agg(
         F.count("*").alias("n_copies"), F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("first_file")
     )
-    return checksums.join(originals, "hash_table").selectExpr(
+    return look_up(checksums, originals, ["hash_table"]).selectExpr(
         "file_name", "hash_table", "n_copies", "first_file", "file_name != first_file AS is_redelivery"
     )
 

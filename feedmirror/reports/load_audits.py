@@ -1,9 +1,12 @@
 """Checks that the loads did what they should."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.dates import local_day
+from feedmirror.functions.dates import local_day, strict_day
 from feedmirror.functions.pseudonyms import Salt, personal_number
 from feedmirror.functions.text import fingerprint
 from feedmirror.operators.changes import PAYMENTS
@@ -46,6 +49,37 @@ def run_totals(runs: DataFrame, payment_delta: DataFrame, person_delta: DataFram
     )
 
 
+def misdated_rows(runs: DataFrame, mirrors: Mapping[str, DataFrame], tolerance_days: int = 1) -> DataFrame:
+    """Per entity and run, the mirror rows stamped more than the tolerance after their run started.
+
+    The newest stamp wins every merge, so a row from a wrong clock blocks all updates until that time has come.
+    """
+    stamps = reduce(
+        DataFrame.union,
+        (rows.select(F.lit(entity).alias("entity"), "dws_job", "insert_date") for entity, rows in mirrors.items()),
+    )
+    started = runs.select("dws_job", local_day("started_at").alias("started_on"))
+    days_ahead = F.datediff(strict_day(F.substring("insert_date", 1, 10)), "started_on")
+    return (
+        stamps.groupBy(*stamps.columns)
+        .count()
+        .join(started, "dws_job")
+        .where(days_ahead > tolerance_days)
+        .groupBy("entity", "dws_job", F.col("started_on").cast("string").alias("load_date"))
+        .agg(F.sum("count").alias("n_rows"), F.max("insert_date").alias("blocked_until"))
+    )
+
+
+def file_footprints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source file, how many rows of each named table stem from it, as columns `n_<name>`."""
+    sources = reduce(
+        DataFrame.union,
+        (rows.select("table_name", "hash_table", F.lit(name).alias("holder")) for name, rows in tables.items()),
+    )
+    counts = (F.count_if(F.col("holder") == name).alias(f"n_{name}") for name in tables)
+    return sources.groupBy("table_name", "hash_table").agg(*counts)
+
+
 def reconcile_staging(payment_staging: DataFrame, person_staging: DataFrame) -> DataFrame:
     """Per load date and file, whether both branches staged the same number of rows for every document."""
     grain = ["date", "table_name", "hash_dc"]
@@ -75,10 +109,10 @@ def duplicate_conflicts(payment_staging: DataFrame) -> DataFrame:
         F.when(F.min(tracked) == F.max(tracked), "repeat").otherwise("conflict").alias("kind"),
         (F.min("table_name") != F.max("table_name")).alias("cross_file"),
     )
-    return (
-        groups.where("size > 1")
-        .groupBy("date", "kind", "cross_file")
-        .agg(F.count("*").alias("n_groups"), F.sum("size").alias("n_rows"), F.expr("sum(sm * (size - 1)) AS dropped_sm"))
+    return groups.where("size > 1").groupBy("date", "kind", "cross_file").agg(
+        F.count("*").alias("n_groups"),
+        F.sum("size").alias("n_rows"),
+        F.expr("sum(sm * (size - 1)) AS dropped_sm"),
     )
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, newest_value
 from feedmirror.functions.dates import strict_month
+from feedmirror.functions.spelling import standard_day, standard_kind
 from feedmirror.operators.changes import live
-from feedmirror.operators.groups import ascending, join_nulls_equal, top_per_key
+from feedmirror.operators.groups import ascending, top_per_key
+from feedmirror.operators.joins import join_nulls_equal, look_up
 from feedmirror.operators.medians import with_group_median
 from feedmirror.schemas import PAYMENT_KEY
 
@@ -54,7 +56,7 @@ def corrections(mirror: DataFrame) -> DataFrame:
         .selectExpr(*payment, "n_amounts", "latest.sm AS latest_sm", "latest.insert_date AS latest_stamp")
     )
     # The other amounts are summed on their own: subtracting a huge latest amount from a total would lose them.
-    superseded = rows.join(corrected, payment).where("sm != latest_sm")
+    superseded = look_up(rows, corrected, payment).where("sm != latest_sm")
     return superseded.groupBy(*corrected.columns).agg(F.sum("sm").alias("superseded_sm"))
 
 
@@ -72,6 +74,17 @@ def paid_under_several_documents(mirror: DataFrame) -> DataFrame:
     return groups.where("n_documents > 1").withColumn("excess_sm", F.expr("sm * (n_documents - 1)"))
 
 
+def paid_under_several_spellings(mirror: DataFrame) -> DataFrame:
+    """The same payment held more than once because its date or kind was written in different ways."""
+    standard = live(mirror).select(
+        "hash_dc", standard_day().cast("string").alias("day"), standard_kind().alias("kind"), "sm", "insert_date"
+    )
+    groups = standard.dropna().groupBy("hash_dc", "day", "kind", "sm").agg(
+        F.count("*").alias("n_spellings"), F.max("insert_date").alias("last_seen")
+    )
+    return groups.where("n_spellings > 1").withColumn("excess_sm", F.expr("sm * (n_spellings - 1)"))
+
+
 def skipped_months(mirror: DataFrame) -> DataFrame:
     """Each stretch of unpaid months between two paid months of a series."""
     paid = live(mirror).select(*SERIES, strict_month("d").alias("paid_before")).distinct().dropna(subset="paid_before")
@@ -110,7 +123,9 @@ def audit_sample(mirror: DataFrame, seed: str, per_office: int = 20) -> DataFram
 
 def singling_out_risk(mirror: DataFrame, safe_size: int = 5) -> DataFrame:
     """Per office, how many payments share their kind and date with fewer than `safe_size` recipients."""
-    cells = live(mirror).groupBy("po", "vd", "d").agg(F.count("*").alias("rows"), F.count_distinct("hash_dc").alias("size"))
+    cells = live(mirror).groupBy("po", "vd", "d").agg(
+        F.count("*").alias("rows"), F.count_distinct("hash_dc").alias("size")
+    )
 
     def rows_in_cells_below(size: int) -> Column:
         return F.sum(F.when(F.col("size") < size, F.col("rows")).otherwise(0))

@@ -23,6 +23,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -79,6 +80,11 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
     return [future.result() for future in futures]
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, from Spark's listing and without a job."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has too few splits to occupy the cluster; leave a large one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

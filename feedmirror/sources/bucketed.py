@@ -1,0 +1,76 @@
+"""A mirror so much larger than its loads that it must not be shuffled for them."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from feedmirror.functions.text import fingerprint
+from feedmirror.session import materialize, scan_bytes
+from feedmirror.sources.catalog import declare_table
+from feedmirror.sources.filesystem import Folder
+from feedmirror.sources.tables import ORC
+from feedmirror.sources.versioned import Version, VersionedTable
+
+_BYTES_PER_BUCKET = 256 << 20
+_FEWEST_BUCKETS = 8
+_MOST_BUCKETS = 100_000
+
+
+def suggested_buckets(scan: DataFrame) -> int | None:
+    """A bucket count for a table of this size, or None if it is small enough to shuffle."""
+    count = scan_bytes(scan) // _BYTES_PER_BUCKET
+    return min(count, _MOST_BUCKETS) if count >= _FEWEST_BUCKETS else None
+
+
+@dataclass(frozen=True, kw_only=True)
+class BucketedTable(VersionedTable):
+    """A versioned table bucketed by a hash of its key.
+
+    A load sends only its own key hashes to the buckets. The rows that they hit are compared and merged as
+    usual, and all others stream from the old files to the new ones. A collision merely adds a row to the
+    first kind. The hash is a stored column because Spark cannot use buckets on a floating-point key.
+    """
+
+    key: tuple[str, ...]
+    buckets: int
+
+    def split_before(self, load: str, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        location = self.location(self.version_before(load))
+        if not Folder(self.spark, location).child(self._layout_marker).exists():
+            return super().split_before(load, rows)
+        with self._catalog_entry() as name:
+            schema = self._hashed(self.read_before(load)).schema
+            declare_table(self.spark, name, schema.toNullable(), ORC, location, bucket_by=("key_hash", self.buckets))
+            state = self.spark.table(name)
+        hit = materialize(self._hashed(rows).select("key_hash").distinct()).hint("shuffle_hash")
+        affected = state.join(hit, "key_hash", "left_semi").to(self.schema)
+        return materialize(affected), state.join(hit, "key_hash", "left_anti")
+
+    def _write(self, version: Version, rows: DataFrame, unaffected: DataFrame | None) -> None:
+        placed = self._hashed(rows.to(self.schema)).repartition(self.buckets, "key_hash")
+        whole = placed if unaffected is None else placed.unionByName(unaffected)
+        with self._catalog_entry() as name:
+            whole.write.bucketBy(self.buckets, "key_hash").saveAsTable(name, ORC, path=self.location(version))
+        Folder(self.spark, self.location(version)).add_marker(self._layout_marker)
+
+    @property
+    def _layout_marker(self) -> str:
+        """A state without this marker was written or rewritten otherwise; the next load buckets it afresh."""
+        return f"_buckets_{self.buckets}"
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_hash", fingerprint(*self.key))
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark reads and writes buckets only through a catalog table, so each use gets a short-lived one."""
+        name = f"feedmirror_buckets_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -24,11 +24,15 @@ def declare_table(
     location: str,
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
+    bucket_by: tuple[str, int] | None = None,
 ) -> None:
     """Declare a table over a folder, in place of any older table of that name."""
     clauses = [f"USING {file_format}", f"LOCATION {_literal(location)}"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(qualified_name, partition_by))})")
+    if bucket_by:
+        column, count = bucket_by
+        clauses.append(f"CLUSTERED BY ({qualified_name(column)}) INTO {count} BUCKETS")
     if options:
         clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
     Folder(spark, location).create()

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions import file_names
 from feedmirror.runs import days_before
+from feedmirror.session import scan_bytes
 from feedmirror.sources.filesystem import Folder, listed_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BYTES_PER_TASK = 128 << 20
 
 # Characters that a Hadoop file name cannot hold, and the escape sign itself.
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
@@ -28,7 +30,9 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     paths = pa.array([unquote(uri) for uri in listed_files(scan)], pa.string())
     listed = spark.createDataFrame(pa.table({"path": paths})).select(_name_of("path").alias("file_name"))
     empty = listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    # Spark gives a task only some thirty files however small they are, and each task writes files of its own.
+    tasks = max(spark.sparkContext.defaultParallelism, scan_bytes(scan) // _BYTES_PER_TASK)
+    return files.coalesce(tasks).unionByName(empty.coalesce(1), allowMissingColumns=True)
 
 
 def select_files(

@@ -61,5 +61,5 @@ class Folder:
 
 def listed_files(scan: DataFrame) -> list[str]:
     """`scan.inputFiles()`, fetched from the JVM in one call instead of one call per file."""
-    java = scan.sparkSession._jvm.java
-    return java.lang.String.join(" ", java.util.Arrays.asList(scan._jdf.inputFiles())).split()
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join(" ", scan._jdf.inputFiles()).split()

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from feedmirror import schemas
 from feedmirror.operators.changes import PAYMENTS, Entity
 from feedmirror.operators.persons import PERSONS
+from feedmirror.sources.bucketed import BucketedTable
 from feedmirror.sources.catalog import qualified_name
 from feedmirror.sources.tables import AVRO, ORC, FileTable
 from feedmirror.sources.versioned import VersionedTable
@@ -56,10 +57,17 @@ class Branch:
         staging_format: str = ORC,
         partition_by: tuple[str, ...] = BY_DATE,
         database: str | None = None,
+        buckets: int | None = None,
     ) -> Branch:
+        """`buckets` is for the large mirror of a `KeyedEntity` whose loads are not full snapshots."""
+        if buckets and entity.full_snapshots:
+            raise ValueError("a full snapshot affects every row, so its mirror cannot be bucketed")
+
         def table(layer: str, schema: StructType) -> FileTable | VersionedTable:
             label = f"{entity.name}_{layer}"
             path, catalog_name = f"{root}/{label}", database and qualified_name(database, label)
+            if layer == "mirror" and buckets:
+                return BucketedTable(spark, path, schema, catalog_name, key=entity.key, buckets=buckets)
             if layer == "mirror":
                 return VersionedTable(spark, path, schema, catalog_name)
             stored = schemas.with_text_columns(schema, partition_by)
@@ -96,11 +104,12 @@ class Store(NamedTuple):
         database: str | None = None,
         full_snapshots: bool = False,
         partition_by: tuple[str, ...] = BY_DATE,
+        buckets: int | None = None,
     ) -> Store:
         """Open a store without touching it; a table that was never written reads as empty.
 
         With `database`, writes keep the catalog tables made by `create_store` current. A store that a stream
-        fills is partitioned `BY_BATCH`.
+        fills is partitioned `BY_BATCH`. With `buckets`, loads do not shuffle the payment mirror.
         """
         shorter, longer = sorted((root.rstrip("/") + "/" for root in (payment_root, person_root)), key=len)
         if longer.startswith(shorter):
@@ -108,7 +117,7 @@ class Store(NamedTuple):
         payments, persons = (replace(entity, full_snapshots=full_snapshots) for entity in (PAYMENTS, PERSONS))
         layout = {"partition_by": partition_by, "database": database}
         return cls(
-            Branch.at(spark, payment_root, payments, _PAYMENT_SCHEMAS, staging_format=AVRO, **layout),
+            Branch.at(spark, payment_root, payments, _PAYMENT_SCHEMAS, staging_format=AVRO, buckets=buckets, **layout),
             Branch.at(spark, person_root, persons, _PERSON_SCHEMAS, **layout),
         )
 

@@ -73,11 +73,6 @@ class FileTable:
         start = f"{self.partition_by[0]}="
         return sorted(unquote(name[len(start) :]) for name in self._folder.names() if name.startswith(start))
 
-    def create(self, rows: DataFrame) -> None:
-        """Write a table that must not exist yet."""
-        self._writer(rows).mode("errorifexists").save(self.path)
-        self._refresh_catalog()
-
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.path)
         self._refresh_catalog()
@@ -149,14 +144,14 @@ class FileTable:
         if not present:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
-        return reader.load(present).select(*self.schema.names)
+        return reader.load(present).to(self.schema.toNullable())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.file_format != AVRO:
-            return rows.select(*self.schema.names).write.format(self.file_format).partitionBy(*self.partition_by)
+            return rows.to(self.schema).write.format(self.file_format).partitionBy(*self.partition_by)
         # An Avro file holds all declared fields, so each partition column is also written into the file.
-        fields = [F.col(name).alias(f"field_{name}") for name in self.schema.names]
-        writer = rows.select(*fields, *self.partition_by).write.format(AVRO).partitionBy(*self.partition_by)
+        fields = [f"`{name}` AS `field_{name}`" for name in self.schema.names]
+        writer = rows.selectExpr(*fields, *self.partition_by).write.format(AVRO).partitionBy(*self.partition_by)
         return writer.options(avroSchema=avro_schema(self.schema), positionalFieldMatching=True)
 
     def _refresh_catalog(self) -> None:

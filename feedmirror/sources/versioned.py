@@ -59,30 +59,37 @@ class VersionedTable:
         """The published versions, oldest first."""
         return sorted(Version.parse(unquote(name)) for name in self._markers.names())
 
+    def current_version(self) -> Version:
+        return max(self.versions(), default=_NOTHING_YET)
+
+    def version_before(self, load: str) -> Version:
+        """What a load starts from. Only the newest load can be repeated: an older one would undo later ones."""
+        versions = self.versions()
+        if versions and versions[-1].last_load > load:
+            raise LoadOutOfOrder(f"cannot apply {load}: {self.path} already includes {versions[-1].last_load}")
+        return max((version for version in versions if version.last_load < load), default=_NOTHING_YET)
+
     def last_load(self) -> str:
-        return max(self.versions(), default=_NOTHING_YET).last_load
+        return self.current_version().last_load
 
     def read(self) -> DataFrame:
-        return self._read_newest(self.versions())
+        return self._read(self.current_version())
 
     def read_before(self, load: str) -> DataFrame:
-        """The table as it stood before a load."""
-        self.require_not_past(load)
-        return self._read_newest([version for version in self.versions() if version.last_load < load])
+        return self._read(self.version_before(load))
 
-    def require_not_past(self, load: str) -> None:
-        """Only the newest load can be repeated: an older one would silently undo those after it."""
-        if (last_load := self.last_load()) > load:
-            raise LoadOutOfOrder(f"cannot apply {load}: {self.path} already includes {last_load}")
+    def split_before(self, load: str, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The state before a load in two parts: what its `rows` may affect, and any rest for `prepare`."""
+        return self.read_before(load), None
 
-    def replace(self, rows: DataFrame, last_load: str | None = None) -> None:
-        self.publish(self.prepare(rows, last_load))
+    def replace(self, rows: DataFrame, last_load: str | None = None, unaffected: DataFrame | None = None) -> None:
+        self.publish(self.prepare(rows, last_load, unaffected))
 
-    def prepare(self, rows: DataFrame, last_load: str | None = None) -> Version:
+    def prepare(self, rows: DataFrame, last_load: str | None = None, unaffected: DataFrame | None = None) -> Version:
         """Write the next state without showing it to readers."""
         number = max((version.number for version in self._written()), default=0) + 1
         version = Version(number, self.last_load() if last_load is None else last_load)
-        FileTable(self.spark, self.location(version), self.schema).create(rows)
+        self._write(version, rows, unaffected)
         return version
 
     def publish(self, version: Version) -> None:
@@ -93,21 +100,15 @@ class VersionedTable:
     def location(self, version: Version) -> str:
         return f"{self.path}/version={version.name}"
 
-    def current_location(self) -> str:
-        return self.location(max(self.versions(), default=_NOTHING_YET))
-
     def all_states(self) -> FileTable:
         """Every written state, published or not, as one table partitioned by `version`."""
         return FileTable(self.spark, self.path, with_text_columns(self.schema, ["version"]), ("version",))
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last load need, for a retention job to remove."""
-        versions = self.versions()
-        if not versions:
-            return []
-        current = versions[-1]
-        needed = [version for version in versions if version.last_load < current.last_load][-1:]
-        return [self.location(old) for old in self._written() if old < current and old not in needed]
+        current = self.current_version()
+        needed = self.version_before(current.last_load)
+        return [self.location(version) for version in self._written() if version < current and version != needed]
 
     @property
     def _markers(self) -> Folder:
@@ -116,7 +117,11 @@ class VersionedTable:
     def _written(self) -> list[Version]:
         return [Version.parse(name) for name in self.all_states().partitions()]
 
-    def _read_newest(self, versions: list[Version]) -> DataFrame:
-        if not versions:
+    def _read(self, version: Version) -> DataFrame:
+        if version == _NOTHING_YET:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).orc(self.location(versions[-1]))
+        return self.spark.read.schema(self.schema).orc(self.location(version))
+
+    def _write(self, version: Version, rows: DataFrame, unaffected: DataFrame | None) -> None:
+        whole = rows if unaffected is None else rows.unionByName(unaffected)
+        whole.to(self.schema).write.orc(self.location(version))

@@ -26,7 +26,9 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call `handle` with each batch's rows and its id, padded so that ids order as text."""
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmirror.operators.changes import PAYMENTS
-from feedmirror.operators.groups import join_nulls_equal
+from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.runs import USUAL_START_TIME
 from feedmirror.schemas import PAYMENT_DELTA, PAYMENT_KEY, text_schema, with_text_columns
 from feedmirror.session import in_parallel
@@ -65,4 +65,5 @@ def _before(table: FileTable, batch: str) -> DataFrame:
 
 def _append_unseen(table: FileTable, rows: DataFrame, batch: str) -> None:
     seen = _before(table, batch)
-    table.replace_partition(join_nulls_equal(rows.select(*seen.columns).distinct(), seen, seen.columns, "left_anti"), batch)
+    unseen = join_nulls_equal(rows.select(*seen.columns).distinct(), seen, seen.columns, "left_anti")
+    table.replace_partition(unseen, batch)

@@ -1,5 +1,7 @@
 """Follow a delta log and keep a mirror current, whatever order its rows come in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +23,7 @@ def follow_keyed_log(
     log: DataFrame, mirror: VersionedTable, schedule: Schedule, entity: KeyedEntity = PAYMENTS
 ) -> StreamingQuery:
     """Upsert each batch. Tombstones stay, so an older row that comes late cannot revive its key."""
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        mirror.replace(entity.merge(mirror.read_before(batch), rows), batch)
-
-    return schedule.start(log, handle)
+    return schedule.start(log, partial(_upsert, entity, mirror))
 
 
 def follow_office_totals(
@@ -38,7 +36,7 @@ def follow_office_totals(
     """
 
     def handle(rows: DataFrame, batch: str) -> None:
-        mirror.replace(PAYMENTS.merge(mirror.read_before(batch), rows), batch)
+        _upsert(PAYMENTS, mirror, rows, batch)
         offices = live(mirror.read()).groupBy("po")
         totals.replace(offices.agg(F.count("*").alias("n_payments"), F.sum("sm").alias("total_sm")), batch)
 
@@ -61,3 +59,8 @@ def follow_person_log(
             mirror.replace(current_persons(winners), batch)
 
     return schedule.start(log, handle)
+
+
+def _upsert(entity: KeyedEntity, mirror: VersionedTable, rows: DataFrame, batch: str) -> None:
+    affected, unaffected = mirror.split_before(batch, rows)
+    mirror.replace(entity.merge(affected, rows), batch, unaffected)

@@ -10,7 +10,9 @@ from feedmirror.session import in_parallel, work_folder
 from feedmirror.streaming.batches import Schedule
 
 
-def replay_with_restart(tables: Sequence[DataFrame], before_restart: Column, start: Callable[..., StreamingQuery]) -> None:
+def replay_with_restart(
+    tables: Sequence[DataFrame], before_restart: Column, start: Callable[..., StreamingQuery]
+) -> None:
     """Deliver the rows that meet the condition, let the job finish and stop, then do the same with the rest.
 
     `start` is called with one stream per table and a `schedule`. Both calls share one checkpoint.

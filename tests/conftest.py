@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from feedmirror.session import build_session
+from tests.odd_data import write_odd_data_set
+
+# The tests run many tiny jobs, for which the optimising JIT compiler only costs time.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +17,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        # Far from both UTC and the feed's zone, so that any reliance on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.system.home={home}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -26,3 +32,25 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd-data")
+    write_odd_data_set(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)

@@ -1,5 +1,6 @@
 """DuckDB over a data set, as an independent check on the Spark results."""
 
+import atexit
 import hashlib
 import math
 from functools import cache
@@ -9,7 +10,6 @@ from xml.parsers.expat import ExpatError
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from feedmirror.schemas import RECORD_FIELDS
 
@@ -23,6 +23,7 @@ _XML_ROWS = pa.schema(
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The data set's tables as views, plus the function `sha512` and the table `xml_rows`."""
     connection = duckdb.connect()
+    atexit.register(connection.close)
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
@@ -37,9 +38,9 @@ def fetch(data_dir: str, statement: str) -> list[tuple]:
     return connect(data_dir).execute(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:
     """Same columns, types and rows in any order. Only floating-point values may differ, in the last digits."""
-    actual, expected = result.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
+    expected = connect(data_dir).sql(statement).to_arrow_table()
     assert sorted(actual.column_names) == sorted(expected.column_names)
     expected = expected.select(actual.column_names)
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
