@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from feedmirror.functions.pseudonyms import Salt
+from feedmirror.plans.ingest import Feed
 from feedmirror.session import build_session
+from feedmirror.sources.store import Store
 from tests.odd_data import write_odd_data_set
 
 # The tests run many tiny jobs, for which the optimising JIT compiler only costs time.
@@ -54,3 +57,16 @@ def configure(spark):
     yield change
     for name, value in previous.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store.at(spark, str(tmp_path / "payments"), str(tmp_path / "persons"))
+
+
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    folder = tmp_path / "drop folder"
+    folder.mkdir()
+    # A made-up salt.
+    return Feed(str(folder), Salt(spark, "test-salt"), "test_feed")
