@@ -10,10 +10,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.operators.groups import first_per_key, newest_then, with_group_size
+from feedmirror.operators.groups import find_hot_keys, first_per_key, newest_then, with_group_size
 from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import PAYMENT_FIELDS, PAYMENT_KEY
@@ -93,14 +93,28 @@ class KeyedEntity(Entity):
         return matched.withColumn("dws_act", F.when(is_insert(), "I").when(is_update, "U"))
 
     def capture(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
+        """Ordinary keys are joined, counted and ranked on one shuffle. Hot keys are kept out of that window."""
         sent = stamp_run(staged, run).select(*AUDIT_COLUMNS, *self.fields)
         columns = ["dws_job", "dws_act", "insert_date", *self.fields, "date"]
-        matched = self.match(with_group_size(sent, self.key), mirror)
-        labelled = fill_from_known(matched, self.values).select(*columns, "group_size")
-
-        duplicates = labelled.where("group_size > 1").select(*columns)
         order = newest_then(*(name for name in self._ties if name in self.fields), "dws_act")
-        delta = labelled.where("group_size = 1").select(*columns).union(first_per_key(duplicates, self.key, order))
+
+        def label(rows: DataFrame, known: DataFrame) -> DataFrame:
+            return fill_from_known(self.match(rows, known), self.values)
+
+        is_hot = find_hot_keys(sent, self.key)
+        rivals = Window.partitionBy(*self.key).orderBy(*order)
+        all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        labelled = label(sent if is_hot is None else sent.where(~is_hot), mirror).select(
+            *columns, F.count("*").over(all_rivals).alias("group_size"), F.row_number().over(rivals).alias("place")
+        )
+        if is_hot is not None:
+            crowds = label(with_group_size(sent.where(is_hot), self.key), mirror.where(is_hot))
+            labelled = labelled.union(crowds.select(*columns, "group_size", F.lit(None)))
+
+        duplicates = labelled.where("group_size > 1").drop("group_size", "place")
+        delta = labelled.where("place = 1").drop("group_size", "place")
+        if is_hot is not None:
+            delta = delta.union(first_per_key(labelled.where("place IS NULL").select(*columns), self.key, order))
         if self.full_snapshots:
             delta = delta.union(vanished(sent, mirror, self.key, run).select(*columns))
         return Changes(labelled, delta, duplicates)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.operators.joins import look_up
-from feedmirror.session import materialize
+from feedmirror.session import materialize, scan_bytes
 
 _LINKS_PER_CHUNK = 500_000
+_BYTES_PER_TASK = 32 << 20
 _JUMPS_PER_PASS = 3
 
 
@@ -28,12 +29,13 @@ def connected_components(edges: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
     the links that it happens to hold, as a combiner would.
     """
     ends = edges.toDF("a", "b").where("a != b")
-    links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     while True:
-        links = materialize(_shorten_within_tasks(links.distinct(), links_per_chunk))
+        links = materialize(_shorten_within_tasks(links, links_per_chunk))
         if _forms_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        # The fuller the tasks, the more they can shorten.
+        links = _small_star(_large_star(links)).distinct().coalesce(scan_bytes(links) // _BYTES_PER_TASK + 1)
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:

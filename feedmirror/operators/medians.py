@@ -5,41 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmirror.operators.groups import HOT_KEY_ROWS, find_hot_keys
 from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.session import materialize
 
-LARGE_GROUP_ROWS = 10_000
 
-
-def with_group_median(
-    rows: DataFrame, keys: Sequence[str], value: str, large_group_rows: int = LARGE_GROUP_ROWS
-) -> DataFrame:
+def with_group_median(rows: DataFrame, keys: Sequence[str], value: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add `group_size` and the exact `median` of a never-null column. Null keys are equal.
 
     Spark's median holds a whole group in one task, so it is used only for groups counted to be small.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    large = materialize(sizes.where(F.col("group_size") > large_group_rows))
-    any_large = not large.isEmpty()
-    small_rows = join_nulls_equal(rows, large, keys, "left_anti") if any_large else rows
     group = Window.partitionBy(*keys)
-    result = small_rows.withColumns({"group_size": F.count("*").over(group), "median": F.median(value).over(group)})
-    if any_large:
-        medians = _medians_by_range(join_nulls_equal(rows, large, keys), keys, value)
-        result = result.unionByName(join_nulls_equal(rows, medians, keys))
-    return result
+    windowed = {"group_size": F.count("*").over(group), "median": F.median(value).over(group)}
+    is_hot = find_hot_keys(rows, keys, hot_rows)
+    if is_hot is None:
+        return rows.withColumns(windowed)
+    hot = rows.where(is_hot)
+    with_sliced_median = join_nulls_equal(hot, _medians_by_range(hot, keys, value), keys)
+    return rows.where(~is_hot).withColumns(windowed).unionByName(with_sliced_median)
 
 
 def _medians_by_range(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Cut the sorted values into slices, rank within each slice, and add the sizes of the slices before it."""
-    counted = rows.groupBy(*keys, "group_size", value).agg(F.count("*").alias("copies"))
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(counted.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id()))
-    up_to_slice = F.sum("rows").over(Window.partitionBy(*keys).orderBy("slice"))
-    offsets = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.sum("copies").alias("rows"))
-        .select(*keys, "slice", (up_to_slice - F.col("rows")).alias("rows_before"))
+    group, rows_in = Window.partitionBy(*keys), F.sum("rows").over
+    offsets = sliced.groupBy(*keys, "slice").agg(F.sum("copies").alias("rows")).withColumns(
+        {"group_size": rows_in(group), "rows_before": rows_in(group.orderBy("slice")) - F.col("rows")}
     )
     within_slice = F.sum("copies").over(Window.partitionBy(*keys, "slice").orderBy(value))
     middle = (

@@ -26,6 +26,7 @@ from feedmirror.operators.changes import (
     vanished,
 )
 from feedmirror.operators.groups import collapse_copies, expand_copies, first_per_key, newest_then
+from feedmirror.operators.joins import look_up
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import KEY_LINK, PERSON_DELTA, PERSON_DUPLICATES, PERSON_FIELDS, PERSON_MIRROR
 
@@ -112,9 +113,12 @@ def _enter_contests(rows: DataFrame) -> DataFrame:
 
 def _flag_duplicates(ranked: DataFrame, contested: DataFrame) -> DataFrame:
     """Every copy of every pair whose own contest had rivals, with one copy of the winner marked effective."""
-    own_contest = {"by_number": F.isnotnull("hash"), "contest": F.coalesce("hash", "hash_dc")}
-    entrants = ranked.where("copies > 0").withColumns(own_contest).join(contested, list(_CONTEST))
-    flagged = entrants.withColumn("wins", F.expr("IF(rank = winner, 1L, 0L)")).selectExpr(
-        *_PAIR_COLUMNS, "0 AS algorithm_ncode", "stack(2, true, wins, false, copies - wins) AS (effective_flag, copies)"
+    own_contest = ["hash IS NOT NULL AS by_number", "coalesce(hash, hash_dc) AS contest"]
+    entrants = ranked.where("copies > 0").selectExpr(*own_contest, "rank", "copies")
+    flagged = (
+        look_up(entrants, contested, _CONTEST)
+        .withColumn("wins", F.expr("IF(rank = winner, 1L, 0L)"))
+        .selectExpr("rank", "stack(2, true, wins, false, copies - wins) AS (effective_flag, copies)")
     )
-    return expand_copies(flagged).select(*PERSON_DUPLICATES.names, "date")
+    rows = expand_copies(flagged).selectExpr("rank.*", "effective_flag", "0 AS algorithm_ncode")
+    return rows.select(*PERSON_DUPLICATES.names, "date")

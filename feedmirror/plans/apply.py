@@ -32,8 +32,10 @@ def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> Vers
 
     The work always starts from the mirror as it stood before the load, so a repeat gives the same labels.
     """
-    affected, unaffected = branch.mirror.split_before(load, staged)
-    with _changes(branch, staged, affected, run) as changes:
+    with (
+        branch.mirror.split_before(load, staged) as (affected, unaffected),
+        _changes(branch, staged, affected, run) as changes,
+    ):
         branch.delta.replace_partition(changes.delta, load)
         merged = branch.entity.merge(affected, branch.delta.read_partitions(load))
         writes = [
@@ -55,7 +57,7 @@ def merge_delta(branch: Branch, delta: DataFrame, run: Run) -> None:
 
 def rebuild_mirror(branch: Branch, log: DataFrame) -> None:
     """Replace the mirror by what the delta log gives on its own."""
-    branch.mirror.replace(branch.entity.rebuild(log))
+    branch.mirror.replace(branch.entity.rebuild(log), max([branch.mirror.last_load(), *branch.delta.partitions()]))
 
 
 @contextmanager

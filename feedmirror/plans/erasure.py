@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from feedmirror.schemas import text_schema
-from feedmirror.session import in_parallel, materialize
+from feedmirror.session import constants, in_parallel, materialize
 from feedmirror.sources.store import Store
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import VersionedTable
@@ -75,7 +75,7 @@ def _affected_partitions(holders: list[FileTable], documents: DataFrame) -> list
 def _stored_documents(tables: dict[str, FileTable | VersionedTable]) -> DataFrame:
     """The `hash_dc` of every current row by `table_label`, plus one null per table to keep empty ones listed."""
     spark = next(iter(tables.values())).spark
-    labels = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_label"), F.lit(None).alias("hash_dc"))
+    labels = constants(spark, F.explode(F.lit(list(tables))).alias("table_label"), F.lit(None).alias("hash_dc"))
     rows = (table.read().select(F.lit(label), "hash_dc") for label, table in tables.items())
     return reduce(DataFrame.union, rows, labels)
 

@@ -11,6 +11,7 @@ from feedmirror.operators.groups import ascending, top_per_key
 from feedmirror.operators.joins import join_nulls_equal, look_up
 from feedmirror.operators.medians import with_group_median
 from feedmirror.schemas import PAYMENT_KEY
+from feedmirror.session import constants
 
 # A series is what one recipient gets of one kind.
 SERIES = ("hash_dc", "vd")
@@ -24,7 +25,7 @@ def office_rollup(mirror: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payments"), F.sum("sm").alias("amount"))
     )
     # Spark's rollup gives no grand total for an empty input, so a row without payments is always present.
-    nothing = mirror.sparkSession.range(1).toDF("payments")
+    nothing = constants(mirror.sparkSession, F.lit(0).alias("payments"))
     totals = (
         per_recipient.unionByName(nothing, allowMissingColumns=True)
         .rollup("po", "vd", "month")

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.session import constants
 from feedmirror.sources.catalog import partition_columns
 from feedmirror.sources.store import LAYERS, Branch, Store
 
@@ -16,7 +17,7 @@ def layer_totals(branches: Sequence[Branch]) -> DataFrame:
     for branch in branches:
         entity = F.lit(branch.entity.name).alias("entity")
         # A row without a document keeps an empty table in the result.
-        parts.append(branch.spark.range(1).select(entity, F.explode(F.lit(list(LAYERS))).alias("layer")))
+        parts.append(constants(branch.spark, entity, F.explode(F.lit(list(LAYERS))).alias("layer")))
         for layer in LAYERS:
             columns = ["hash_dc", "dws_act"] if layer == "delta" else ["hash_dc"]
             parts.append(getattr(branch, layer).read().select(entity, F.lit(layer).alias("layer"), *columns))

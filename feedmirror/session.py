@@ -8,9 +8,9 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from feedmirror.sources.filesystem import Folder
+from feedmirror.sources.filesystem import NewFolder
 
 Result = TypeVar("Result")
 
@@ -51,7 +51,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="feedmirror-")
         context.setCheckpointDir(shared)
-    return Folder(spark, shared).temporary_child(f"{label}-{uuid.uuid4().hex}").uri
+    folder = NewFolder(spark, f"{shared}/{label}-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder.uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -80,6 +82,11 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
     return [future.result() for future in futures]
 
 
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A table made of constant expressions, like a SELECT without a FROM."""
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
 def scan_bytes(scan: DataFrame) -> int:
     """The size of the files behind a scan, from Spark's listing and without a job."""
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

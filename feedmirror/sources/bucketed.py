@@ -8,13 +8,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmirror.functions.text import fingerprint
-from feedmirror.session import materialize, scan_bytes
+from feedmirror.session import cached, scan_bytes
 from feedmirror.sources.catalog import declare_table
 from feedmirror.sources.filesystem import Folder
 from feedmirror.sources.tables import ORC
-from feedmirror.sources.versioned import Version, VersionedTable
+from feedmirror.sources.versioned import VersionedTable
 
 _BYTES_PER_BUCKET = 256 << 20
 _FEWEST_BUCKETS = 8
@@ -39,24 +40,26 @@ class BucketedTable(VersionedTable):
     key: tuple[str, ...]
     buckets: int
 
-    def split_before(self, load: str, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    @contextmanager
+    def split_before(self, load: str, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
         location = self.location(self.version_before(load))
         if not Folder(self.spark, location).child(self._layout_marker).exists():
-            return super().split_before(load, rows)
+            yield self.read_before(load), None
+            return
         with self._catalog_entry() as name:
-            schema = self._hashed(self.read_before(load)).schema
-            declare_table(self.spark, name, schema.toNullable(), ORC, location, bucket_by=("key_hash", self.buckets))
+            schema = StructType([*self.schema, StructField("key_hash", LongType())])
+            declare_table(self.spark, name, schema, ORC, location, bucket_by=("key_hash", self.buckets))
             state = self.spark.table(name)
-        hit = materialize(self._hashed(rows).select("key_hash").distinct()).hint("shuffle_hash")
-        affected = state.join(hit, "key_hash", "left_semi").to(self.schema)
-        return materialize(affected), state.join(hit, "key_hash", "left_anti")
+        hit = self._hashed(rows).select("key_hash").distinct().hint("shuffle_hash")
+        with cached(state.join(hit, "key_hash", "left_semi").to(self.schema)) as affected:
+            yield affected, state.join(hit, "key_hash", "left_anti")
 
-    def _write(self, version: Version, rows: DataFrame, unaffected: DataFrame | None) -> None:
+    def _write(self, location: str, rows: DataFrame, unaffected: DataFrame | None) -> None:
         placed = self._hashed(rows.to(self.schema)).repartition(self.buckets, "key_hash")
         whole = placed if unaffected is None else placed.unionByName(unaffected)
         with self._catalog_entry() as name:
-            whole.write.bucketBy(self.buckets, "key_hash").saveAsTable(name, ORC, path=self.location(version))
-        Folder(self.spark, self.location(version)).add_marker(self._layout_marker)
+            whole.write.bucketBy(self.buckets, "key_hash").saveAsTable(name, ORC, path=location)
+        Folder(self.spark, location).child(self._layout_marker).create()
 
     @property
     def _layout_marker(self) -> str:

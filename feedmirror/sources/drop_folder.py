@@ -44,8 +44,12 @@ def select_files(
 
 
 def stream_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The folder's XML files as a stream. Senders must give a file its final name only when it is whole."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xml")
+    """The folder's XML files as a stream, however old, except for those of zero bytes.
+
+    Senders must give a file its final name only when it is whole.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = reader.options(pathGlobFilter="*.xml", maxFileAge="36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return _describe(reader.load(folder))

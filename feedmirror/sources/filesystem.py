@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,7 +23,8 @@ class Folder:
         return self._files.exists(self._path)
 
     def create(self) -> None:
-        self._files.mkdirs(self._path)
+        if not self._files.mkdirs(self._path):
+            raise OSError(f"cannot create {self.uri}")
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder is missing."""
@@ -34,29 +32,24 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file, which readers see either whole or not at all."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
-
-    def temporary_child(self, name: str) -> Folder:
-        """Make a new subfolder that is removed when the application ends."""
-        folder = self._new_child(name)
-        self._files.deleteOnExit(folder._path)
-        return folder
-
-    @contextmanager
-    def child_kept_on_failure(self, name: str) -> Iterator[Folder]:
-        """Make a new subfolder and remove it again if the block succeeds."""
-        folder = self._new_child(name)
-        yield folder
-        self._files.delete(folder._path, True)
-
-    def _new_child(self, name: str) -> Folder:
-        folder = self.child(name)
-        if folder.exists():
-            raise FileExistsError(folder.uri)
-        folder.create()
-        return folder
+
+class NewFolder(Folder):
+    """A folder that did not exist until this object made it. No other kind can be removed.
+
+    An empty one also serves as a marker, since it appears in a single step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
 
 
 def listed_files(scan: DataFrame) -> list[str]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmirror.sources.catalog import recover_partitions
-from feedmirror.sources.filesystem import Folder
+from feedmirror.sources.filesystem import Folder, NewFolder
 
 # Spark ships the Avro format but registers its short name only with the optional spark-avro package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -108,10 +108,15 @@ class FileTable:
         self.recover()
         values = self.partitions() if values is None else values
         if values:
-            with self._folder.child(_REWRITES).child_kept_on_failure(str(time.time_ns())) as folder:
-                copy = self._copy_at(folder)
+            folder = NewFolder(self.spark, f"{self.path}/{_REWRITES}/{time.time_ns()}")
+            copy = self._copy_at(folder)
+            try:
                 copy.append(self._clustered(change(self.read_partitions(*values))))
-                self.replace_partitions(copy.read(), values)
+            except BaseException:
+                folder.remove()
+                raise
+            self.replace_partitions(copy.read(), values)
+            folder.remove()
 
     def leftover_copies(self) -> list[FileTable]:
         """The complete copies that stopped rewrites have left behind, newest first."""
@@ -122,8 +127,11 @@ class FileTable:
     def recover(self) -> None:
         """Put back any partition that went missing because a rewrite was stopped while swapping it."""
         for copy in self.leftover_copies():
-            if missing := set(copy.partitions()) - set(self.partitions()):
-                self.replace_partitions(copy.read_partitions(*missing), missing)
+            done = copy._folder.child("_recovered")
+            if not done.exists():
+                if missing := set(copy.partitions()) - set(self.partitions()):
+                    self.replace_partitions(copy.read_partitions(*missing), missing)
+                done.create()
 
     def _copy_at(self, folder: Folder) -> FileTable:
         return replace(self, path=folder.uri, catalog_name=None)

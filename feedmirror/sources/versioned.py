@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from feedmirror.schemas import with_text_columns
 from feedmirror.sources.catalog import move_table
-from feedmirror.sources.filesystem import Folder
+from feedmirror.sources.filesystem import Folder, NewFolder
 from feedmirror.sources.tables import FileTable, escape_folder_name, no_rows
 
 BEFORE_ANY_LOAD = ""
 
-_PUBLISHED = "_published"
+# A replaced state outlives this many newer ones, so that queries which have already opened it can finish.
+_GRACE_VERSIONS = 2
 
 
 class LoadOutOfOrder(Exception):
@@ -44,20 +47,24 @@ _NOTHING_YET = Version(0, BEFORE_ANY_LOAD)
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Each state is written to an ORC folder of its own and then published with one marker file.
+    """Each state is written to an ORC folder of its own and then published with one marker.
 
     Overwriting a folder that the same query reads would destroy it. Here readers see the whole old state or
     the whole new one, and a repeated load can start again from the state that it first saw.
+
+    A stream or backfill removes the outdated states that it wrote itself. Those of earlier runs are only
+    listed, by `superseded`.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     catalog_name: str | None = None
+    _made: dict[Version, list[NewFolder]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        return sorted(Version.parse(unquote(name)) for name in self._markers.names())
+        return sorted(Version.parse(unquote(name)) for name in Folder(self.spark, self._markers).names())
 
     def current_version(self) -> Version:
         return max(self.versions(), default=_NOTHING_YET)
@@ -72,15 +79,19 @@ class VersionedTable:
     def last_load(self) -> str:
         return self.current_version().last_load
 
+    def location(self, version: Version) -> str:
+        return f"{self.path}/version={version.name}"
+
     def read(self) -> DataFrame:
         return self._read(self.current_version())
 
     def read_before(self, load: str) -> DataFrame:
         return self._read(self.version_before(load))
 
-    def split_before(self, load: str, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    @contextmanager
+    def split_before(self, load: str, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
         """The state before a load in two parts: what its `rows` may affect, and any rest for `prepare`."""
-        return self.read_before(load), None
+        yield self.read_before(load), None
 
     def replace(self, rows: DataFrame, last_load: str | None = None, unaffected: DataFrame | None = None) -> None:
         self.publish(self.prepare(rows, last_load, unaffected))
@@ -89,16 +100,18 @@ class VersionedTable:
         """Write the next state without showing it to readers."""
         number = max((version.number for version in self._written()), default=0) + 1
         version = Version(number, self.last_load() if last_load is None else last_load)
-        self._write(version, rows, unaffected)
+        self._made[version] = [NewFolder(self.spark, self.location(version))]
+        self._write(self.location(version), rows, unaffected)
         return version
 
     def publish(self, version: Version) -> None:
-        self._markers.add_marker(version.name)
+        self._made[version].insert(0, NewFolder(self.spark, f"{self._markers}/{version.name}"))
         if self.catalog_name:
             move_table(self.spark, self.catalog_name, self.location(version))
-
-    def location(self, version: Version) -> str:
-        return f"{self.path}/version={version.name}"
+        for outdated in sorted(self._made)[: -1 - _GRACE_VERSIONS]:
+            if outdated != self.version_before(version.last_load):
+                for folder in self._made.pop(outdated):
+                    folder.remove()
 
     def all_states(self) -> FileTable:
         """Every written state, published or not, as one table partitioned by `version`."""
@@ -111,8 +124,8 @@ class VersionedTable:
         return [self.location(version) for version in self._written() if version < current and version != needed]
 
     @property
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/{_PUBLISHED}")
+    def _markers(self) -> str:
+        return f"{self.path}/_published"
 
     def _written(self) -> list[Version]:
         return [Version.parse(name) for name in self.all_states().partitions()]
@@ -122,6 +135,6 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).orc(self.location(version))
 
-    def _write(self, version: Version, rows: DataFrame, unaffected: DataFrame | None) -> None:
+    def _write(self, location: str, rows: DataFrame, unaffected: DataFrame | None) -> None:
         whole = rows if unaffected is None else rows.unionByName(unaffected)
-        whole.to(self.schema).write.orc(self.location(version))
+        whole.to(self.schema).write.orc(location, mode="append")

@@ -62,5 +62,5 @@ def follow_person_log(
 
 
 def _upsert(entity: KeyedEntity, mirror: VersionedTable, rows: DataFrame, batch: str) -> None:
-    affected, unaffected = mirror.split_before(batch, rows)
-    mirror.replace(entity.merge(affected, rows), batch, unaffected)
+    with mirror.split_before(batch, rows) as (affected, unaffected):
+        mirror.replace(entity.merge(affected, rows), batch, unaffected)

@@ -47,7 +47,7 @@ def test_medians_are_exact_for_small_and_large_groups(spark):
         "small": [1.0, 5.0, 2.0, 100.0],
     }
     rows = table(spark, "key string, x double", [(key, x) for key, group in groups.items() for x in group])
-    found = Counter(values(with_group_median(rows, ["key"], "x", large_group_rows=5), "key", "group_size", "median"))
+    found = Counter(values(with_group_median(rows, ["key"], "x", hot_rows=5), "key", "group_size", "median"))
     assert found == {(key, len(group), statistics.median(group)): len(group) for key, group in groups.items()}
 
 

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmirror import schemas
+from feedmirror.operators import changes
 from feedmirror.operators.changes import PAYMENTS, on_load_date
+from feedmirror.operators.groups import HOT_KEY_ROWS
 from feedmirror.operators.joins import look_up
 from feedmirror.operators.persons import PERSONS
 from feedmirror.queries.persons import payments_with_person_key
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import read_tables
-from tests.rows import TODAY, final_plan, payment, table
+from tests.rows import TODAY, final_plan, payment, table, values
 
 
 @pytest.fixture
@@ -31,7 +33,7 @@ def hot_payments(spark, configure):
     constants = {name: F.lit(value) for name, value in payment(deleted_flag="N").items()}
     varying = {"hash_dc": F.expr("string(IF(id % 3 = 0, 0, id))"), "hash": F.expr("sha2(string(id), 512)")}
     path = f"{work_folder(spark, 'hot')}/payments"
-    spark.range(0, 9000, numPartitions=8).withColumns(constants | varying).write.parquet(path)
+    spark.range(0, 4 * HOT_KEY_ROWS, numPartitions=8).withColumns(constants | varying).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -41,12 +43,22 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(hot_payments):
 
 
 @pytest.mark.parametrize("full_snapshots", [False, True])
-def test_capture_splits_the_hot_key_in_both_of_its_joins(hot_payments, full_snapshots):
+def test_capture_splits_a_hot_key_and_gives_what_a_window_would(hot_payments, full_snapshots, monkeypatch):
     mirror = hot_payments.where("id < 3").to(schemas.PAYMENT_MIRROR)
-    changes = replace(PAYMENTS, full_snapshots=full_snapshots).capture(hot_payments, mirror, TODAY)
-    plan = final_plan(changes.labelled)
-    assert plan.count("skew=true") == 2
-    assert "Window" not in plan
+    entity = replace(PAYMENTS, full_snapshots=full_snapshots)
+    split = entity.capture(hot_payments, mirror, TODAY)
+    assert final_plan(split.labelled).count("skew=true") == 2
+
+    monkeypatch.setattr(changes, "find_hot_keys", lambda *arguments: None)
+    windowed = entity.capture(hot_payments, mirror, TODAY)
+    assert values(split.delta) == values(windowed.delta)
+    assert values(split.duplicates) == values(windowed.duplicates)
+
+
+def test_capture_shuffles_ordinary_keys_once_on_each_side(hot_payments):
+    ordinary = hot_payments.where("hash_dc != '0'")
+    labelled = PAYMENTS.capture(ordinary, ordinary.to(schemas.PAYMENT_MIRROR), TODAY).labelled
+    assert final_plan(labelled).count("Exchange") == 2
 
 
 @pytest.mark.parametrize("entity", [PAYMENTS, PERSONS], ids=lambda entity: entity.name)

@@ -9,7 +9,7 @@ from feedmirror.reports.store_contents import describe_catalog
 from feedmirror.sources.bucketed import BucketedTable
 from feedmirror.sources.store import Store
 from feedmirror.sources.tables import FileTable
-from feedmirror.sources.versioned import LoadOutOfOrder
+from feedmirror.sources.versioned import LoadOutOfOrder, Version, VersionedTable
 from tests.rows import TODAY, failing, final_plan, payment, person, table, values
 
 
@@ -75,7 +75,17 @@ def test_only_the_newest_load_can_be_repeated(spark, store):
     assert values(mirror.read_before("day 4"), "po") == [(3,)]
     with pytest.raises(LoadOutOfOrder):
         mirror.read_before("day 2")
-    assert [Path(folder).name for folder in mirror.superseded()] == ["version=00000001_day 1", "version=00000003_day 3"]
+
+
+def test_a_run_removes_only_outdated_states_that_it_wrote_itself(spark, tmp_path):
+    rows = table(spark, schemas.PAYMENT_MIRROR, [payment()])
+    earlier_run, this_run = (VersionedTable(spark, str(tmp_path), rows.schema) for _ in range(2))
+    earlier_run.replace(rows, "a")
+    for load in "bcdddd":
+        this_run.replace(rows, load)
+    kept = [(1, "a"), (3, "c"), (5, "d"), (6, "d"), (7, "d")]
+    assert this_run.versions() == [Version(*version) for version in kept]
+    assert this_run.superseded() == [this_run.location(Version(*kept[place])) for place in (0, 2, 3)]
 
 
 def test_a_bucketed_mirror_merges_like_a_plain_one_without_being_shuffled(spark, tmp_path, configure):
@@ -87,16 +97,16 @@ def test_a_bucketed_mirror_merges_like_a_plain_one_without_being_shuffled(spark,
     mirror.replace(before)
 
     for load in ("day 1", "day 2"):
-        affected, unaffected = mirror.split_before(load, log)
-        plan = final_plan(unaffected)
-        assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
-        assert unaffected.count() == 35
-        mirror.replace(PAYMENTS.merge(affected, log), load, unaffected)
+        with mirror.split_before(load, log) as (affected, unaffected):
+            plan = final_plan(unaffected)
+            assert "Exchange" not in plan[: plan.index("Bucketed: true")]
+            assert unaffected.count() == 35
+            mirror.replace(PAYMENTS.merge(affected, log), load, unaffected)
     assert values(mirror.read()) == values(PAYMENTS.merge(before, log))
 
     mirror.all_states().rewrite(lambda rows: rows)
-    affected, unaffected = mirror.split_before("day 3", log)
-    assert (affected.count(), unaffected) == (45, None)
+    with mirror.split_before("day 3", log) as (affected, unaffected):
+        assert (affected.count(), unaffected) == (45, None)
 
 
 def test_a_store_can_be_created_again_and_its_view_follows_the_mirror(spark, tmp_path):
