@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def nulls_last(*names: str) -> Column:
     """A struct that has the named columns as fields and orders like `ORDER BY <names> ASC NULLS LAST`."""
-    return F.struct(*(part for name in names for part in (F.isnull(name), name)))
+    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    return F.expr(f"struct({fields})")
 
 
 def smallest_row(*names: str) -> Column:

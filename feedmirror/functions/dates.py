@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedmirror.functions.text import if_matching
+
 BUSINESS_ZONE = "Europe/Moscow"
 
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def local_stamp(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
@@ -31,13 +33,12 @@ def to_token(day: Column) -> Column:
 
 def from_token(token: Column) -> Column:
     """The date of a six-digit yyMMdd token in the years 20yy; null for any other text."""
-    digits = F.regexp_extract(token, r"\A[0-9]{6}\z", 0)
-    return F.regexp_replace(digits, "(..)(..)(..)", "20$1-$2-$3").try_cast("date")
+    return F.regexp_replace(if_matching(token, "[0-9]{6}"), "(..)(..)(..)", "20$1-$2-$3").try_cast("date")
 
 
 def strict_day(text: Column | str) -> Column:
     """The date in a text column if it is exactly a real day written yyyy-MM-dd, else null."""
-    return F.regexp_extract(text, _ISO_DAY, 0).try_cast("date")
+    return if_matching(text, _ISO_DAY).try_cast("date")
 
 
 def strict_month(name: str) -> Column:

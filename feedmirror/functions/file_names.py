@@ -39,7 +39,7 @@ def is_feed_file(prefixes: Sequence[str] = LOADED_PREFIXES, name: str = "file_na
 
 def is_due(first_load: str, last_load: str, prefixes: Sequence[str] = LOADED_PREFIXES) -> Column:
     """Whether one of the loads in this range takes the file."""
-    return is_feed_file(prefixes) & load_date().between(first_load, last_load)
+    return is_xml() & prefix().isin(*prefixes) & load_date().between(first_load, last_load)
 
 
 def load_date(name: str = "file_name") -> Column:

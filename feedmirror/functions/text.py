@@ -8,6 +8,12 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def if_matching(text: Column | str, pattern: str) -> Column:
+    """The text if all of it matches the pattern, else null."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.when(column.rlike(rf"\A(?:{pattern})\z"), column)
+
+
 def tidy(text: Column | str) -> Column:
     """Lower case, single spaces and no outer spaces; null if nothing is left."""
     return non_empty(F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " ")))
@@ -15,7 +21,8 @@ def tidy(text: Column | str) -> Column:
 
 def fingerprint(*names: str) -> Column:
     """A 64-bit hash of several columns. `xxhash64` skips nulls, so their positions are hashed as well."""
-    return F.xxhash64(*names, *map(F.isnull, names))
+    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
+    return F.expr(f"xxhash64({parts})")
 
 
 def digest(*names: str) -> Column:

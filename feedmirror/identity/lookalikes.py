@@ -20,9 +20,10 @@ def probable_double_entries(person_mirror: DataFrame) -> DataFrame:
     names = ("nm_f", "nm_i", "ad")
     cleaned = live(person_mirror).select("nk", *(tidy(name).alias(name) for name in names)).dropna()
     blocked = cleaned.select(digest("nm_i", "ad").alias("block"), F.col("nm_f").alias("text"), "nk")
-    people = materialize(in_shared_blocks(blocked).distinct())
-    shared_surnames = people.groupBy("block", "text").count().where("count > 1")
-    surname_pairs = near_texts(people).union(shared_surnames.select("block", "text", "text", F.lit(0)))
+    shared = materialize(in_shared_blocks(blocked).distinct())
+    people = shared.drop("block_size")
+    equal_surnames = people.groupBy("block", "text").count().where("count > 1")
+    surname_pairs = near_texts(shared).union(equal_surnames.select("block", "text", "text", F.lit(0)))
     halves = surname_pairs.join(people.toDF("block", "text_a", "one"), ["block", "text_a"])
     return (
         join_fanning_out(halves, people.toDF("block", "text_b", "other"), ["block", "text_b"])
@@ -60,7 +61,9 @@ def _learned_links(described: DataFrame, model: MatchModel, min_score: float) ->
     profiles = holders.groupBy("profile").agg(
         F.min("cluster_id").alias("anchor"), (F.min("cluster_id") != F.max("cluster_id")).alias("is_shared")
     )
-    accepted = model.score(_candidate_profiles(materialize(profiles))).where(F.col("score") >= min_score)
+    # Stored before it is filtered, or Spark would score each pair once for the filter and once for the result.
+    scored = materialize(model.score(_candidate_profiles(materialize(profiles))))
+    accepted = scored.where(F.col("score") >= min_score)
     ties = accepted.select(F.explode(F.array("person_a", "person_b")).alias("profile"), "anchor", "score")
     links = holders.join(ties, "profile").where("cluster_id != anchor")
     return links.groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))
@@ -77,9 +80,10 @@ def _candidate_profiles(profiles: DataFrame) -> DataFrame:
         return F.struct(all_but(name).alias("block"), F.col(f"profile.{name}").alias("text"))
 
     blocked = profiles.select(F.inline(F.array(*map(varying, PROFILE_FIELDS))), "profile", "anchor")
-    keyed = materialize(in_shared_blocks(blocked.where("text IS NOT NULL")))
+    shared = materialize(in_shared_blocks(blocked.where("text IS NOT NULL")))
+    keyed = shared.drop("block_size")
     with_slip = (
-        near_texts(keyed)
+        near_texts(shared)
         .join(keyed.toDF("block", "text_a", "person_a", "anchor"), ["block", "text_a"])
         .join(keyed.drop("anchor").toDF("block", "text_b", "person_b"), ["block", "text_b"])
     )

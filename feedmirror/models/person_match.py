@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import tidy
+from feedmirror.session import cached
 
 COMPARED_FIELDS = ("nm_f", "nm_i", "nm_o", "dc", "ad")
 MATCH_SCORE = 0.5
@@ -43,9 +45,10 @@ class MatchModel:
         """
         labelled = _compare(verdicts, fields).withColumn("label", F.expr("double(same_person = 1)"))
         patterns = labelled.dropna(subset="label").groupBy("outcomes", "label").count()
-        training = _encode(patterns.union(_prior(verdicts.sparkSession, len(fields))))
+        training = _encode(patterns.union(_prior(verdicts.sparkSession, len(fields))), len(fields))
         regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4)
-        return cls(regression.fit(training.repartition(1).sortWithinPartitions("outcomes", "label", "count")), fields)
+        with cached(training.repartition(1).sortWithinPartitions("outcomes", "label", "count")) as ordered:
+            return cls(regression.fit(ordered), fields)
 
     @classmethod
     def load(cls, path: str, fields: tuple[str, ...] = COMPARED_FIELDS) -> MatchModel:
@@ -56,7 +59,7 @@ class MatchModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `score`, the estimated chance that both are one person, and `is_match`."""
-        predicted = self.regression.transform(_encode(_compare(pairs, self.fields)))
+        predicted = self.regression.transform(_encode(_compare(pairs, self.fields), len(self.fields)))
         score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
         scored = predicted.select(*pairs.columns, score.alias("score"))
         return scored.withColumn("is_match", F.col("score") >= MATCH_SCORE)
@@ -88,15 +91,17 @@ def _compare(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `outcomes`, with one entry per field that is null if either side is blank."""
 
     def outcome(name: str) -> Column:
-        edits = F.levenshtein(tidy(f"person_a.{name}"), tidy(f"person_b.{name}"), _NEAR_EDITS)
-        return F.signum(edits).cast("int")
+        one, other = tidy(f"person_a.{name}"), tidy(f"person_b.{name}")
+        return F.when(one == other, _EQUAL).otherwise(F.signum(F.levenshtein(one, other, _NEAR_EDITS)).cast("int"))
 
     return pairs.withColumn("outcomes", F.array(*map(outcome, fields)))
 
 
-def _encode(compared: DataFrame) -> DataFrame:
-    one_hot = F.transform("outcomes", lambda found: F.array(*map(found.eqNullSafe, (_EQUAL, _NEAR, _DIFFERENT))))
-    return compared.withColumn("features", array_to_vector(F.flatten(one_hot).cast("array<double>")))
+def _encode(compared: DataFrame, n_fields: int) -> DataFrame:
+    """Add `features`, with one indicator per field and outcome."""
+    cases = product(range(n_fields), (_EQUAL, _NEAR, _DIFFERENT))
+    indicators = (F.expr(f"double(outcomes[{field}] <=> {outcome})") for field, outcome in cases)
+    return compared.withColumn("features", array_to_vector(F.array(*indicators)))
 
 
 def _prior(spark: SparkSession, n_fields: int) -> DataFrame:

@@ -23,11 +23,11 @@ AUDIT_COLUMNS = ("dws_job", "insert_date", "date")
 
 @dataclass(frozen=True)
 class Changes:
-    """What one load changed. Both outputs derive from `labelled`, so caching it saves the second join."""
+    """What one load changed. Both outputs derive from the `shared_steps`, so whoever writes both caches those."""
 
-    labelled: DataFrame
     delta: DataFrame
     duplicates: DataFrame
+    shared_steps: tuple[DataFrame, ...]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -116,8 +116,8 @@ class KeyedEntity(Entity):
         if is_hot is not None:
             delta = delta.union(first_per_key(labelled.where("place IS NULL").select(*columns), self.key, order))
         if self.full_snapshots:
-            delta = delta.union(vanished(sent, mirror, self.key, run).select(*columns))
-        return Changes(labelled, delta, duplicates)
+            delta = delta.union(vanished(delta.select(*self.key), mirror, run).select(*columns))
+        return Changes(delta, duplicates, shared_steps=(labelled,))
 
     def versions(self, log: DataFrame) -> DataFrame:
         return log.select("dws_job", soft_delete_flag().alias("deleted_flag"), "insert_date", *self.fields)
@@ -170,7 +170,7 @@ def soft_delete_flag() -> Column:
     return F.expr("IF(dws_act = 'D', 'Y', 'N')")
 
 
-def vanished(staged: DataFrame, mirror: DataFrame, key: Sequence[str], run: Run) -> DataFrame:
-    """The live mirror rows whose key a snapshot lacks, labelled as deletes of this run."""
-    absent = join_nulls_equal(live(mirror), staged.select(*key).distinct(), key, "left_anti")
+def vanished(sent_keys: DataFrame, mirror: DataFrame, run: Run) -> DataFrame:
+    """The live mirror rows that are not among a snapshot's distinct keys, labelled as deletes of this run."""
+    absent = join_nulls_equal(live(mirror), sent_keys, sent_keys.columns, "left_anti")
     return stamp_run(absent, run).withColumn("dws_act", F.lit("D"))

@@ -1,13 +1,15 @@
 """Following links of any length in a number of passes that grows only with the logarithm of that length."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.operators.joins import look_up
-from feedmirror.session import materialize, scan_bytes
+from feedmirror.session import materialize
 
 _LINKS_PER_CHUNK = 500_000
-_BYTES_PER_TASK = 32 << 20
 _JUMPS_PER_PASS = 3
 
 
@@ -16,9 +18,10 @@ def link_by_shared_value(rows: DataFrame, node: str, shared: str) -> DataFrame:
 
     Each node is linked to the smallest node of its value, so a value with n nodes gives n edges, not n².
     """
-    members = rows.where(F.isnotnull(shared)).select(node, shared).distinct()
-    smallest = members.groupBy(shared).agg(F.min(node).alias("smallest"), F.count("*").alias("members"))
-    return look_up(members, smallest.where("members > 1"), [shared]).select(node, "smallest")
+    members = rows.select(node, shared).dropna()
+    extremes = members.groupBy(shared).agg(F.min(node).alias("smallest"), F.max(node).alias("largest"))
+    anchors = extremes.where("smallest != largest").drop("largest")
+    return look_up(members.distinct(), anchors, [shared]).select(node, "smallest")
 
 
 def connected_components(edges: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
@@ -32,10 +35,11 @@ def connected_components(edges: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
     links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     while True:
         links = materialize(_shorten_within_tasks(links, links_per_chunk))
-        if _forms_stars(links):
+        n_links, n_unsettled = _progress(links)
+        if n_unsettled == 0:
             return links
         # The fuller the tasks, the more they can shorten.
-        links = _small_star(_large_star(links)).distinct().coalesce(scan_bytes(links) // _BYTES_PER_TASK + 1)
+        links = _small_star(_large_star(links)).distinct().coalesce(n_links // links_per_chunk + 1)
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -75,21 +79,17 @@ def _small_star(links: DataFrame) -> DataFrame:
     return look_up(links, lowest, ["node"]).selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether no node has two roots and no root has one."""
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """The number of links, and of the nodes that still have two roots or are a root with a root of its own."""
     ends = links.selectExpr("stack(2, node, 1, root, 0) AS (member, points)")
     roles = ends.groupBy("member").agg(F.sum("points").alias("n_roots"), F.count("*").alias("n_links"))
-    return roles.where("n_roots > 0 AND n_links > 1").isEmpty()
+    return tuple(roles.selectExpr("coalesce(sum(n_roots), 0)", "count_if(n_roots > 0 AND n_links > 1)").first())
 
 
 def _shorten_within_tasks(links: DataFrame, links_per_chunk: int) -> DataFrame:
     """Replace each bounded chunk of links by stars that connect the same nodes."""
 
     def shorten(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         def stars(chunk):
             table = pa.Table.from_batches(chunk)
             nodes = pa.chunked_array([*table["node"].chunks, *table["root"].chunks]).unique().sort()

@@ -10,6 +10,7 @@ from feedmirror.operators.joins import join_nulls_equal
 HOT_KEY_ROWS = 10_000
 
 _SLOTS = 16_384
+_COPIES_IN_PLACE = 100
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -26,8 +27,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     """The first `count` rows of each key, numbered from 1 in `place`. Null keys are equal.
 
     Spark applies the limit in every task before the shuffle, so a key sends at most `count` rows per task.
+    The key's hash leads the sort, which then seldom has to compare the long keys themselves.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
@@ -59,14 +61,24 @@ def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_nulls_equal(hashed, repeated, grouping, "left").drop("key_hash").fillna({"group_size": 1})
 
 
+def distinct_except(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that are not among `seen`. Unlike `subtract`, this combines repeats before its shuffle."""
+    both = rows.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of `copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def expand_copies(rows: DataFrame, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Undo `collapse_copies`. A row with very many copies is cut into chunks that different tasks expand."""
+    """Undo `collapse_copies`, numbering the copies of each row from 1 in `copy_no`.
+
+    Most rows are expanded where they are. One with many copies is cut into chunks that other tasks expand.
+    """
     chunks = rows.where("copies > 0").withColumn("start", F.expr(f"explode(sequence(1, copies, {chunk}))"))
-    copy_numbers = F.expr(f"explode(sequence(start, least(start + {chunk} - 1, copies)))")
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(tasks).withColumn("copy", copy_numbers).drop("copies", "start", "copy")
+    has_many, tasks = F.col("copies") > _COPIES_IN_PLACE, rows.sparkSession.sparkContext.defaultParallelism
+    placed = chunks.where(~has_many).union(chunks.where(has_many).repartition(tasks))
+    copy_no = F.expr(f"explode(sequence(start, least(start + {chunk} - 1, copies)))")
+    return placed.withColumn("copy_no", copy_no).drop("copies", "start")

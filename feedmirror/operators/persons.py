@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, nulls_last
-from feedmirror.functions.text import name_based_uuid
+from feedmirror.functions.text import fingerprint, name_based_uuid
 from feedmirror.operators.changes import (
     AUDIT_COLUMNS,
     Changes,
@@ -32,7 +32,7 @@ from feedmirror.schemas import KEY_LINK, PERSON_DELTA, PERSON_DUPLICATES, PERSON
 
 _CONTEST = ("by_number", "contest")
 _FLAGS = ("deleted_flag", "default_flag")
-_PAIR_COLUMNS = (*PERSON_FIELDS, "nk", "dws_act", *_FLAGS, *AUDIT_COLUMNS)
+_PAIR_COLUMNS = (*PERSON_FIELDS, "nk", "dws_act", *_FLAGS, *AUDIT_COLUMNS, "pair_id")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -41,12 +41,10 @@ class PersonEntity(Entity):
         pairs = self._pairs(staged, mirror, run)
         precedence = {"is_delete": F.expr("dws_act <=> 'D'"), "age": newest_first("insert_date")}
         ranked = pairs.withColumns(precedence).withColumn("rank", nulls_last(*precedence, *_PAIR_COLUMNS))
-        contests = _enter_contests(ranked).groupBy(*_CONTEST).agg(
-            F.min("rank").alias("winner"), F.sum("copies").alias("entrants")
-        )
-        survivors = contests.where("by_number OR winner.hash IS NULL").select("winner.*")
+        contests = _settle_contests(ranked)
+        survivors = contests.where("by_number OR hash IS NULL")
         delta = survivors.withColumn("dws_uniact", F.lit("I")).select(*PERSON_DELTA.names)
-        return Changes(pairs, delta, _flag_duplicates(ranked, contests.where("entrants > 1")))
+        return Changes(delta, _flag_duplicates(pairs, contests), shared_steps=(pairs, contests))
 
     def versions(self, log: DataFrame) -> DataFrame:
         deleted = soft_delete_flag() if self.full_snapshots else F.lit("N")
@@ -58,7 +56,8 @@ class PersonEntity(Entity):
     def _pairs(self, staged: DataFrame, mirror: DataFrame, run: Run) -> DataFrame:
         """Each staged row with each mirror row of its document, labelled, filled and counted in `copies`.
 
-        A person is staged once per payment, so copies are collapsed before anything is joined.
+        A person is staged once per payment, so copies are collapsed before anything is joined. `pair_id` tells
+        apart the pairs that filling has made equal.
         """
         sent = collapse_copies(stamp_run(staged, run).select(*PERSON_FIELDS, *AUDIT_COLUMNS))
         has_moved = ~any_changed(["hash"]) & any_changed(["ad"])
@@ -67,13 +66,15 @@ class PersonEntity(Entity):
             {
                 "dws_act": F.when(is_insert(), "I").when(has_moved, "U"),
                 "nk": F.coalesce("known_nk", fresh_key),
+                "pair_id": fingerprint(*sent.columns, "known_hash"),
                 **{flag: F.col(f"known_{flag}") for flag in _FLAGS},
             }
         )
         filled = fill_from_known(matched, [name for name in PERSON_FIELDS if name != "hash_dc"])
-        pairs = filled.groupBy(*_PAIR_COLUMNS).agg(F.sum("copies").alias("copies"))
+        pairs = filled.select(*_PAIR_COLUMNS, "copies")
         if self.full_snapshots:
-            pairs = pairs.union(vanished(sent, mirror, ["hash_dc"], run).select(*_PAIR_COLUMNS, F.lit(0)))
+            deletes = vanished(staged.select("hash_dc").distinct(), mirror, run)
+            pairs = pairs.unionByName(deletes.withColumn("copies", F.lit(0)), allowMissingColumns=True)
         return pairs
 
 
@@ -111,14 +112,19 @@ def _enter_contests(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", contests).where("contest IS NOT NULL")
 
 
-def _flag_duplicates(ranked: DataFrame, contested: DataFrame) -> DataFrame:
-    """Every copy of every pair whose own contest had rivals, with one copy of the winner marked effective."""
-    own_contest = ["hash IS NOT NULL AS by_number", "coalesce(hash, hash_dc) AS contest"]
-    entrants = ranked.where("copies > 0").selectExpr(*own_contest, "rank", "copies")
-    flagged = (
-        look_up(entrants, contested, _CONTEST)
-        .withColumn("wins", F.expr("IF(rank = winner, 1L, 0L)"))
-        .selectExpr("rank", "stack(2, true, wins, false, copies - wins) AS (effective_flag, copies)")
+def _settle_contests(ranked: DataFrame) -> DataFrame:
+    """The winning pair and the number of `entrants` of each number, and of each document with a number-less pair."""
+    contests = _enter_contests(ranked).groupBy(*_CONTEST).agg(
+        F.min("rank").alias("winner"), F.sum("copies").alias("entrants"), F.expr("any(hash IS NULL) AS lacks_number")
     )
-    rows = expand_copies(flagged).selectExpr("rank.*", "effective_flag", "0 AS algorithm_ncode")
-    return rows.select(*PERSON_DUPLICATES.names, "date")
+    winner = (f"winner.{name}" for name in _PAIR_COLUMNS)
+    return contests.where("by_number OR lacks_number").select(*_CONTEST, "entrants", *winner)
+
+
+def _flag_duplicates(pairs: DataFrame, contests: DataFrame) -> DataFrame:
+    """Every copy of every pair whose own contest had rivals, with one copy of the winner marked effective."""
+    entrants = pairs.selectExpr("*", "hash IS NOT NULL AS by_number", "coalesce(hash, hash_dc) AS contest")
+    contested = contests.where("entrants > 1").select(*_CONTEST, F.col("pair_id").alias("winner_id"))
+    marks = {"effective_flag": F.expr("pair_id = winner_id AND copy_no = 1"), "algorithm_ncode": F.lit(0)}
+    rows = expand_copies(look_up(entrants, contested, _CONTEST))
+    return rows.withColumns(marks).select(*PERSON_DUPLICATES.names, "date")

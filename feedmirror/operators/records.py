@@ -32,10 +32,19 @@ def first_failing_field() -> Column:
     return F.coalesce(*(F.when(F.isnull(name), name) for name in REQUIRED_FIELDS))
 
 
+def is_valid_record() -> Column:
+    """Whether a text record has a document and three readable numbers."""
+    return F.coalesce(*_failures_of_text()).isNull()
+
+
 def failing_fields() -> Column:
     """The names of all fields that make a text record invalid."""
+    return F.array_compact(F.array(*_failures_of_text()))
+
+
+def _failures_of_text() -> list[Column]:
     numbers = parsed_numbers()
-    return F.array_compact(F.array(*(F.when(F.isnull(numbers.get(name, name)), name) for name in REQUIRED_FIELDS)))
+    return [F.when(F.isnull(numbers.get(name, name)), name) for name in REQUIRED_FIELDS]
 
 
 def with_fault(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An exact self-join on edit distance that never compares all pairs of a block."""
+"""An exact self-join on edit distance, at a cost per text that does not grow with the size of its block."""
 
 from itertools import combinations
 
@@ -11,34 +11,48 @@ MAX_EDITS = 2
 
 _SEGMENTS = 6
 
+# Up to this size, a text has fewer neighbours in its block than it would have signatures.
+_SMALL_BLOCK_ROWS = 32
+
 # How much longer the other text is, and how far the first edit shifts the part between the two edits.
 _GROWTH_AND_SHIFT = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
 def in_shared_blocks(rows: DataFrame) -> DataFrame:
-    """Drop the rows that are alone in their `block`. They are usually most, and cannot have a partner."""
-    return look_up(rows, rows.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
+    """Add `block_size`, and drop the rows that are alone in their `block` and so cannot have a partner."""
+    sizes = rows.groupBy("block").agg(F.count("*").alias("block_size"))
+    return look_up(rows, sizes.where("block_size > 1"), ["block"])
 
 
-def near_texts(rows: DataFrame) -> DataFrame:
-    """Pairs of different values of `text` in the same `block` that are at most two edits apart.
+def near_texts(rows: DataFrame, small_block_rows: int = _SMALL_BLOCK_ROWS) -> DataFrame:
+    """For rows from `in_shared_blocks`, all pairs of values of `text` in one block that are one or two edits apart.
 
-    Returns `block`, `text_a` (the smaller), `text_b` and `distance`.
+    Returns `block`, `text_a` (the smaller), `text_b` and `distance`. A text in a small block is compared with
+    its few neighbours, and one in a larger block only with the texts that share a signature with it.
+    """
+    is_small = F.col("block_size") <= small_block_rows
+    few, many = (rows.where(condition).select("block", "text").distinct() for condition in (is_small, ~is_small))
+    neighbours = few.toDF("block", "text_a").join(few.toDF("block", "text_b"), "block")
+    return (
+        neighbours.union(_sharing_a_signature(many))
+        .where("text_a < text_b")
+        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where("distance > 0")
+        .distinct()
+    )
+
+
+def _sharing_a_signature(texts: DataFrame) -> DataFrame:
+    """Candidate pairs, among them every pair within two edits.
 
     A text is cut into six segments. Two edits spoil at most two of them, so the other four reappear in the
     other text at one of a few known places. Texts meet through an equi-join on those four segments, which
     costs a fixed number of rows per text whatever its length or the size of its block.
     """
-    texts = rows.select("block", "text").distinct()
     shorter = _signatures(texts, _GROWTH_AND_SHIFT[:1]).withColumnRenamed("text", "shorter")
     longer = _signatures(texts, _GROWTH_AND_SHIFT).withColumnRenamed("text", "longer")
-    return (
-        shorter.join(longer, ["block", "signature"])
-        .where("shorter != longer")
-        .selectExpr("block", "least(shorter, longer) AS text_a", "greatest(shorter, longer) AS text_b")
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-        .where("distance > 0")
-        .distinct()
+    return shorter.join(longer, ["block", "signature"]).selectExpr(
+        "block", "least(shorter, longer) AS text_a", "greatest(shorter, longer) AS text_b"
     )
 
 

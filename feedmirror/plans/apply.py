@@ -4,7 +4,7 @@ A `load` is the name of the partition that the work owns: a load date, or a batc
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -51,8 +51,10 @@ def apply_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> None:
 
 def merge_delta(branch: Branch, delta: DataFrame, run: Run) -> None:
     """Upsert delta rows that were captured earlier into the stored mirror, under this run's id and stamp."""
-    merged = branch.entity.merge(branch.mirror.read(), stamp_run(delta, run))
-    branch.mirror.replace(merged, max(run.load_date, branch.mirror.last_load()))
+    current = branch.mirror.current_version()
+    with branch.mirror.split(current, delta) as (affected, unaffected):
+        merged = branch.entity.merge(affected, stamp_run(delta, run))
+        branch.mirror.replace(merged, max(run.load_date, current.last_load), unaffected)
 
 
 def rebuild_mirror(branch: Branch, log: DataFrame) -> None:
@@ -65,5 +67,7 @@ def _changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run) ->
     if branch.entity.full_snapshots and staged.isEmpty():
         raise EmptySnapshot(f"no {branch.entity.name} rows are staged for {run.load_date}")
     changes = branch.entity.capture(staged, mirror, run)
-    with cached(changes.labelled):
+    with ExitStack() as caches:
+        for step in changes.shared_steps:
+            caches.enter_context(cached(step))
         yield changes

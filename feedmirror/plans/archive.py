@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.file_names import is_xml
-from feedmirror.operators.records import cast_fields, failing_fields, flatten_records
+from feedmirror.operators.records import cast_fields, failing_fields, flatten_records, is_valid_record
 from feedmirror.session import cached, in_parallel, spread
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.xml_records import only_records, read_xml_records
@@ -22,10 +22,9 @@ def archive_files(files: DataFrame, records: FileTable, malformed: FileTable) ->
 
 def type_records(raw: DataFrame, valid: FileTable, quarantine: FileTable) -> None:
     """Store the valid records with typed numbers, and the others as sent, with their `failing_fields`."""
-    with cached(flatten_records(raw).withColumn("failing_fields", failing_fields())) as checked:
-        is_valid = F.size("failing_fields") == 0
-        writes = [
-            partial(valid.append, cast_fields(checked.where(is_valid))),
-            partial(quarantine.append, checked.where(~is_valid)),
-        ]
-        in_parallel(raw.sparkSession, writes)
+    records = flatten_records(raw)
+    writes = [
+        partial(valid.append, cast_fields(records.where(is_valid_record()))),
+        partial(quarantine.append, records.where(~is_valid_record()).withColumn("failing_fields", failing_fields())),
+    ]
+    in_parallel(raw.sparkSession, writes)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from feedmirror.operators.joins import look_up
 from feedmirror.schemas import text_schema
 from feedmirror.session import constants, in_parallel, materialize
 from feedmirror.sources.store import Store
@@ -81,9 +82,9 @@ def _stored_documents(tables: dict[str, FileTable | VersionedTable]) -> DataFram
 
 
 def _count_before(tables: dict[str, FileTable | VersionedTable], documents: DataFrame) -> DataFrame:
-    per_document = _stored_documents(tables).groupBy("table_label", "hash_dc").agg(F.count("hash_dc").alias("n_rows"))
+    erasable = documents.withColumn("erased", F.col("hash_dc"))
     return (
-        per_document.join(documents.withColumn("erasable", F.lit(True)), "hash_dc", "left")
+        look_up(_stored_documents(tables), erasable, ["hash_dc"], "left")
         .groupBy("table_label")
-        .agg(F.sum("n_rows").alias("n_before"), F.count("erasable").alias("n_documents"))
+        .agg(F.count("hash_dc").alias("n_before"), F.count_distinct("erased").alias("n_documents"))
     )

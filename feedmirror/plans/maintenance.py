@@ -23,7 +23,7 @@ def purge_tombstones(mirror: VersionedTable, stamped_before: str) -> None:
 
 def compact_delta(branch: Branch) -> None:
     """Shrink the stored log of a keyed entity without changing the mirror that it rebuilds."""
-    branch.delta.rewrite(lambda log: compact_log(branch.entity, log))
+    branch.delta.rewrite(lambda log: branch.delta.gathered(compact_log(branch.entity, log)))
 
 
 def restore_mirror(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str, target: VersionedTable) -> None:

@@ -15,11 +15,12 @@ from feedmirror.plans.person_database import PersonDatabase
 from feedmirror.plans.setup import import_tables
 from feedmirror.queries import defaults
 from feedmirror.session import runs_locally, work_folder
-from feedmirror.sources.bucketed import suggested_buckets
 from feedmirror.sources.catalog import create_database
 from feedmirror.sources.database import Database
-from feedmirror.sources.datasets import read_table
+from feedmirror.sources.datasets import read_table, table_path
 from feedmirror.sources.drop_folder import land_files
+from feedmirror.sources.filesystem import Folder
+from feedmirror.sources.keyed import suggested_buckets
 from feedmirror.sources.store import Branch, Store
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import VersionedTable
@@ -34,7 +35,7 @@ def store(spark: SparkSession, **layout) -> Store:
 
 def mirror_buckets(spark: SparkSession, data_dir: str) -> int | None:
     """How to bucket the data set's payment mirror for a job that meets it more than once."""
-    return suggested_buckets(read_table(spark, data_dir, "payment_mirror"))
+    return suggested_buckets(Folder(spark, table_path(data_dir, "payment_mirror")).size())
 
 
 def store_holding(spark: SparkSession, data_dir: str, *labels: str, **layout) -> Store:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmirror.functions.pseudonyms import Salt
 from feedmirror.queries import scratch
 from feedmirror.queries.defaults import CAPTURE_RUN, SALT, SYSTEM_ID
-from feedmirror.schemas import PERSON_MIRROR, PERSONAL_DATA, QUARANTINED_FILES
+from feedmirror.schemas import PAYMENT_KEY, PERSON_MIRROR, QUARANTINED_FILES
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import read_table, read_tables
 from feedmirror.sources.store import BY_BATCH, Branch
@@ -89,8 +89,9 @@ def stream_payment_person_join(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = batch_table(spark, work_folder(spark, "keyed-payments"), matches.KEYED_PAYMENTS)
     job = partial(matches.join_logs, matches=keyed, state_folder=work_folder(spark, "join-state"))
     payments, persons = read_tables(spark, data_dir, "payment_delta", "person_delta")
+    logs = [payments.select("dws_job", "dws_act", *PAYMENT_KEY), persons.select("dws_job", "dws_act", "hash_dc", "nk")]
     # Split by label rather than by date, so that the two halves of a match often lie on both sides of the restart.
-    replay_with_restart([payments, persons.drop(*PERSONAL_DATA)], F.isnotnull("dws_act"), job)
+    replay_with_restart(logs, F.isnotnull("dws_act"), job)
     return keyed.read().drop("batch")
 
 

@@ -1,5 +1,6 @@
 """The Spark session, its scratch space, and helpers for running work that feeds several outputs."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,6 +17,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -87,9 +89,11 @@ def constants(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(*columns)
 
 
-def scan_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a scan, from Spark's listing and without a job."""
-    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -20,10 +20,14 @@ DECLARED_SCHEMAS = {
 STORE_TABLES = ("payment_staging", "payment_delta", "payment_mirror", "person_staging", "person_delta", "person_mirror")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, under its declared schema if it is one of the feed's own."""
+    """One table of the data set, under its declared schema if it is one of the feed's own."""
     reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

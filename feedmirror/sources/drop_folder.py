@@ -1,19 +1,21 @@
 """The folder into which senders drop their files."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.functions import file_names
 from feedmirror.runs import days_before
-from feedmirror.session import scan_bytes
 from feedmirror.sources.filesystem import Folder, listed_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _BYTES_PER_TASK = 128 << 20
+_SMALL_FILE_BYTES = 2 << 20
 
 # Characters that a Hadoop file name cannot hold, and the escape sign itself.
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
@@ -26,13 +28,16 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     `arrived_at`, because an empty delivery has to fail its batch.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    files = _describe(scan)
-    paths = pa.array([unquote(uri) for uri in listed_files(scan)], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": paths})).select(_name_of("path").alias("file_name"))
-    empty = listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    # Spark gives a task only some thirty files however small they are, and each task writes files of its own.
-    tasks = max(spark.sparkContext.defaultParallelism, scan_bytes(scan) // _BYTES_PER_TASK)
-    return files.coalesce(tasks).unionByName(empty.coalesce(1), allowMissingColumns=True)
+    cores, files, uris = spark.sparkContext.defaultParallelism, _describe(scan), listed_files(scan)
+    n_scanned, n_bytes = scan.coalesce(cores).selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    if n_scanned < len(uris):
+        listed = spark.createDataFrame(pa.table({"path": [unquote(uri) for uri in uris]}))
+        empty = listed.select(_name_of("path").alias("file_name")).join(files, "file_name", "left_anti")
+        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    if n_bytes < n_scanned * _SMALL_FILE_BYTES:
+        # Spark gives a task some thirty files however small they are, and the largest all to the same task.
+        files = files.repartition(max(cores, n_bytes // _BYTES_PER_TASK))
+    return files
 
 
 def select_files(
@@ -65,11 +70,6 @@ def land_files(files: DataFrame, folder: str) -> None:
     uri, escapes = target.uri, str.maketrans(_ESCAPES)
 
     def write(batches):
-        from urllib.parse import quote
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
         storage, root = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
         partial = f"{root}/.{uuid4().hex}"
         for batch in batches:

@@ -22,6 +22,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder; 0 if it is missing."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def create(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")

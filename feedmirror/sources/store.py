@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from feedmirror import schemas
-from feedmirror.operators.changes import PAYMENTS, Entity
+from feedmirror.operators.changes import PAYMENTS, Entity, KeyedEntity
 from feedmirror.operators.persons import PERSONS
-from feedmirror.sources.bucketed import BucketedTable
 from feedmirror.sources.catalog import qualified_name
+from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.tables import AVRO, ORC, FileTable
 from feedmirror.sources.versioned import VersionedTable
 
@@ -66,8 +66,8 @@ class Branch:
         def table(layer: str, schema: StructType) -> FileTable | VersionedTable:
             label = f"{entity.name}_{layer}"
             path, catalog_name = f"{root}/{label}", database and qualified_name(database, label)
-            if layer == "mirror" and buckets:
-                return BucketedTable(spark, path, schema, catalog_name, key=entity.key, buckets=buckets)
+            if layer == "mirror" and isinstance(entity, KeyedEntity) and not entity.full_snapshots:
+                return KeyedTable(spark, path, schema, catalog_name, key=entity.key, buckets=buckets)
             if layer == "mirror":
                 return VersionedTable(spark, path, schema, catalog_name)
             stored = schemas.with_text_columns(schema, partition_by)

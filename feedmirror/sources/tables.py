@@ -23,6 +23,9 @@ from feedmirror.sources.filesystem import Folder, NewFolder
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 ORC = "orc"
 
+# Hashes seldom repeat, and building dictionaries for them would double the time of a write.
+_ORC_OPTIONS = {"orc.dictionary.key.threshold": "0.05", "orc.dictionary.implementation": "hash"}
+
 # Characters that Spark escapes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _REWRITES = "_rewrites"
@@ -37,6 +40,10 @@ def avro_schema(schema: StructType) -> str:
     return json.dumps({"type": "record", "name": "row", "namespace": "feedmirror", "fields": fields})
 
 
+def orc_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format(ORC).options(**_ORC_OPTIONS)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -82,7 +89,7 @@ class FileTable:
         self.replace_partitions(rows.withColumn(self.partition_by[0], F.lit(value)), [value])
 
     def replace_all(self, rows: DataFrame) -> None:
-        self.replace_partitions(self._clustered(rows), self.partitions())
+        self.replace_partitions(rows, self.partitions())
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[str]) -> None:
         """Replace the partitions that `rows` fall into, and empty those of `values` that get no row.
@@ -111,13 +118,20 @@ class FileTable:
             folder = NewFolder(self.spark, f"{self.path}/{_REWRITES}/{time.time_ns()}")
             copy = self._copy_at(folder)
             try:
-                copy.append(self._clustered(change(self.read_partitions(*values))))
+                copy.append(change(self.read_partitions(*values)))
             except BaseException:
                 folder.remove()
                 raise
             self.replace_partitions(copy.read(), values)
             folder.remove()
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together again after a shuffle, so that they make few files.
+
+        Adaptive execution still splits a large partition over many tasks.
+        """
+        return rows.hint("rebalance", *self.partition_by)
+
     def leftover_copies(self) -> list[FileTable]:
         """The complete copies that stopped rewrites have left behind, newest first."""
         rewrites = self._folder.child(_REWRITES)
@@ -136,10 +150,6 @@ class FileTable:
     def _copy_at(self, folder: Folder) -> FileTable:
         return replace(self, path=folder.uri, catalog_name=None)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows to avoid small files; adaptive execution splits a large one again."""
-        return rows.hint("rebalance", *self.partition_by)
-
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -155,8 +165,8 @@ class FileTable:
         return reader.load(present).to(self.schema.toNullable())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.file_format != AVRO:
-            return rows.to(self.schema).write.format(self.file_format).partitionBy(*self.partition_by)
+        if self.file_format == ORC:
+            return orc_writer(rows.to(self.schema)).partitionBy(*self.partition_by)
         # An Avro file holds all declared fields, so each partition column is also written into the file.
         fields = [f"`{name}` AS `field_{name}`" for name in self.schema.names]
         writer = rows.selectExpr(*fields, *self.partition_by).write.format(AVRO).partitionBy(*self.partition_by)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from feedmirror.schemas import with_text_columns
 from feedmirror.sources.catalog import move_table
 from feedmirror.sources.filesystem import Folder, NewFolder
-from feedmirror.sources.tables import FileTable, escape_folder_name, no_rows
+from feedmirror.sources.tables import FileTable, escape_folder_name, no_rows, orc_writer
 
 BEFORE_ANY_LOAD = ""
 
@@ -45,6 +46,13 @@ class Version:
 _NOTHING_YET = Version(0, BEFORE_ANY_LOAD)
 
 
+class Split(NamedTuple):
+    """A state in two parts: the rows that a load may change, and any rest, which is carried over as it is."""
+
+    affected: DataFrame
+    unaffected: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Each state is written to an ORC folder of its own and then published with one marker.
@@ -89,9 +97,12 @@ class VersionedTable:
         return self._read(self.version_before(load))
 
     @contextmanager
-    def split_before(self, load: str, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-        """The state before a load in two parts: what its `rows` may affect, and any rest for `prepare`."""
-        yield self.read_before(load), None
+    def split(self, version: Version, rows: DataFrame) -> Iterator[Split]:
+        """A state, split by what the incoming `rows` may change. Without a key, that is all of it."""
+        yield Split(self._read(version))
+
+    def split_before(self, load: str, rows: DataFrame) -> AbstractContextManager[Split]:
+        return self.split(self.version_before(load), rows)
 
     def replace(self, rows: DataFrame, last_load: str | None = None, unaffected: DataFrame | None = None) -> None:
         self.publish(self.prepare(rows, last_load, unaffected))
@@ -137,4 +148,4 @@ class VersionedTable:
 
     def _write(self, location: str, rows: DataFrame, unaffected: DataFrame | None) -> None:
         whole = rows if unaffected is None else rows.unionByName(unaffected)
-        whole.to(self.schema).write.orc(location, mode="append")
+        orc_writer(whole.to(self.schema)).mode("append").save(location)

@@ -56,11 +56,11 @@ class FeedStream:
         def handle(batch_files: DataFrame, batch: str) -> None:
             arrival = {"date": local_day("arrived_at").cast("string"), "insert_date": local_stamp("arrived_at")}
             described = with_checksum(spread(batch_files)).withColumns(arrival).drop("arrived_at")
-            with cached(with_fault(read_xml_records(described))) as checked:
+            with cached(pseudonymize(with_fault(read_xml_records(described)), self.salt)) as checked:
                 faulty = checked.where("fault IS NOT NULL").groupBy("file_name")
                 self.quarantine.replace_partition(faulty.agg(F.min("fault").alias("reason")), batch)
                 sound = only_records(checked).join(self.quarantine.read_partitions(batch), "file_name", "left_anti")
-                staged = add_lineage(pseudonymize(sound, self.salt), F.col("date"), self.system_id)
+                staged = add_lineage(sound, F.col("date"), self.system_id)
                 jobs = [partial(step, branch, staged, batch) for step in steps for branch in self.branches]
                 in_parallel(staged.sparkSession, jobs)
 

@@ -7,13 +7,13 @@ where repeats are combined before the shuffle and a skewed join can be split.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmirror.operators.changes import PAYMENTS
-from feedmirror.operators.joins import join_nulls_equal
+from feedmirror.operators.groups import distinct_except
 from feedmirror.runs import USUAL_START_TIME
 from feedmirror.schemas import PAYMENT_DELTA, PAYMENT_KEY, text_schema, with_text_columns
 from feedmirror.session import in_parallel
@@ -25,13 +25,16 @@ _LOGGED_PAYMENTS = T.StructType([PAYMENT_DELTA[name] for name in ("dws_job", *PA
 _LOGGED_KEYS = text_schema(["dws_job", "hash_dc", "nk"])
 KEYED_PAYMENTS = with_text_columns(_LOGGED_PAYMENTS, ["nk"])
 
+_MOST_RUNS_IN_FILTER = 100
+
 
 def alert_on_changes(staged: DataFrame, mirror: DataFrame, alerts: FileTable, schedule: Schedule) -> StreamingQuery:
     """Append each payment that is new or changed, compared with a fixed mirror, to the `batch_table` `alerts`."""
 
     def handle(rows: DataFrame, batch: str) -> None:
         stamped = rows.withColumn("insert_date", F.concat("date", F.lit(f" {USUAL_START_TIME}")))
-        _append_unseen(alerts, PAYMENTS.match(stamped, mirror).where("dws_act IS NOT NULL"), batch)
+        changed = PAYMENTS.match(stamped, mirror).where("dws_act IS NOT NULL").select(*ALERTS.names)
+        alerts.replace_partition(distinct_except(changed, _before(alerts, batch)), batch)
 
     return schedule.start(staged.select("date", *PAYMENT_KEY, *PAYMENTS.tracked), handle)
 
@@ -45,16 +48,22 @@ def join_logs(
     keys = batch_table(spark, f"{state_folder}/keys", _LOGGED_KEYS)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        sides = [(payments, rows.where("is_payment")), (keys, rows.where("NOT is_payment"))]
-        in_parallel(spark, [partial(_append_unseen, table, side, batch) for table, side in sides])
+        is_relevant = _of_the_same_runs(rows)
+
+        def remember(memory: FileTable, side: DataFrame) -> tuple[DataFrame, DataFrame]:
+            earlier = _before(memory, batch).where(is_relevant)
+            memory.replace_partition(distinct_except(side.select(*earlier.columns), earlier), batch)
+            return earlier, memory.read_partitions(batch).drop("batch")
+
+        sides = [partial(remember, payments, rows.where("is_payment")), partial(remember, keys, rows.where("is_key"))]
+        (earlier_payments, new_payments), (earlier_keys, new_keys) = in_parallel(spark, sides)
 
         # Both sides are free of repeats, so each match is made once: in the batch that brings its later half.
-        new_payments = payments.read_partitions(batch).drop("batch").join(keys.read().drop("batch"), same_run)
-        waiting_payments = _before(payments, batch).join(keys.read_partitions(batch).drop("batch"), same_run)
-        matches.replace_partition(new_payments.union(waiting_payments), batch)
+        by_new_payment = new_payments.join(earlier_keys.union(new_keys), same_run)
+        matches.replace_partition(by_new_payment.union(earlier_payments.join(new_keys, same_run)), batch)
 
     both = payment_log.selectExpr(*_LOGGED_PAYMENTS.names, "true AS is_payment").unionByName(
-        person_log.selectExpr(*_LOGGED_KEYS.names, "false AS is_payment"), allowMissingColumns=True
+        person_log.selectExpr(*_LOGGED_KEYS.names, "true AS is_key"), allowMissingColumns=True
     )
     return schedule.start(both, handle)
 
@@ -63,7 +72,7 @@ def _before(table: FileTable, batch: str) -> DataFrame:
     return table.read().where(F.col("batch") < batch).drop("batch")
 
 
-def _append_unseen(table: FileTable, rows: DataFrame, batch: str) -> None:
-    seen = _before(table, batch)
-    unseen = join_nulls_equal(rows.select(*seen.columns).distinct(), seen, seen.columns, "left_anti")
-    table.replace_partition(unseen, batch)
+def _of_the_same_runs(rows: DataFrame) -> Column:
+    """A filter with which scans skip the files of all other runs. After a very long pause it lets all pass."""
+    runs = [row.dws_job for row in rows.select("dws_job").distinct().take(_MOST_RUNS_IN_FILTER + 1)]
+    return F.col("dws_job").isin(runs) if len(runs) <= _MOST_RUNS_IN_FILTER else F.lit(True)

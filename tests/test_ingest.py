@@ -2,6 +2,7 @@ import hashlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmirror import schemas
 from feedmirror.plans.ingest import BatchRejected, stage_day
@@ -13,7 +14,16 @@ from tests.rows import TODAY, drop_file, record_xml, table, values
 DUE = "SZN_001_210216_1.xml"
 
 
-def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(spark):
+@pytest.fixture(params=[2**30, 0], ids=["as a tree", "record by record"])
+def parse(request, spark):
+    def parse_files(files: dict[str, bytes]):
+        contents = table(spark, "name string, content binary", list(files.items()))
+        return read_xml_records(contents, largest_tree_bytes=request.param)
+
+    return parse_files
+
+
+def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(parse):
     # Made-up files, several of them damaged on purpose.
     files = {
         "cut between records": b"<r><cl><vd>A</vd></cl>",
@@ -25,8 +35,7 @@ def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(spark):
         "unknown encoding": b'<?xml version="1.0" encoding="nonsense"?><r/>',
         "wrong bytes": b"<r><cl><vd>\xff</vd></cl></r>",
     }
-    parsed = read_xml_records(table(spark, "name string, content binary", list(files.items())))
-    assert values(parsed, "name", "well_formed", "record_no", "vd") == [
+    assert values(parse(files), "name", "well_formed", "record_no", "vd") == [
         ("cut between records", False, None, None),
         ("declared encoding", True, 1, "Ж"),
         ("empty", False, None, None),
@@ -40,10 +49,9 @@ def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(spark):
     ]
 
 
-def test_a_file_with_many_records_keeps_their_order(spark):
+def test_a_file_with_many_records_keeps_their_order(parse):
     content = "<r>" + "".join(f"<cl><po>{number}</po></cl>" for number in range(1, 25_001)) + "</r>"
-    parsed = read_xml_records(table(spark, "name string, content binary", [("big", content.encode())]))
-    assert parsed.where("record_no = int(po)").count() == 25_000
+    assert parse({"big": content.encode()}).where("record_no = int(po)").count() == 25_000
 
 
 def test_landed_files_come_back_under_their_names(spark, tmp_path):
@@ -53,6 +61,15 @@ def test_landed_files_come_back_under_their_names(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["drop"]
 
 
+def test_small_files_are_dealt_out_evenly_whatever_their_sizes(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.xml").write_bytes(b" " * (1000 if number % 8 == 0 else 1))
+    tasks = read_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).agg(F.sum(F.length("content")))
+    loads = [load for _, load in tasks.collect()]
+    assert len(loads) == spark.sparkContext.defaultParallelism
+    assert max(loads) < sum(loads) / len(loads) + 15_000
+
+
 def test_a_record_is_split_into_a_pseudonymous_payment_and_a_person(spark, feed, store):
     path = drop_file(feed.folder, DUE, record_xml(" DOC-2 ", gn="None", po=" 8 ", nm="<f>Тестов</f>"))
     for ignored in ("PFR_001_210216_1.xml", "SZN_001_210215_1.xml", "SZN_001_210216.xml", "SZN_0_1_210216_1.xml"):

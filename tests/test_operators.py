@@ -5,18 +5,28 @@ import statistics
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pytest
+
 from feedmirror.operators.graph import connected_components, follow_to_end
-from feedmirror.operators.groups import collapse_copies, expand_copies
+from feedmirror.operators.groups import collapse_copies, distinct_except, expand_copies
 from feedmirror.operators.key_filter import build_key_filter, probe_key_filter
 from feedmirror.operators.medians import with_group_median
 from feedmirror.operators.similar_sets import similar_sets
-from feedmirror.operators.similar_text import near_texts
+from feedmirror.operators.similar_text import in_shared_blocks, near_texts
 from tests.rows import table, values
 
 
 def test_copies_survive_collapsing_and_expanding(spark):
-    rows = table(spark, "x string", [("a",)] * 7 + [(None,)] * 3 + [("b",)])
-    assert values(expand_copies(collapse_copies(rows), chunk=3)) == values(rows)
+    copies = {"a": 7, "b": 1, "many": 250, None: 3}
+    rows = table(spark, "x string", [(x,) for x, count in copies.items() for _ in range(count)])
+    numbered = [(x, number + 1) for x, count in copies.items() for number in range(count)]
+    assert values(expand_copies(collapse_copies(rows), chunk=3)) == numbered
+
+
+def test_unseen_rows_come_once_and_nulls_are_equal(spark):
+    rows = table(spark, "x string, y int", [("a", None), ("a", None), (None, None), ("b", 1), ("b", 1)])
+    seen = table(spark, "y int, x string", [(None, None), (1, "b"), (2, "c")])
+    assert values(distinct_except(rows, seen)) == [("a", None)]
 
 
 def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark):
@@ -60,7 +70,8 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
+@pytest.mark.parametrize("small_block_rows", [0, 25], ids=["by signatures", "both ways"])
+def test_no_pair_within_two_edits_is_missed_at_any_length(spark, small_block_rows):
     draw, letters = random.Random(3), "abя\U0001d54b"
 
     def mistype(text: str) -> str:
@@ -73,7 +84,7 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
     blocks = {block: {text, *(mistype(text) for _ in range(40))} for block, text in enumerate(originals)}
     pairs = ((block, a, b, edit_distance(a, b)) for block in blocks for a, b in combinations(sorted(blocks[block]), 2))
     rows = table(spark, "block int, text string", [(block, text) for block in blocks for text in blocks[block]])
-    assert values(near_texts(rows)) == [pair for pair in pairs if pair[-1] <= 2]
+    assert values(near_texts(in_shared_blocks(rows), small_block_rows)) == [pair for pair in pairs if pair[-1] <= 2]
 
 
 def test_similar_sets_are_found_with_their_exact_similarity(spark):

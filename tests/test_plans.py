@@ -47,7 +47,7 @@ def test_capture_splits_a_hot_key_and_gives_what_a_window_would(hot_payments, fu
     mirror = hot_payments.where("id < 3").to(schemas.PAYMENT_MIRROR)
     entity = replace(PAYMENTS, full_snapshots=full_snapshots)
     split = entity.capture(hot_payments, mirror, TODAY)
-    assert final_plan(split.labelled).count("skew=true") == 2
+    assert final_plan(split.shared_steps[0]).count("skew=true") == 2
 
     monkeypatch.setattr(changes, "find_hot_keys", lambda *arguments: None)
     windowed = entity.capture(hot_payments, mirror, TODAY)
@@ -55,9 +55,16 @@ def test_capture_splits_a_hot_key_and_gives_what_a_window_would(hot_payments, fu
     assert values(split.duplicates) == values(windowed.duplicates)
 
 
+def test_capture_splits_a_document_that_many_persons_share(hot_payments):
+    details = {name: F.col("hash") for name in ("nk", "default_flag", *schemas.PERSONAL_DATA)}
+    staged = hot_payments.withColumns(details)
+    pairs, _ = PERSONS.capture(staged, staged.where("id < 3").to(schemas.PERSON_MIRROR), TODAY).shared_steps
+    assert "skew=true" in final_plan(pairs)
+
+
 def test_capture_shuffles_ordinary_keys_once_on_each_side(hot_payments):
     ordinary = hot_payments.where("hash_dc != '0'")
-    labelled = PAYMENTS.capture(ordinary, ordinary.to(schemas.PAYMENT_MIRROR), TODAY).labelled
+    [labelled] = PAYMENTS.capture(ordinary, ordinary.to(schemas.PAYMENT_MIRROR), TODAY).shared_steps
     assert final_plan(labelled).count("Exchange") == 2
 
 

@@ -7,8 +7,12 @@ from pkgutil import iter_modules
 import pytest
 
 import feedmirror.queries
+from feedmirror.queries.payments import respelled_double_payments
 from tests.duck import assert_matches_sql
 
+# No payment of the sample feed is sent in two spellings. Every other comparison has to involve rows.
+NOTHING_TO_FIND = {(respelled_double_payments, "sample_dir")}
+
 
 def _queries_with_sql():
     for found in iter_modules(feedmirror.queries.__path__, "feedmirror.queries."):
@@ -40,4 +44,4 @@ def results(request, spark):
 def test_query_matches_sql(request, results, query, statement, data):
     result = results[query, data].result()
     assert_matches_sql(result, request.getfixturevalue(data), statement)
-    assert result.num_rows > 0
+    assert (result.num_rows == 0) == ((query, data) in NOTHING_TO_FIND)

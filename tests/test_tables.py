@@ -6,7 +6,7 @@ from feedmirror import schemas
 from feedmirror.operators.changes import PAYMENTS
 from feedmirror.plans.setup import KEY_LINK_VIEW, create_store
 from feedmirror.reports.store_contents import describe_catalog
-from feedmirror.sources.bucketed import BucketedTable
+from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.store import Store
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import LoadOutOfOrder, Version, VersionedTable
@@ -90,7 +90,7 @@ def test_a_run_removes_only_outdated_states_that_it_wrote_itself(spark, tmp_path
 
 def test_a_bucketed_mirror_merges_like_a_plain_one_without_being_shuffled(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    mirror = BucketedTable(spark, str(tmp_path), schemas.PAYMENT_MIRROR, key=PAYMENTS.key, buckets=3)
+    mirror = KeyedTable(spark, str(tmp_path), schemas.PAYMENT_MIRROR, key=PAYMENTS.key, buckets=3)
     before = table(spark, schemas.PAYMENT_MIRROR, [payment(f"doc {n}", d=None, sm=0.0) for n in range(40)])
     changed = [payment(f"doc {n}", d=None, sm=-0.0, po=9, insert_date=TODAY.stamp) for n in range(35, 45)]
     log = table(spark, schemas.PAYMENT_DELTA, changed)
@@ -109,6 +109,22 @@ def test_a_bucketed_mirror_merges_like_a_plain_one_without_being_shuffled(spark,
         assert (affected.count(), unaffected) == (45, None)
 
 
+@pytest.mark.parametrize(("limit", "n_affected"), [("800b", 2), ("16", 40), ("1MB", 40), ("-1", 40)])
+def test_key_hashes_are_broadcast_only_if_they_fit_and_the_mirror_does_not(spark, store, configure, limit, n_affected):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    mirror = store.payments.mirror
+    before = table(spark, schemas.PAYMENT_MIRROR, [payment(f"doc {n}", vd=None) for n in range(40)])
+    changed = [payment(f"doc {n}", vd=None, po=9, insert_date=TODAY.stamp) for n in (38, 39, 39, 40)]
+    log = table(spark, schemas.PAYMENT_DELTA, changed)
+    mirror.replace(before)
+
+    with mirror.split_before("day 1", log) as (affected, unaffected):
+        assert affected.count() == n_affected
+        assert unaffected is None or "hashpartitioning" not in final_plan(unaffected)
+        mirror.replace(PAYMENTS.merge(affected, log), "day 1", unaffected)
+    assert values(mirror.read()) == values(PAYMENTS.merge(before, log))
+
+
 def test_a_store_can_be_created_again_and_its_view_follows_the_mirror(spark, tmp_path):
     roots = str(tmp_path / "it's payments"), str(tmp_path / "persons")
     contents = {
