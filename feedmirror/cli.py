@@ -1,11 +1,13 @@
 """Command line for the production jobs. Any scheduler can start these; each is safe to run again."""
 
 import argparse
+import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -17,20 +19,30 @@ from feedmirror.plans.backfill import load_days
 from feedmirror.plans.daily import load_day
 from feedmirror.plans.erasure import erase_deleted_persons
 from feedmirror.plans.ingest import BatchRejected, Feed
+from feedmirror.plans.person_database import PersonDatabase
+from feedmirror.plans.rotation import repair_staged_pseudonyms, rotate_store
 from feedmirror.plans.setup import create_store
+from feedmirror.queries.index import all_queries
 from feedmirror.reports.store_contents import layer_totals
 from feedmirror.runs import Run
 from feedmirror.schemas import QUARANTINED_FILES
 from feedmirror.session import build_session
-from feedmirror.sources.datasets import STORE_TABLES, read_table
+from feedmirror.sources.database import Database
+from feedmirror.sources.datasets import CATALOG_PREFIX, STORE_TABLES, read_table
 from feedmirror.sources.drop_folder import stream_files
 from feedmirror.sources.store import BY_BATCH, BY_DATE, Store
 from feedmirror.sources.versioned import LoadOutOfOrder
 from feedmirror.streaming.batches import Schedule, batch_table
 from feedmirror.streaming.feed import FeedStream
 
-# The salt is read from the environment, because arguments show in process lists and Spark's logs.
+Job = Callable[[SparkSession, argparse.Namespace], None]
+
+# Secrets are read from the environment, because arguments show in process lists and Spark's logs.
 SALT_VARIABLE = "FEEDMIRROR_SALT"
+NEW_SALT_VARIABLE = "FEEDMIRROR_NEW_SALT"
+JDBC_URL_VARIABLE = "FEEDMIRROR_JDBC_URL"
+
+_SECRET_PARAMETERS = {"salt": SALT_VARIABLE, "new_salt": NEW_SALT_VARIABLE}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -74,6 +86,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.load(stream_files(spark, feed.folder), Schedule(options.checkpoint, options.interval)).awaitTermination()
 
 
+def _publish_persons(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy one day of the person tables, and the person mirror, to a relational database."""
+    persons = _store(spark, options).persons
+    target = PersonDatabase(Database(spark, _secret(JDBC_URL_VARIABLE), connections=options.connections))
+    if options.create_tables:
+        target.create()
+    target.publish_day(persons, options.load_date or persons.mirror.last_load())
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace both mirrors by what their delta logs give."""
     for branch in _store(spark, options):
@@ -95,6 +116,18 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
     erase_deleted_persons(_store(spark, options), f"{options.persons}/erasures/{options.request}").show()
 
 
+def _repair_hashes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Correct staged hashes that were made with another salt or from a missing number."""
+    repair_staged_pseudonyms(_store(spark, options), Salt(spark, _secret(SALT_VARIABLE)))
+
+
+def _rotate_salt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a new store from both mirrors, under a new salt."""
+    new = Store.at(spark, options.new_payments, options.new_persons, **_layout(options))
+    left_behind = rotate_store(_store(spark, options), new, Salt(spark, _secret(NEW_SALT_VARIABLE)))
+    print(f"{left_behind.read().count()} payments of unknown documents stay in {left_behind.path}")
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the stored rows, and list the mirror versions that are no longer needed."""
     store = _store(spark, options)
@@ -105,6 +138,24 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
             print(f"superseded: {folder}")
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a report, or try out a job on a copy of the tables."""
+    query = all_queries()[options.name]
+    wanted = inspect.signature(query).parameters
+    secrets = {name: _secret(variable) for name, variable in _SECRET_PARAMETERS.items() if name in wanted}
+    result = query(spark, options.data, **dict(pair.split("=", 1) for pair in options.set), **secrets)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _secret(variable: str) -> str:
+    if not os.environ.get(variable):
+        raise SystemExit(f"set the environment variable {variable}")
+    return os.environ[variable]
+
+
 def _layout(options: argparse.Namespace) -> dict:
     partition_by = BY_BATCH if options.streamed or options.job is _stream else BY_DATE
     return {"full_snapshots": options.full_snapshots, "buckets": options.buckets, "partition_by": partition_by}
@@ -115,9 +166,7 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
-    if not os.environ.get(SALT_VARIABLE):
-        raise SystemExit(f"set {SALT_VARIABLE} to the salt of the pseudonyms")
-    return Feed(options.feed, Salt(spark, os.environ[SALT_VARIABLE]), options.system_id, tuple(options.prefixes))
+    return Feed(options.feed, Salt(spark, _secret(SALT_VARIABLE)), options.system_id, tuple(options.prefixes))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -137,26 +186,56 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedmirror", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[store, *shared], help=job.__doc__, description=job.__doc__)
+    def command(name: str, job: Job, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         return added
 
-    create = command("create-store", _create_store)
-    create.add_argument("--import-from", help="exported data set that replaces the tables' content")
-    daily = command("daily", _daily, feed)
-    daily.add_argument("--load-date", help="yyyy-MM-dd; by default today")
-    daily.add_argument("--job-id")
-    daily.add_argument("--stamp", help="yyyy-MM-dd HH:mm:ss")
-    backfill = command("backfill", _backfill, feed)
-    backfill.add_argument("--first", required=True, help="first load date")
-    backfill.add_argument("--last", required=True, help="last load date")
-    stream = command("stream", _stream, feed)
+    create = command("create-store", _create_store, store)
+    create.add_argument("--import-from", help="data set that replaces the tables' content")
+
+    daily = command("daily", _daily, store, feed)
+    daily.add_argument("--load-date", type=_day, help="yyyy-MM-dd; by default today")
+    daily.add_argument("--job-id", help="id of the run, stored with each row")
+    daily.add_argument("--stamp", type=_stamp, help="yyyy-MM-dd HH:mm:ss")
+
+    backfill = command("backfill", _backfill, store, feed)
+    backfill.add_argument("--first", type=_day, required=True, help="first load date")
+    backfill.add_argument("--last", type=_day, required=True, help="last load date")
+
+    stream = command("stream", _stream, store, feed)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     stream.add_argument("--interval", help='such as "5 minutes"; by default, load what is there and stop')
-    command("rebuild", _rebuild)
-    command("compact", _compact)
-    command("purge", _purge).add_argument("--before", required=True, help="yyyy-MM-dd HH:mm:ss")
-    command("erase", _erase).add_argument("--request", required=True, help="id of this erasure")
-    command("status", _status)
+
+    publish = command("publish-persons", _publish_persons, store)
+    publish.add_argument("--load-date", type=_day, help="by default that of the last load")
+    publish.add_argument("--create-tables", action="store_true", help="create the tables and the view first")
+    publish.add_argument("--connections", type=int, default=Database.connections, help="how many tasks write at once")
+
+    command("rebuild", _rebuild, store)
+    command("compact", _compact, store)
+    command("purge", _purge, store).add_argument("--before", type=_stamp, required=True, help="yyyy-MM-dd HH:mm:ss")
+    command("erase", _erase, store).add_argument("--request", required=True, help="id of this erasure")
+    command("repair-hashes", _repair_hashes, store)
+
+    rotate = command("rotate-salt", _rotate_salt, store)
+    rotate.add_argument("--new-payments", required=True, help="location of the new store's payment tables")
+    rotate.add_argument("--new-persons", required=True, help="location of the new store's person tables")
+
+    command("status", _status, store)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--data", required=True, help=f"folder of Parquet tables, or {CATALOG_PREFIX}<database>")
+    query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=TEXT", help="such as load_date=2021-06-01")
+    query.add_argument("--output", help="new folder for the whole result, as Parquet; by default, print its start")
     return parser
+
+
+def _day(text: str) -> str:
+    """Dates and stamps are compared as text, so any other spelling would be put in the wrong order."""
+    return date.fromisoformat(text).isoformat()
+
+
+def _stamp(text: str) -> str:
+    return f"{datetime.fromisoformat(text):%Y-%m-%d %H:%M:%S}"

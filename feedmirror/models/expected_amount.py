@@ -33,6 +33,8 @@ _SCOPES = {
 }
 # Medians are taken on a grid of 0.01%. That bounds their state however large the group, and keeps them exact.
 _GRID_DECIMALS = 4
+# The amount that belongs to a larger size would be infinite.
+_LARGEST_SIZE = 710.0
 
 
 @dataclass(frozen=True)
@@ -129,4 +131,4 @@ def _median(size: Column) -> Column:
 
 
 def _amount(size: Column) -> Column:
-    return F.round(F.sinh(size), 2)
+    return F.round(F.signum(size) * F.sinh(F.least(F.abs(size), F.lit(_LARGEST_SIZE))), 2)

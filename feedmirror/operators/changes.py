@@ -49,6 +49,10 @@ class Entity(ABC):
     def versions(self, log: DataFrame) -> DataFrame:
         """Delta rows in the form of mirror rows."""
 
+    @abstractmethod
+    def version_order(self) -> list[Column]:
+        """The order of competing versions, the winner first."""
+
     @abstractmethod
     def newest(self, versions: DataFrame) -> DataFrame:
         """The versions that make up the current state."""
@@ -78,6 +82,10 @@ class KeyedEntity(Entity):
     def values(self) -> tuple[str, ...]:
         return tuple(name for name in self.fields if name not in self.key)
 
+    @property
+    def tie_breakers(self) -> tuple[str, ...]:
+        return self.tie_order or (*self.values, "deleted_flag")
+
     def match(self, staged: DataFrame, mirror: DataFrame) -> DataFrame:
         """Add the mirror's `known_` values and the label `dws_act` to rows that have an `insert_date`.
 
@@ -96,7 +104,7 @@ class KeyedEntity(Entity):
         """Ordinary keys are joined, counted and ranked on one shuffle. Hot keys are kept out of that window."""
         sent = stamp_run(staged, run).select(*AUDIT_COLUMNS, *self.fields)
         columns = ["dws_job", "dws_act", "insert_date", *self.fields, "date"]
-        order = newest_then(*(name for name in self._ties if name in self.fields), "dws_act")
+        order = newest_then(*(name for name in self.tie_breakers if name in self.fields), "dws_act")
 
         def label(rows: DataFrame, known: DataFrame) -> DataFrame:
             return fill_from_known(self.match(rows, known), self.values)
@@ -123,15 +131,11 @@ class KeyedEntity(Entity):
         return log.select("dws_job", soft_delete_flag().alias("deleted_flag"), "insert_date", *self.fields)
 
     def version_order(self) -> list[Column]:
-        return newest_then(*self._ties, "dws_job")
+        return newest_then(*self.tie_breakers, "dws_job")
 
     def newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, self.version_order())
 
-    @property
-    def _ties(self) -> tuple[str, ...]:
-        return self.tie_order or (*self.values, "deleted_flag")
-
 
 PAYMENTS = KeyedEntity(name="payment", fields=PAYMENT_FIELDS, key=PAYMENT_KEY, tracked=("po", "pm", "hash"))
 

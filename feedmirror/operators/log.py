@@ -1,12 +1,16 @@
 """What can be read from a delta log: past states, version histories, repairs and drift."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmirror.functions.aggregates import newest_first, nulls_last
 from feedmirror.operators.changes import Entity, KeyedEntity, any_changed, as_known, on_load_date
 from feedmirror.operators.groups import first_per_key
 from feedmirror.operators.history import validity_periods
 from feedmirror.operators.joins import join_nulls_equal
+from feedmirror.operators.persons import CONTEST, PERSONS, enter_contests
 
 
 def state_as_of(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str) -> DataFrame:
@@ -27,27 +31,51 @@ def compact_log(entity: KeyedEntity, log: DataFrame) -> DataFrame:
     return log.where("dws_act IS NOT NULL").unionByName(last_sightings).distinct()
 
 
+def net_changes(entity: KeyedEntity, mirror: DataFrame, log: DataFrame, since: str, until: str) -> DataFrame:
+    """The one insert, update or delete per key that takes a copy of the live rows from one moment to a later one.
+
+    Changes that cancel out give no row. The tracked columns come twice, with `known_` before the earlier values.
+    """
+    versions = mirror.unionByName(entity.versions(log)).where(F.col("insert_date") <= until)
+    rank = nulls_last("age", *entity.tie_breakers, "insert_date")
+    ends = (
+        versions.withColumn("age", newest_first("insert_date"))
+        .groupBy(*entity.key)
+        .agg(F.min(F.when(F.col("insert_date") <= since, rank)).alias("earlier"), F.min(rank).alias("later"))
+    )
+    was_live, is_live = F.col("earlier.deleted_flag").eqNullSafe("N"), F.col("later.deleted_flag") == "N"
+    known = {f"known_{name}": F.when(was_live, F.col("earlier")[name]) for name in entity.tracked}
+    latest = {name: F.col("later")[name] for name in (*entity.tracked, "insert_date")}
+    action = F.when(~was_live, F.when(is_live, "I")).when(~is_live, "D").when(any_changed(entity.tracked), "U")
+    labelled = ends.withColumns(known | latest).select(action.alias("dws_act"), *entity.key, *known, *latest)
+    return labelled.where("dws_act IS NOT NULL")
+
+
 def retraction_repairs(entity: KeyedEntity, mirror: DataFrame, log: DataFrame, load_date: str) -> DataFrame:
     """What must change in the current state to undo one load date.
 
     A key whose best version came from that load is either restored to its best other version or removed.
     """
-    key, order = entity.key, entity.version_order()
-    retracted = entity.newest(entity.versions(on_load_date(log, load_date)))
-    others = mirror.unionByName(entity.versions(log.where(F.col("date") != load_date)))
-    remaining = first_per_key(join_nulls_equal(others, retracted.select(*key), key, "left_semi"), key, order)
+    wins = _wins(*_versions_of_load_and_others(entity, mirror, log, load_date), entity.key, entity.version_order())
+    columns = (name if name in entity.key else F.col("runner_up")[name].alias(name) for name in mirror.columns)
+    return wins.select(F.expr("IF(runner_up IS NULL, 'remove', 'restore') AS repair"), *columns)
 
-    # At most two rows per key are left. On a full tie the remaining one comes first, so nothing is repaired.
-    restored = [name for name in mirror.columns if name not in key]
-    duel = Window.partitionBy(*key).orderBy(*order, "retracted")
-    return (
-        retracted.withColumn("retracted", F.lit(True))
-        .unionByName(remaining.withColumn("retracted", F.lit(False)))
-        .withColumns({"place": F.row_number().over(duel), "runner_up": F.lead(F.struct(*restored)).over(duel)})
-        .where("retracted AND place = 1")
-        .selectExpr("IF(runner_up IS NULL, 'remove', 'restore') AS repair", "runner_up.*", *key)
-        .select("repair", *mirror.columns)
-    )
+
+def person_retraction_repairs(mirror: DataFrame, log: DataFrame, load_date: str) -> DataFrame:
+    """The same for persons, with one repair per number or, for a row without one, per document.
+
+    This also restores a number-less row that the load had retired by bringing a number for its document.
+    """
+    entrants = map(enter_contests, _versions_of_load_and_others(PERSONS, mirror, log, load_date))
+    comes_back = F.expr("runner_up IS NOT NULL AND (by_number OR runner_up.hash IS NULL)")
+    repair = F.when(comes_back, "restore").when(F.expr("by_number OR hash IS NULL"), "remove")
+
+    def repaired(name: str) -> Column:
+        of_removed_row = F.col(name) if name in ("hash", "hash_dc") else None
+        return F.when(comes_back, F.col("runner_up")[name]).otherwise(of_removed_row).alias(name)
+
+    wins = _wins(*entrants, CONTEST, PERSONS.version_order())
+    return wins.select(repair.alias("repair"), *map(repaired, mirror.columns)).where("repair IS NOT NULL")
 
 
 def mirror_drift(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) -> DataFrame:
@@ -87,3 +115,25 @@ def impossible_labels(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) ->
     )
     judged = log.join(before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
     return judged.where("problem IS NOT NULL").distinct()
+
+
+def _versions_of_load_and_others(
+    entity: Entity, mirror: DataFrame, log: DataFrame, load_date: str
+) -> tuple[DataFrame, DataFrame]:
+    others = mirror.unionByName(entity.versions(log.where(F.col("date") != load_date)))
+    return entity.versions(on_load_date(log, load_date)), others
+
+
+def _wins(challengers: DataFrame, others: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The challengers that are the best version of their key, each with the best of the others as `runner_up`."""
+    leaders = first_per_key(challengers, key, order)
+    rivals = first_per_key(join_nulls_equal(others, leaders.select(*key), key, "left_semi"), key, order)
+
+    # At most two rows per key are left. On a full tie the challenger loses.
+    duel = Window.partitionBy(*key).orderBy(*order, "is_challenger")
+    return (
+        leaders.withColumn("is_challenger", F.lit(True))
+        .unionByName(rivals.withColumn("is_challenger", F.lit(False)))
+        .withColumns({"place": F.row_number().over(duel), "runner_up": F.lead(F.struct(*others.columns)).over(duel)})
+        .where("is_challenger AND place = 1")
+    )

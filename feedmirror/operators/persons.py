@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, nulls_last
@@ -30,7 +30,8 @@ from feedmirror.operators.joins import look_up
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import KEY_LINK, PERSON_DELTA, PERSON_DUPLICATES, PERSON_FIELDS, PERSON_MIRROR
 
-_CONTEST = ("by_number", "contest")
+CONTEST = ("by_number", "contest")
+
 _FLAGS = ("deleted_flag", "default_flag")
 _PAIR_COLUMNS = (*PERSON_FIELDS, "nk", "dws_act", *_FLAGS, *AUDIT_COLUMNS, "pair_id")
 
@@ -50,6 +51,9 @@ class PersonEntity(Entity):
         deleted = soft_delete_flag() if self.full_snapshots else F.lit("N")
         return log.withColumns({"deleted_flag": deleted, "default_flag": F.lit("N")}).select(*PERSON_MIRROR.names)
 
+    def version_order(self) -> list[Column]:
+        return newest_then(*PERSON_FIELDS, "nk", *_FLAGS, "dws_job")
+
     def newest(self, versions: DataFrame) -> DataFrame:
         return current_persons(contest_winners(versions))
 
@@ -81,10 +85,15 @@ class PersonEntity(Entity):
 PERSONS = PersonEntity(name="person")
 
 
+def enter_contests(rows: DataFrame) -> DataFrame:
+    """Each row once for its document and, if it has one, once `by_number`, with the hash in `contest`."""
+    contests = "stack(2, true, hash, false, hash_dc) AS (by_number, contest)"
+    return rows.selectExpr("*", contests).where("contest IS NOT NULL")
+
+
 def contest_winners(versions: DataFrame) -> DataFrame:
     """The newest version of each number (`by_number` is true) and of each document (false)."""
-    order = newest_then(*PERSON_FIELDS, "nk", *_FLAGS, "dws_job")
-    return first_per_key(_enter_contests(versions), _CONTEST, order).drop("contest")
+    return first_per_key(enter_contests(versions), CONTEST, PERSONS.version_order()).drop("contest")
 
 
 def current_persons(winners: DataFrame) -> DataFrame:
@@ -107,24 +116,19 @@ def all_versions(person_mirror: DataFrame, person_delta: DataFrame) -> DataFrame
     return person_mirror.select(*columns).union(person_delta.select(*columns))
 
 
-def _enter_contests(rows: DataFrame) -> DataFrame:
-    contests = "stack(2, true, hash, false, hash_dc) AS (by_number, contest)"
-    return rows.selectExpr("*", contests).where("contest IS NOT NULL")
-
-
 def _settle_contests(ranked: DataFrame) -> DataFrame:
     """The winning pair and the number of `entrants` of each number, and of each document with a number-less pair."""
-    contests = _enter_contests(ranked).groupBy(*_CONTEST).agg(
+    contests = enter_contests(ranked).groupBy(*CONTEST).agg(
         F.min("rank").alias("winner"), F.sum("copies").alias("entrants"), F.expr("any(hash IS NULL) AS lacks_number")
     )
     winner = (f"winner.{name}" for name in _PAIR_COLUMNS)
-    return contests.where("by_number OR lacks_number").select(*_CONTEST, "entrants", *winner)
+    return contests.where("by_number OR lacks_number").select(*CONTEST, "entrants", *winner)
 
 
 def _flag_duplicates(pairs: DataFrame, contests: DataFrame) -> DataFrame:
     """Every copy of every pair whose own contest had rivals, with one copy of the winner marked effective."""
     entrants = pairs.selectExpr("*", "hash IS NOT NULL AS by_number", "coalesce(hash, hash_dc) AS contest")
-    contested = contests.where("entrants > 1").select(*_CONTEST, F.col("pair_id").alias("winner_id"))
+    contested = contests.where("entrants > 1").select(*CONTEST, F.col("pair_id").alias("winner_id"))
     marks = {"effective_flag": F.expr("pair_id = winner_id AND copy_no = 1"), "algorithm_ncode": F.lit(0)}
-    rows = expand_copies(look_up(entrants, contested, _CONTEST))
+    rows = expand_copies(look_up(entrants, contested, CONTEST))
     return rows.withColumns(marks).select(*PERSON_DUPLICATES.names, "date")

@@ -8,11 +8,13 @@ from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmirror.operators.changes import Changes
 from feedmirror.runs import Run, stamp_run
 from feedmirror.session import cached, in_parallel
 from feedmirror.sources.store import Branch
+from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import Version
 
 
@@ -20,11 +22,11 @@ class EmptySnapshot(Exception):
     """A full snapshot without rows would delete everything, which is taken for a delivery fault."""
 
 
-def capture_changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run, load: str) -> None:
-    """Write the load's delta and duplicates from one join with the mirror. Other loads' rows stay."""
+def capture_changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run) -> None:
+    """Append a run's delta and duplicates, from one join with the mirror. The rows of all other runs stay."""
     with _changes(branch, staged, mirror, run) as changes:
-        branch.delta.replace_partition(changes.delta, load)
-        branch.duplicates.replace_partition(changes.duplicates, load)
+        _append_once(branch.delta, changes.delta, run)
+        _append_once(branch.duplicates, changes.duplicates, run)
 
 
 def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> Version:
@@ -62,6 +64,15 @@ def rebuild_mirror(branch: Branch, log: DataFrame) -> None:
     branch.mirror.replace(branch.entity.rebuild(log), max([branch.mirror.last_load(), *branch.delta.partitions()]))
 
 
+def _append_once(log: FileTable, rows: DataFrame, run: Run) -> None:
+    """Add a run's rows, in place of any that an earlier attempt of the same run has left."""
+    is_own = F.col("dws_job") == run.job_id
+    if log.read_partitions(run.load_date).where(is_own).isEmpty():
+        log.append(rows)
+    else:
+        log.rewrite(lambda logged: logged.where(~is_own).unionByName(rows), [run.load_date])
+
+
 @contextmanager
 def _changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run) -> Iterator[Changes]:
     if branch.entity.full_snapshots and staged.isEmpty():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.operators.changes import Entity
 from feedmirror.operators.log import compact_log, state_as_of
+from feedmirror.operators.stamps import restamp_misdated
 from feedmirror.sources.store import Branch
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import VersionedTable
@@ -21,6 +22,11 @@ def purge_tombstones(mirror: VersionedTable, stamped_before: str) -> None:
     mirror.replace(mirror.read().where(~expired))
 
 
+def correct_stamps(mirror: VersionedTable, runs: DataFrame) -> None:
+    """Date the rows of a wrong clock back to the start of their run, so that loads can update them again."""
+    mirror.replace(restamp_misdated(mirror.read(), runs))
+
+
 def compact_delta(branch: Branch) -> None:
     """Shrink the stored log of a keyed entity without changing the mirror that it rebuilds."""
     branch.delta.rewrite(lambda log: branch.delta.gathered(compact_log(branch.entity, log)))

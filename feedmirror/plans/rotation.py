@@ -1,34 +1,92 @@
-"""Re-pseudonymise payments under a new salt."""
+"""Compute stored pseudonyms anew: under a new salt, or under the same one where a load got them wrong.
 
-from collections.abc import Sequence
+New hashes are made once per person from the clear values, so only pairs of old and new hash ever cross over to
+the payment side.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.pseudonyms import Salt, personal_number
+from feedmirror.functions.pseudonyms import NO_NUMBER, Salt, personal_number
 from feedmirror.operators.joins import look_up
-from feedmirror.session import cached
+from feedmirror.operators.records import pseudonymize
+from feedmirror.session import cached, materialize
+from feedmirror.sources.store import Store
 from feedmirror.sources.versioned import VersionedTable
 
 
-def rotate_salt(
-    payments: DataFrame,
-    person_tables: Sequence[DataFrame],
-    new_salt: Salt,
-    rotated: VersionedTable,
-    quarantine: VersionedTable,
+class NewHashes(NamedTuple):
+    """The new hash for each stored one: `hash_dc` with `new_hash_dc`, and `hash` with `new_hash`."""
+
+    documents: DataFrame
+    numbers: DataFrame
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add both new hashes; each is null if the person side does not know the old one."""
+        return look_up(look_up(rows, self.documents, ["hash_dc"], "left"), self.numbers, ["hash"], "left")
+
+
+def new_hashes(person_tables: Sequence[DataFrame], salt: Salt) -> NewHashes:
+    """Hash the clear values again. A stored hash stands for the smallest value that was stored beside it."""
+    persons = reduce(DataFrame.union, (table.select("hash_dc", "dc", "hash", "gn") for table in person_tables))
+    return NewHashes(
+        persons.groupBy("hash_dc").agg(salt.hash(F.min("dc")).alias("new_hash_dc")),
+        persons.groupBy("hash").agg(salt.hash(F.min(personal_number())).alias("new_hash")),
+    )
+
+
+def rotate_payments(
+    payments: DataFrame, hashes: NewHashes, rotated: VersionedTable, quarantine: VersionedTable
 ) -> None:
-    """Write the payments with new hashes to `rotated`, and those of unknown documents to `quarantine`.
+    """Write the payments, row for row, with new hashes to `rotated`, and those of unknown documents to `quarantine`."""
+    with _rotating(payments, hashes, quarantine) as rows:
+        rotated.replace(rows)
+
 
-    The new hashes are computed once per person from the clear values, so only pairs of old and new hash
-    cross over to the payment side.
+def rotate_store(old: Store, new: Store, new_salt: Salt) -> VersionedTable:
+    """Start a new store from both mirrors of an old one, ready for loads under the new salt.
+
+    Rows that turn out to be the same payment or person are merged. Returns the table, kept in the old store,
+    of the payments that were left behind because their document is unknown.
     """
-    persons = reduce(DataFrame.union, (table.select("hash_dc", "dc", "hash", "gn") for table in person_tables))
-    documents = persons.groupBy("hash_dc").agg(new_salt.hash(F.min("dc")).alias("new_hash_dc"))
-    numbers = persons.groupBy("hash").agg(new_salt.hash(F.min(personal_number())).alias("new_hash"))
-    with cached(look_up(look_up(payments, documents, ["hash_dc"], "left"), numbers, ["hash"], "left")) as looked_up:
-        known = looked_up.where("new_hash_dc IS NOT NULL")
-        version = rotated.prepare(known.withColumns({"hash_dc": F.col("new_hash_dc"), "hash": F.col("new_hash")}))
+    persons, payments = old.persons, old.payments
+    hashes = new_hashes([persons.mirror.read(), persons.delta.read(), persons.staging.read()], new_salt)
+    quarantine = payments.side_table("unknown_documents", payments.mirror.schema)
+    with _rotating(payments.mirror.read(), hashes, quarantine) as rows:
+        new.payments.mirror.replace(payments.entity.newest(rows), payments.mirror.last_load())
+    rehashed = pseudonymize(persons.mirror.read(), new_salt)
+    new.persons.mirror.replace(persons.entity.newest(rehashed), persons.mirror.last_load())
+    return quarantine
+
+
+def repair_staged_pseudonyms(store: Store, salt: Salt) -> None:
+    """Correct the staged hashes that were made with another salt, and clear those of missing numbers.
+
+    A hashed placeholder would make one person of everybody who has no number. The person rows are the
+    evidence and are rewritten last, so a stopped repair can be run again.
+    """
+    documents, numbers = new_hashes([store.persons.staging.read()], salt)
+    corrections = NewHashes(
+        materialize(documents.where("new_hash_dc != hash_dc")), materialize(numbers.where("new_hash != hash"))
+    )
+    is_placeholder = F.col("hash").isin("", *(salt.hash(F.lit(text)) for text in NO_NUMBER))
+    corrected = {
+        "hash_dc": F.coalesce("new_hash_dc", "hash_dc"),
+        "hash": F.when(~is_placeholder, F.coalesce("new_hash", "hash")),
+    }
+    store.payments.staging.rewrite(lambda rows: corrections.add_to(rows).withColumns(corrected))
+    store.persons.staging.rewrite(lambda rows: pseudonymize(rows, salt))
+
+
+@contextmanager
+def _rotating(payments: DataFrame, hashes: NewHashes, quarantine: VersionedTable) -> Iterator[DataFrame]:
+    """Quarantine the payments of unknown documents, and provide the others under their new hashes."""
+    with cached(hashes.add_to(payments)) as looked_up:
         quarantine.replace(looked_up.where("new_hash_dc IS NULL"))
-        rotated.publish(version)
+        known = looked_up.where("new_hash_dc IS NOT NULL").drop("hash_dc", "hash")
+        yield known.withColumnsRenamed({"new_hash_dc": "hash_dc", "new_hash": "hash"})

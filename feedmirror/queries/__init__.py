@@ -1,4 +1,4 @@
-"""Ready-made queries over an exported data set. Each takes `(spark, data_dir)` and returns a DataFrame.
+"""Ready-made queries over a data set. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 A query binds one job or report to the data set's tables and to default parameters. Whatever it writes goes to
 scratch space, so the data set is never changed. Where SQL can state a result, the `_sql` module next to the

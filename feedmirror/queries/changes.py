@@ -111,5 +111,5 @@ def _staged(branch: Branch, data_dir: str, run: Run) -> DataFrame:
 
 def _captured(branch: Branch, data_dir: str, run: Run) -> Branch:
     mirror = read_table(branch.spark, data_dir, f"{branch.entity.name}_mirror")
-    capture_changes(branch, _staged(branch, data_dir, run), mirror, run, run.load_date)
+    capture_changes(branch, _staged(branch, data_dir, run), mirror, run)
     return branch

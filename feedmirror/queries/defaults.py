@@ -13,5 +13,6 @@ MERGE_RUN = Run("job-1", "2021-05-01", "2021-05-01 12:00:00")
 
 TOMBSTONE_CUTOFF = "2021-04-01 00:00:00"
 RESTORE_MOMENT = "2021-05-10 23:59:59"
+WEEK_AFTER_RESTORE = "2021-05-17 23:59:59"
 RETRACTED_LOAD = "2021-05-13"
 AUDIT_SEED = "audit-1"

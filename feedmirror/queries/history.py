@@ -8,7 +8,7 @@ from feedmirror.operators.changes import PAYMENTS
 from feedmirror.operators.persons import PERSONS
 from feedmirror.plans.maintenance import restore_mirror
 from feedmirror.queries import scratch
-from feedmirror.queries.defaults import RESTORE_MOMENT, RETRACTED_LOAD
+from feedmirror.queries.defaults import RESTORE_MOMENT, RETRACTED_LOAD, WEEK_AFTER_RESTORE
 from feedmirror.schemas import PAYMENT_MIRROR, PERSON_MIRROR
 from feedmirror.sources.datasets import read_person_versions, read_table, read_tables
 
@@ -35,6 +35,20 @@ def payment_load_retraction(spark: SparkSession, data_dir: str, load_date: str =
     return log.retraction_repairs(PAYMENTS, mirror, delta, load_date)
 
 
+def person_load_retraction(spark: SparkSession, data_dir: str, load_date: str = RETRACTED_LOAD) -> DataFrame:
+    """Work out the repairs that undo one bad load date on the person side."""
+    mirror, delta = read_tables(spark, data_dir, "person_mirror", "person_delta")
+    return log.person_retraction_repairs(mirror, delta, load_date)
+
+
+def payment_net_changes(
+    spark: SparkSession, data_dir: str, since: str = RESTORE_MOMENT, until: str = WEEK_AFTER_RESTORE
+) -> DataFrame:
+    """Give a consumer that last copied the payments at one moment the fewest changes that bring it up to date."""
+    mirror, delta = read_tables(spark, data_dir, "payment_mirror", "payment_delta")
+    return log.net_changes(PAYMENTS, mirror, delta, since, until)
+
+
 def payment_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the payment log into versions with validity periods."""
     return log.version_history(PAYMENTS, read_table(spark, data_dir, "payment_delta"))

@@ -1,7 +1,7 @@
 """What the history queries return, in DuckDB SQL."""
 
 from feedmirror.queries import sql_fragments as sql
-from feedmirror.queries.defaults import RESTORE_MOMENT, RETRACTED_LOAD
+from feedmirror.queries.defaults import RESTORE_MOMENT, RETRACTED_LOAD, WEEK_AFTER_RESTORE
 
 _LOGGED = sql.payment_versions("payment_delta")
 
@@ -23,6 +23,26 @@ SELECT if(r.hash_dc IS NULL, 'remove', 'restore') AS repair,
        r.* REPLACE (w.hash_dc AS hash_dc, w.d AS d, w.vd AS vd, w.sm AS sm)
 FROM wrong w LEFT JOIN repaired r ON {sql.same(sql.KEY, "w", "r")}"""
 
+PERSON_LOAD_RETRACTION = f"""
+WITH kept AS (FROM person_delta WHERE date != '{RETRACTED_LOAD}'),
+repaired AS {sql.newest_persons("person_mirror", sql.person_versions("kept"))},
+present AS {sql.newest_persons("person_mirror", sql.person_versions("person_delta"))}
+SELECT 'restore' AS repair, * FROM (FROM repaired EXCEPT FROM present)
+UNION ALL BY NAME
+SELECT 'remove' AS repair, hash, hash_dc FROM present p
+ANTI JOIN repaired r ON p.hash IS NOT DISTINCT FROM r.hash AND (p.hash IS NOT NULL OR p.hash_dc = r.hash_dc)"""
+
+PAYMENT_NET_CHANGES = f"""
+WITH until AS (FROM (FROM payment_mirror UNION ALL FROM {_LOGGED}) WHERE insert_date <= '{WEEK_AFTER_RESTORE}'),
+since AS (FROM until WHERE insert_date <= '{RESTORE_MOMENT}')
+SELECT CASE WHEN e.hash_dc IS NULL THEN if(l.deleted_flag = 'N', 'I', NULL) WHEN l.deleted_flag = 'Y' THEN 'D'
+            WHEN NOT ({sql.same("po, pm, hash", "l", "e")}) THEN 'U' END AS dws_act,
+       l.hash_dc, l.d, l.vd, l.sm, e.po AS known_po, e.pm AS known_pm, e.hash AS known_hash,
+       l.po, l.pm, l.hash, l.insert_date
+FROM {sql.newest_payments("until")} l
+LEFT JOIN (FROM {sql.newest_payments("since")} WHERE deleted_flag = 'N') e ON {sql.same(sql.KEY, "l", "e")}
+WHERE dws_act IS NOT NULL"""
+
 PAYMENT_VERSION_HISTORY = f"""
 WITH sightings AS (
     SELECT *, row(po, pm, hash, deleted_flag) AS state FROM {_LOGGED}

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.pseudonyms import Salt
 from feedmirror.operators.records import release_records
-from feedmirror.plans import erasure
-from feedmirror.plans.rotation import rotate_salt
+from feedmirror.plans import erasure, rotation
 from feedmirror.queries import scratch
 from feedmirror.queries.defaults import NEXT_SALT, SALT
 from feedmirror.reports.load_audits import check_pseudonyms
 from feedmirror.reports.payments import singling_out_risk
-from feedmirror.schemas import PAYMENT_MIRROR
+from feedmirror.schemas import PAYMENT_MIRROR, PERSONAL_DATA
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import STORE_TABLES, read_table, read_tables
 
@@ -26,16 +25,32 @@ def pseudonym_audit(spark: SparkSession, data_dir: str, salt: str = SALT) -> Dat
     return check_pseudonyms(read_table(spark, data_dir, "person_staging"), Salt(spark, salt))
 
 
+def pseudonym_repair(spark: SparkSession, data_dir: str, salt: str = SALT) -> DataFrame:
+    """Correct the wrong hashes in both stored staging tables, and return the staged payments afterwards."""
+    store = scratch.store_holding(spark, data_dir, "payment_staging", "person_staging")
+    rotation.repair_staged_pseudonyms(store, Salt(spark, salt))
+    return store.payments.staging.read()
+
+
 def salt_rotation(spark: SparkSession, data_dir: str, new_salt: str = NEXT_SALT) -> DataFrame:
     """Write the payment mirror anew under another salt, quarantining payments whose document is unknown."""
     payments = read_table(spark, data_dir, "payment_mirror")
     persons = read_tables(spark, data_dir, "person_mirror", "person_delta", "person_staging")
     rotated = scratch.versioned_table(spark, "rotated-mirror", PAYMENT_MIRROR)
     quarantine = scratch.versioned_table(spark, "unknown-documents", PAYMENT_MIRROR)
-    rotate_salt(payments, persons, Salt(spark, new_salt), rotated, quarantine)
+    rotation.rotate_payments(payments, rotation.new_hashes(persons, Salt(spark, new_salt)), rotated, quarantine)
     return rotated.read()
 
 
+def store_salt_rotation(spark: SparkSession, data_dir: str, new_salt: str = NEXT_SALT) -> DataFrame:
+    """Move both mirrors to a new store under another salt, and list their rows without clear personal data."""
+    old = scratch.store_holding(spark, data_dir, "payment_mirror", "person_mirror", "person_delta", "person_staging")
+    new = scratch.store(spark)
+    rotation.rotate_store(old, new, Salt(spark, new_salt))
+    payments, persons = (branch.mirror.read().select(F.lit(branch.entity.name).alias("entity"), "*") for branch in new)
+    return payments.unionByName(persons.drop(*PERSONAL_DATA), allowMissingColumns=True)
+
+
 def erase_deleted_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physically remove the documents of deleted persons from a store, and count what went from each table."""
     store = scratch.store_holding(spark, data_dir, *STORE_TABLES)

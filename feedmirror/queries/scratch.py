@@ -14,12 +14,11 @@ from feedmirror.plans.ingest import Feed
 from feedmirror.plans.person_database import PersonDatabase
 from feedmirror.plans.setup import import_tables
 from feedmirror.queries import defaults
-from feedmirror.session import runs_locally, work_folder
+from feedmirror.session import runs_in_one_process, work_folder
 from feedmirror.sources.catalog import create_database
 from feedmirror.sources.database import Database
-from feedmirror.sources.datasets import read_table, table_path
+from feedmirror.sources.datasets import exported_bytes, read_table
 from feedmirror.sources.drop_folder import land_files
-from feedmirror.sources.filesystem import Folder
 from feedmirror.sources.keyed import suggested_buckets
 from feedmirror.sources.store import Branch, Store
 from feedmirror.sources.tables import FileTable
@@ -35,7 +34,7 @@ def store(spark: SparkSession, **layout) -> Store:
 
 def mirror_buckets(spark: SparkSession, data_dir: str) -> int | None:
     """How to bucket the data set's payment mirror for a job that meets it more than once."""
-    return suggested_buckets(Folder(spark, table_path(data_dir, "payment_mirror")).size())
+    return suggested_buckets(exported_bytes(spark, data_dir, "payment_mirror"))
 
 
 def store_holding(spark: SparkSession, data_dir: str, *labels: str, **layout) -> Store:
@@ -93,7 +92,7 @@ def person_database(spark: SparkSession, url: str | None) -> Iterator[PersonData
     if url := url or spark.conf.get(JDBC_URL_SETTING, None):
         yield PersonDatabase(Database(spark, url), prefix)
         return
-    if not runs_locally(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
     try:
         yield PersonDatabase(Database(spark, f"jdbc:derby:memory:{prefix};create=true"), prefix)

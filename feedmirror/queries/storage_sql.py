@@ -14,6 +14,13 @@ UNION ALL SELECT DISTINCT * FROM {sql.on_date("payment_staging", CAPTURE_RUN)}""
 
 MIRROR_TOMBSTONE_PURGE = f"FROM payment_mirror WHERE deleted_flag != 'Y' OR insert_date >= '{TOMBSTONE_CUTOFF}'"
 
+WRONG_CLOCK_REPAIR = """
+SELECT m.* REPLACE (
+    if(try_cast(insert_date[:10] AS DATE) > started::DATE + 1, strftime(started, '%Y-%m-%d %H:%M:%S'), insert_date)
+    AS insert_date)
+FROM payment_mirror m
+LEFT JOIN (SELECT dws_job, timezone('Europe/Moscow', started_at) AS started FROM load_runs) USING (dws_job)"""
+
 DELTA_LOG_COMPACTION = f"""
 FROM (SELECT DISTINCT * FROM payment_delta)
 QUALIFY dws_act IS NOT NULL OR insert_date = max(insert_date) OVER (PARTITION BY {sql.KEY})"""

@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.functions.dates import local_day, strict_day
+from feedmirror.functions.dates import local_day
 from feedmirror.functions.pseudonyms import Salt, personal_number
 from feedmirror.functions.text import fingerprint
 from feedmirror.operators.changes import PAYMENTS
 from feedmirror.operators.similar_sets import similar_sets
+from feedmirror.operators.stamps import is_misdated
 from feedmirror.schemas import PAYMENT_KEY
 
 NEAR_COPY_SIMILARITY = 0.8
@@ -49,23 +50,18 @@ def run_totals(runs: DataFrame, payment_delta: DataFrame, person_delta: DataFram
     )
 
 
-def misdated_rows(runs: DataFrame, mirrors: Mapping[str, DataFrame], tolerance_days: int = 1) -> DataFrame:
-    """Per entity and run, the mirror rows stamped more than the tolerance after their run started.
-
-    The newest stamp wins every merge, so a row from a wrong clock blocks all updates until that time has come.
-    """
+def misdated_rows(runs: DataFrame, mirrors: Mapping[str, DataFrame]) -> DataFrame:
+    """Per entity and run, the mirror rows stamped well after their run started, and until when they block updates."""
     stamps = reduce(
         DataFrame.union,
         (rows.select(F.lit(entity).alias("entity"), "dws_job", "insert_date") for entity, rows in mirrors.items()),
     )
-    started = runs.select("dws_job", local_day("started_at").alias("started_on"))
-    days_ahead = F.datediff(strict_day(F.substring("insert_date", 1, 10)), "started_on")
     return (
         stamps.groupBy(*stamps.columns)
         .count()
-        .join(started, "dws_job")
-        .where(days_ahead > tolerance_days)
-        .groupBy("entity", "dws_job", F.col("started_on").cast("string").alias("load_date"))
+        .join(runs, "dws_job")
+        .where(is_misdated())
+        .groupBy("entity", "dws_job", local_day("started_at").cast("string").alias("load_date"))
         .agg(F.sum("count").alias("n_rows"), F.max("insert_date").alias("blocked_until"))
     )
 

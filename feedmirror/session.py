@@ -36,7 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def runs_locally(spark: SparkSession) -> bool:
+def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
@@ -49,7 +49,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not runs_locally(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="feedmirror-")
         context.setCheckpointDir(shared)

@@ -1,9 +1,16 @@
-"""Read an exported data set: a folder with one Parquet file or folder per table."""
+"""Read the tables of a data set.
+
+A `data_dir` is a folder with one `<table>.parquet` per table, or `catalog:<database>` for a live store.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmirror import schemas
 from feedmirror.operators.persons import all_versions
+from feedmirror.sources.catalog import qualified_name
+from feedmirror.sources.filesystem import Folder
+
+CATALOG_PREFIX = "catalog:"
 
 DECLARED_SCHEMAS = {
     "feed_files": schemas.FEED_FILES,
@@ -20,14 +27,17 @@ DECLARED_SCHEMAS = {
 STORE_TABLES = ("payment_staging", "payment_delta", "payment_mirror", "person_staging", "person_delta", "person_mirror")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data set, under its declared schema if it is one of the feed's own."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.table(qualified_name(data_dir.removeprefix(CATALOG_PREFIX), name))
     reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def exported_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table's Parquet files; 0 for a catalog table."""
+    return 0 if data_dir.startswith(CATALOG_PREFIX) else Folder(spark, f"{data_dir}/{name}.parquet").size()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

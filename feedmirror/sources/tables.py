@@ -70,11 +70,11 @@ class FileTable:
     catalog_name: str | None = None
 
     def read(self) -> DataFrame:
-        return self._scan([self.path])
+        return self._scan([""])
 
     def read_partitions(self, *values: str) -> DataFrame:
         """Some partitions, without listing the files of the others."""
-        return self._scan(map(self._partition_path, values))
+        return self._scan(map(self._folder_name, values))
 
     def partitions(self) -> list[str]:
         start = f"{self.partition_by[0]}="
@@ -96,14 +96,13 @@ class FileTable:
 
         Spark swaps the folders in only after every task has succeeded.
         """
-        folders = [Folder(self.spark, self._partition_path(value)) for value in values]
+        folders = [self._folder.child(leaf) for leaf in self._leaves(values)]
         files_before = [folder.names() for folder in folders]
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        if len(self.partition_by) == 1:
-            for folder, files in zip(folders, files_before):
-                if files and files == folder.names():
-                    nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-                    nothing.write.format(self.file_format).mode("overwrite").save(folder.uri)
+        for folder, files in zip(folders, files_before):
+            if files and files == folder.names():
+                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.format(self.file_format).mode("overwrite").save(folder.uri)
         self._refresh_catalog()
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], values: list[str] | None = None) -> None:
@@ -143,8 +142,9 @@ class FileTable:
         for copy in self.leftover_copies():
             done = copy._folder.child("_recovered")
             if not done.exists():
-                if missing := set(copy.partitions()) - set(self.partitions()):
-                    self.replace_partitions(copy.read_partitions(*missing), missing)
+                copied = copy._leaves(copy.partitions())
+                if missing := set(copied) - set(self._existing(copied)):
+                    self.replace_partitions(copy._scan(missing), [])
                 done.create()
 
     def _copy_at(self, folder: Folder) -> FileTable:
@@ -154,11 +154,22 @@ class FileTable:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _partition_path(self, value: str) -> str:
-        return f"{self.path}/{self.partition_by[0]}={escape_folder_name(value)}"
+    def _folder_name(self, value: str) -> str:
+        return f"{self.partition_by[0]}={escape_folder_name(value)}"
 
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        present = [path for path in paths if Folder(self.spark, path).exists()]
+    def _leaves(self, values: Iterable[str]) -> list[str]:
+        """The subfolders that hold the files of these partitions, such as `batch=7/date=2021-05-01`."""
+        leaves = [self._folder_name(value) for value in values]
+        for column in self.partition_by[1:]:
+            entries = [(leaf, name) for leaf in leaves for name in self._folder.child(leaf).names()]
+            leaves = [f"{leaf}/{name}" for leaf, name in entries if name.startswith(f"{column}=")]
+        return leaves
+
+    def _existing(self, subfolders: Iterable[str]) -> list[str]:
+        return [name for name in subfolders if Folder(self.spark, f"{self.path}/{name}").exists()]
+
+    def _scan(self, subfolders: Iterable[str]) -> DataFrame:
+        present = [f"{self.path}/{name}" for name in self._existing(subfolders)]
         if not present:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)

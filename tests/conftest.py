@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.system.home={home}",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would after the loss of its executor.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

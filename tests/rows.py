@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,6 +52,17 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.assert_true(F.rand() < 0, "simulated failure").isNull())
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """The same table, except that the first attempt of each task dies after it has passed on its rows."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("simulated loss of an executor")
+
+    return rows.coalesce(2).mapInArrow(pass_on_and_die, rows.schema)
+
+
 def record_xml(document: str = "DOC-1", **changes) -> str:
     fields = {"vd": "A", "po": 7, "gn": document[-1], "dc": document, "sm": 100, "ad": "Example St", "pm": 2, "d": "x"}
     elements = (f"<{tag}>{text}</{tag}>" for tag, text in (fields | changes).items() if text is not None)

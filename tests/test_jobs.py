@@ -1,20 +1,22 @@
 """The batch jobs under failures, restarts and repeats."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.orc
 import pytest
 
-from feedmirror import cli, schemas
+from feedmirror import schemas
 from feedmirror.plans import backfill
-from feedmirror.plans.apply import EmptySnapshot, apply_load, rebuild_mirror
+from feedmirror.plans.apply import EmptySnapshot, apply_load, capture_changes, rebuild_mirror
 from feedmirror.plans.daily import load_day
 from feedmirror.plans.erasure import erase_deleted_persons
 from feedmirror.plans.setup import import_tables
+from feedmirror.sources.drop_folder import land_files
 from feedmirror.sources.store import Store
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import LoadOutOfOrder
-from tests.rows import TODAY, YESTERDAY, drop_file, payment, person, record_xml, table, values
+from tests.rows import TODAY, YESTERDAY, drop_file, flaky, payment, person, record_xml, table, values
 
 
 def contents(store: Store) -> dict[str, list[tuple]]:
@@ -44,6 +46,22 @@ def test_a_restarted_day_leaves_what_one_unbroken_run_leaves(spark, feed, store,
         load_day(feed, store, YESTERDAY)
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, feed, store, tmp_path):
+    content = f"<r>{record_xml('DOC-1') * 2}{record_xml('DOC-2')}</r>".encode()
+    files = [(f"SZN_1_210216_{serial}.xml", content) for serial in range(3)]
+    land_files(flaky(table(spark, "file_name string, content binary", files)), feed.folder)
+    load_day(feed, store, TODAY)
+    expected = contents(store)
+    assert [len(rows) for rows in expected.values()] == [9, 2, 9, 2] * 2
+
+    troubled = Store.at(spark, str(tmp_path / "a"), str(tmp_path / "b"))
+    for branch, source in zip(troubled, store):
+        staged = flaky(source.staging.read())
+        branch.staging.replace_partition(staged, TODAY.load_date)
+        apply_load(branch, staged, TODAY, TODAY.load_date)
+    assert contents(troubled) == expected
+
+
 def test_a_backfill_resumes_after_the_last_finished_day_and_equals_a_rebuild(spark, store, monkeypatch):
     rows = [payment(date=YESTERDAY.load_date), payment(po=2), payment("other")]
     staging, payments = table(spark, schemas.PAYMENT_STAGING, rows), store.payments
@@ -67,6 +85,14 @@ def test_a_backfill_resumes_after_the_last_finished_day_and_equals_a_rebuild(spa
     assert values(payments.mirror.read()) == merged
 
 
+def test_a_capture_keeps_earlier_runs_of_its_day_and_replaces_only_its_own_attempt(spark, store):
+    mirror, evening = table(spark, schemas.PAYMENT_MIRROR, []), replace(TODAY, job_id="job-3")
+    for run, office in ((TODAY, 1), (evening, 2), (evening, 3)):
+        capture_changes(store.payments, table(spark, schemas.PAYMENT_STAGING, [payment(po=office)] * 2), mirror, run)
+    assert values(store.payments.delta.read(), "dws_job", "po") == [("job-2", 1), ("job-3", 3)]
+    assert values(store.payments.duplicates.read(), "po") == [(1,), (1,), (3,), (3,)]
+
+
 def test_an_empty_snapshot_is_refused(spark, tmp_path):
     persons = Store.at(spark, str(tmp_path / "a"), str(tmp_path / "b"), full_snapshots=True).persons
     with pytest.raises(EmptySnapshot):
@@ -97,27 +123,3 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_in_any_version(spark,
     left = {document for file in files for document in pyarrow.orc.read_table(file)["hash_dc"].to_pylist()}
     assert left == {"shared", "unknown"}
     assert sorted(Path(store.payments.delta.path, "date=day 3").iterdir()) == clean_day
-
-
-def test_the_command_line_creates_fills_and_maintains_a_store(spark, feed, store, monkeypatch, capsys):
-    place = ["--payments", store.payments.root, "--persons", store.persons.root, "--database=cli", "--buckets=2"]
-    source = ["--feed", feed.folder, "--system-id", "test_feed"]
-    # A made-up salt.
-    monkeypatch.setenv(cli.SALT_VARIABLE, "test-salt")
-    drop_file(feed.folder, "SZN_1_210214_1.xml", record_xml(sm="1,5"))
-    drop_file(feed.folder, "SZN_1_210215_1.xml", record_xml())
-    drop_file(feed.folder, "SZN_1_210216_1.xml", record_xml(po=8), record_xml("DOC-2"))
-
-    assert cli.main(["create-store", *place]) == 0
-    assert cli.main(["backfill", *place, *source, "--first", "2021-02-15", "--last", "2021-02-16"]) == 0
-    assert cli.main(["daily", *place, *source, "--load-date", "2021-02-17"]) == 0
-    assert cli.main(["daily", *place, *source]) == 1
-    assert cli.main(["compact", *place]) == 0
-    assert cli.main(["status", *place]) == 0
-
-    assert values(spark.table("cli.payment_delta"), "dws_act", "po") == [("I", 7), ("I", 7), ("U", 8)]
-    assert spark.sql("SELECT * FROM cli.payment_mirror JOIN cli.person_key_link USING (hash_dc)").count() == 2
-    printed = capsys.readouterr()
-    assert "skipped 2021-02-15: invalid_record: sm" in printed.out
-    assert "last person load: 2021-02-17" in printed.out
-    assert "not loaded: no_files" in printed.err

@@ -7,7 +7,7 @@ from feedmirror.operators.changes import PAYMENTS
 from feedmirror.plans.setup import KEY_LINK_VIEW, create_store
 from feedmirror.reports.store_contents import describe_catalog
 from feedmirror.sources.keyed import KeyedTable
-from feedmirror.sources.store import Store
+from feedmirror.sources.store import BY_BATCH, Store
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import LoadOutOfOrder, Version, VersionedTable
 from tests.rows import TODAY, failing, final_plan, payment, person, table, values
@@ -33,6 +33,13 @@ def test_replacing_a_day_by_no_rows_empties_it(staging):
     assert staging.leftover_copies() == []
 
 
+def test_a_rewrite_empties_a_day_within_a_batch(spark, tmp_path):
+    log = Store.at(spark, str(tmp_path / "a"), str(tmp_path / "b"), partition_by=BY_BATCH).payments.delta
+    log.replace_partition(table(spark, schemas.PAYMENT_DELTA, [payment("a", date="1"), payment("b", date="2")]), "007")
+    log.rewrite(lambda rows: rows.where("hash_dc = 'b'"))
+    assert values(log.read(), "batch", "date", "hash_dc") == [("007", "2", "b")]
+
+
 def test_a_failed_write_leaves_the_old_day_readable(spark, staging):
     with pytest.raises(Exception, match="simulated failure"):
         staging.replace_partition(failing(table(spark, schemas.PAYMENT_STAGING, [payment("c")])), "day 1")
