@@ -38,7 +38,8 @@ def document_clusters(versions: DataFrame) -> DataFrame:
 
 def golden_records(versions: DataFrame) -> DataFrame:
     """One record per cluster: its oldest key, and for each field the newest value that is not blank."""
-    aged = with_cluster_id(versions, versions).withColumn("age", newest_first("insert_date"))
+    details = versions.select("hash_dc", "nk", "insert_date", *PERSONAL_DATA).distinct()
+    aged = with_cluster_id(details, versions).withColumn("age", newest_first("insert_date"))
     return aged.groupBy("cluster_id").agg(
         F.min_by("nk", F.struct("insert_date", "nk")).alias("nk"),
         *(newest_value(non_empty(name), "age").alias(name) for name in PERSONAL_DATA),

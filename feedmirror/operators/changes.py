@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.operators.groups import find_hot_keys, first_per_key, newest_then, with_group_size
+from feedmirror.operators.groups import first_per_key, newest_then
+from feedmirror.operators.hot_keys import HotKeys
 from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import PAYMENT_FIELDS, PAYMENT_KEY
@@ -41,6 +42,11 @@ class Entity(ABC):
     name: str
     full_snapshots: bool = False
 
+    @property
+    @abstractmethod
+    def tie_breakers(self) -> tuple[str, ...]:
+        """The columns whose smallest values win between versions with the same stamp."""
+
     @abstractmethod
     def capture(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
         """Label the rows of one load and settle which of them survive."""
@@ -49,14 +55,13 @@ class Entity(ABC):
     def versions(self, log: DataFrame) -> DataFrame:
         """Delta rows in the form of mirror rows."""
 
-    @abstractmethod
-    def version_order(self) -> list[Column]:
-        """The order of competing versions, the winner first."""
-
     @abstractmethod
     def newest(self, versions: DataFrame) -> DataFrame:
         """The versions that make up the current state."""
 
+    def version_order(self) -> list[Column]:
+        return newest_then(*self.tie_breakers, "dws_job")
+
     def merge(self, mirror: DataFrame, log: DataFrame) -> DataFrame:
         """Upsert delta rows. The newest whole row wins and a delete leaves a tombstone."""
         return self.newest(mirror.unionByName(self.versions(log)))
@@ -87,54 +92,67 @@ class KeyedEntity(Entity):
         return self.tie_order or (*self.values, "deleted_flag")
 
     def match(self, staged: DataFrame, mirror: DataFrame) -> DataFrame:
-        """Add the mirror's `known_` values and the label `dws_act` to rows that have an `insert_date`.
-
-        A key with a null in it identifies nothing, so it is always an insert. Between snapshots it has to
-        match, or the same row would be inserted and deleted at once.
-        """
-        known = as_known(mirror, self.key)
-        if self.full_snapshots:
-            matched = join_nulls_equal(staged, known, self.key, "left")
-        else:
-            matched = staged.join(known, list(self.key), "left")
-        is_update = (F.col("known_deleted_flag") == "N") & any_changed(self.tracked)
-        return matched.withColumn("dws_act", F.when(is_insert(), "I").when(is_update, "U"))
+        """Add the mirror's `known_` values and the label `dws_act` to rows that have an `insert_date`."""
+        return self._label(self._with_known(staged, mirror))
 
     def capture(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
-        """Ordinary keys are joined, counted and ranked on one shuffle. Hot keys are kept out of that window."""
         sent = stamp_run(staged, run).select(*AUDIT_COLUMNS, *self.fields)
-        columns = ["dws_job", "dws_act", "insert_date", *self.fields, "date"]
-        order = newest_then(*(name for name in self.tie_breakers if name in self.fields), "dws_act")
+        hot = HotKeys.find(sent, self.key)
+        labelled = self._rank_ordinary_keys(sent.where(~hot.is_hot), mirror)
+        if hot:
+            labelled = labelled.unionByName(self._count_hot_keys(sent, mirror, hot), allowMissingColumns=True)
+
+        delta = labelled.where("place = 1").select(*self._delta_columns)
+        if hot:
+            unranked = labelled.where("place IS NULL").select(*self._delta_columns)
+            delta = delta.union(first_per_key(unranked, self.key, self._survivor_order()))
+        if self.full_snapshots:
+            delta = delta.union(vanished(delta.select(*self.key), mirror, run).select(*self._delta_columns))
+        return Changes(delta, labelled.where("group_size > 1").select(*self._delta_columns), shared_steps=(labelled,))
+
+    def versions(self, log: DataFrame) -> DataFrame:
+        return log.select("dws_job", soft_delete_flag().alias("deleted_flag"), "insert_date", *self.fields)
 
-        def label(rows: DataFrame, known: DataFrame) -> DataFrame:
-            return fill_from_known(self.match(rows, known), self.values)
+    def newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, self.version_order())
 
-        is_hot = find_hot_keys(sent, self.key)
-        rivals = Window.partitionBy(*self.key).orderBy(*order)
+    def _rank_ordinary_keys(self, sent: DataFrame, mirror: DataFrame) -> DataFrame:
+        """Delta rows with their key's `group_size` and their `place` in it. Join and window share one shuffle."""
+        rivals = Window.partitionBy(*self.key).orderBy(*self._survivor_order())
         all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        labelled = label(sent if is_hot is None else sent.where(~is_hot), mirror).select(
-            *columns, F.count("*").over(all_rivals).alias("group_size"), F.row_number().over(rivals).alias("place")
+        return fill_from_known(self.match(sent, mirror), self.values).select(
+            *self._delta_columns,
+            F.count("*").over(all_rivals).alias("group_size"),
+            F.row_number().over(rivals).alias("place"),
         )
-        if is_hot is not None:
-            crowds = label(with_group_size(sent.where(is_hot), self.key), mirror.where(is_hot))
-            labelled = labelled.union(crowds.select(*columns, "group_size", F.lit(None)))
-
-        duplicates = labelled.where("group_size > 1").drop("group_size", "place")
-        delta = labelled.where("place = 1").drop("group_size", "place")
-        if is_hot is not None:
-            delta = delta.union(first_per_key(labelled.where("place IS NULL").select(*columns), self.key, order))
+
+    def _count_hot_keys(self, sent: DataFrame, mirror: DataFrame, hot: HotKeys) -> DataFrame:
+        """Delta rows with their key's `group_size`, for the keys that are too large for a window."""
+        crowds = sent.where(hot.is_hot)
+        sizes = crowds.groupBy(*self.key).agg(F.count("*").alias("group_size"))
+        matched = hot.join(crowds, self._with_known(sizes, mirror.where(hot.is_hot)))
+        return fill_from_known(self._label(matched), self.values).select(*self._delta_columns, "group_size")
+
+    def _with_known(self, rows: DataFrame, mirror: DataFrame) -> DataFrame:
+        """A key with a null in it identifies nothing, so it matches no mirror row and is always an insert.
+
+        Between snapshots it has to match, or the same row would be inserted and deleted at once.
+        """
+        known = as_known(mirror, self.key)
         if self.full_snapshots:
-            delta = delta.union(vanished(delta.select(*self.key), mirror, run).select(*columns))
-        return Changes(delta, duplicates, shared_steps=(labelled,))
+            return join_nulls_equal(rows, known, self.key, "left")
+        return rows.join(known, list(self.key), "left")
 
-    def versions(self, log: DataFrame) -> DataFrame:
-        return log.select("dws_job", soft_delete_flag().alias("deleted_flag"), "insert_date", *self.fields)
+    def _label(self, matched: DataFrame) -> DataFrame:
+        is_update = (F.col("known_deleted_flag") == "N") & any_changed(self.tracked)
+        return matched.withColumn("dws_act", F.when(is_insert(), "I").when(is_update, "U"))
 
-    def version_order(self) -> list[Column]:
-        return newest_then(*self.tie_breakers, "dws_job")
+    def _survivor_order(self) -> list[Column]:
+        return newest_then(*(name for name in self.tie_breakers if name in self.fields), "dws_act")
 
-    def newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, self.version_order())
+    @property
+    def _delta_columns(self) -> tuple[str, ...]:
+        return "dws_job", "dws_act", "insert_date", *self.fields, "date"
 
 
 PAYMENTS = KeyedEntity(name="payment", fields=PAYMENT_FIELDS, key=PAYMENT_KEY, tracked=("po", "pm", "hash"))

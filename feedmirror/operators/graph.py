@@ -1,5 +1,7 @@
 """Following links of any length in a number of passes that grows only with the logarithm of that length."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,17 +31,23 @@ def connected_components(edges: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
 
     Roots themselves are not listed. This alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Between steps, each task shortens the chains among
-    the links that it happens to hold, as a combiner would.
+    the links that it happens to hold, as a combiner would. Nodes that hang by a single link, which are most,
+    are set aside until the end, so each pass works on a smaller graph.
     """
     ends = edges.toDF("a", "b").where("a != b")
     links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    leaves_by_pass = []
     while True:
         links = materialize(_shorten_within_tasks(links, links_per_chunk))
-        n_links, n_unsettled = _progress(links)
-        if n_unsettled == 0:
-            return links
+        nodes = materialize(_pointing_nodes(links))
+        leaves_by_pass.append(nodes.where("is_leaf").select("node", "root"))
+        inner_nodes = nodes.where("NOT is_leaf")
+        (n_inner_links,) = inner_nodes.agg(F.sum("n_roots")).first()
+        if not n_inner_links:
+            return reduce(_attach_leaves, reversed(leaves_by_pass))
+        inner_links = links.join(inner_nodes, "node", "left_semi")
         # The fuller the tasks, the more they can shorten.
-        links = _small_star(_large_star(links)).distinct().coalesce(n_links // links_per_chunk + 1)
+        links = _small_star(_large_star(inner_links)).distinct().coalesce(n_inner_links // links_per_chunk + 1)
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -79,11 +87,18 @@ def _small_star(links: DataFrame) -> DataFrame:
     return look_up(links, lowest, ["node"]).selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 
-def _progress(links: DataFrame) -> tuple[int, int]:
-    """The number of links, and of the nodes that still have two roots or are a root with a root of its own."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (member, points)")
-    roles = ends.groupBy("member").agg(F.sum("points").alias("n_roots"), F.count("*").alias("n_links"))
-    return tuple(roles.selectExpr("coalesce(sum(n_roots), 0)", "count_if(n_roots > 0 AND n_links > 1)").first())
+def _pointing_nodes(links: DataFrame) -> DataFrame:
+    """Each node that points to others, with their number, the smallest of them, and whether it has just one link."""
+    ends = links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+    nodes = ends.groupBy("node").agg(
+        F.count("root").alias("n_roots"), F.min("root").alias("root"), (F.count("*") == 1).alias("is_leaf")
+    )
+    return nodes.where("n_roots > 0")
+
+
+def _attach_leaves(components: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Put each leaf into the component of the node that it hangs from."""
+    return materialize(components.union(with_component(leaves, components, "root", "final").select("node", "final")))
 
 
 def _shorten_within_tasks(links: DataFrame, links_per_chunk: int) -> DataFrame:

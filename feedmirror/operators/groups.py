@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.operators.joins import join_nulls_equal
-
-HOT_KEY_ROWS = 10_000
-
-_SLOTS = 16_384
 _COPIES_IN_PLACE = 100
 _COPIES_PER_CHUNK = 10_000
 
@@ -37,30 +32,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> Column | None:
-    """A condition that holds for every key too large for a window, or None if there is no such key.
-
-    Rows are counted in a fixed number of hash slots, so that hardly anything is shuffled and at most one
-    number per slot is fetched. A slot is hot if it has more than `limit` rows and eight times its share. The
-    few ordinary keys that share a hot slot merely take the slower way too.
-    """
-    slot = F.pmod(F.xxhash64(*keys), _SLOTS)
-    full = dict(rows.groupBy(slot).count().where(F.col("count") > limit).collect())
-    share = sum(full.values()) / _SLOTS
-    hot = [number for number, count in full.items() if count > 8 * share]
-    return slot.isin(hot) if hot else None
-
-
-def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `group_size`, the number of rows with the same key, by an aggregate and a join that can be split.
-
-    The key's hash leads the join, which keeps a later join on the same key from pinning this one's layout.
-    """
-    hashed, grouping = rows.withColumn("key_hash", F.xxhash64(*keys)), ["key_hash", *keys]
-    repeated = hashed.groupBy(*grouping).agg(F.count("*").alias("group_size")).where("group_size > 1")
-    return join_nulls_equal(hashed, repeated, grouping, "left").drop("key_hash").fillna({"group_size": 1})
-
-
 def distinct_except(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that are not among `seen`. Unlike `subtract`, this combines repeats before its shuffle."""
     both = rows.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))

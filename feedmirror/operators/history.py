@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import smallest_row
 from feedmirror.operators.changes import any_changed, fill_from_known
+from feedmirror.operators.hot_keys import HotKeys
 
 
 def validity_periods(rows: DataFrame, keys: Sequence[str], state: Sequence[str], stamp: str) -> DataFrame:
@@ -54,7 +55,8 @@ def join_as_of(
         .withColumn("version", F.last("version", ignorenulls=True).over(so_far))
         .where("asked")
     )
-    return rows.join(answers.select(*moment, *(f"version.{name}" for name in values)), moment, "left")
+    found = answers.select(*moment, *(f"version.{name}" for name in values))
+    return HotKeys.find(rows, moment).join(rows, found, "left")
 
 
 def capture_daily_changes(

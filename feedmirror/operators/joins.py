@@ -5,6 +5,8 @@ shuffle and no later step relies on that shuffle's layout. A join with an aggreg
 first condition, and a grouping afterwards breaks the second. A null-safe join is partitioned by expressions
 of its own, so it meets both. None of these joins forces a broadcast; Spark picks one for a side it knows to
 be small.
+
+Rows that may come in crowds of exact copies are made distinct first, or joined through `HotKeys`.
 """
 
 from collections.abc import Sequence

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, nulls_last
-from feedmirror.operators.changes import Entity, KeyedEntity, any_changed, as_known, on_load_date
+from feedmirror.operators.changes import Entity, KeyedEntity, any_changed, as_known
 from feedmirror.operators.groups import first_per_key
 from feedmirror.operators.history import validity_periods
 from feedmirror.operators.joins import join_nulls_equal
@@ -15,8 +15,7 @@ from feedmirror.operators.persons import CONTEST, PERSONS, enter_contests
 
 def state_as_of(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str) -> DataFrame:
     """The mirror at a past moment, from an older mirror and the log since."""
-    versions = mirror.unionByName(entity.versions(log))
-    return entity.newest(versions.where(F.col("insert_date") <= moment))
+    return entity.newest(_versions_until(entity, mirror, log, moment))
 
 
 def version_history(entity: KeyedEntity, log: DataFrame) -> DataFrame:
@@ -27,8 +26,8 @@ def version_history(entity: KeyedEntity, log: DataFrame) -> DataFrame:
 def compact_log(entity: KeyedEntity, log: DataFrame) -> DataFrame:
     """Drop repeated rows, and unchanged rows that a later row of their key has superseded."""
     latest = log.groupBy(*entity.key).agg(F.max("insert_date").alias("insert_date"))
-    last_sightings = join_nulls_equal(log.where("dws_act IS NULL"), latest, latest.columns, "left_semi")
-    return log.where("dws_act IS NOT NULL").unionByName(last_sightings).distinct()
+    last_sightings = join_nulls_equal(log.where("dws_act IS NULL").distinct(), latest, latest.columns, "left_semi")
+    return log.where("dws_act IS NOT NULL").distinct().unionByName(last_sightings)
 
 
 def net_changes(entity: KeyedEntity, mirror: DataFrame, log: DataFrame, since: str, until: str) -> DataFrame:
@@ -36,13 +35,8 @@ def net_changes(entity: KeyedEntity, mirror: DataFrame, log: DataFrame, since: s
 
     Changes that cancel out give no row. The tracked columns come twice, with `known_` before the earlier values.
     """
-    versions = mirror.unionByName(entity.versions(log)).where(F.col("insert_date") <= until)
-    rank = nulls_last("age", *entity.tie_breakers, "insert_date")
-    ends = (
-        versions.withColumn("age", newest_first("insert_date"))
-        .groupBy(*entity.key)
-        .agg(F.min(F.when(F.col("insert_date") <= since, rank)).alias("earlier"), F.min(rank).alias("later"))
-    )
+    versions = _versions_until(entity, mirror, log, until)
+    ends = _best_versions(entity, versions, entity.key, earlier=F.col("insert_date") <= since, later=F.lit(True))
     was_live, is_live = F.col("earlier.deleted_flag").eqNullSafe("N"), F.col("later.deleted_flag") == "N"
     known = {f"known_{name}": F.when(was_live, F.col("earlier")[name]) for name in entity.tracked}
     latest = {name: F.col("later")[name] for name in (*entity.tracked, "insert_date")}
@@ -56,9 +50,9 @@ def retraction_repairs(entity: KeyedEntity, mirror: DataFrame, log: DataFrame, l
 
     A key whose best version came from that load is either restored to its best other version or removed.
     """
-    wins = _wins(*_versions_of_load_and_others(entity, mirror, log, load_date), entity.key, entity.version_order())
-    columns = (name if name in entity.key else F.col("runner_up")[name].alias(name) for name in mirror.columns)
-    return wins.select(F.expr("IF(runner_up IS NULL, 'remove', 'restore') AS repair"), *columns)
+    decided = _decided_by_retracted(entity, _marking_retracted(entity, mirror, log, load_date), entity.key)
+    columns = (name if name in entity.key else F.col("remaining")[name].alias(name) for name in mirror.columns)
+    return decided.select(F.expr("IF(remaining IS NULL, 'remove', 'restore') AS repair"), *columns)
 
 
 def person_retraction_repairs(mirror: DataFrame, log: DataFrame, load_date: str) -> DataFrame:
@@ -66,16 +60,16 @@ def person_retraction_repairs(mirror: DataFrame, log: DataFrame, load_date: str)
 
     This also restores a number-less row that the load had retired by bringing a number for its document.
     """
-    entrants = map(enter_contests, _versions_of_load_and_others(PERSONS, mirror, log, load_date))
-    comes_back = F.expr("runner_up IS NOT NULL AND (by_number OR runner_up.hash IS NULL)")
-    repair = F.when(comes_back, "restore").when(F.expr("by_number OR hash IS NULL"), "remove")
+    comes_back = F.expr("remaining IS NOT NULL AND (by_number OR remaining.hash IS NULL)")
+    repair = F.when(comes_back, "restore").when(F.expr("by_number OR retracted.hash IS NULL"), "remove")
 
     def repaired(name: str) -> Column:
-        of_removed_row = F.col(name) if name in ("hash", "hash_dc") else None
-        return F.when(comes_back, F.col("runner_up")[name]).otherwise(of_removed_row).alias(name)
+        of_removed_row = F.col("retracted")[name] if name in ("hash", "hash_dc") else None
+        return F.when(comes_back, F.col("remaining")[name]).otherwise(of_removed_row).alias(name)
 
-    wins = _wins(*entrants, CONTEST, PERSONS.version_order())
-    return wins.select(repair.alias("repair"), *map(repaired, mirror.columns)).where("repair IS NOT NULL")
+    entrants = enter_contests(_marking_retracted(PERSONS, mirror, log, load_date))
+    decided = _decided_by_retracted(PERSONS, entrants, CONTEST)
+    return decided.select(repair.alias("repair"), *map(repaired, mirror.columns)).where("repair IS NOT NULL")
 
 
 def mirror_drift(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) -> DataFrame:
@@ -113,27 +107,30 @@ def impossible_labels(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) ->
         .when(~was_live & ~label.eqNullSafe("I"), "missing_insert")
         .when(label.isNull() & any_changed(entity.tracked), "unlabelled_update")
     )
-    judged = log.join(before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
+    entries = log.select("dws_job", *moment, "dws_act", *entity.tracked).distinct()
+    judged = entries.join(before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
     return judged.where("problem IS NOT NULL").distinct()
 
 
-def _versions_of_load_and_others(
-    entity: Entity, mirror: DataFrame, log: DataFrame, load_date: str
-) -> tuple[DataFrame, DataFrame]:
-    others = mirror.unionByName(entity.versions(log.where(F.col("date") != load_date)))
-    return entity.versions(on_load_date(log, load_date)), others
+def _versions_until(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str) -> DataFrame:
+    return mirror.unionByName(entity.versions(log)).where(F.col("insert_date") <= moment)
 
 
-def _wins(challengers: DataFrame, others: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The challengers that are the best version of their key, each with the best of the others as `runner_up`."""
-    leaders = first_per_key(challengers, key, order)
-    rivals = first_per_key(join_nulls_equal(others, leaders.select(*key), key, "left_semi"), key, order)
+def _best_versions(entity: Entity, versions: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per key, one struct for each named condition: the best version that meets it. A better one is smaller."""
+    rank = nulls_last("age", *entity.tie_breakers, "dws_job", "insert_date")
+    best = (F.min(F.when(condition, rank)).alias(name) for name, condition in conditions.items())
+    return versions.withColumn("age", newest_first("insert_date")).groupBy(*key).agg(*best)
 
-    # At most two rows per key are left. On a full tie the challenger loses.
-    duel = Window.partitionBy(*key).orderBy(*order, "is_challenger")
-    return (
-        leaders.withColumn("is_challenger", F.lit(True))
-        .unionByName(rivals.withColumn("is_challenger", F.lit(False)))
-        .withColumns({"place": F.row_number().over(duel), "runner_up": F.lead(F.struct(*others.columns)).over(duel)})
-        .where("is_challenger AND place = 1")
-    )
+
+def _marking_retracted(entity: Entity, mirror: DataFrame, log: DataFrame, load_date: str) -> DataFrame:
+    """All versions, with `is_retracted` true for those that the load date logged."""
+    of_load = F.col("date") == load_date
+    others = mirror.unionByName(entity.versions(log.where(~of_load))).withColumn("is_retracted", F.lit(False))
+    return others.unionByName(entity.versions(log.where(of_load)).withColumn("is_retracted", F.lit(True)))
+
+
+def _decided_by_retracted(entity: Entity, marked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys on which a `retracted` version beats the best `remaining` one, if there is any."""
+    best = _best_versions(entity, marked, key, retracted=F.col("is_retracted"), remaining=~F.col("is_retracted"))
+    return best.where("remaining IS NULL OR retracted < remaining")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.operators.groups import HOT_KEY_ROWS, find_hot_keys
+from feedmirror.operators.hot_keys import HOT_KEY_ROWS, HotKeys
 from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.session import materialize
 
@@ -17,12 +17,12 @@ def with_group_median(rows: DataFrame, keys: Sequence[str], value: str, hot_rows
     """
     group = Window.partitionBy(*keys)
     windowed = {"group_size": F.count("*").over(group), "median": F.median(value).over(group)}
-    is_hot = find_hot_keys(rows, keys, hot_rows)
-    if is_hot is None:
+    hot = HotKeys.find(rows, keys, hot_rows)
+    if not hot:
         return rows.withColumns(windowed)
-    hot = rows.where(is_hot)
-    with_sliced_median = join_nulls_equal(hot, _medians_by_range(hot, keys, value), keys)
-    return rows.where(~is_hot).withColumns(windowed).unionByName(with_sliced_median)
+    crowds = rows.where(hot.is_hot)
+    with_sliced_median = hot.join(crowds, _medians_by_range(crowds, keys, value))
+    return rows.where(~hot.is_hot).withColumns(windowed).unionByName(with_sliced_median)
 
 
 def _medians_by_range(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, nulls_last
@@ -38,6 +38,10 @@ _PAIR_COLUMNS = (*PERSON_FIELDS, "nk", "dws_act", *_FLAGS, *AUDIT_COLUMNS, "pair
 
 @dataclass(frozen=True, kw_only=True)
 class PersonEntity(Entity):
+    @property
+    def tie_breakers(self) -> tuple[str, ...]:
+        return *PERSON_FIELDS, "nk", *_FLAGS
+
     def capture(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
         pairs = self._pairs(staged, mirror, run)
         precedence = {"is_delete": F.expr("dws_act <=> 'D'"), "age": newest_first("insert_date")}
@@ -51,9 +55,6 @@ class PersonEntity(Entity):
         deleted = soft_delete_flag() if self.full_snapshots else F.lit("N")
         return log.withColumns({"deleted_flag": deleted, "default_flag": F.lit("N")}).select(*PERSON_MIRROR.names)
 
-    def version_order(self) -> list[Column]:
-        return newest_then(*PERSON_FIELDS, "nk", *_FLAGS, "dws_job")
-
     def newest(self, versions: DataFrame) -> DataFrame:
         return current_persons(contest_winners(versions))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from feedmirror.operators.joins import look_up
+from feedmirror.operators.hot_keys import HotKeys
 from feedmirror.schemas import text_schema
 from feedmirror.session import constants, in_parallel, materialize
 from feedmirror.sources.store import Store
@@ -45,7 +45,7 @@ def erase_deleted_persons(store: Store, journal: str) -> DataFrame:
         tally.replace(_count_before(tables, documents))
 
     def without_documents(rows: DataFrame) -> DataFrame:
-        return rows.join(documents, "hash_dc", "left_anti")
+        return HotKeys.find(rows, ["hash_dc"]).join(rows, documents, "left_anti")
 
     affected = _affected_partitions(holders, documents)
     in_parallel(spark, [partial(holders[index].rewrite, without_documents, values) for index, values in affected])
@@ -69,7 +69,7 @@ def _affected_partitions(holders: list[FileTable], documents: DataFrame) -> list
         holder.read().select(F.lit(index).alias("holder"), F.col(holder.partition_by[0]).alias("partition"), "hash_dc")
         for index, holder in enumerate(holders)
     )
-    found = reduce(DataFrame.union, places).join(documents, "hash_dc", "left_semi")
+    found = reduce(DataFrame.union, places).distinct().join(documents, "hash_dc")
     return found.groupBy("holder").agg(F.collect_set("partition")).collect()
 
 
@@ -82,9 +82,9 @@ def _stored_documents(tables: dict[str, FileTable | VersionedTable]) -> DataFram
 
 
 def _count_before(tables: dict[str, FileTable | VersionedTable], documents: DataFrame) -> DataFrame:
-    erasable = documents.withColumn("erased", F.col("hash_dc"))
+    per_document = _stored_documents(tables).groupBy("table_label", "hash_dc").agg(F.count("hash_dc").alias("n_rows"))
     return (
-        look_up(_stored_documents(tables), erasable, ["hash_dc"], "left")
+        per_document.join(documents.withColumn("erasable", F.lit(True)), "hash_dc", "left")
         .groupBy("table_label")
-        .agg(F.count("hash_dc").alias("n_before"), F.count_distinct("erased").alias("n_documents"))
+        .agg(F.sum("n_rows").alias("n_before"), F.count("erasable").alias("n_documents"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.pseudonyms import NO_NUMBER, Salt, personal_number
-from feedmirror.operators.joins import look_up
+from feedmirror.operators.hot_keys import HotKeys
 from feedmirror.operators.records import pseudonymize
 from feedmirror.session import cached, materialize
 from feedmirror.sources.store import Store
@@ -28,7 +28,8 @@ class NewHashes(NamedTuple):
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add both new hashes; each is null if the person side does not know the old one."""
-        return look_up(look_up(rows, self.documents, ["hash_dc"], "left"), self.numbers, ["hash"], "left")
+        with_document = HotKeys.find(rows, ["hash_dc"]).join(rows, self.documents, "left")
+        return HotKeys.find(rows, ["hash"]).join(with_document, self.numbers.dropna(), "left")
 
 
 def new_hashes(person_tables: Sequence[DataFrame], salt: Salt) -> NewHashes:

@@ -20,7 +20,9 @@ from feedmirror.session import in_parallel
 from feedmirror.sources.tables import FileTable
 from feedmirror.streaming.batches import Schedule, batch_table
 
-ALERTS = T.StructType([PAYMENT_DELTA[name] for name in ("dws_act", *PAYMENT_KEY, *PAYMENTS.tracked)])
+_ALERTED_VALUES = (*PAYMENT_KEY, *PAYMENTS.tracked)
+ALERTS = T.StructType([PAYMENT_DELTA[name] for name in ("dws_act", *_ALERTED_VALUES)])
+
 _LOGGED_PAYMENTS = T.StructType([PAYMENT_DELTA[name] for name in ("dws_job", *PAYMENT_KEY)])
 _LOGGED_KEYS = text_schema(["dws_job", "hash_dc", "nk"])
 KEYED_PAYMENTS = with_text_columns(_LOGGED_PAYMENTS, ["nk"])
@@ -32,11 +34,15 @@ def alert_on_changes(staged: DataFrame, mirror: DataFrame, alerts: FileTable, sc
     """Append each payment that is new or changed, compared with a fixed mirror, to the `batch_table` `alerts`."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        stamped = rows.withColumn("insert_date", F.concat("date", F.lit(f" {USUAL_START_TIME}")))
-        changed = PAYMENTS.match(stamped, mirror).where("dws_act IS NOT NULL").select(*ALERTS.names)
-        alerts.replace_partition(distinct_except(changed, _before(alerts, batch)), batch)
-
-    return schedule.start(staged.select("date", *PAYMENT_KEY, *PAYMENTS.tracked), handle)
+        # Against a fixed mirror, equal values can only ever get one label, and their latest row is the likeliest to.
+        sightings = rows.unionByName(_before(alerts, batch), allowMissingColumns=True).groupBy(*_ALERTED_VALUES).agg(
+            F.max(F.concat("date", F.lit(f" {USUAL_START_TIME}"))).alias("insert_date"),
+            F.count("dws_act").alias("n_alerts"),
+        )
+        labelled = PAYMENTS.match(sightings.where("n_alerts = 0"), mirror)
+        alerts.replace_partition(labelled.where("dws_act IS NOT NULL"), batch)
+
+    return schedule.start(staged.select("date", *_ALERTED_VALUES), handle)
 
 
 def join_logs(

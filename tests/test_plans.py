@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmirror import schemas
-from feedmirror.operators import changes
 from feedmirror.operators.changes import PAYMENTS, on_load_date
-from feedmirror.operators.groups import HOT_KEY_ROWS
-from feedmirror.operators.joins import look_up
+from feedmirror.operators.hot_keys import HOT_KEY_ROWS, HotKeys
+from feedmirror.operators.joins import join_nulls_equal, look_up
 from feedmirror.operators.persons import PERSONS
 from feedmirror.queries.persons import payments_with_person_key
 from feedmirror.session import work_folder
@@ -42,14 +41,29 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(hot_payments):
     assert "skew=true" in final_plan(joined.groupBy("hash_dc", "count").agg(F.max("hash")))
 
 
+def fullest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_parts_exact_copies_and_gives_what_a_plain_one_would(spark, hot_payments, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    copies = hot_payments.select(F.nullif("hash_dc", F.lit("0")).alias("key"))
+    known = table(spark, "key string, note string", [("1", "a")] + [(None, "b")] * (how != "left_anti"))
+    salted = HotKeys.find(copies, ["key"], limit=1000).join(copies, known, how)
+    assert values(salted) == values(join_nulls_equal(copies, known, ["key"], how))
+    assert fullest_task(salted) < copies.where("key IS NULL").count() / 2
+
+
 @pytest.mark.parametrize("full_snapshots", [False, True])
-def test_capture_splits_a_hot_key_and_gives_what_a_window_would(hot_payments, full_snapshots, monkeypatch):
+def test_capture_splits_a_hot_key_and_gives_what_a_window_would(hot_payments, configure, full_snapshots, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
     mirror = hot_payments.where("id < 3").to(schemas.PAYMENT_MIRROR)
     entity = replace(PAYMENTS, full_snapshots=full_snapshots)
     split = entity.capture(hot_payments, mirror, TODAY)
-    assert final_plan(split.shared_steps[0]).count("skew=true") == 2
+    assert fullest_task(split.shared_steps[0]) <= HOT_KEY_ROWS < hot_payments.where("hash_dc = '0'").count()
 
-    monkeypatch.setattr(changes, "find_hot_keys", lambda *arguments: None)
+    monkeypatch.setattr(HotKeys, "find", lambda rows, keys: HotKeys(keys, {}))
     windowed = entity.capture(hot_payments, mirror, TODAY)
     assert values(split.delta) == values(windowed.delta)
     assert values(split.duplicates) == values(windowed.duplicates)
