@@ -11,10 +11,10 @@ Rows that may come in crowds of exact copies are made distinct first, or joined
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FAN_OUT_WAYS = 32
+_ROWS_PER_PART = 100
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,12 +29,20 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_nulls_equal(rows, table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)), keys, how)
 
 
-def join_fanning_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which one key can give far more rows than it takes.
+def join_fanning_out(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int = _ROWS_PER_PART
+) -> DataFrame:
+    """An inner join, with distinct `right` rows, in which one key can give far more rows than it takes.
 
-    Adaptive execution sees only the size of the input, so here the key is salted over a fixed number of tasks.
+    Adaptive execution sees only the size of the input. So the right rows of a large key are dealt into small
+    parts, and each part meets the key's left rows on its own.
     """
-    tasks = max(_FAN_OUT_WAYS, left.sparkSession.sparkContext.defaultParallelism)
-    salted = left.withColumn("salt", F.pmod(F.hash(*left.columns), _FAN_OUT_WAYS)).repartition(tasks, *keys, "salt")
-    copies = right.withColumn("salt", F.expr(f"explode(sequence(0, {_FAN_OUT_WAYS - 1}))"))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts")).where("n_parts > 1")
+
+    def in_parts(rows: DataFrame, part: Column) -> DataFrame:
+        return look_up(rows, sizes, keys, "left").fillna({"n_parts": 1}).withColumn("part", part).drop("n_parts")
+
+    dealt = in_parts(right, F.pmod(F.xxhash64(*right.columns), "n_parts"))
+    repeated = in_parts(left, F.expr("explode(sequence(0, n_parts - 1))"))
+    tasks = left.sparkSession.sparkContext.defaultParallelism
+    return repeated.repartition(tasks, *keys, "part").join(dealt.hint("merge"), [*keys, "part"]).drop("part")

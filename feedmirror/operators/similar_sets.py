@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.operators.joins import join_fanning_out
+from feedmirror.operators.joins import join_fanning_out, look_up
 from feedmirror.session import materialize
 
 # A pair with similarity 0.85 shares at least one band with probability 0.9987.
@@ -20,28 +20,10 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     elements = materialize(memberships.toDF("name", "element").distinct())
     sets = materialize(_summarize(elements))
     representatives = sets.groupBy("content", "size", "bands").agg(F.min("name").alias("name"))
-
-    # Two unequal sets can only reach the threshold if both have this many elements.
-    can_be_near = representatives.where(F.expr("size / (size + 1)") >= threshold)
-    buckets = can_be_near.select("content", "name", "size", F.explode("bands").alias("bucket"))
-    candidates = (
-        buckets.toDF("content_a", "name_a", "size_a", "bucket")
-        .join(buckets.toDF("content_b", "name_b", "size_b", "bucket"), "bucket")
-        .where("name_a < name_b")
-        .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
-        .drop("bucket")
-        .distinct()
-    )
-    near = (
-        candidates.join(elements.toDF("name_a", "element"), "name_a")
-        .join(elements.toDF("name_b", "element"), ["name_b", "element"], "left_semi")
-        .groupBy("content_a", "content_b", "size_a", "size_b")
-        .agg(F.expr("count(*) / (size_a + size_b - count(*))").alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .select("content_a", "content_b", "similarity")
-    )
+    near = _measure(_candidates(representatives, threshold), elements).where(F.col("similarity") >= threshold)
     copied = sets.groupBy("content").count().where("count > 1")
     equal = copied.selectExpr("content AS content_a", "content AS content_b", "1D AS similarity")
+
     names = sets.select("content", "name")
     halves = near.union(equal).join(names.toDF("content_a", "one"), "content_a")
     return (
@@ -63,3 +45,30 @@ def _summarize(elements: DataFrame) -> DataFrame:
         F.expr("concat_ws(':', bit_xor(element), bit_xor(xxhash64(element)), count(*))").alias("content"),
         F.expr(f"array({', '.join(map(band, range(_BANDS)))})").alias("bands"),
     )
+
+
+def _candidates(unequal_sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and whose sizes would allow them to reach the threshold."""
+    large_enough = unequal_sets.where(F.expr("size / (size + 1)") >= threshold)
+    members = large_enough.select("content", "name", "size", F.explode("bands").alias("bucket"))
+    shared_buckets = members.groupBy("bucket").count().where("count > 1")
+    in_company = materialize(look_up(members, shared_buckets, ["bucket"], "left_semi"))
+    one, other = (in_company.toDF(f"content_{side}", f"name_{side}", f"size_{side}", "bucket") for side in "ab")
+    return (
+        join_fanning_out(one, other, ["bucket"])
+        .where("name_a < name_b")
+        .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
+        .drop("bucket")
+        .distinct()
+    )
+
+
+def _measure(candidates: DataFrame, elements: DataFrame) -> DataFrame:
+    """The exact `similarity` of each candidate pair of contents."""
+    return (
+        candidates.join(elements.toDF("name_a", "element"), "name_a")
+        .join(elements.toDF("name_b", "element"), ["name_b", "element"], "left_semi")
+        .groupBy("content_a", "content_b", "size_a", "size_b")
+        .agg(F.expr("count(*) / (size_a + size_b - count(*))").alias("similarity"))
+        .select("content_a", "content_b", "similarity")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions import file_names
 from feedmirror.runs import days_before
-from feedmirror.sources.filesystem import Folder, listed_files
+from feedmirror.sources.filesystem import Folder, count_listed_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _BYTES_PER_TASK = 128 << 20
@@ -28,12 +28,10 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     `arrived_at`, because an empty delivery has to fail its batch.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    cores, files, uris = spark.sparkContext.defaultParallelism, _describe(scan), listed_files(scan)
+    cores, files = spark.sparkContext.defaultParallelism, _describe(scan)
     n_scanned, n_bytes = scan.coalesce(cores).selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    if n_scanned < len(uris):
-        listed = spark.createDataFrame(pa.table({"path": [unquote(uri) for uri in uris]}))
-        empty = listed.select(_name_of("path").alias("file_name")).join(files, "file_name", "left_anti")
-        files = files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    if n_scanned < count_listed_files(scan):
+        files = files.unionByName(_empty_files(scan), allowMissingColumns=True)
     if n_bytes < n_scanned * _SMALL_FILE_BYTES:
         # Spark gives a task some thirty files however small they are, and the largest all to the same task.
         files = files.repartition(max(cores, n_bytes // _BYTES_PER_TASK))
@@ -93,6 +91,12 @@ def _describe(scan: DataFrame) -> DataFrame:
     return scan.select(_name_of("path").alias("file_name"), arrived_at, "content")
 
 
+def _empty_files(scan: DataFrame) -> DataFrame:
+    listed = scan.sparkSession.createDataFrame(pa.table({"path": [unquote(uri) for uri in scan.inputFiles()]}))
+    named = listed.select(_name_of("path").alias("file_name"), F.lit(b"").alias("content"))
+    return named.join(_describe(scan), "file_name", "left_anti")
+
+
 def _name_of(path: str) -> Column:
     name = F.substring_index(path, "/", -1)
     for character, escape in reversed(_ESCAPES.items()):

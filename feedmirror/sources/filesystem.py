@@ -56,7 +56,6 @@ class NewFolder(Folder):
         self._files.deleteOnExit(self._path)
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """`scan.inputFiles()`, fetched from the JVM in one call instead of one call per file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join(" ", scan._jdf.inputFiles()).split()
+def count_listed_files(scan: DataFrame) -> int:
+    """`len(scan.inputFiles())`, without fetching the paths from the JVM one by one."""
+    return len(scan._jdf.inputFiles())

@@ -6,9 +6,11 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmirror.operators.graph import connected_components, follow_to_end
 from feedmirror.operators.groups import collapse_copies, distinct_except, expand_copies
+from feedmirror.operators.joins import join_fanning_out
 from feedmirror.operators.key_filter import build_key_filter, probe_key_filter
 from feedmirror.operators.medians import with_group_median
 from feedmirror.operators.similar_sets import similar_sets
@@ -29,6 +31,15 @@ def test_unseen_rows_come_once_and_nulls_are_equal(spark):
     assert values(distinct_except(rows, seen)) == [("a", None)]
 
 
+def test_a_join_that_fans_out_is_whole_and_shared_among_tasks(spark):
+    members = [("crowd", number) for number in range(40)] + [("pair", 1), ("pair", 2), (None, 3)]
+    left, right = (table(spark, f"key string, {name} int", members) for name in "ab")
+    joined = join_fanning_out(left, right, ["key"], rows_per_part=2).withColumn("task", F.spark_partition_id())
+    pairs = [(key, a, b) for key, a in members for other, b in members if key and key == other]
+    assert values(joined, "key", "a", "b") == pairs
+    assert len(set(values(joined.where("key = 'crowd'"), "task"))) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark):
     nodes = [f"n{number:03d}" for number in random.Random(1).sample(range(200), 200)]
     chain, star, ring = nodes[:60], nodes[60:190], nodes[190:]
