@@ -3,8 +3,7 @@
 Adaptive execution splits a hot key over many tasks, but only if both sides of the join come straight from a
 shuffle and no later step relies on that shuffle's layout. A join with an aggregate on the same key breaks the
 first condition, and a grouping afterwards breaks the second. A null-safe join is partitioned by expressions
-of its own, so it meets both. None of these joins forces a broadcast; Spark picks one for a side it knows to
-be small.
+of its own, so it meets both. Only key hashes are ever forced into a broadcast, after they have been counted.
 
 Rows that may come in crowds of exact copies are made distinct first, or joined through `HotKeys`.
 """
@@ -14,7 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.functions.text import fingerprint
+from feedmirror.session import broadcast_limit
+
 _ROWS_PER_PART = 100
+_BYTES_PER_KEY_HASH = 8
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +32,25 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_nulls_equal(rows, table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)), keys, how)
 
 
+def key_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(fingerprint(*keys).alias("key_hash"))
+
+
+def key_hashes_fit(rows: DataFrame) -> bool:
+    """Whether the session lets a join broadcast one key hash for each of the rows."""
+    return _BYTES_PER_KEY_HASH * rows.count() <= broadcast_limit(rows.sparkSession)
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows of a large `table` whose key is not `wanted`. Null keys are equal.
+
+    Some unwanted rows may stay, and all do if there are too many wanted keys to broadcast their hashes.
+    """
+    if not key_hashes_fit(wanted):
+        return table
+    return table.join(F.broadcast(key_hashes(wanted, keys)), fingerprint(*keys) == F.col("key_hash"), "left_semi")
+
+
 def join_fanning_out(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int = _ROWS_PER_PART
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from feedmirror.functions.aggregates import newest_first, nulls_last
 from feedmirror.operators.changes import Entity, KeyedEntity, any_changed, as_known
 from feedmirror.operators.groups import first_per_key
 from feedmirror.operators.history import validity_periods
-from feedmirror.operators.joins import join_nulls_equal
+from feedmirror.operators.joins import join_nulls_equal, narrowed_to
 from feedmirror.operators.persons import CONTEST, PERSONS, enter_contests
 
 
@@ -36,7 +36,9 @@ def net_changes(entity: KeyedEntity, mirror: DataFrame, log: DataFrame, since: s
     Changes that cancel out give no row. The tracked columns come twice, with `known_` before the earlier values.
     """
     versions = _versions_until(entity, mirror, log, until)
-    ends = _best_versions(entity, versions, entity.key, earlier=F.col("insert_date") <= since, later=F.lit(True))
+    is_earlier = F.col("insert_date") <= since
+    touched = narrowed_to(versions, versions.where(~is_earlier), entity.key)
+    ends = _best_versions(entity, touched, entity.key, earlier=is_earlier, later=F.lit(True))
     was_live, is_live = F.col("earlier.deleted_flag").eqNullSafe("N"), F.col("later.deleted_flag") == "N"
     known = {f"known_{name}": F.when(was_live, F.col("earlier")[name]) for name in entity.tracked}
     latest = {name: F.col("later")[name] for name in (*entity.tracked, "insert_date")}
@@ -132,5 +134,6 @@ def _marking_retracted(entity: Entity, mirror: DataFrame, log: DataFrame, load_d
 
 def _decided_by_retracted(entity: Entity, marked: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys on which a `retracted` version beats the best `remaining` one, if there is any."""
-    best = _best_versions(entity, marked, key, retracted=F.col("is_retracted"), remaining=~F.col("is_retracted"))
+    touched = narrowed_to(marked, marked.where("is_retracted"), key)
+    best = _best_versions(entity, touched, key, retracted=F.col("is_retracted"), remaining=~F.col("is_retracted"))
     return best.where("remaining IS NULL OR retracted < remaining")

@@ -29,34 +29,35 @@ def capture_changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: R
         _append_once(branch.duplicates, changes.duplicates, run)
 
 
-def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> Version:
+def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str, may_patch: bool = False) -> Version:
     """Capture a load and write the mirror that includes it, without publishing that mirror yet.
 
     The work always starts from the mirror as it stood before the load, so a repeat gives the same labels.
+    With `may_patch`, a large mirror is patched rather than copied (see `KeyedTable`).
     """
     with (
-        branch.mirror.split_before(load, staged) as (affected, unaffected),
-        _changes(branch, staged, affected, run) as changes,
+        branch.mirror.split_before(load, staged, may_patch) as split,
+        _changes(branch, staged, split.affected, run) as changes,
     ):
         branch.delta.replace_partition(changes.delta, load)
-        merged = branch.entity.merge(affected, branch.delta.read_partitions(load))
+        merged = branch.entity.merge(split.affected, branch.delta.read_partitions(load))
         writes = [
-            partial(branch.mirror.prepare, merged, load, unaffected),
+            partial(branch.mirror.prepare, merged, load, split),
             partial(branch.duplicates.replace_partition, changes.duplicates, load),
         ]
         return in_parallel(branch.spark, writes)[0]
 
 
-def apply_load(branch: Branch, staged: DataFrame, run: Run, load: str) -> None:
-    branch.mirror.publish(prepare_load(branch, staged, run, load))
+def apply_load(branch: Branch, staged: DataFrame, run: Run, load: str, may_patch: bool = False) -> None:
+    branch.mirror.publish(prepare_load(branch, staged, run, load, may_patch))
 
 
 def merge_delta(branch: Branch, delta: DataFrame, run: Run) -> None:
     """Upsert delta rows that were captured earlier into the stored mirror, under this run's id and stamp."""
     current = branch.mirror.current_version()
-    with branch.mirror.split(current, delta) as (affected, unaffected):
-        merged = branch.entity.merge(affected, stamp_run(delta, run))
-        branch.mirror.replace(merged, max(run.load_date, current.last_load), unaffected)
+    with branch.mirror.split(current, delta) as split:
+        merged = branch.entity.merge(split.affected, stamp_run(delta, run))
+        branch.mirror.replace(merged, max(run.load_date, current.last_load), split)
 
 
 def rebuild_mirror(branch: Branch, log: DataFrame) -> None:

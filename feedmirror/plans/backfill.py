@@ -1,4 +1,7 @@
-"""Catch up on several load dates in order. A second call resumes after the last finished day."""
+"""Catch up on several load dates in order. A second call resumes after the last finished day.
+
+The days only patch a large mirror, which is written whole once, at the end.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -36,7 +39,9 @@ def load_days(feed: Feed, branches: Sequence[Branch], first_date: str, last_date
     skipped = {day: reason for day, reason in zip(days, reasons) if reason}
     for day in days:
         if day not in skipped:
-            apply_staged_day(behind(day), Run.catching_up(day))
+            apply_staged_day(behind(day), Run.catching_up(day), may_patch=True)
+    for branch in branches:
+        branch.mirror.consolidate()
     return skipped
 
 
@@ -44,4 +49,5 @@ def replay_staged_days(branch: Branch, staging: DataFrame) -> None:
     """Apply every staged day that the mirror lacks, each against the mirror left by the day before."""
     pending = staging.select("date").where(staging["date"] > branch.mirror.last_load()).distinct()
     for day in sorted(row.date for row in pending.collect()):
-        apply_load(branch, on_load_date(staging, day), Run.catching_up(day), day)
+        apply_load(branch, on_load_date(staging, day), Run.catching_up(day), day, may_patch=True)
+    branch.mirror.consolidate()

@@ -77,6 +77,7 @@ def declare_duplicates(table: FileTable) -> None:
 
 
 def declare_mirror(mirror: VersionedTable) -> None:
+    mirror.consolidate()
     location = mirror.location(mirror.current_version())
     catalog.declare_table(mirror.spark, mirror.catalog_name, mirror.schema, ORC, location)
 

@@ -8,7 +8,7 @@ from feedmirror.functions.dates import BUSINESS_ZONE, local_day, local_stamp, to
 from feedmirror.operators.joins import look_up
 from feedmirror.operators.records import with_fault
 from feedmirror.runs import date_range, days_before
-from feedmirror.session import constants, materialize, spread
+from feedmirror.session import constants, materialize
 from feedmirror.sources.drop_folder import with_checksum
 from feedmirror.sources.xml_records import read_xml_records
 
@@ -48,7 +48,7 @@ def redeliveries(files: DataFrame) -> DataFrame:
 
 def batch_verdicts(files: DataFrame, first_date: str, last_date: str) -> DataFrame:
     """For each load date of a range, whether its batch would load, and if not, why."""
-    due = spread(files.where(file_names.is_due(first_date, last_date)).select("file_name", "content"))
+    due = files.where(file_names.is_due(first_date, last_date))
     checked = with_fault(read_xml_records(due.select(file_names.load_date().alias("load_date"), "content")))
     counts = checked.groupBy("load_date").agg(
         F.expr("count_if(coalesce(record_no, 1) = 1) AS n_files"),

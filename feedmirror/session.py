@@ -94,9 +94,3 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** _SIZE_UNITS.index(unit)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few splits to occupy the cluster; leave a large one alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -15,7 +15,6 @@ from feedmirror.sources.filesystem import Folder, count_listed_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _BYTES_PER_TASK = 128 << 20
-_SMALL_FILE_BYTES = 2 << 20
 
 # Characters that a Hadoop file name cannot hold, and the escape sign itself.
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
@@ -25,17 +24,16 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """One row of `file_name`, `arrived_at` and `content` per file whose name matches the glob pattern.
 
     Spark lists files of zero bytes but never scans them. They are added from the listing, with a null
-    `arrived_at`, because an empty delivery has to fail its batch.
+    `arrived_at`, because an empty delivery has to fail its batch. The largest files all come in the first
+    partition, so costly work on them should be rebalanced.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     cores, files = spark.sparkContext.defaultParallelism, _describe(scan)
     n_scanned, n_bytes = scan.coalesce(cores).selectExpr("count(*)", "coalesce(sum(length), 0)").first()
     if n_scanned < count_listed_files(scan):
         files = files.unionByName(_empty_files(scan), allowMissingColumns=True)
-    if n_bytes < n_scanned * _SMALL_FILE_BYTES:
-        # Spark gives a task some thirty files however small they are, and the largest all to the same task.
-        files = files.repartition(max(cores, n_bytes // _BYTES_PER_TASK))
-    return files
+    # Spark would start a task for every thirty files, however small they are.
+    return files.coalesce(max(cores, n_bytes // _BYTES_PER_TASK))
 
 
 def select_files(

@@ -1,24 +1,25 @@
-"""A mirror so much larger than its loads that it must not be shuffled for them."""
+"""A mirror so much larger than its loads that it must be neither shuffled nor copied for each of them."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmirror.functions.text import fingerprint
+from feedmirror.operators.joins import key_hashes, key_hashes_fit
 from feedmirror.session import broadcast_limit, cached
 from feedmirror.sources.catalog import declare_table
 from feedmirror.sources.filesystem import Folder
-from feedmirror.sources.tables import ORC, orc_writer
+from feedmirror.sources.tables import ORC, no_rows, orc_writer
 from feedmirror.sources.versioned import Split, Version, VersionedTable
 
-_BYTES_PER_KEY_HASH = 8
 _BYTES_PER_BUCKET = 256 << 20
 _FEWEST_BUCKETS = 8
 _MOST_BUCKETS = 100_000
@@ -30,6 +31,19 @@ def suggested_buckets(table_bytes: int) -> int | None:
     return min(count, _MOST_BUCKETS) if count >= _FEWEST_BUCKETS else None
 
 
+class _RowsInPlace(NamedTuple):
+    """Stored rows with their `key_hash`, and the way to bring other hashes to where those rows lie."""
+
+    rows: DataFrame
+    bring: Callable[[DataFrame], DataFrame]
+
+    def hit_by(self, hashes: DataFrame) -> DataFrame:
+        return self.rows.join(self.bring(hashes), "key_hash", "left_semi").drop("key_hash")
+
+    def missed_by(self, hashes: DataFrame) -> DataFrame:
+        return self.rows.join(self.bring(hashes), "key_hash", "left_anti").drop("key_hash")
+
+
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(VersionedTable):
     """A versioned table of which a load shuffles only the rows that it hits.
@@ -41,25 +55,36 @@ class KeyedTable(VersionedTable):
     With `buckets`, the table is bucketed by that hash, so this works for a load of any size. The hash is a
     stored column because Spark cannot use buckets on a floating-point key. Without buckets, the hashes are
     broadcast if they are counted to fit the session's limit, and otherwise the whole table is shuffled.
+
+    Loads that follow each other closely, as in a stream or a backfill, need not even copy the other rows. They
+    write a patch instead: all rows hit since the last whole version, which hide that version's rows when read.
     """
 
     key: tuple[str, ...]
     buckets: int | None = None
 
     @contextmanager
-    def split(self, version: Version, rows: DataFrame) -> Iterator[Split]:
-        folder = Folder(self.spark, self.location(version))
-        hashes = self._hashed(rows).select("key_hash")
-        if folder.child(self._layout_marker).exists():
-            # Given any other number of partitions, Spark might move the table to the hashes instead.
-            state, hit = self._read_buckets(version), self._into_buckets(hashes.distinct()).hint("shuffle_hash")
-        elif not self.buckets and self._is_worth_a_broadcast(folder, rows):
-            state, hit = self._hashed(self._read(version)), F.broadcast(hashes)
-        else:
+    def split(self, version: Version, rows: DataFrame, may_patch: bool = False) -> Iterator[Split]:
+        base, patch = self._base_and_patch(version)
+        sent, patched = key_hashes(rows, self.key), key_hashes(patch, self.key)
+        stored = self._in_place(base, sent.union(patched))
+        if not stored:
             yield Split(self._read(version))
             return
-        with cached(state.join(hit, "key_hash", "left_semi").to(self.schema)) as affected:
-            yield Split(affected, state.join(hit, "key_hash", "left_anti").to(self.schema))
+        newly_hit = sent.distinct().subtract(patched) if version.base else sent
+        with cached(stored.hit_by(newly_hit).unionByName(patch)) as affected:
+            if may_patch and self._is_cheaper_to_patch(version, base):
+                yield Split(affected, base=base.number)
+            else:
+                yield Split(affected, stored.missed_by(sent.union(patched)))
+
+    def _read(self, version: Version) -> DataFrame:
+        if not version.base:
+            return super()._read(version)
+        base, patch = self._base_and_patch(version)
+        patched = key_hashes(patch, self.key)
+        stored = self._in_place(base, patched) or _RowsInPlace(self._hashed(self._read(base)), lambda hashes: hashes)
+        return patch.unionByName(stored.missed_by(patched))
 
     def _write(self, location: str, rows: DataFrame, unaffected: DataFrame | None) -> None:
         if not self.buckets:
@@ -71,10 +96,25 @@ class KeyedTable(VersionedTable):
             orc_writer(whole).bucketBy(self.buckets, "key_hash").saveAsTable(name, path=location)
         Folder(self.spark, location).child(self._layout_marker).create()
 
-    def _is_worth_a_broadcast(self, state: Folder, rows: DataFrame) -> bool:
-        """Whether the load's key hashes may be broadcast while the table itself is too large for that."""
-        limit = broadcast_limit(self.spark)
-        return 0 < limit < state.size() and _BYTES_PER_KEY_HASH * rows.count() <= limit
+    def _base_and_patch(self, version: Version) -> tuple[Version, DataFrame]:
+        if not version.base:
+            return version, no_rows(self.spark, self.schema)
+        [base] = (earlier for earlier in self.versions() if earlier.number == version.base)
+        return base, super()._read(version)
+
+    def _is_cheaper_to_patch(self, version: Version, base: Version) -> bool:
+        """Each patch repeats the one before. Once they add up to the size of their base, a new base pays off."""
+        n_patches = version.number - base.number
+        return n_patches * self._folder(version).size() / 2 < self._folder(base).size()
+
+    def _in_place(self, whole: Version, hashes: DataFrame) -> _RowsInPlace | None:
+        """None if the hashes cannot be brought to the rows, or if the table is so small that there is no need."""
+        folder = self._folder(whole)
+        if folder.child(self._layout_marker).exists():
+            return _RowsInPlace(self._read_buckets(whole), self._deal_to_buckets)
+        if not self.buckets and 0 < broadcast_limit(self.spark) < folder.size() and key_hashes_fit(hashes):
+            return _RowsInPlace(self._hashed(self._read(whole)), F.broadcast)
+        return None
 
     def _read_buckets(self, version: Version) -> DataFrame:
         schema = StructType([*self.schema, StructField("key_hash", LongType())])
@@ -87,12 +127,19 @@ class KeyedTable(VersionedTable):
         """A state without this marker was written or rewritten otherwise; the next load buckets it afresh."""
         return f"_buckets_{self.buckets}"
 
+    def _folder(self, version: Version) -> Folder:
+        return Folder(self.spark, self.location(version))
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("key_hash", fingerprint(*self.key))
 
     def _into_buckets(self, hashed: DataFrame) -> DataFrame:
         return hashed.repartition(self.buckets, "key_hash")
 
+    def _deal_to_buckets(self, hashes: DataFrame) -> DataFrame:
+        # Given any other number of partitions, Spark might move the table to the hashes instead.
+        return self._into_buckets(hashes.distinct()).hint("shuffle_hash")
+
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
         """Spark reads and writes buckets only through a catalog table, so each use gets a short-lived one."""

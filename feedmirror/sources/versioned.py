@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -28,29 +28,39 @@ class LoadOutOfOrder(Exception):
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One state of the table. `last_load` is the newest load date or batch id that it includes."""
+    """One state of the table. `last_load` is the newest load date or batch id that it includes.
+
+    A version with a `base` is a patch: it stores only the rows that were touched since the version of that number.
+    """
 
     number: int
     last_load: str
+    base: int | None = None
 
     @classmethod
     def parse(cls, name: str) -> Version:
-        number, _, last_load = name.partition("_")
-        return cls(int(number), last_load)
+        numbers, _, last_load = name.partition("_")
+        number, _, base = numbers.partition("-on-")
+        return cls(int(number), last_load, int(base) if base else None)
 
     @property
     def name(self) -> str:
-        return escape_folder_name(f"{self.number:08d}_{self.last_load}")
+        on_base = f"-on-{self.base:08d}" if self.base else ""
+        return escape_folder_name(f"{self.number:08d}{on_base}_{self.last_load}")
 
 
 _NOTHING_YET = Version(0, BEFORE_ANY_LOAD)
 
 
 class Split(NamedTuple):
-    """A state in two parts: the rows that a load may change, and any rest, which is carried over as it is."""
+    """The rows of a state that a load may change, and what becomes of any others.
+
+    They are either copied into the next state as `unaffected`, or stay in the version numbered `base`.
+    """
 
     affected: DataFrame
     unaffected: DataFrame | None = None
+    base: int | None = None
 
 
 @dataclass(frozen=True)
@@ -97,32 +107,41 @@ class VersionedTable:
         return self._read(self.version_before(load))
 
     @contextmanager
-    def split(self, version: Version, rows: DataFrame) -> Iterator[Split]:
+    def split(self, version: Version, rows: DataFrame, may_patch: bool = False) -> Iterator[Split]:
         """A state, split by what the incoming `rows` may change. Without a key, that is all of it."""
         yield Split(self._read(version))
 
-    def split_before(self, load: str, rows: DataFrame) -> AbstractContextManager[Split]:
-        return self.split(self.version_before(load), rows)
+    def split_before(self, load: str, rows: DataFrame, may_patch: bool = False) -> AbstractContextManager[Split]:
+        return self.split(self.version_before(load), rows, may_patch)
 
-    def replace(self, rows: DataFrame, last_load: str | None = None, unaffected: DataFrame | None = None) -> None:
-        self.publish(self.prepare(rows, last_load, unaffected))
+    def replace(self, rows: DataFrame, last_load: str | None = None, split: Split | None = None) -> None:
+        self.publish(self.prepare(rows, last_load, split))
 
-    def prepare(self, rows: DataFrame, last_load: str | None = None, unaffected: DataFrame | None = None) -> Version:
-        """Write the next state without showing it to readers."""
+    def prepare(self, rows: DataFrame, last_load: str | None = None, split: Split | None = None) -> Version:
+        """Write the next state without showing it to readers. After a `split`, `rows` replace its affected part."""
+        _, unaffected, base = split or Split(rows)
         number = max((version.number for version in self._written()), default=0) + 1
-        version = Version(number, self.last_load() if last_load is None else last_load)
+        version = Version(number, self.last_load() if last_load is None else last_load, base)
         self._made[version] = [NewFolder(self.spark, self.location(version))]
         self._write(self.location(version), rows, unaffected)
         return version
 
     def publish(self, version: Version) -> None:
+        """Make a prepared state the current one. The catalog follows only to states that are stored whole."""
         self._made[version].insert(0, NewFolder(self.spark, f"{self._markers}/{version.name}"))
-        if self.catalog_name:
+        if self.catalog_name and not version.base:
             move_table(self.spark, self.catalog_name, self.location(version))
-        for outdated in sorted(self._made)[: -1 - _GRACE_VERSIONS]:
-            if outdated != self.version_before(version.last_load):
-                for folder in self._made.pop(outdated):
-                    folder.remove()
+        recent = sorted(self._made)[-1 - _GRACE_VERSIONS :]
+        for outdated in _unneeded(self._made, [*recent, self.version_before(version.last_load)]):
+            for folder in self._made.pop(outdated):
+                folder.remove()
+
+    def consolidate(self) -> None:
+        """Store the current state whole, if it is a patch."""
+        current = self.current_version()
+        if current.base:
+            with self.split(current, no_rows(self.spark, self.schema)) as split:
+                self.replace(split.affected, split=split)
 
     def all_states(self) -> FileTable:
         """Every written state, published or not, as one table partitioned by `version`."""
@@ -131,8 +150,8 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last load need, for a retention job to remove."""
         current = self.current_version()
-        needed = self.version_before(current.last_load)
-        return [self.location(version) for version in self._written() if version < current and version != needed]
+        older = [version for version in self._written() if version < current]
+        return list(map(self.location, _unneeded(older, [current, self.version_before(current.last_load)])))
 
     @property
     def _markers(self) -> str:
@@ -149,3 +168,9 @@ class VersionedTable:
     def _write(self, location: str, rows: DataFrame, unaffected: DataFrame | None) -> None:
         whole = rows if unaffected is None else rows.unionByName(unaffected)
         orc_writer(whole.to(self.schema)).mode("append").save(location)
+
+
+def _unneeded(versions: Iterable[Version], kept: Iterable[Version]) -> list[Version]:
+    """The versions that are neither kept nor the base of one that is."""
+    needed = {number for version in kept for number in (version.number, version.base)}
+    return [version for version in versions if version.number not in needed]

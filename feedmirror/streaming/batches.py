@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from feedmirror.schemas import with_text_columns
 from feedmirror.sources.tables import FileTable
+from feedmirror.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,11 @@ class Schedule:
         return writer.foreachBatch(lambda rows, number: handle(rows, f"{number:010d}")).start()
 
 
+def may_patch(mirror: VersionedTable) -> bool:
+    """A batch only patches a large mirror, unless SQL users expect to see each batch through the catalog."""
+    return mirror.catalog_name is None
+
+
 def batch_table(spark: SparkSession, path: str, schema: StructType) -> FileTable:
     """A table to which each batch adds a partition of its own."""
     return FileTable(spark, path, with_text_columns(schema, ["batch"]), ("batch",))

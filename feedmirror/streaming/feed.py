@@ -18,12 +18,12 @@ from feedmirror.operators.changes import PAYMENTS
 from feedmirror.operators.records import add_lineage, pseudonymize, with_fault
 from feedmirror.plans.apply import apply_load
 from feedmirror.runs import Run
-from feedmirror.session import cached, in_parallel, spread
+from feedmirror.session import cached, in_parallel
 from feedmirror.sources.drop_folder import with_checksum
 from feedmirror.sources.store import Branch
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.xml_records import only_records, read_xml_records
-from feedmirror.streaming.batches import Schedule
+from feedmirror.streaming.batches import Schedule, may_patch
 
 # A null hash is filled from the mirror as the batch finds it, so the hash must not decide between files.
 _PAYMENT_TIES = ("po", "pm", "table_name", "hash_table", "deleted_flag", "hash")
@@ -55,8 +55,8 @@ class FeedStream:
     ) -> StreamingQuery:
         def handle(batch_files: DataFrame, batch: str) -> None:
             arrival = {"date": local_day("arrived_at").cast("string"), "insert_date": local_stamp("arrived_at")}
-            described = with_checksum(spread(batch_files)).withColumns(arrival).drop("arrived_at")
-            with cached(pseudonymize(with_fault(read_xml_records(described)), self.salt)) as checked:
+            described = with_checksum(batch_files).withColumns(arrival).drop("arrived_at")
+            with cached(pseudonymize(with_fault(read_xml_records(described, rebalance=True)), self.salt)) as checked:
                 faulty = checked.where("fault IS NOT NULL").groupBy("file_name")
                 self.quarantine.replace_partition(faulty.agg(F.min("fault").alias("reason")), batch)
                 sound = only_records(checked).join(self.quarantine.read_partitions(batch), "file_name", "left_anti")
@@ -74,4 +74,4 @@ def _stage(branch: Branch, staged: DataFrame, batch: str) -> None:
 def _apply(branch: Branch, staged: DataFrame, batch: str) -> None:
     if branch.entity == PAYMENTS:
         branch = replace(branch, entity=replace(PAYMENTS, tie_order=_PAYMENT_TIES))
-    apply_load(branch, staged, Run(f"batch-{batch}"), batch)
+    apply_load(branch, staged, Run(f"batch-{batch}"), batch, may_patch(branch.mirror))

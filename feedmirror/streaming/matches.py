@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmirror.operators.changes import PAYMENTS
 from feedmirror.operators.groups import distinct_except
+from feedmirror.operators.joins import narrowed_to
 from feedmirror.runs import USUAL_START_TIME
 from feedmirror.schemas import PAYMENT_DELTA, PAYMENT_KEY, text_schema, with_text_columns
 from feedmirror.session import in_parallel
@@ -34,12 +35,13 @@ def alert_on_changes(staged: DataFrame, mirror: DataFrame, alerts: FileTable, sc
     """Append each payment that is new or changed, compared with a fixed mirror, to the `batch_table` `alerts`."""
 
     def handle(rows: DataFrame, batch: str) -> None:
+        alerted, known = (narrowed_to(table, rows, PAYMENT_KEY) for table in (_before(alerts, batch), mirror))
         # Against a fixed mirror, equal values can only ever get one label, and their latest row is the likeliest to.
-        sightings = rows.unionByName(_before(alerts, batch), allowMissingColumns=True).groupBy(*_ALERTED_VALUES).agg(
+        sightings = rows.unionByName(alerted, allowMissingColumns=True).groupBy(*_ALERTED_VALUES).agg(
             F.max(F.concat("date", F.lit(f" {USUAL_START_TIME}"))).alias("insert_date"),
             F.count("dws_act").alias("n_alerts"),
         )
-        labelled = PAYMENTS.match(sightings.where("n_alerts = 0"), mirror)
+        labelled = PAYMENTS.match(sightings.where("n_alerts = 0"), known)
         alerts.replace_partition(labelled.where("dws_act IS NOT NULL"), batch)
 
     return schedule.start(staged.select("date", *_ALERTED_VALUES), handle)

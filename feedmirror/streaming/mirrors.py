@@ -12,7 +12,7 @@ from feedmirror.operators.persons import PERSONS, contest_winners, current_perso
 from feedmirror.schemas import text_schema
 from feedmirror.session import cached
 from feedmirror.sources.versioned import VersionedTable
-from feedmirror.streaming.batches import Schedule
+from feedmirror.streaming.batches import Schedule, may_patch
 
 OFFICE_TOTALS = text_schema(
     ["po", "n_payments", "total_sm"], po=T.IntegerType(), n_payments=T.LongType(), total_sm=T.DoubleType()
@@ -62,5 +62,5 @@ def follow_person_log(
 
 
 def _upsert(entity: KeyedEntity, mirror: VersionedTable, rows: DataFrame, batch: str) -> None:
-    with mirror.split_before(batch, rows) as (affected, unaffected):
-        mirror.replace(entity.merge(affected, rows), batch, unaffected)
+    with mirror.split_before(batch, rows, may_patch(mirror)) as split:
+        mirror.replace(entity.merge(split.affected, rows), batch, split)

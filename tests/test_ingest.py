@@ -14,11 +14,14 @@ from tests.rows import TODAY, drop_file, record_xml, table, values
 DUE = "SZN_001_210216_1.xml"
 
 
-@pytest.fixture(params=[2**30, 0], ids=["as a tree", "record by record"])
+@pytest.fixture(
+    params=[{}, {"piece_bytes": 0}, {"piece_bytes": 0, "rebalance": True}],
+    ids=["whole", "record by record", "records dealt out"],
+)
 def parse(request, spark):
     def parse_files(files: dict[str, bytes]):
         contents = table(spark, "name string, content binary", list(files.items()))
-        return read_xml_records(contents, largest_tree_bytes=request.param)
+        return read_xml_records(contents.repartition(spark.sparkContext.defaultParallelism), **request.param)
 
     return parse_files
 
@@ -30,6 +33,9 @@ def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(parse):
         "declared encoding": '<?xml version="1.0" encoding="windows-1251"?><r><cl><vd>Ж</vd></cl></r>'.encode("cp1251"),
         "empty": b"",
         "external entity": b'<!DOCTYPE r [<!ENTITY e SYSTEM "file:///etc/hosts">]><r><cl><vd>&e;</vd></cl></r>',
+        "external type": b'<!DOCTYPE r SYSTEM "r.dtd"><r><cl/><cl><vd>&e;</vd></cl></r>',
+        "inner entity": b'<!DOCTYPE r [<!ENTITY e "<cl><vd>A</vd></cl><cl/>">]><r>&e;<cl><vd>B</vd></cl></r>',
+        "lookalike tags": "<cl><x/><cl><vd><![CDATA[</cl>]]></vd></cl><!--<cl/>--><cl/></cl><!---->".encode("utf-16"),
         "markup": b"<r><cl><vd> a&amp;<!-- no --><![CDATA[<b>]]> </vd><vd>second</vd></cl><cl><vd/></cl><cl/></r>",
         "nested only": b"<r><head><cl><vd>A</vd></cl></head></r>",
         "unknown encoding": b'<?xml version="1.0" encoding="nonsense"?><r/>',
@@ -40,6 +46,12 @@ def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(parse):
         ("declared encoding", True, 1, "Ж"),
         ("empty", False, None, None),
         ("external entity", False, None, None),
+        ("external type", False, None, None),
+        ("inner entity", True, 1, "A"),
+        ("inner entity", True, 2, None),
+        ("inner entity", True, 3, "B"),
+        ("lookalike tags", True, 1, "</cl>"),
+        ("lookalike tags", True, 2, None),
         ("markup", True, 1, " a&<b> "),
         ("markup", True, 2, ""),
         ("markup", True, 3, None),
@@ -61,11 +73,13 @@ def test_landed_files_come_back_under_their_names(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["drop"]
 
 
-def test_small_files_are_dealt_out_evenly_whatever_their_sizes(spark, tmp_path):
-    for number in range(400):
-        (tmp_path / f"{number}.xml").write_bytes(b" " * (1000 if number % 8 == 0 else 1))
-    tasks = read_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).agg(F.sum(F.length("content")))
-    loads = [load for _, load in tasks.collect()]
+@pytest.mark.parametrize("sizes", [[1000, *[1] * 7] * 50, [50_000, 1]], ids=["many small files", "one large file"])
+def test_records_are_dealt_out_evenly_whatever_the_sizes_of_their_files(spark, tmp_path, sizes):
+    for number, n_records in enumerate(sizes):
+        drop_file(tmp_path, f"{number}.xml", "<cl/>" * n_records)
+    records = read_xml_records(read_files(spark, str(tmp_path)), rebalance=True, piece_bytes=10_000)
+    loads = [load for _, load in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == sum(sizes)
     assert len(loads) == spark.sparkContext.defaultParallelism
     assert max(loads) < sum(loads) / len(loads) + 15_000
 

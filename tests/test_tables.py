@@ -9,7 +9,7 @@ from feedmirror.reports.store_contents import describe_catalog
 from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.store import BY_BATCH, Store
 from feedmirror.sources.tables import FileTable
-from feedmirror.sources.versioned import LoadOutOfOrder, Version, VersionedTable
+from feedmirror.sources.versioned import LoadOutOfOrder, Split, Version, VersionedTable
 from tests.rows import TODAY, failing, final_plan, payment, person, table, values
 
 
@@ -104,16 +104,16 @@ def test_a_bucketed_mirror_merges_like_a_plain_one_without_being_shuffled(spark,
     mirror.replace(before)
 
     for load in ("day 1", "day 2"):
-        with mirror.split_before(load, log) as (affected, unaffected):
-            plan = final_plan(unaffected)
+        with mirror.split_before(load, log) as split:
+            plan = final_plan(split.unaffected)
             assert "Exchange" not in plan[: plan.index("Bucketed: true")]
-            assert unaffected.count() == 35
-            mirror.replace(PAYMENTS.merge(affected, log), load, unaffected)
+            assert split.unaffected.count() == 35
+            mirror.replace(PAYMENTS.merge(split.affected, log), load, split)
     assert values(mirror.read()) == values(PAYMENTS.merge(before, log))
 
     mirror.all_states().rewrite(lambda rows: rows)
-    with mirror.split_before("day 3", log) as (affected, unaffected):
-        assert (affected.count(), unaffected) == (45, None)
+    with mirror.split_before("day 3", log) as split:
+        assert (split.affected.count(), split.unaffected) == (45, None)
 
 
 @pytest.mark.parametrize(("limit", "n_affected"), [("800b", 2), ("16", 40), ("1MB", 40), ("-1", 40)])
@@ -125,13 +125,53 @@ def test_key_hashes_are_broadcast_only_if_they_fit_and_the_mirror_does_not(spark
     log = table(spark, schemas.PAYMENT_DELTA, changed)
     mirror.replace(before)
 
-    with mirror.split_before("day 1", log) as (affected, unaffected):
-        assert affected.count() == n_affected
-        assert unaffected is None or "hashpartitioning" not in final_plan(unaffected)
-        mirror.replace(PAYMENTS.merge(affected, log), "day 1", unaffected)
+    with mirror.split_before("day 1", log) as split:
+        assert split.affected.count() == n_affected
+        assert split.unaffected is None or "hashpartitioning" not in final_plan(split.unaffected)
+        mirror.replace(PAYMENTS.merge(split.affected, log), "day 1", split)
     assert values(mirror.read()) == values(PAYMENTS.merge(before, log))
 
 
+@pytest.mark.parametrize("buckets", [None, 3], ids=["broadcast", "bucketed"])
+def test_patches_hold_only_the_rows_hit_and_in_time_give_way_to_a_new_base(spark, tmp_path, configure, buckets):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "800b"})
+    mirror = KeyedTable(spark, str(tmp_path), schemas.PAYMENT_MIRROR, key=PAYMENTS.key, buckets=buckets)
+    offices = {f"doc {n:02d}": 0 for n in range(40)}
+    before = table(spark, schemas.PAYMENT_MIRROR, [payment(document, d=None, po=0) for document in offices])
+    # The size of so small a table is mostly the overhead of its files, so the base gets no more than a patch does.
+    mirror.replace(before.coalesce(1))
+
+    stored_rows = []
+    for load in range(1, 6):
+        sent = dict.fromkeys(["doc 00", f"doc {load:02d}", f"new {load}"], load)
+        rows = [payment(document, d=None, po=load, insert_date=f"2022-0{load}") for document in sent]
+        log = table(spark, schemas.PAYMENT_DELTA, [*rows, payment("doc 39", d=None, insert_date="1999, read late")])
+        with mirror.split_before(str(load), log, may_patch=True) as split:
+            mirror.replace(PAYMENTS.merge(split.affected, log), str(load), split)
+        offices |= sent
+        assert values(mirror.read(), "hash_dc", "po") == sorted(offices.items())
+        assert mirror.read().schema == schemas.PAYMENT_MIRROR
+        stored_rows.append(spark.read.orc(mirror.location(mirror.current_version())).count())
+    assert stored_rows[:2] == [4, 6]
+    assert max(stored_rows) > 40
+
+
+def test_the_base_of_a_patch_is_kept_until_the_mirror_is_consolidated(spark, store, configure):
+    mirror = store.payments.mirror
+    mirror.replace(table(spark, schemas.PAYMENT_MIRROR, [payment("a"), payment("b")]))
+    base = mirror.current_version()
+    for load in range(5):
+        patch = table(spark, schemas.PAYMENT_MIRROR, [payment("b", po=load)])
+        mirror.replace(patch, str(load), Split(patch, base=base.number))
+    assert mirror.location(base) not in mirror.superseded()
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mirror.consolidate()
+    whole = spark.read.orc(mirror.location(mirror.current_version()))
+    assert (mirror.last_load(), values(whole, "hash_dc", "po")) == ("4", [("a", 1), ("b", 4)])
+    assert values(mirror.read_before("4"), "hash_dc", "po") == [("a", 1), ("b", 3)]
+
+
 def test_a_store_can_be_created_again_and_its_view_follows_the_mirror(spark, tmp_path):
     roots = str(tmp_path / "it's payments"), str(tmp_path / "persons")
     contents = {
