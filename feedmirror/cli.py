@@ -1,4 +1,7 @@
-"""Command line for the production jobs. Any scheduler can start these; each is safe to run again."""
+"""Command line for the production jobs. Any scheduler can start these; each is safe to run again.
+
+An argument @FILE stands for the lines of that file, so the options of a store can be kept in one place.
+"""
 
 import argparse
 import inspect
@@ -7,7 +10,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -21,16 +24,18 @@ from feedmirror.plans.erasure import erase_deleted_persons
 from feedmirror.plans.ingest import BatchRejected, Feed
 from feedmirror.plans.person_database import PersonDatabase
 from feedmirror.plans.rotation import repair_staged_pseudonyms, rotate_store
-from feedmirror.plans.setup import create_store
+from feedmirror.plans.run_log import record_starts, run_log
+from feedmirror.plans.setup import create_store, declare_file_table
 from feedmirror.queries.index import all_queries
 from feedmirror.reports.store_contents import layer_totals
-from feedmirror.runs import Run
+from feedmirror.runs import Run, date_range
 from feedmirror.schemas import QUARANTINED_FILES
 from feedmirror.session import build_session
 from feedmirror.sources.database import Database
-from feedmirror.sources.datasets import CATALOG_PREFIX, STORE_TABLES, read_table
+from feedmirror.sources.datasets import CATALOG_PREFIX, DROP_FOLDER_PREFIX, STORE_TABLES, read_table
 from feedmirror.sources.drop_folder import stream_files
 from feedmirror.sources.store import BY_BATCH, BY_DATE, Store
+from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import LoadOutOfOrder
 from feedmirror.streaming.batches import Schedule, batch_table
 from feedmirror.streaming.feed import FeedStream
@@ -58,23 +63,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _create_store(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Declare the eight tables and the key link view in the catalog."""
+    """Declare the eight tables, the key link view and the run log in the catalog."""
     if not options.database:
         raise SystemExit("create-store needs --database")
     contents = options.import_from and {name: read_table(spark, options.import_from, name) for name in STORE_TABLES}
     create_store(spark, options.database, options.payments, options.persons, contents, **_layout(options))
+    declare_file_table(_run_log(spark, options))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files dated the day before the load date."""
     run = Run.catching_up(options.load_date) if options.load_date else Run.starting_now()
     run = replace(run, job_id=options.job_id or run.job_id, stamp=options.stamp or run.stamp)
-    load_day(_feed(spark, options), _store(spark, options), run)
+    feed = _feed(spark, options)
+    record_starts(_run_log(spark, options), [run], datetime.now(UTC))
+    load_day(feed, _store(spark, options), run)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a range of dates in order, and list the days that had to be skipped."""
-    for day, reason in load_days(_feed(spark, options), _store(spark, options), options.first, options.last).items():
+    feed, runs = _feed(spark, options), [Run.catching_up(day) for day in date_range(options.first, options.last)]
+    record_starts(_run_log(spark, options), runs, datetime.now(UTC))
+    for day, reason in load_days(feed, _store(spark, options), options.first, options.last).items():
         print(f"skipped {day}: {reason}")
 
 
@@ -83,7 +93,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     feed = _feed(spark, options)
     quarantine = batch_table(spark, f"{options.payments}/quarantined_files", QUARANTINED_FILES)
     job = FeedStream(_store(spark, options), quarantine, feed.salt, feed.system_id, feed.prefixes)
-    job.load(stream_files(spark, feed.folder), Schedule(options.checkpoint, options.interval)).awaitTermination()
+    files = stream_files(spark, feed.folder, max_bytes_per_batch=options.batch_bytes)
+    job.load(files, Schedule(options.checkpoint, options.interval)).awaitTermination()
 
 
 def _publish_persons(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,6 +132,12 @@ def _repair_hashes(spark: SparkSession, options: argparse.Namespace) -> None:
     repair_staged_pseudonyms(_store(spark, options), Salt(spark, _secret(SALT_VARIABLE)))
 
 
+def _repair_stamps(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Date mirror rows that were stamped in the future back to the start of their run."""
+    for branch in _store(spark, options):
+        maintenance.correct_stamps(branch.mirror, _run_log(spark, options).read())
+
+
 def _rotate_salt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a new store from both mirrors, under a new salt."""
     new = Store.at(spark, options.new_payments, options.new_persons, **_layout(options))
@@ -165,6 +182,10 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return Store.at(spark, options.payments, options.persons, database=options.database, **_layout(options))
 
 
+def _run_log(spark: SparkSession, options: argparse.Namespace) -> FileTable:
+    return run_log(spark, options.payments, options.database)
+
+
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
     return Feed(options.feed, Salt(spark, _secret(SALT_VARIABLE)), options.system_id, tuple(options.prefixes))
 
@@ -183,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--system-id", required=True, help="name of the source system, stored with each row")
     feed.add_argument("--prefixes", nargs="+", default=LOADED_PREFIXES, help="prefixes of the files to load")
 
-    parser = argparse.ArgumentParser(prog="feedmirror", description=__doc__)
+    parser = argparse.ArgumentParser(prog="feedmirror", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, job: Job, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -206,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, store, feed)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     stream.add_argument("--interval", help='such as "5 minutes"; by default, load what is there and stop')
+    stream.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
 
     publish = command("publish-persons", _publish_persons, store)
     publish.add_argument("--load-date", type=_day, help="by default that of the last load")
@@ -217,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     command("purge", _purge, store).add_argument("--before", type=_stamp, required=True, help="yyyy-MM-dd HH:mm:ss")
     command("erase", _erase, store).add_argument("--request", required=True, help="id of this erasure")
     command("repair-hashes", _repair_hashes, store)
+    command("repair-stamps", _repair_stamps, store)
 
     rotate = command("rotate-salt", _rotate_salt, store)
     rotate.add_argument("--new-payments", required=True, help="location of the new store's payment tables")
@@ -226,7 +249,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--data", required=True, help=f"folder of Parquet tables, or {CATALOG_PREFIX}<database>")
+    data_sets = f"folder of Parquet tables, {CATALOG_PREFIX}<database> or {DROP_FOLDER_PREFIX}<drop folder>"
+    query.add_argument("--data", required=True, help=data_sets)
     query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=TEXT", help="such as load_date=2021-06-01")
     query.add_argument("--output", help="new folder for the whole result, as Parquet; by default, print its start")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, newest_value
 from feedmirror.functions.text import non_empty
-from feedmirror.identity.key_links import document_totals
+from feedmirror.identity.key_links import document_keys, document_totals
 from feedmirror.operators.graph import connected_components, follow_to_end, link_by_shared_value, with_component
 from feedmirror.operators.joins import look_up
 from feedmirror.schemas import PERSONAL_DATA, text_schema
@@ -72,3 +72,8 @@ def key_succession(versions: DataFrame) -> DataFrame:
     return ranks.join(chains, "nk", "left").selectExpr(
         "nk", "next_nk", "coalesce(current_nk, nk) AS current_nk", "coalesce(n_hops, 0) AS n_hops"
     )
+
+
+def lasting_links(versions: DataFrame) -> DataFrame:
+    """Each document ever recorded, once, with its own key and the key that its holder has now."""
+    return look_up(document_keys(versions), key_succession(versions).select("nk", "current_nk"), ["nk"])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, newest_value
 from feedmirror.functions.dates import strict_month
-from feedmirror.operators.changes import live
+from feedmirror.operators.changes import live, soft_delete_flag
 from feedmirror.operators.history import join_as_of
-from feedmirror.operators.joins import look_up
+from feedmirror.operators.joins import look_up, narrowed_to
 from feedmirror.operators.persons import key_link
 from feedmirror.schemas import PAYMENT_KEY
 
@@ -42,6 +42,24 @@ def person_key_at_the_time(payment_delta: DataFrame, person_versions: DataFrame)
     return linked.select(*columns, "nk", "person_stamp")
 
 
+def paid_while_deleted(payment_delta: DataFrame, person_mirror: DataFrame, person_delta: DataFrame) -> DataFrame:
+    """Per document and deletion, the payments that were still sent while its last record said it was deleted."""
+    flags = person_mirror.select("hash_dc", "insert_date", "deleted_flag").union(
+        person_delta.select("hash_dc", "insert_date", soft_delete_flag())
+    )
+    sent = payment_delta.where("dws_act IS DISTINCT FROM 'D'").select(*PAYMENT_KEY, "insert_date")
+    at_risk = narrowed_to(sent, flags.where("deleted_flag = 'Y'"), ["hash_dc"])
+    states = flags.withColumn("deleted_at", F.col("insert_date"))
+    flagged = join_as_of(at_risk, states, ["hash_dc"], "insert_date", ["deleted_flag", "deleted_at"])
+    return (
+        flagged.where("deleted_flag = 'Y'")
+        .groupBy(*PAYMENT_KEY, "deleted_at")
+        .agg(F.max("insert_date").alias("last_seen"))
+        .groupBy("hash_dc", "deleted_at")
+        .agg(F.count("*").alias("n_payments"), F.sum("sm").alias("total_sm"), F.max("last_seen").alias("last_seen"))
+    )
+
+
 def ambiguous_documents(person_mirror: DataFrame, payment_mirror: DataFrame) -> DataFrame:
     """Documents with several person rows, and the live payments that depend on them."""
     links = person_mirror.groupBy("hash_dc").agg(
@@ -71,9 +89,8 @@ def monthly_totals(payment_mirror: DataFrame, person_mirror: DataFrame) -> DataF
     per_document = live(payment_mirror).groupBy("hash_dc", strict_month("d").alias("month")).agg(
         F.count("*").alias("n_payments"), F.sum("sm").alias("total_sm")
     )
-    keys = key_link(person_mirror).groupBy("hash_dc").agg(_newest_key())
     per_person = (
-        per_document.join(keys, "hash_dc", "left")
+        per_document.join(document_keys(key_link(person_mirror)), "hash_dc", "left")
         .groupBy("nk", "month")
         .agg(F.sum("n_payments").alias("n_payments"), F.sum("total_sm").alias("total_sm"))
     )
@@ -81,6 +98,11 @@ def monthly_totals(payment_mirror: DataFrame, person_mirror: DataFrame) -> DataF
     return per_person.withColumn("running_sm", F.when(F.isnotnull("month"), F.sum("total_sm").over(so_far)))
 
 
+def document_keys(persons: DataFrame) -> DataFrame:
+    """Each document with the key of its newest person row."""
+    return persons.groupBy("hash_dc").agg(_newest_key())
+
+
 def document_totals(payment_mirror: DataFrame) -> DataFrame:
     """The number, sum and latest stamp of each document's live payments."""
     return live(payment_mirror).groupBy("hash_dc").agg(

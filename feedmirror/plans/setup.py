@@ -56,16 +56,16 @@ def import_tables(store: Store, contents: Mapping[str, DataFrame]) -> None:
 
 
 def declare_branch(branch: Branch) -> None:
-    declare_dated_table(branch.staging)
-    declare_dated_table(branch.delta)
+    declare_file_table(branch.staging)
+    declare_file_table(branch.delta)
     declare_duplicates(branch.duplicates)
     declare_mirror(branch.mirror)
 
 
-def declare_dated_table(table: FileTable) -> None:
+def declare_file_table(table: FileTable) -> None:
     name = table.catalog_name
     catalog.declare_table(table.spark, name, table.schema, table.file_format, table.path, table.partition_by)
-    if table.partitions():
+    if table.partition_by and table.partitions():
         catalog.recover_partitions(table.spark, name)
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmirror.operators.changes import PAYMENTS
+from feedmirror.operators.changes import PAYMENTS, on_load_date
 from feedmirror.operators.log import impossible_labels, mirror_drift
+from feedmirror.queries.defaults import CAPTURE_RUN
 from feedmirror.reports import load_audits
 from feedmirror.sources.datasets import STORE_TABLES, read_table, read_tables
 
@@ -39,6 +40,17 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.reconcile_staging(*read_tables(spark, data_dir, "payment_staging", "person_staging"))
 
 
+def sender_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each load whether a sender delivered far fewer or more payments than usual, as when files are lost."""
+    return load_audits.sender_volumes(read_table(spark, data_dir, "payment_staging"))
+
+
+def snapshot_deletion_preview(spark: SparkSession, data_dir: str, load_date: str = CAPTURE_RUN.load_date) -> DataFrame:
+    """Show per office what would be deleted if a staged day were applied as a full snapshot."""
+    staging, mirror = read_tables(spark, data_dir, "payment_staging", "payment_mirror")
+    return load_audits.snapshot_losses(on_load_date(staging, load_date), mirror)
+
+
 def duplicate_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell harmless repeats from conflicting duplicates, and total the amount that deduplication drops."""
     return load_audits.duplicate_conflicts(read_table(spark, data_dir, "payment_staging"))

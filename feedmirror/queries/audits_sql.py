@@ -1,6 +1,7 @@
 """What the audit queries return, in DuckDB SQL."""
 
 from feedmirror.queries import sql_fragments as sql
+from feedmirror.queries.defaults import CAPTURE_RUN
 from feedmirror.sources.datasets import STORE_TABLES
 
 MIRROR_DRIFT_AUDIT = f"""
@@ -66,6 +67,24 @@ FULL JOIN (SELECT date, table_name, hash_dc, count(*) AS b FROM person_staging G
     USING (date, table_name, hash_dc)
 GROUP BY date, table_name"""
 
+SENDER_VOLUME_AUDIT = """
+SELECT *, CASE WHEN share * 2 < usual_share THEN 'low' WHEN share > usual_share * 2 THEN 'high' ELSE 'ok' END AS status
+FROM (
+    SELECT *, median(share) OVER (PARTITION BY sender) AS usual_share
+    FROM (
+        SELECT string_split(table_name, '_')[2] AS sender, date, count(*) AS n_rows,
+               count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
+        FROM payment_staging GROUP BY sender, date))"""
+
+SNAPSHOT_DELETION_PREVIEW = f"""
+SELECT po, count(*) AS n_live, count(*) FILTER (vanishes) AS n_vanishing,
+       coalesce(sum(sm) FILTER (vanishes), 0) AS vanishing_sm, n_vanishing / n_live AS vanishing_share
+FROM (
+    SELECT *, NOT EXISTS (
+        FROM {sql.on_date("payment_staging", CAPTURE_RUN)} s WHERE {sql.same(sql.KEY, "s", "m")}) AS vanishes
+    FROM {sql.LIVE_PAYMENTS} m)
+GROUP BY po"""
+
 DUPLICATE_CONFLICT_SUMMARY = f"""
 SELECT date, kind, cross_file, count(*) AS n_groups, sum(size)::BIGINT AS n_rows, sum(sm * (size - 1)) AS dropped_sm
 FROM (

@@ -19,6 +19,12 @@ def payment_person_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_links.person_key_at_the_time(log, read_person_versions(spark, data_dir))
 
 
+def payments_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the payments that were still sent after their person had been deleted, and may have to be reclaimed."""
+    tables = read_tables(spark, data_dir, "payment_delta", "person_mirror", "person_delta")
+    return key_links.paid_while_deleted(*tables)
+
+
 def key_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find documents on which the key link is ambiguous, and the payments that a plain join would multiply."""
     return key_links.ambiguous_documents(*read_tables(spark, data_dir, "person_mirror", "payment_mirror"))
@@ -44,6 +50,11 @@ def surrogate_key_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.key_succession(read_person_versions(spark, data_dir))
 
 
+def lasting_key_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a key link with one row per document, in which replaced documents still lead to their holder."""
+    return clusters.lasting_links(read_person_versions(spark, data_dir))
+
+
 def golden_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one best record per real person on the person side, and return that table."""
     table = scratch.store(spark).persons.side_table("golden_records", clusters.GOLDEN_RECORDS)

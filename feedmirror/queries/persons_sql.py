@@ -22,6 +22,20 @@ LEFT JOIN (SELECT DISTINCT hash_dc, insert_date, nk FROM {sql.PERSON_VERSIONS})
     ON p.hash_dc = v.hash_dc AND v.insert_date <= p.insert_date
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY v.insert_date DESC, nk) = 1"""
 
+PAYMENTS_AFTER_DELETION = f"""
+WITH flags AS (
+    SELECT hash_dc, insert_date AS deleted_at, min(deleted_flag) AS deleted_flag
+    FROM (
+        SELECT hash_dc, insert_date, deleted_flag FROM person_mirror
+        UNION ALL SELECT hash_dc, insert_date, if(dws_act = 'D', 'Y', 'N') FROM person_delta)
+    GROUP BY ALL)
+SELECT hash_dc, deleted_at, count(*) AS n_payments, sum(sm) AS total_sm, max(seen) AS last_seen
+FROM (
+    SELECT p.{sql.KEY}, deleted_at, max(insert_date) AS seen
+    FROM payment_delta p ASOF JOIN flags f ON p.hash_dc = f.hash_dc AND insert_date >= deleted_at
+    WHERE dws_act IS DISTINCT FROM 'D' AND deleted_flag = 'Y' GROUP BY ALL)
+GROUP BY ALL"""
+
 KEY_LINK_CONFLICTS = f"""
 SELECT hash_dc, count(*) AS n_links, count(DISTINCT nk) AS n_keys, count(DISTINCT hash) AS n_numbers,
        if(n_keys > 1, 'several_keys', 'one_key') AS kind,
@@ -61,6 +75,11 @@ walk(nk, reached, hops) AS (
 SELECT nk, next_nk, arg_max(reached, hops) AS current_nk, max(hops) AS n_hops
 FROM walk LEFT JOIN successors USING (nk) GROUP BY ALL"""
 
+LASTING_KEY_LINK = f"""
+SELECT hash_dc, nk, current_nk
+FROM (SELECT hash_dc, first(nk ORDER BY insert_date DESC, nk) AS nk FROM {sql.PERSON_VERSIONS} GROUP BY ALL)
+JOIN ({SURROGATE_KEY_SUCCESSION}) USING (nk)"""
+
 _NEWEST_VALUES = ", ".join(
     f"first({name} ORDER BY insert_date DESC, {name}) FILTER ({name} != '') AS {name}" for name in PERSONAL_DATA
 )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from feedmirror.functions.pseudonyms import Salt
 from feedmirror.queries import scratch
 from feedmirror.queries.defaults import CAPTURE_RUN, SALT, SYSTEM_ID
-from feedmirror.schemas import PAYMENT_KEY, PERSON_MIRROR, QUARANTINED_FILES
+from feedmirror.schemas import PERSON_MIRROR, QUARANTINED_FILES
 from feedmirror.session import work_folder
-from feedmirror.sources.datasets import read_table, read_tables
+from feedmirror.sources.datasets import read_table
 from feedmirror.sources.store import BY_BATCH, Branch
 from feedmirror.streaming import matches, mirrors, monitors
 from feedmirror.streaming.batches import batch_table
@@ -30,7 +30,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, salt: str = SALT) ->
     """Stage XML files as they arrive, each exactly once, and return payment staging."""
     store = scratch.store(spark, partition_by=BY_BATCH)
     job = _feed_stream(store, salt).stage
-    replay_with_restart(read_tables(spark, data_dir, "feed_files"), _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
     return store.payments.staging.read().drop("batch")
 
 
@@ -38,7 +38,7 @@ def stream_feed_load_payments(spark: SparkSession, data_dir: str, salt: str = SA
     """Keep the payment tables current straight from arriving XML files, and return the final mirror."""
     payments = scratch.payment_branch(spark, data_dir, partition_by=BY_BATCH)
     job = _feed_stream([payments], salt).load
-    replay_with_restart(read_tables(spark, data_dir, "feed_files"), _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
     return payments.mirror.read()
 
 
@@ -46,7 +46,7 @@ def stream_feed_load_persons(spark: SparkSession, data_dir: str, salt: str = SAL
     """Keep the person tables current straight from arriving XML files, and return the final mirror."""
     persons = scratch.store_holding(spark, data_dir, "person_mirror", partition_by=BY_BATCH).persons
     job = _feed_stream([persons], salt).load
-    replay_with_restart(read_tables(spark, data_dir, "feed_files"), _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
     return persons.mirror.read()
 
 
@@ -54,7 +54,7 @@ def stream_payment_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the payment log as a stream, and return the mirror that it leads to."""
     mirror = scratch.payment_branch(spark, data_dir).mirror
     job = partial(mirrors.follow_keyed_log, mirror=mirror)
-    replay_with_restart(read_tables(spark, data_dir, "payment_delta"), _loaded_since(_MIDDLE_OF_LOG), job)
+    replay_with_restart(spark, data_dir, ["payment_delta"], _loaded_since(_MIDDLE_OF_LOG), job)
     return mirror.read()
 
 
@@ -63,7 +63,7 @@ def stream_person_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = scratch.store_holding(spark, data_dir, "person_mirror").persons
     leaders = persons.side_table("document_leaders", PERSON_MIRROR)
     job = partial(mirrors.follow_person_log, mirror=persons.mirror, document_leaders=leaders)
-    replay_with_restart(read_tables(spark, data_dir, "person_delta"), _loaded_since(_MIDDLE_OF_LOG), job)
+    replay_with_restart(spark, data_dir, ["person_delta"], _loaded_since(_MIDDLE_OF_LOG), job)
     return persons.mirror.read()
 
 
@@ -72,7 +72,7 @@ def stream_office_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = scratch.payment_branch(spark, data_dir)
     totals = payments.side_table("office_totals", mirrors.OFFICE_TOTALS)
     job = partial(mirrors.follow_office_totals, mirror=payments.mirror, totals=totals)
-    replay_with_restart(read_tables(spark, data_dir, "payment_delta"), _loaded_since(_MIDDLE_OF_LOG), job)
+    replay_with_restart(spark, data_dir, ["payment_delta"], _loaded_since(_MIDDLE_OF_LOG), job)
     return totals.read()
 
 
@@ -80,7 +80,7 @@ def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each new or changed payment once as staged rows stream in."""
     alerts = batch_table(spark, work_folder(spark, "alerts"), matches.ALERTS)
     job = partial(matches.alert_on_changes, mirror=read_table(spark, data_dir, "payment_mirror"), alerts=alerts)
-    replay_with_restart(read_tables(spark, data_dir, "payment_staging"), _loaded_since(CAPTURE_RUN.load_date), job)
+    replay_with_restart(spark, data_dir, ["payment_staging"], _loaded_since(CAPTURE_RUN.load_date), job)
     return alerts.read().drop("batch")
 
 
@@ -88,10 +88,8 @@ def stream_payment_person_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two logs as streams, giving each logged payment the person key of the same run."""
     keyed = batch_table(spark, work_folder(spark, "keyed-payments"), matches.KEYED_PAYMENTS)
     job = partial(matches.join_logs, matches=keyed, state_folder=work_folder(spark, "join-state"))
-    payments, persons = read_tables(spark, data_dir, "payment_delta", "person_delta")
-    logs = [payments.select("dws_job", "dws_act", *PAYMENT_KEY), persons.select("dws_job", "dws_act", "hash_dc", "nk")]
     # Split by label rather than by date, so that the two halves of a match often lie on both sides of the restart.
-    replay_with_restart(logs, F.isnotnull("dws_act"), job)
+    replay_with_restart(spark, data_dir, ["payment_delta", "person_delta"], F.isnotnull("dws_act"), job)
     return keyed.read().drop("batch")
 
 
@@ -99,7 +97,7 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's records, and their gaps, per sender and hour of arrival."""
     windows = scratch.versioned_table(spark, "arrival-windows", monitors.ARRIVAL_WINDOWS)
     job = partial(monitors.count_arrivals, windows=windows)
-    replay_with_restart(read_tables(spark, data_dir, "feed_records"), _arrived_since(_MIDDLE_OF_LOG), job)
+    replay_with_restart(spark, data_dir, ["feed_records"], _arrived_since(_MIDDLE_OF_LOG), job)
     return windows.read()
 
 
@@ -107,7 +105,7 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sender's arriving files into deliveries, to tell when a batch is complete."""
     deliveries = scratch.versioned_table(spark, "deliveries", monitors.DELIVERIES)
     job = partial(monitors.track_deliveries, deliveries=deliveries)
-    replay_with_restart(read_tables(spark, data_dir, "feed_files"), _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
     return deliveries.read()
 
 

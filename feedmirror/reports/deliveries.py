@@ -9,7 +9,7 @@ from feedmirror.operators.joins import look_up
 from feedmirror.operators.records import with_fault
 from feedmirror.runs import date_range, days_before
 from feedmirror.session import constants, materialize
-from feedmirror.sources.drop_folder import with_checksum
+from feedmirror.sources.drop_folder import with_checksum, with_size
 from feedmirror.sources.xml_records import read_xml_records
 
 RETENTION_DAYS = 7
@@ -24,12 +24,12 @@ def manifest(files: DataFrame, load_date: str) -> DataFrame:
         .when(is_expired, "expire")
         .otherwise("skip")
     )
-    return files.select(
+    return with_size(files).select(
         "file_name",
         file_names.prefix().alias("prefix"),
         file_names.file_date().cast("string").alias("file_date"),
         file_names.source_label().alias("table_name"),
-        F.octet_length("content").cast("long").alias("n_bytes"),
+        "n_bytes",
         action.alias("action"),
     )
 

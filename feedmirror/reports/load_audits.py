@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.functions.dates import local_day
+from feedmirror.functions.file_names import sender
 from feedmirror.functions.pseudonyms import Salt, personal_number
 from feedmirror.functions.text import fingerprint
-from feedmirror.operators.changes import PAYMENTS
+from feedmirror.operators.changes import PAYMENTS, live
+from feedmirror.operators.joins import join_nulls_equal, look_up
 from feedmirror.operators.similar_sets import similar_sets
 from feedmirror.operators.stamps import is_misdated
 from feedmirror.schemas import PAYMENT_KEY
@@ -27,6 +29,35 @@ def staged_days(payment_staging: DataFrame) -> DataFrame:
     )
 
 
+def sender_volumes(payment_staging: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Each sender's share of each load, which is `ok` within `factor` of its median share, else `low` or `high`.
+
+    Shares are compared rather than counts, so a day on which everybody resends everything raises no alarm.
+    """
+    volumes = payment_staging.groupBy(sender("table_name").alias("sender"), "date").agg(F.count("*").alias("n_rows"))
+    loads = volumes.groupBy("date").agg(F.sum("n_rows").alias("load_rows"))
+    share, usual = F.col("share"), F.col("usual_share")
+    status = F.when(share * factor < usual, "low").when(share > usual * factor, "high").otherwise("ok")
+    return (
+        look_up(volumes, loads, ["date"])
+        .selectExpr("sender", "date", "n_rows", "n_rows / load_rows AS share")
+        .withColumn("usual_share", F.median(share).over(Window.partitionBy("sender")))
+        .withColumn("status", status)
+    )
+
+
+def snapshot_losses(snapshot: DataFrame, payment_mirror: DataFrame) -> DataFrame:
+    """Per office, the live payments that a full snapshot would delete. A lost file shows as a large share."""
+    sent = snapshot.select(*PAYMENT_KEY).distinct().withColumn("is_sent", F.lit(True))
+    offices = join_nulls_equal(live(payment_mirror), sent, PAYMENT_KEY, "left").groupBy("po")
+    losses = offices.agg(
+        F.count("*").alias("n_live"),
+        F.expr("count_if(is_sent IS NULL) AS n_vanishing"),
+        F.expr("sum(IF(is_sent, 0, sm)) AS vanishing_sm"),
+    )
+    return losses.withColumn("vanishing_share", F.expr("n_vanishing / n_live"))
+
+
 def run_totals(runs: DataFrame, payment_delta: DataFrame, person_delta: DataFrame) -> DataFrame:
     """What each run wrote to each of the two logs, with zeros where it wrote nothing."""
     payments = payment_delta.selectExpr("dws_job", "'payment' AS entity", "dws_act", "table_name")

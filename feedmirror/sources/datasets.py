@@ -1,6 +1,10 @@
 """Read the tables of a data set.
 
-A `data_dir` is a folder with one `<table>.parquet` per table, or `catalog:<database>` for a live store.
+A `data_dir` is one of:
+
+    <folder>            one `<table>.parquet` per table
+    catalog:<database>  a live store
+    drop:<folder>       a live drop folder, whose only table is `feed_files`
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmirror import schemas
 from feedmirror.operators.persons import all_versions
 from feedmirror.sources.catalog import qualified_name
+from feedmirror.sources.drop_folder import ANY_FILE_AGE, read_files, stream_files
 from feedmirror.sources.filesystem import Folder
 
 CATALOG_PREFIX = "catalog:"
+DROP_FOLDER_PREFIX = "drop:"
 
 DECLARED_SCHEMAS = {
     "feed_files": schemas.FEED_FILES,
@@ -31,10 +37,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data set, under its declared schema if it is one of the feed's own."""
     if data_dir.startswith(CATALOG_PREFIX):
         return spark.table(qualified_name(data_dir.removeprefix(CATALOG_PREFIX), name))
+    if data_dir.startswith(DROP_FOLDER_PREFIX):
+        return read_files(spark, _drop_folder(data_dir, name))
     reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, pattern: str = "*") -> DataFrame:
+    """One of the feed's own tables as a stream of those of its files that match the glob pattern."""
+    if data_dir.startswith(DROP_FOLDER_PREFIX):
+        return stream_files(spark, _drop_folder(data_dir, name), pattern)
+    reader = spark.readStream.options(pathGlobFilter=pattern, maxFileAge=ANY_FILE_AGE)
+    if data_dir.startswith(CATALOG_PREFIX):
+        return reader.table(qualified_name(data_dir.removeprefix(CATALOG_PREFIX), name))
+    # A stream takes a plain path for a folder, so a single file has to be named by a glob.
+    path = f"{data_dir}/{name}.parquet"
+    source = f"{data_dir}/{{{name}}}.parquet" if Folder(spark, path).is_file() else path
+    return reader.schema(DECLARED_SCHEMAS[name]).parquet(source)
+
+
 def exported_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """The size of a table's Parquet files; 0 for a catalog table."""
     return 0 if data_dir.startswith(CATALOG_PREFIX) else Folder(spark, f"{data_dir}/{name}.parquet").size()
@@ -46,3 +67,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_versions(*read_tables(spark, data_dir, "person_mirror", "person_delta"))
+
+
+def _drop_folder(data_dir: str, name: str) -> str:
+    if name != "feed_files":
+        raise ValueError(f"a drop folder has no table {name}")
+    return data_dir.removeprefix(DROP_FOLDER_PREFIX)

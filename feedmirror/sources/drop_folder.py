@@ -13,6 +13,9 @@ from feedmirror.functions import file_names
 from feedmirror.runs import days_before
 from feedmirror.sources.filesystem import Folder, count_listed_files
 
+# By default a file stream ignores files that are a week older than the newest one.
+ANY_FILE_AGE = "36500d"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _BYTES_PER_TASK = 128 << 20
 
@@ -21,7 +24,7 @@ _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row of `file_name`, `arrived_at` and `content` per file whose name matches the glob pattern.
+    """One row of `file_name`, `arrived_at`, `n_bytes` and `content` per file whose name matches the glob pattern.
 
     Spark lists files of zero bytes but never scans them. They are added from the listing, with a null
     `arrived_at`, because an empty delivery has to fail its batch. The largest files all come in the first
@@ -44,13 +47,15 @@ def select_files(
     return read_files(spark, folder, pattern).where(file_names.is_due(load_date, load_date, prefixes))
 
 
-def stream_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The folder's XML files as a stream, however old, except for those of zero bytes.
+def stream_files(
+    spark: SparkSession, folder: str, pattern: str = "*.xml", max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The folder's files as a stream, however old, except for those of zero bytes.
 
     Senders must give a file its final name only when it is whole.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter="*.xml", maxFileAge="36500d")
+    reader = reader.options(pathGlobFilter=pattern, maxFileAge=ANY_FILE_AGE)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return _describe(reader.load(folder))
@@ -84,14 +89,19 @@ def with_checksum(files: DataFrame) -> DataFrame:
     return files.withColumn("hash_table", F.md5("content"))
 
 
+def with_size(files: DataFrame) -> DataFrame:
+    """Add `n_bytes`, unless the listing has already told it and so no file needs to be opened."""
+    return files if "n_bytes" in files.columns else files.withColumn("n_bytes", F.octet_length("content").cast("long"))
+
+
 def _describe(scan: DataFrame) -> DataFrame:
-    arrived_at = F.col("modificationTime").alias("arrived_at")
-    return scan.select(_name_of("path").alias("file_name"), arrived_at, "content")
+    described = scan.select(_name_of("path"), "modificationTime", "length", "content")
+    return described.toDF("file_name", "arrived_at", "n_bytes", "content")
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     listed = scan.sparkSession.createDataFrame(pa.table({"path": [unquote(uri) for uri in scan.inputFiles()]}))
-    named = listed.select(_name_of("path").alias("file_name"), F.lit(b"").alias("content"))
+    named = listed.select(_name_of("path").alias("file_name"), F.lit(0).alias("n_bytes"), F.lit(b"").alias("content"))
     return named.join(_describe(scan), "file_name", "left_anti")
 
 

@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """The bytes of all files in the folder; 0 if it is missing."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0

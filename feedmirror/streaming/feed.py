@@ -55,7 +55,7 @@ class FeedStream:
     ) -> StreamingQuery:
         def handle(batch_files: DataFrame, batch: str) -> None:
             arrival = {"date": local_day("arrived_at").cast("string"), "insert_date": local_stamp("arrived_at")}
-            described = with_checksum(batch_files).withColumns(arrival).drop("arrived_at")
+            described = with_checksum(batch_files).withColumns(arrival).drop("arrived_at", "n_bytes")
             with cached(pseudonymize(with_fault(read_xml_records(described, rebalance=True)), self.salt)) as checked:
                 faulty = checked.where("fault IS NOT NULL").groupBy("file_name")
                 self.quarantine.replace_partition(faulty.agg(F.min("fault").alias("reason")), batch)

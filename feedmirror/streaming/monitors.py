@@ -10,6 +10,7 @@ from feedmirror.functions.dates import local_stamp
 from feedmirror.functions.pseudonyms import personal_number
 from feedmirror.operators.history import merge_intervals
 from feedmirror.schemas import text_schema
+from feedmirror.sources.drop_folder import with_size
 from feedmirror.sources.versioned import VersionedTable
 from feedmirror.streaming.batches import Schedule
 
@@ -61,6 +62,5 @@ def track_deliveries(
         intervals = deliveries.read_before(batch).unionByName(slots.drop("window"))
         deliveries.replace(merge_intervals(intervals, ["sender"], gap_minutes * 60, list(_DELIVERY_TOTALS)), batch)
 
-    named = files.where(file_names.is_xml() & file_names.token(3).isNotNull())
-    sizes = named.select(file_names.sender().alias("sender"), "arrived_at", F.octet_length("content").alias("n_bytes"))
-    return schedule.start(sizes, handle)
+    named = with_size(files).where(file_names.is_xml() & file_names.token(3).isNotNull())
+    return schedule.start(named.select(file_names.sender().alias("sender"), "arrived_at", "n_bytes"), handle)

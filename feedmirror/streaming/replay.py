@@ -1,28 +1,35 @@
 """Feed stored tables through a streaming job, to reprocess history or to rehearse a restart."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmirror.session import in_parallel, work_folder
+from feedmirror.session import work_folder
+from feedmirror.sources.datasets import stream_table
 from feedmirror.streaming.batches import Schedule
 
+# Glob patterns for file names, none of which contains a slash.
+_NO_FILES, _ALL_FILES = "/", "*"
+
 
 def replay_with_restart(
-    tables: Sequence[DataFrame], before_restart: Column, start: Callable[..., StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    before_restart: Column,
+    start: Callable[..., StreamingQuery],
 ) -> None:
-    """Deliver the rows that meet the condition, let the job finish and stop, then do the same with the rest.
+    """Deliver the rows that meet the condition, let the job finish and stop, then restart it for the rest.
 
-    `start` is called with one stream per table and a `schedule`. Both calls share one checkpoint.
+    `start` is called with one stream per table and a `schedule`. Both calls share one checkpoint. Nothing is
+    copied: each stream unites two sources over the table's own files, and the second sees none until the restart.
     """
-    spark = tables[0].sparkSession
-    folder = work_folder(spark, "replay")
-    inboxes = [f"{folder}/inbox-{number}" for number in range(len(tables))]
-    early = before_restart.eqNullSafe(True)
-    for is_due in (early, ~early):
-        deliveries = (rows.where(is_due).write.mode("append") for rows in tables)
-        in_parallel(spark, [partial(writer.parquet, inbox) for writer, inbox in zip(deliveries, inboxes)])
-        streams = (spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(tables, inboxes))
-        start(*streams, schedule=Schedule(f"{folder}/checkpoint")).awaitTermination()
+    schedule, is_early = Schedule(work_folder(spark, "checkpoint")), before_restart.eqNullSafe(True)
+
+    def stream(name: str, late_files: str) -> DataFrame:
+        late = stream_table(spark, data_dir, name, late_files).where(~is_early)
+        return stream_table(spark, data_dir, name, _ALL_FILES).where(is_early).union(late)
+
+    for late_files in (_NO_FILES, _ALL_FILES):
+        start(*(stream(name, late_files) for name in tables), schedule=schedule).awaitTermination()

@@ -125,10 +125,12 @@ def write_odd_data_set(folder: Path, seed: int = 1) -> None:
     names = list(files)
     person_mirror = [make.keyed(make.person()) | make.mirrored() for _ in range(90)]
     places = [{"file_name": make.pick(names), "record_no": n, "arrived_at": make.instant()} for n in range(400)]
+    uneven_days = [*STAGED_DAYS[:1] * 30, *STAGED_DAYS[1:4] * 4, STAGED_DAYS[4]]
+    erratic = [make.payment() | make.staged() | {"table_name": "no sender", "date": day} for day in uneven_days]
     tables = {
         "feed_files": [{"file_name": name, "arrived_at": make.instant(), "content": files[name]} for name in names],
         "feed_records": make.with_repeats([make.record(place["record_no"] > 150) | place for place in places]),
-        "payment_staging": make.with_repeats([make.payment() | make.staged() for _ in range(2500)]),
+        "payment_staging": make.with_repeats([make.payment() | make.staged() for _ in range(2500)]) + erratic,
         "payment_delta": make.with_repeats([make.payment() | make.logged() for _ in range(2500)]),
         "payment_mirror": _unique([make.payment() | make.mirrored() for _ in range(1500)], PAYMENT_KEY),
         "person_staging": make.with_repeats([make.person() | make.staged() for _ in range(200)]),

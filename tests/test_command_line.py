@@ -4,7 +4,7 @@ import pytest
 
 from feedmirror import cli
 from feedmirror.plans.person_database import PersonDatabase
-from feedmirror.queries import scratch
+from feedmirror.queries import audits, scratch, streams
 from feedmirror.sources.store import Store
 from tests.rows import drop_file, record_xml, values
 
@@ -48,6 +48,30 @@ def test_a_store_is_created_filled_maintained_and_queried(spark, feed, store, so
     assert values(spark.read.parquet(output), "dws_act", "known_po", "po") == [("I", None, 7), ("U", 7, 8)]
 
 
+def test_runs_are_logged_so_that_a_wrong_stamp_can_be_found_and_repaired(spark, feed, store, source, tmp_path):
+    options = tmp_path / "store options"
+    options.write_text("\n".join([*locations(store), "--database=clock"]))
+    drop_file(feed.folder, "SZN_1_210216_1.xml", record_xml())
+    cli.main(["create-store", f"@{options}"])
+    for _ in range(2):
+        assert cli.main(["daily", f"@{options}", *source, "--load-date=2021-02-16"]) == 1
+    cli.main(["daily", f"@{options}", *source, "--load-date=2021-02-17", "--stamp=2999-01-01 00:00:00"])
+
+    payment_runs = audits.run_audit(spark, "catalog:clock").where("entity = 'payment'")
+    assert values(payment_runs, "dws_job", "n_rows") == [("job-2021-02-16", 0), ("job-2021-02-17", 1)]
+    assert values(audits.wrong_clock_audit(spark, "catalog:clock"), "entity") == [("payment",), ("person",)]
+    cli.main(["repair-stamps", f"@{options}"])
+    assert audits.wrong_clock_audit(spark, "catalog:clock").isEmpty()
+    assert values(streams.stream_office_totals(spark, "catalog:clock")) == [(7, 1, 100.0)]
+
+
+def test_file_reports_run_on_a_live_drop_folder(spark, feed, tmp_path):
+    drop_file(feed.folder, "SZN_1_210216_1.xml").with_name("SZN_1_210210_1.xml").touch()
+    place = [f"--data=drop:{feed.folder}", f"--output={tmp_path / 'report'}"]
+    cli.main(["query", "file_manifest", *place, "--set", "load_date=2021-02-17"])
+    assert values(spark.read.parquet(str(tmp_path / "report")), "action", "n_bytes") == [("expire", 0), ("load", 13)]
+
+
 def test_loads_go_on_under_a_new_salt_without_taking_anybody_for_new(spark, feed, store, source, tmp_path, monkeypatch):
     rotated = Store.at(spark, str(tmp_path / "a"), str(tmp_path / "b"))
     for day in ("210215", "210216"):

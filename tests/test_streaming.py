@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from feedmirror import schemas
 from feedmirror.queries import streams, streams_sql
+from feedmirror.session import work_folder
+from feedmirror.sources.datasets import DECLARED_SCHEMAS
 from feedmirror.sources.drop_folder import stream_files
 from feedmirror.sources.store import BY_BATCH, Store
 from feedmirror.sources.versioned import VersionedTable
@@ -42,8 +44,11 @@ def with_every_batch_replayed(job):
     return start
 
 
-def replay(job, *tables, first: str = "date = 'first'") -> None:
-    replay_with_restart(tables, F.expr(first), with_every_batch_replayed(job))
+def replay(spark, job, first: str = "date = 'first'", **tables: list) -> None:
+    data_dir = work_folder(spark, "data")
+    for name, rows in tables.items():
+        table(spark, DECLARED_SCHEMAS[name], rows).write.parquet(f"{data_dir}/{name}.parquet")
+    replay_with_restart(spark, data_dir, list(tables), F.expr(first), with_every_batch_replayed(job))
 
 
 def test_files_are_loaded_once_and_bad_ones_are_quarantined(spark, feed, tmp_path):
@@ -80,7 +85,7 @@ def test_office_totals_follow_moves_and_a_late_row_revives_nothing(spark, store)
     ]
     totals = store.payments.side_table("totals", mirrors.OFFICE_TOTALS)
     job = partial(mirrors.follow_office_totals, mirror=store.payments.mirror, totals=totals)
-    replay(job, table(spark, schemas.PAYMENT_DELTA, log))
+    replay(spark, job, payment_delta=log)
     assert values(totals.read()) == [(2, 1, 10.0)]
 
 
@@ -92,7 +97,7 @@ def test_a_late_row_without_a_number_stays_retired_after_the_number_has_moved_on
     ]
     leaders = store.persons.side_table("leaders", schemas.PERSON_MIRROR)
     job = partial(mirrors.follow_person_log, mirror=store.persons.mirror, document_leaders=leaders)
-    replay(job, table(spark, schemas.PERSON_DELTA, log))
+    replay(spark, job, person_delta=log)
     assert values(store.persons.mirror.read(), "hash_dc") == [("new document",)]
 
 
@@ -100,7 +105,7 @@ def test_no_alert_is_emitted_twice(spark, tmp_path):
     staged = [payment("new", d=None, date="first"), payment("new", d=None), payment(po=2), payment()]
     alerts = batch_table(spark, str(tmp_path), matches.ALERTS)
     job = partial(matches.alert_on_changes, mirror=table(spark, schemas.PAYMENT_MIRROR, [payment()]), alerts=alerts)
-    replay(job, table(spark, schemas.PAYMENT_STAGING, staged))
+    replay(spark, job, payment_staging=staged)
     assert values(alerts.read(), "hash_dc", "dws_act") == [("doc", "U"), ("new", "I")]
 
 
@@ -109,7 +114,7 @@ def test_the_logs_are_joined_whichever_side_comes_first(spark, tmp_path):
     persons = [person("1", "a", nk="k1"), person("2", "b", nk="k2", date="first"), person("3", "b", nk="k3")]
     keyed = batch_table(spark, str(tmp_path / "keyed"), matches.KEYED_PAYMENTS)
     job = partial(matches.join_logs, matches=keyed, state_folder=str(tmp_path / "state"))
-    replay(job, table(spark, schemas.PAYMENT_DELTA, payments), table(spark, schemas.PERSON_DELTA, persons))
+    replay(spark, job, payment_delta=payments, person_delta=persons)
     assert values(keyed.read(), "hash_dc", "nk") == [("a", "k1"), ("b", "k2"), ("b", "k3")]
 
 
@@ -117,7 +122,7 @@ def test_hourly_counts_are_kept_across_restarts(spark, tmp_path):
     records = [("SZN_s_1", number, NOON + timedelta(minutes=minutes)) for number, minutes in enumerate([0, 60, 59])]
     windows = VersionedTable(spark, str(tmp_path), monitors.ARRIVAL_WINDOWS)
     job = partial(monitors.count_arrivals, windows=windows)
-    replay(job, table(spark, schemas.FEED_RECORDS, records), first="record_no < 2")
+    replay(spark, job, feed_records=records, first="record_no < 2")
     counts = values(windows.read(), "window_start", "n_records")
     assert counts == [("2021-05-01 12:00:00", 2), ("2021-05-01 13:00:00", 1)]
 
@@ -127,5 +132,5 @@ def test_a_late_file_joins_two_deliveries(spark, tmp_path):
     files = [(f"SZN_s_1_{name}.xml", NOON + timedelta(seconds=offset), b"12") for name, offset in seconds.items()]
     deliveries = VersionedTable(spark, str(tmp_path), monitors.DELIVERIES)
     job = partial(monitors.track_deliveries, deliveries=deliveries)
-    replay(job, table(spark, schemas.FEED_FILES, files), first="file_name NOT LIKE '%late%'")
+    replay(spark, job, feed_files=files, first="file_name NOT LIKE '%late%'")
     assert values(deliveries.read(), "n_files", "n_bytes") == [(1, 2), (3, 6)]
