@@ -135,7 +135,7 @@ def _repair_hashes(spark: SparkSession, options: argparse.Namespace) -> None:
 def _repair_stamps(spark: SparkSession, options: argparse.Namespace) -> None:
     """Date mirror rows that were stamped in the future back to the start of their run."""
     for branch in _store(spark, options):
-        maintenance.correct_stamps(branch.mirror, _run_log(spark, options).read())
+        maintenance.correct_stamps(branch, _run_log(spark, options).read())
 
 
 def _rotate_salt(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -110,8 +110,8 @@ def impossible_labels(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) ->
         .when(label.isNull() & any_changed(entity.tracked), "unlabelled_update")
     )
     entries = log.select("dws_job", *moment, "dws_act", *entity.tracked).distinct()
-    judged = entries.join(before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
-    return judged.where("problem IS NOT NULL").distinct()
+    checked = entries.join(before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
+    return checked.where("problem IS NOT NULL").distinct()
 
 
 def _versions_until(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str) -> DataFrame:

@@ -25,7 +25,7 @@ from feedmirror.operators.changes import (
     soft_delete_flag,
     vanished,
 )
-from feedmirror.operators.groups import collapse_copies, expand_copies, first_per_key, newest_then
+from feedmirror.operators.groups import collapse_copies, expand_copies, first_per_key
 from feedmirror.operators.joins import look_up
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import KEY_LINK, PERSON_DELTA, PERSON_DUPLICATES, PERSON_FIELDS, PERSON_MIRROR
@@ -56,7 +56,7 @@ class PersonEntity(Entity):
         return log.withColumns({"deleted_flag": deleted, "default_flag": F.lit("N")}).select(*PERSON_MIRROR.names)
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        return current_persons(contest_winners(versions))
+        return current_persons(contest_winners(enter_contests(versions)))
 
     def _pairs(self, staged: DataFrame, mirror: DataFrame, run: Run) -> DataFrame:
         """Each staged row with each mirror row of its document, labelled, filled and counted in `copies`.
@@ -92,18 +92,14 @@ def enter_contests(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", contests).where("contest IS NOT NULL")
 
 
-def contest_winners(versions: DataFrame) -> DataFrame:
+def contest_winners(entrants: DataFrame) -> DataFrame:
     """The newest version of each number (`by_number` is true) and of each document (false)."""
-    return first_per_key(enter_contests(versions), CONTEST, PERSONS.version_order()).drop("contest")
+    return first_per_key(entrants, CONTEST, PERSONS.version_order())
 
 
 def current_persons(winners: DataFrame) -> DataFrame:
-    return winners.where("by_number OR hash IS NULL").drop("by_number")
-
-
-def numbered_documents(winners: DataFrame) -> DataFrame:
-    """The numbered versions that lead their document, and so keep older number-less ones retired."""
-    return winners.where("NOT by_number AND hash IS NOT NULL").drop("by_number")
+    """Drop the numbered winners of documents, whose only part is to keep number-less versions retired."""
+    return winners.where("by_number OR hash IS NULL").drop(*CONTEST)
 
 
 def key_link(person_mirror: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.operators.changes import Entity
 from feedmirror.operators.log import compact_log, state_as_of
+from feedmirror.operators.persons import PersonEntity
 from feedmirror.operators.stamps import restamp_misdated
 from feedmirror.sources.store import Branch
 from feedmirror.sources.tables import FileTable
@@ -22,9 +23,11 @@ def purge_tombstones(mirror: VersionedTable, stamped_before: str) -> None:
     mirror.replace(mirror.read().where(~expired))
 
 
-def correct_stamps(mirror: VersionedTable, runs: DataFrame) -> None:
+def correct_stamps(branch: Branch, runs: DataFrame) -> None:
     """Date the rows of a wrong clock back to the start of their run, so that loads can update them again."""
-    mirror.replace(restamp_misdated(mirror.read(), runs))
+    rows = restamp_misdated(branch.mirror.read(), runs)
+    # A person without a number may have escaped retirement only through the wrong stamp.
+    branch.mirror.replace(branch.entity.newest(rows) if isinstance(branch.entity, PersonEntity) else rows)
 
 
 def compact_delta(branch: Branch) -> None:

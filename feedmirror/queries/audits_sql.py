@@ -19,7 +19,7 @@ WHERE differing IS DISTINCT FROM ''"""
 
 PAYMENT_LABEL_AUDIT = f"""
 WITH versions AS (FROM payment_mirror UNION ALL FROM {sql.payment_versions("payment_delta")}),
-judged AS (
+checked AS (
     SELECT l.dws_job, l.hash_dc, l.d, l.vd, l.sm, l.insert_date, dws_act,
            CASE WHEN v.deleted_flag IS DISTINCT FROM 'N' THEN if(dws_act = 'I', NULL, 'missing_insert')
                 WHEN dws_act = 'I' THEN 'insert_of_live_row'
@@ -30,7 +30,7 @@ judged AS (
     QUALIFY row_number() OVER (
         PARTITION BY row_id
         ORDER BY v.insert_date DESC, v.po, v.pm, v.hash, v.table_name, v.hash_table, v.deleted_flag) = 1)
-SELECT DISTINCT * FROM judged WHERE problem IS NOT NULL"""
+SELECT DISTINCT * FROM checked WHERE problem IS NOT NULL"""
 
 WRONG_CLOCK_AUDIT = """
 SELECT entity, dws_job, started_on::VARCHAR AS load_date, count(*) AS n_rows, max(insert_date) AS blocked_until

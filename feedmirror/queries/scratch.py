@@ -32,9 +32,9 @@ def store(spark: SparkSession, **layout) -> Store:
     return Store.at(spark, work_folder(spark, "payments"), work_folder(spark, "persons"), **layout)
 
 
-def mirror_buckets(spark: SparkSession, data_dir: str) -> int | None:
-    """How to bucket the data set's payment mirror for a job that meets it more than once."""
-    return suggested_buckets(exported_bytes(spark, data_dir, "payment_mirror"))
+def mirror_buckets(spark: SparkSession, data_dir: str, mirror: str = "payment_mirror") -> int | None:
+    """How to bucket one of the data set's mirrors for a job that meets it more than once."""
+    return suggested_buckets(exported_bytes(spark, data_dir, mirror))
 
 
 def store_holding(spark: SparkSession, data_dir: str, *labels: str, **layout) -> Store:

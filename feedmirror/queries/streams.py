@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmirror.functions.pseudonyms import Salt
 from feedmirror.queries import scratch
 from feedmirror.queries.defaults import CAPTURE_RUN, SALT, SYSTEM_ID
-from feedmirror.schemas import PERSON_MIRROR, QUARANTINED_FILES
+from feedmirror.schemas import QUARANTINED_FILES
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import read_table
 from feedmirror.sources.store import BY_BATCH, Branch
@@ -60,11 +60,11 @@ def stream_payment_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_person_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the person log as a stream, and return the mirror that it leads to."""
-    persons = scratch.store_holding(spark, data_dir, "person_mirror").persons
-    leaders = persons.side_table("document_leaders", PERSON_MIRROR)
-    job = partial(mirrors.follow_person_log, mirror=persons.mirror, document_leaders=leaders)
-    replay_with_restart(spark, data_dir, ["person_delta"], _loaded_since(_MIDDLE_OF_LOG), job)
-    return persons.mirror.read()
+    buckets = scratch.mirror_buckets(spark, data_dir, "person_mirror")
+    mirror = mirrors.StreamedPersonMirror(spark, work_folder(spark, "persons"), buckets)
+    mirror.start_from(read_table(spark, data_dir, "person_mirror"))
+    replay_with_restart(spark, data_dir, ["person_delta"], _loaded_since(_MIDDLE_OF_LOG), mirror.follow)
+    return mirror.read()
 
 
 def stream_office_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from feedmirror.functions.dates import strict_month
 from feedmirror.functions.spelling import standard_day, standard_kind
 from feedmirror.operators.changes import live
 from feedmirror.operators.groups import ascending, top_per_key
-from feedmirror.operators.joins import join_nulls_equal, look_up
+from feedmirror.operators.hot_keys import HotKeys
+from feedmirror.operators.joins import join_nulls_equal
 from feedmirror.operators.medians import with_group_median
 from feedmirror.schemas import PAYMENT_KEY
 from feedmirror.session import constants
@@ -57,7 +58,7 @@ def corrections(mirror: DataFrame) -> DataFrame:
         .selectExpr(*payment, "n_amounts", "latest.sm AS latest_sm", "latest.insert_date AS latest_stamp")
     )
     # The other amounts are summed on their own: subtracting a huge latest amount from a total would lose them.
-    superseded = look_up(rows, corrected, payment).where("sm != latest_sm")
+    superseded = HotKeys.find(rows, payment).join(rows, corrected).where("sm != latest_sm")
     return superseded.groupBy(*corrected.columns).agg(F.sum("sm").alias("superseded_sm"))
 
 

@@ -1,4 +1,4 @@
-"""A mirror so much larger than its loads that it must be neither shuffled nor copied for each of them."""
+"""Mirrors so much larger than their loads that they must not be shuffled for each of them."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from feedmirror.session import broadcast_limit, cached
 from feedmirror.sources.catalog import declare_table
 from feedmirror.sources.filesystem import Folder
 from feedmirror.sources.tables import ORC, no_rows, orc_writer
-from feedmirror.sources.versioned import Split, Version, VersionedTable
+from feedmirror.sources.versioned import BEFORE_ANY_LOAD, Split, Version, VersionedTable
 
 _BYTES_PER_BUCKET = 256 << 20
 _FEWEST_BUCKETS = 8
@@ -108,11 +108,11 @@ class KeyedTable(VersionedTable):
         return n_patches * self._folder(version).size() / 2 < self._folder(base).size()
 
     def _in_place(self, whole: Version, hashes: DataFrame) -> _RowsInPlace | None:
-        """None if the hashes cannot be brought to the rows, or if the table is so small that there is no need."""
+        """None if the rows have to be shuffled after all."""
         folder = self._folder(whole)
         if folder.child(self._layout_marker).exists():
             return _RowsInPlace(self._read_buckets(whole), self._deal_to_buckets)
-        if not self.buckets and 0 < broadcast_limit(self.spark) < folder.size() and key_hashes_fit(hashes):
+        if not self.buckets and _is_worth_a_broadcast(hashes, folder):
             return _RowsInPlace(self._hashed(self._read(whole)), F.broadcast)
         return None
 
@@ -148,3 +148,29 @@ class KeyedTable(VersionedTable):
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+class PersonTable(VersionedTable):
+    """A person mirror of which a small load shuffles only the rows that share a number or document with it."""
+
+    @contextmanager
+    def split(self, version: Version, rows: DataFrame, may_patch: bool = False) -> Iterator[Split]:
+        state, folder = self._read(version), Folder(self.spark, self.location(version))
+        sent = key_hashes(rows.selectExpr("stack(2, hash, hash_dc) AS identifier").dropna(), ["identifier"])
+        # An imported mirror may hold rival rows anywhere, which the first load has to settle.
+        if version.last_load == BEFORE_ANY_LOAD or not _is_worth_a_broadcast(sent, folder):
+            yield Split(state)
+            return
+
+        def by(column: str, persons: DataFrame) -> _RowsInPlace:
+            return _RowsInPlace(persons.withColumn("key_hash", fingerprint(column)), F.broadcast)
+
+        by_document = by("hash_dc", state)
+        by_number = by("hash", by_document.missed_by(sent))
+        with cached(by_document.hit_by(sent).union(by_number.hit_by(sent))) as affected:
+            yield Split(affected, by_number.missed_by(sent))
+
+
+def _is_worth_a_broadcast(hashes: DataFrame, table: Folder) -> bool:
+    """Whether the hashes may be broadcast while the table itself is too large for that."""
+    return 0 < broadcast_limit(hashes.sparkSession) < table.size() and key_hashes_fit(hashes)

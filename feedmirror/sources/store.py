@@ -12,7 +12,7 @@ from feedmirror import schemas
 from feedmirror.operators.changes import PAYMENTS, Entity, KeyedEntity
 from feedmirror.operators.persons import PERSONS
 from feedmirror.sources.catalog import qualified_name
-from feedmirror.sources.keyed import KeyedTable
+from feedmirror.sources.keyed import KeyedTable, PersonTable
 from feedmirror.sources.tables import AVRO, ORC, FileTable
 from feedmirror.sources.versioned import VersionedTable
 
@@ -66,13 +66,15 @@ class Branch:
         def table(layer: str, schema: StructType) -> FileTable | VersionedTable:
             label = f"{entity.name}_{layer}"
             path, catalog_name = f"{root}/{label}", database and qualified_name(database, label)
-            if layer == "mirror" and isinstance(entity, KeyedEntity) and not entity.full_snapshots:
-                return KeyedTable(spark, path, schema, catalog_name, key=entity.key, buckets=buckets)
-            if layer == "mirror":
+            if layer != "mirror":
+                stored = schemas.with_text_columns(schema, partition_by)
+                file_format = staging_format if layer == "staging" else ORC
+                return FileTable(spark, path, stored, partition_by, file_format, catalog_name)
+            if entity.full_snapshots:
                 return VersionedTable(spark, path, schema, catalog_name)
-            stored = schemas.with_text_columns(schema, partition_by)
-            file_format = staging_format if layer == "staging" else ORC
-            return FileTable(spark, path, stored, partition_by, file_format, catalog_name)
+            if isinstance(entity, KeyedEntity):
+                return KeyedTable(spark, path, schema, catalog_name, key=entity.key, buckets=buckets)
+            return PersonTable(spark, path, schema, catalog_name)
 
         return cls(root, entity, *map(table, LAYERS, layer_schemas))
 

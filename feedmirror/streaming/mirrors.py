@@ -2,21 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmirror.operators.changes import PAYMENTS, KeyedEntity, live
-from feedmirror.operators.persons import PERSONS, contest_winners, current_persons, numbered_documents
-from feedmirror.schemas import text_schema
-from feedmirror.session import cached
+from feedmirror.operators.persons import CONTEST, PERSONS, contest_winners, current_persons, enter_contests
+from feedmirror.schemas import PERSON_MIRROR, text_schema
+from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.versioned import VersionedTable
 from feedmirror.streaming.batches import Schedule, may_patch
 
 OFFICE_TOTALS = text_schema(
     ["po", "n_payments", "total_sm"], po=T.IntegerType(), n_payments=T.LongType(), total_sm=T.DoubleType()
 )
+_CONTEST_WINNERS = text_schema([*PERSON_MIRROR.names, *CONTEST], by_number=T.BooleanType())
 
 
 def follow_keyed_log(
@@ -43,22 +44,31 @@ def follow_office_totals(
     return schedule.start(log, handle)
 
 
-def follow_person_log(
-    log: DataFrame, mirror: VersionedTable, document_leaders: VersionedTable, schedule: Schedule
-) -> StreamingQuery:
-    """Upsert each batch of persons.
+class StreamedPersonMirror:
+    """A stored person mirror that takes log rows in any order.
 
-    The mirror forgets a numbered row once that number moves on to another document. A late row without a
-    number would then wrongly get in. `document_leaders`, which has the mirror's schema, remembers such rows.
+    A plain mirror forgets a numbered row once that number moves on to another document, and a late row without
+    a number would then wrongly get in. This one stores the newest version of each number and of each document,
+    and shows only the rows that a plain mirror would hold.
     """
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        known = mirror.read_before(batch).union(document_leaders.read_before(batch))
-        with cached(contest_winners(known.unionByName(PERSONS.versions(rows)))) as winners:
-            document_leaders.replace(numbered_documents(winners), batch)
-            mirror.replace(current_persons(winners), batch)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._winners = KeyedTable(spark, path, _CONTEST_WINNERS, key=CONTEST, buckets=buckets)
 
-    return schedule.start(log, handle)
+    def start_from(self, mirror: DataFrame) -> None:
+        """Take over the rows of a plain mirror, unless an earlier run has already stored something."""
+        if not self._winners.versions():
+            self._winners.replace(contest_winners(enter_contests(mirror)))
+
+    def follow(self, log: DataFrame, schedule: Schedule) -> StreamingQuery:
+        return schedule.start(enter_contests(PERSONS.versions(log)), self._upsert)
+
+    def read(self) -> DataFrame:
+        return current_persons(self._winners.read())
+
+    def _upsert(self, entrants: DataFrame, batch: str) -> None:
+        with self._winners.split_before(batch, entrants, may_patch=True) as split:
+            self._winners.replace(contest_winners(split.affected.unionByName(entrants)), batch, split)
 
 
 def _upsert(entity: KeyedEntity, mirror: VersionedTable, rows: DataFrame, batch: str) -> None:

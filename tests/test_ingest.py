@@ -61,6 +61,11 @@ def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(parse):
     ]
 
 
+def test_each_part_of_a_name_comes_from_the_first_name_element_that_has_it(parse):
+    content = b"<r><cl><nm><f>first</f></nm><nm><f>second</f><i/></nm><o>outside</o></cl></r>"
+    assert values(parse({"two names": content}), "nm_f", "nm_i", "nm_o") == [("first", "", None)]
+
+
 def test_a_file_with_many_records_keeps_their_order(parse):
     content = "<r>" + "".join(f"<cl><po>{number}</po></cl>" for number in range(1, 25_001)) + "</r>"
     assert parse({"big": content.encode()}).where("record_no = int(po)").count() == 25_000

@@ -67,8 +67,8 @@ def test_a_backfill_resumes_after_the_last_finished_day_and_equals_a_rebuild(spa
     staging, payments = table(spark, schemas.PAYMENT_STAGING, rows), store.payments
     applied = []
 
-    def apply_one_day(*arguments):
-        apply_load(*arguments)
+    def apply_one_day(*arguments, **options):
+        apply_load(*arguments, **options)
         applied.append(arguments[-1])
         stop()
 

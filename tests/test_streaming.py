@@ -89,16 +89,15 @@ def test_office_totals_follow_moves_and_a_late_row_revives_nothing(spark, store)
     assert values(totals.read()) == [(2, 1, 10.0)]
 
 
-def test_a_late_row_without_a_number_stays_retired_after_the_number_has_moved_on(spark, store):
+def test_a_late_row_without_a_number_stays_retired_after_the_number_has_moved_on(spark, tmp_path):
     log = [
         person("g", "old document", date="first", insert_date="2"),
         person("g", "new document", date="first", insert_date="3"),
         person(None, "old document", insert_date="1"),
     ]
-    leaders = store.persons.side_table("leaders", schemas.PERSON_MIRROR)
-    job = partial(mirrors.follow_person_log, mirror=store.persons.mirror, document_leaders=leaders)
-    replay(spark, job, person_delta=log)
-    assert values(store.persons.mirror.read(), "hash_dc") == [("new document",)]
+    mirror = mirrors.StreamedPersonMirror(spark, str(tmp_path))
+    replay(spark, mirror.follow, person_delta=log)
+    assert values(mirror.read(), "hash_dc") == [("new document",)]
 
 
 def test_no_alert_is_emitted_twice(spark, tmp_path):
