@@ -1,6 +1,6 @@
 """Find sets with a high Jaccard similarity: MinHash proposes pairs and an exact count confirms them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmirror.operators.joins import join_fanning_out, look_up
@@ -9,9 +9,13 @@ from feedmirror.session import materialize
 # A pair with similarity 0.85 shares at least one band with probability 0.9987.
 _BANDS = 14
 _HASHES_PER_BAND = 6
+_SMALL_BUCKET_SETS = 32
 
+_GRADES_PER_DOUBLING = 64
+_ROUNDING_SLACK = 1e-6
 
-def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
+
+def similar_sets(memberships: DataFrame, threshold: float, small_bucket_sets: int = _SMALL_BUCKET_SETS) -> DataFrame:
     """For rows of (set name, 64-bit element), pairs `name_a` < `name_b` with their exact `similarity`.
 
     Equal sets are always found. Others are found almost surely from a similarity of 0.85, and less surely
@@ -20,7 +24,8 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     elements = materialize(memberships.toDF("name", "element").distinct())
     sets = materialize(_summarize(elements))
     representatives = sets.groupBy("content", "size", "bands").agg(F.min("name").alias("name"))
-    near = _measure(_candidates(representatives, threshold), elements).where(F.col("similarity") >= threshold)
+    candidates = _candidates(representatives, elements, threshold, small_bucket_sets)
+    near = _measure(candidates, elements).where(F.col("similarity") >= threshold)
     copied = sets.groupBy("content").count().where("count > 1")
     equal = copied.selectExpr("content AS content_a", "content AS content_b", "1D AS similarity")
 
@@ -47,20 +52,55 @@ def _summarize(elements: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(unequal_sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a bucket and whose sizes would allow them to reach the threshold."""
+def _candidates(unequal_sets: DataFrame, elements: DataFrame, threshold: float, small_bucket_sets: int) -> DataFrame:
+    """The pairs worth measuring, smaller set first.
+
+    A set in a small bucket is paired with its few neighbours. A crowded bucket may hold sets that merely have
+    a common core, so its members are paired by their rarest elements instead.
+    """
     large_enough = unequal_sets.where(F.expr("size / (size + 1)") >= threshold)
     members = large_enough.select("content", "name", "size", F.explode("bands").alias("bucket"))
-    shared_buckets = members.groupBy("bucket").count().where("count > 1")
-    in_company = materialize(look_up(members, shared_buckets, ["bucket"], "left_semi"))
-    one, other = (in_company.toDF(f"content_{side}", f"name_{side}", f"size_{side}", "bucket") for side in "ab")
-    return (
-        join_fanning_out(one, other, ["bucket"])
-        .where("name_a < name_b")
-        .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
-        .drop("bucket")
-        .distinct()
-    )
+    in_company = materialize(look_up(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+    is_small = F.col("count") <= small_bucket_sets
+    few, crowded = in_company.where(is_small), in_company.where(~is_small).select("content", "name", "size")
+    pairs = _side(few, "a", "bucket").join(_side(few, "b", "bucket"), "bucket").drop("bucket")
+    if not crowded.isEmpty():
+        pairs = pairs.unionByName(_sharing_a_rare_element(crowded.distinct(), elements, threshold))
+    in_order = pairs.where("size_a < size_b OR (size_a = size_b AND name_a < name_b)")
+    return in_order.where(F.expr("size_a / size_b") >= threshold).distinct()
+
+
+def _sharing_a_rare_element(sets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that include every one which reaches the threshold.
+
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    Similar sets have few elements to themselves, so the rarest one that they share is among the rarest of both.
+    """
+    ranked = _with_rarer_count(look_up(elements, sets, ["name"]))
+
+    def rarest(rows: DataFrame, share: float) -> DataFrame:
+        return rows.where(F.col("n_rarer") <= F.col("size") * share + _ROUNDING_SLACK)
+
+    of_larger = materialize(rarest(ranked, 1 - threshold))
+    of_smaller = rarest(of_larger, (1 - threshold) / (1 + threshold))
+    sides = _side(of_smaller, "a", "element"), _side(of_larger, "b", "element")
+    return join_fanning_out(*sides, ["element"]).drop("element")
+
+
+def _with_rarer_count(elements: DataFrame) -> DataFrame:
+    """Add `n_rarer`, the number of elements of the same set that have a lower grade of frequency.
+
+    There are only a few thousand grades, so the window never sees all elements of a huge set.
+    """
+    grade = F.ceil(F.log2(F.count("*"))) * _GRADES_PER_DOUBLING + F.pmod("element", _GRADES_PER_DOUBLING)
+    graded = materialize(look_up(elements, elements.groupBy("element").agg(grade.alias("grade")), ["element"]))
+    n_rarer = F.sum("count").over(Window.partitionBy("name").orderBy("grade")) - F.col("count")
+    per_grade = graded.groupBy("name", "grade").count().select("name", "grade", n_rarer.alias("n_rarer"))
+    return look_up(graded, per_grade, ["name", "grade"])
+
+
+def _side(sets: DataFrame, side: str, shared: str) -> DataFrame:
+    return sets.select(*(F.col(name).alias(f"{name}_{side}") for name in ("content", "name", "size")), shared)
 
 
 def _measure(candidates: DataFrame, elements: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An exact self-join on edit distance, at a cost per text that does not grow with the size of its block."""
+"""An exact self-join on edit distance that does not compare all texts of a large block with each other."""
 
 from itertools import combinations
 
@@ -9,6 +9,7 @@ from feedmirror.operators.joins import look_up
 
 MAX_EDITS = 2
 
+_SHORT_TEXT_LETTERS = 24
 _SEGMENTS = 6
 
 # Up to this size, a text has fewer neighbours in its block than it would have signatures.
@@ -29,21 +30,38 @@ def near_texts(rows: DataFrame, small_block_rows: int = _SMALL_BLOCK_ROWS) -> Da
 
     Returns `block`, `text_a` (the smaller), `text_b` and `distance`. A text in a small block is compared with
     its few neighbours, and one in a larger block only with the texts that share a signature with it.
+    Signatures are never broadcast, as Spark would take them for no larger than their texts.
     """
     is_small = F.col("block_size") <= small_block_rows
     few, many = (rows.where(condition).select("block", "text").distinct() for condition in (is_small, ~is_small))
-    neighbours = few.toDF("block", "text_a").join(few.toDF("block", "text_b"), "block")
+    pairs = few.toDF("block", "text_a").join(few.toDF("block", "text_b"), "block")
+    if not rows.where(~is_small).isEmpty():
+        short = many.where(F.length("text") <= _SHORT_TEXT_LETTERS)
+        long = many.where(F.length("text") > _SHORT_TEXT_LETTERS - MAX_EDITS)
+        pairs = pairs.union(_sharing_a_remnant(short)).union(_sharing_segments(long))
     return (
-        neighbours.union(_sharing_a_signature(many))
-        .where("text_a < text_b")
+        pairs.where("text_a < text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")
         .distinct()
     )
 
 
-def _sharing_a_signature(texts: DataFrame) -> DataFrame:
-    """Candidate pairs, among them every pair within two edits.
+def _sharing_a_remnant(texts: DataFrame) -> DataFrame:
+    """Pairs of short texts that become equal when each loses up to two letters, as all within two edits do.
+
+    Such texts are at most four edits apart, so a common stem alone brings none together.
+    """
+    remnant = "xxhash64(overlay(overlay(text, '', i, 1), '', j, 1))"
+    past_end = "length(text) + 1"
+    remnants = f"transform(sequence(1, {past_end}), i -> transform(sequence(i, {past_end}), j -> {remnant}))"
+    signed = texts.withColumn("signature", F.explode(F.array_distinct(F.flatten(F.expr(remnants)))))
+    one, other = (signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
+    return one.join(other.hint("merge"), ["block", "signature"]).drop("signature")
+
+
+def _sharing_segments(texts: DataFrame) -> DataFrame:
+    """Candidate pairs of long texts, which have too many remnants. Every pair within two edits is among them.
 
     A text is cut into six segments. Two edits spoil at most two of them, so the other four reappear in the
     other text at one of a few known places. Texts meet through an equi-join on those four segments, which
@@ -51,7 +69,7 @@ def _sharing_a_signature(texts: DataFrame) -> DataFrame:
     """
     shorter = _signatures(texts, _GROWTH_AND_SHIFT[:1]).withColumnRenamed("text", "shorter")
     longer = _signatures(texts, _GROWTH_AND_SHIFT).withColumnRenamed("text", "longer")
-    return shorter.join(longer, ["block", "signature"]).selectExpr(
+    return shorter.join(longer.hint("merge"), ["block", "signature"]).selectExpr(
         "block", "least(shorter, longer) AS text_a", "greatest(shorter, longer) AS text_b"
     )
 

@@ -13,8 +13,8 @@ from feedmirror.operators.groups import collapse_copies, distinct_except, expand
 from feedmirror.operators.joins import join_fanning_out
 from feedmirror.operators.key_filter import build_key_filter, probe_key_filter
 from feedmirror.operators.medians import with_group_median
-from feedmirror.operators.similar_sets import similar_sets
-from feedmirror.operators.similar_text import in_shared_blocks, near_texts
+from feedmirror.operators.similar_sets import _sharing_a_rare_element, similar_sets
+from feedmirror.operators.similar_text import _sharing_a_remnant, in_shared_blocks, near_texts
 from tests.rows import table, values
 
 
@@ -91,14 +91,20 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark, small_block_row
             text = text[:place] + draw.choice(["", *letters]) + text[place + draw.randrange(2) :]
         return text
 
-    originals = ["".join(draw.choices(letters, k=length)) for length in (1, 2, 4, 5, 6, 7, 11, 13, 40)]
+    originals = ["".join(draw.choices(letters, k=length)) for length in (1, 2, 4, 5, 6, 7, 11, 13, 23, 25, 40)]
     blocks = {block: {text, *(mistype(text) for _ in range(40))} for block, text in enumerate(originals)}
     pairs = ((block, a, b, edit_distance(a, b)) for block in blocks for a, b in combinations(sorted(blocks[block]), 2))
     rows = table(spark, "block int, text string", [(block, text) for block in blocks for text in blocks[block]])
     assert values(near_texts(in_shared_blocks(rows), small_block_rows)) == [pair for pair in pairs if pair[-1] <= 2]
 
 
-def test_similar_sets_are_found_with_their_exact_similarity(spark):
+def test_a_common_stem_alone_makes_no_candidates(spark):
+    texts = table(spark, "block int, text string", [(0, "a very long stem" + letter * 5) for letter in "uvwxyz"])
+    assert _sharing_a_remnant(texts).where("text_a != text_b").isEmpty()
+
+
+@pytest.mark.parametrize("small_bucket_sets", [32, 0], ids=["by buckets", "by rare elements"])
+def test_similar_sets_are_found_with_their_exact_similarity(spark, small_bucket_sets):
     sets = {"one": {-1}, "one again": {-1}, "one more": {-1}, "two": {-1, -2}}
     for family in range(8):
         elements = range(family * 1000, family * 1000 + 20 + 10 * family)
@@ -106,7 +112,16 @@ def test_similar_sets_are_found_with_their_exact_similarity(spark):
         sets |= {f"{name} {family}": {*elements[cut:], -1} for name, cut in cuts.items()}
     rows = table(spark, "name string, element long", [(name, element) for name in sets for element in sets[name]] * 2)
     pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
-    assert values(similar_sets(rows, 0.8)) == [pair for pair in pairs if pair[-1] >= 0.8]
+    assert values(similar_sets(rows, 0.8, small_bucket_sets)) == [pair for pair in pairs if pair[-1] >= 0.8]
+
+
+def test_rare_elements_pair_sets_at_the_very_threshold_but_not_those_with_just_a_common_core(spark):
+    sets = {f"core and own {number}": {*range(6), 100 + number} for number in range(50)}
+    sets |= {"four": range(10, 14), "five": range(10, 15), "nine": range(20, 29), "shifted": range(21, 30)}
+    sizes = table(spark, "content string, name string, size long", [(name, name, len(sets[name])) for name in sets])
+    elements = table(spark, "name string, element long", [(name, element) for name in sets for element in sets[name]])
+    pairs = _sharing_a_rare_element(sizes, elements, 0.8).where("name_a != name_b")
+    assert values(pairs, "name_a", "name_b") == [("four", "five"), ("nine", "shifted"), ("shifted", "nine")]
 
 
 def test_the_key_filter_knows_every_key_and_few_others(spark):
