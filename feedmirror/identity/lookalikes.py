@@ -7,8 +7,9 @@ from feedmirror.functions.text import digest, tidy
 from feedmirror.identity.clusters import with_cluster_id
 from feedmirror.models.person_match import MatchModel
 from feedmirror.operators.changes import live
+from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.graph import connected_components, with_component
-from feedmirror.operators.joins import join_fanning_out, look_up
+from feedmirror.operators.joins import look_up
 from feedmirror.operators.similar_text import in_shared_blocks, near_texts
 from feedmirror.session import materialize
 
@@ -56,16 +57,21 @@ def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float =
 
 
 def _learned_links(described: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
-    """Tie all holders of two matching profiles to one `anchor` among them, with one link per holder."""
+    """Links from a `cluster_id` to an `anchor` that tie together all holders of matching profiles.
+
+    A profile is represented by its first holder, so the others get one link each however many profiles it matches.
+    """
     holders = described.where("profile.nm_f IS NOT NULL AND profile.nm_i IS NOT NULL AND profile.ad IS NOT NULL")
-    profiles = holders.groupBy("profile").agg(
-        F.min("cluster_id").alias("anchor"), (F.min("cluster_id") != F.max("cluster_id")).alias("is_shared")
-    )
+    first, last = F.min("cluster_id"), F.max("cluster_id")
+    profiles = materialize(holders.groupBy("profile").agg(first.alias("anchor"), (first != last).alias("is_shared")))
     # Stored before it is filtered, or Spark would score each pair once for the filter and once for the result.
-    scored = materialize(model.score(_candidate_profiles(materialize(profiles))))
+    scored = materialize(model.score(_candidate_profiles(profiles)))
     accepted = scored.where(F.col("score") >= min_score)
     ties = accepted.select(F.explode(F.array("person_a", "person_b")).alias("profile"), "anchor", "score")
-    links = holders.join(ties, "profile").where("cluster_id != anchor")
+    of_first_holders = ties.join(profiles.selectExpr("profile", "anchor AS cluster_id"), "profile")
+    matched = of_first_holders.groupBy("profile", "cluster_id").agg(F.max("score")).toDF("profile", "anchor", "score")
+    of_all_holders = look_up(holders.select("profile", "cluster_id"), matched, ["profile"])
+    links = of_first_holders.unionByName(of_all_holders).where("cluster_id != anchor")
     return links.groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))
 
 

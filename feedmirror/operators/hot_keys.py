@@ -7,7 +7,7 @@ shrinks to almost nothing in a shuffle. Here the rows themselves are counted.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +37,7 @@ class HotKeys:
 
         The number of slots is fixed, so hardly anything is shuffled and at most one count per slot is fetched.
         """
-        full = dict(rows.groupBy(_slot(keys)).count().where(F.col("count") > limit).collect())
+        full = dict(rows.groupBy(slot_of(keys)).count().where(F.col("count") > limit).collect())
         capacity = max(limit, _HOT_SHARES * sum(full.values()) / _SLOTS)
         return cls(keys, {slot: math.ceil(count / capacity) for slot, count in full.items() if count > capacity})
 
@@ -46,7 +46,7 @@ class HotKeys:
 
     @property
     def is_hot(self) -> Column:
-        return _slot(self.keys).isin(list(self.tasks_by_slot))
+        return in_slots(self.keys, self.tasks_by_slot)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a `table` with few rows per key, in which null matches null.
@@ -57,11 +57,16 @@ class HotKeys:
         if not self:
             return join_nulls_equal(rows, table, self.keys, how)
         entries = ", ".join(f"{slot}L, {tasks}" for slot, tasks in self.tasks_by_slot.items())
-        tasks = F.when(self.is_hot, F.expr(f"map({entries})")[_slot(self.keys)]).otherwise(1)
+        tasks = F.when(self.is_hot, F.expr(f"map({entries})")[slot_of(self.keys)]).otherwise(1)
         salted = rows.withColumn("salt", F.spark_partition_id() % tasks)
         repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
         return join_nulls_equal(salted, repeated, [*self.keys, "salt"], how).drop("salt")
 
 
-def _slot(keys: Sequence[str]) -> Column:
+def slot_of(keys: Sequence[str]) -> Column:
+    """One of a fixed number of slots, so that a list of slots stays small however many keys there are."""
     return F.pmod(F.xxhash64(*keys), _SLOTS)
+
+
+def in_slots(keys: Sequence[str], slots: Iterable[int]) -> Column:
+    return slot_of(keys).isin(list(slots))

@@ -25,6 +25,7 @@ from feedmirror.operators.changes import (
     soft_delete_flag,
     vanished,
 )
+from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.groups import collapse_copies, expand_copies, first_per_key
 from feedmirror.operators.joins import look_up
 from feedmirror.runs import Run, stamp_run
@@ -67,7 +68,7 @@ class PersonEntity(Entity):
         sent = collapse_copies(stamp_run(staged, run).select(*PERSON_FIELDS, *AUDIT_COLUMNS))
         has_moved = ~any_changed(["hash"]) & any_changed(["ad"])
         fresh_key = name_based_uuid("date", "hash", "hash_dc")
-        matched = sent.join(as_known(mirror, ["hash_dc"]), "hash_dc", "left").withColumns(
+        matched = join_fanning_out(sent, as_known(mirror, ["hash_dc"]), ["hash_dc"], "left").withColumns(
             {
                 "dws_act": F.when(is_insert(), "I").when(has_moved, "U"),
                 "nk": F.coalesce("known_nk", fresh_key),

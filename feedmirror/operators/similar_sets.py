@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmirror.operators.joins import join_fanning_out, look_up
+from feedmirror.operators.fan_out import join_fanning_out
+from feedmirror.operators.joins import look_up
 from feedmirror.session import materialize
 
 # A pair with similarity 0.85 shares at least one band with probability 0.9987.

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.operators.joins import look_up
+from feedmirror.session import materialize
 
 MAX_EDITS = 2
 
-_SHORT_TEXT_LETTERS = 24
 _SEGMENTS = 6
 
 # Up to this size, a text has fewer neighbours in its block than it would have signatures.
@@ -18,6 +18,8 @@ _SMALL_BLOCK_ROWS = 32
 # How much longer the other text is, and how far the first edit shifts the part between the two edits.
 _GROWTH_AND_SHIFT = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
 
+_BUCKET = ["block", "signature"]
+
 
 def in_shared_blocks(rows: DataFrame) -> DataFrame:
     """Add `block_size`, and drop the rows that are alone in their `block` and so cannot have a partner."""
@@ -28,50 +30,47 @@ def in_shared_blocks(rows: DataFrame) -> DataFrame:
 def near_texts(rows: DataFrame, small_block_rows: int = _SMALL_BLOCK_ROWS) -> DataFrame:
     """For rows from `in_shared_blocks`, all pairs of values of `text` in one block that are one or two edits apart.
 
-    Returns `block`, `text_a` (the smaller), `text_b` and `distance`. A text in a small block is compared with
-    its few neighbours, and one in a larger block only with the texts that share a signature with it.
-    Signatures are never broadcast, as Spark would take them for no larger than their texts.
+    Returns `block`, `text_a` (the smaller), `text_b` and `distance`.
     """
+    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
+    return candidate_pairs(rows, small_block_rows).withColumn("distance", distance).where("distance > 0").distinct()
+
+
+def candidate_pairs(rows: DataFrame, small_block_rows: int = _SMALL_BLOCK_ROWS) -> DataFrame:
+    """A text in a small block with its few neighbours, and one in a larger block with those of the same signature."""
     is_small = F.col("block_size") <= small_block_rows
-    few, many = (rows.where(condition).select("block", "text").distinct() for condition in (is_small, ~is_small))
+    few, many = rows.where(is_small).select("block", "text").distinct(), rows.where(~is_small)
     pairs = few.toDF("block", "text_a").join(few.toDF("block", "text_b"), "block")
-    if not rows.where(~is_small).isEmpty():
-        short = many.where(F.length("text") <= _SHORT_TEXT_LETTERS)
-        long = many.where(F.length("text") > _SHORT_TEXT_LETTERS - MAX_EDITS)
-        pairs = pairs.union(_sharing_a_remnant(short)).union(_sharing_segments(long))
-    return (
-        pairs.where("text_a < text_b")
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-        .where("distance > 0")
-        .distinct()
-    )
+    if not many.isEmpty():
+        pairs = pairs.union(_sharing_segments(_dealt_out(many)))
+    return pairs.where("text_a < text_b")
+
+
+def _sharing_segments(texts: DataFrame) -> DataFrame:
+    """Candidate pairs, among them every pair within two edits.
+
+    A text is cut into six segments. Two edits spoil at most two of them, so the other four reappear in the
+    other text at one of a few known places. Texts meet through an equi-join on those four segments, which
+    costs a fixed number of rows per text whatever its length. Where a crowd has the same four segments, as
+    with a long common stem, remnants are cheaper.
+    """
+    shorter, longer = _signatures(texts, _GROWTH_AND_SHIFT[:1]), _signatures(texts, _GROWTH_AND_SHIFT)
+    crowds = materialize(shorter.groupBy(*_BUCKET, "size").count().where("count > pow(size, 2)").select(*_BUCKET))
+    uncrowded = shorter.join(crowds, _BUCKET, "left_anti").withColumnRenamed("text", "other")
+    pairs = _join_buckets(uncrowded, longer).select("block", F.least("text", "other"), F.greatest("text", "other"))
+    return _sharing_a_remnant(_dealt_out(longer.join(crowds, _BUCKET, "left_semi"))).union(pairs)
 
 
 def _sharing_a_remnant(texts: DataFrame) -> DataFrame:
-    """Pairs of short texts that become equal when each loses up to two letters, as all within two edits do.
+    """The pairs that become equal when each text loses up to two letters: all within two edits, none beyond four.
 
-    Such texts are at most four edits apart, so a common stem alone brings none together.
+    The number of a text's remnants grows with the square of its length.
     """
     remnant = "xxhash64(overlay(overlay(text, '', i, 1), '', j, 1))"
     past_end = "length(text) + 1"
     remnants = f"transform(sequence(1, {past_end}), i -> transform(sequence(i, {past_end}), j -> {remnant}))"
     signed = texts.withColumn("signature", F.explode(F.array_distinct(F.flatten(F.expr(remnants)))))
-    one, other = (signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
-    return one.join(other.hint("merge"), ["block", "signature"]).drop("signature")
-
-
-def _sharing_segments(texts: DataFrame) -> DataFrame:
-    """Candidate pairs of long texts, which have too many remnants. Every pair within two edits is among them.
-
-    A text is cut into six segments. Two edits spoil at most two of them, so the other four reappear in the
-    other text at one of a few known places. Texts meet through an equi-join on those four segments, which
-    costs a fixed number of rows per text whatever its length or the size of its block.
-    """
-    shorter = _signatures(texts, _GROWTH_AND_SHIFT[:1]).withColumnRenamed("text", "shorter")
-    longer = _signatures(texts, _GROWTH_AND_SHIFT).withColumnRenamed("text", "longer")
-    return shorter.join(longer.hint("merge"), ["block", "signature"]).selectExpr(
-        "block", "least(shorter, longer) AS text_a", "greatest(shorter, longer) AS text_b"
-    )
+    return _join_buckets(*(signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))).drop("signature")
 
 
 def _signatures(texts: DataFrame, growth_and_shift: tuple[tuple[int, int], ...]) -> DataFrame:
@@ -92,5 +91,16 @@ def _signatures(texts: DataFrame, growth_and_shift: tuple[tuple[int, int], ...])
         texts.selectExpr("*", f"inline(array({', '.join(map(str, sorted(layouts)))})) AS (i, j, growth, shift)")
         .withColumn("size", F.expr("length(text) - growth"))
         .where("size >= 0")
-        .selectExpr("block", "text", f"xxhash64(size, i, j, {before}, {between}, {after}) AS signature")
+        .selectExpr("block", "text", "size", f"xxhash64(size, i, j, {before}, {between}, {after}) AS signature")
     )
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """The distinct texts, on all cores. Spark would give them few tasks, not knowing how many rows they become."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select("block", "text").distinct().repartition(cores)
+
+
+def _join_buckets(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Spark takes signatures for no larger than their texts, so it must not be left to choose a broadcast."""
+    return one.join(other.hint("merge"), _BUCKET)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmirror.operators.changes import PAYMENTS
+from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.groups import distinct_except
 from feedmirror.operators.joins import narrowed_to
 from feedmirror.runs import USUAL_START_TIME
@@ -67,8 +68,9 @@ def join_logs(
         (earlier_payments, new_payments), (earlier_keys, new_keys) = in_parallel(spark, sides)
 
         # Both sides are free of repeats, so each match is made once: in the batch that brings its later half.
-        by_new_payment = new_payments.join(earlier_keys.union(new_keys), same_run)
-        matches.replace_partition(by_new_payment.union(earlier_payments.join(new_keys, same_run)), batch)
+        by_new_payment = join_fanning_out(new_payments, earlier_keys.union(new_keys), same_run)
+        by_new_key = join_fanning_out(earlier_payments, new_keys, same_run)
+        matches.replace_partition(by_new_payment.unionByName(by_new_key), batch)
 
     both = payment_log.selectExpr(*_LOGGED_PAYMENTS.names, "true AS is_payment").unionByName(
         person_log.selectExpr(*_LOGGED_KEYS.names, "true AS is_key"), allowMissingColumns=True

@@ -8,13 +8,14 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from feedmirror.operators import hot_keys
+from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.graph import connected_components, follow_to_end
 from feedmirror.operators.groups import collapse_copies, distinct_except, expand_copies
-from feedmirror.operators.joins import join_fanning_out
 from feedmirror.operators.key_filter import build_key_filter, probe_key_filter
 from feedmirror.operators.medians import with_group_median
 from feedmirror.operators.similar_sets import _sharing_a_rare_element, similar_sets
-from feedmirror.operators.similar_text import _sharing_a_remnant, in_shared_blocks, near_texts
+from feedmirror.operators.similar_text import candidate_pairs, in_shared_blocks, near_texts
 from tests.rows import table, values
 
 
@@ -40,6 +41,18 @@ def test_a_join_that_fans_out_is_whole_and_shared_among_tasks(spark):
     assert len(set(values(joined.where("key = 'crowd'"), "task"))) >= min(4, spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("n_slots", [1, 1000], ids=["all keys in one slot", "keys apart"])
+def test_a_left_join_that_fans_out_keeps_each_unmatched_row_once(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(hot_keys, "_SLOTS", n_slots)
+    sizes = {"both": (30, 40), "right": (1, 50), "only right": (0, 20), "left": (5, 0), "one": (1, 1), None: (2, 20)}
+    left, right = (
+        table(spark, f"key string, {name} int", [(key, n) for key in sizes for n in range(sizes[key][side])])
+        for side, name in enumerate("ab")
+    )
+    joined = join_fanning_out(left, right, ["key"], "left", rows_per_part=2)
+    assert values(joined) == values(left.join(right, "key", "left"))
+
+
 def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark):
     nodes = [f"n{number:03d}" for number in random.Random(1).sample(range(200), 200)]
     chain, star, ring = nodes[:60], nodes[60:190], nodes[190:]
@@ -99,8 +112,10 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark, small_block_row
 
 
 def test_a_common_stem_alone_makes_no_candidates(spark):
-    texts = table(spark, "block int, text string", [(0, "a very long stem" + letter * 5) for letter in "uvwxyz"])
-    assert _sharing_a_remnant(texts).where("text_a != text_b").isEmpty()
+    names = ["a very long stem" + chr(ord("Ā") + number) * 8 for number in range(1000)]
+    mistyped = names[0].replace("very", "vry")
+    texts = table(spark, "block int, text string", [(0, text) for text in (*names, mistyped)])
+    assert set(values(candidate_pairs(in_shared_blocks(texts)))) == {(0, names[0], mistyped)}
 
 
 @pytest.mark.parametrize("small_bucket_sets", [32, 0], ids=["by buckets", "by rare elements"])

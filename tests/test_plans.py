@@ -14,7 +14,7 @@ from feedmirror.operators.persons import PERSONS
 from feedmirror.queries.persons import payments_with_person_key
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import read_tables
-from tests.rows import TODAY, final_plan, payment, table, values
+from tests.rows import TODAY, final_plan, payment, person, table, values
 
 
 @pytest.fixture
@@ -76,6 +76,16 @@ def test_capture_splits_a_document_that_many_persons_share(hot_payments):
     assert "skew=true" in final_plan(pairs)
 
 
+@pytest.mark.parametrize(("n_staged", "n_known"), [(2, 4000), (400, 400), (4000, 20)])
+def test_capture_shares_out_the_pairs_of_a_placeholder_document(spark, n_staged, n_known):
+    def holders(schema, count):
+        return table(spark, schema, [person(str(number), "placeholder") for number in range(count)])
+
+    changes = PERSONS.capture(holders(schemas.PERSON_STAGING, n_staged), holders(schemas.PERSON_MIRROR, n_known), TODAY)
+    pairs, _ = changes.shared_steps
+    assert 2 * fullest_task(pairs) < pairs.count() == n_staged * n_known
+
+
 def test_capture_shuffles_ordinary_keys_once_on_each_side(hot_payments):
     ordinary = hot_payments.where("hash_dc != '0'")
     [labelled] = PAYMENTS.capture(ordinary, ordinary.to(schemas.PAYMENT_MIRROR), TODAY).shared_steps
