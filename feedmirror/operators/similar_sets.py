@@ -66,12 +66,12 @@ def _candidates(unequal_sets: DataFrame, elements: DataFrame, threshold: float,
     few, crowded = in_company.where(is_small), in_company.where(~is_small).select("content", "name", "size")
     pairs = _side(few, "a", "bucket").join(_side(few, "b", "bucket"), "bucket").drop("bucket")
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(_sharing_a_rare_element(crowded.distinct(), elements, threshold))
+        pairs = pairs.unionByName(sharing_a_rare_element(crowded.distinct(), elements, threshold))
     in_order = pairs.where("size_a < size_b OR (size_a = size_b AND name_a < name_b)")
     return in_order.where(F.expr("size_a / size_b") >= threshold).distinct()
 
 
-def _sharing_a_rare_element(sets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+def sharing_a_rare_element(sets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
     """Pairs that include every one which reaches the threshold.
 
     This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).

@@ -16,3 +16,7 @@ RESTORE_MOMENT = "2021-05-10 23:59:59"
 WEEK_AFTER_RESTORE = "2021-05-17 23:59:59"
 RETRACTED_LOAD = "2021-05-13"
 AUDIT_SEED = "audit-1"
+
+# Where a replayed stream is stopped and restarted.
+MIDDLE_OF_LOG = "2021-05-10"
+MIDDLE_OF_FILES = "2021-05-31"

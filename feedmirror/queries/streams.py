@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmirror.functions.dates import local_day
 from feedmirror.functions.pseudonyms import Salt
 from feedmirror.queries import scratch
-from feedmirror.queries.defaults import CAPTURE_RUN, SALT, SYSTEM_ID
+from feedmirror.queries.defaults import CAPTURE_RUN, MIDDLE_OF_FILES, MIDDLE_OF_LOG, SALT, SYSTEM_ID
 from feedmirror.schemas import QUARANTINED_FILES
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import read_table
@@ -22,15 +23,12 @@ from feedmirror.streaming.batches import batch_table
 from feedmirror.streaming.feed import FeedStream
 from feedmirror.streaming.replay import replay_with_restart
 
-_MIDDLE_OF_LOG = "2021-05-10"
-_MIDDLE_OF_FILES = "2021-05-31"
-
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, salt: str = SALT) -> DataFrame:
     """Stage XML files as they arrive, each exactly once, and return payment staging."""
     store = scratch.store(spark, partition_by=BY_BATCH)
     job = _feed_stream(store, salt).stage
-    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(MIDDLE_OF_FILES), job)
     return store.payments.staging.read().drop("batch")
 
 
@@ -38,7 +36,7 @@ def stream_feed_load_payments(spark: SparkSession, data_dir: str, salt: str = SA
     """Keep the payment tables current straight from arriving XML files, and return the final mirror."""
     payments = scratch.payment_branch(spark, data_dir, partition_by=BY_BATCH)
     job = _feed_stream([payments], salt).load
-    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(MIDDLE_OF_FILES), job)
     return payments.mirror.read()
 
 
@@ -46,7 +44,7 @@ def stream_feed_load_persons(spark: SparkSession, data_dir: str, salt: str = SAL
     """Keep the person tables current straight from arriving XML files, and return the final mirror."""
     persons = scratch.store_holding(spark, data_dir, "person_mirror", partition_by=BY_BATCH).persons
     job = _feed_stream([persons], salt).load
-    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(MIDDLE_OF_FILES), job)
     return persons.mirror.read()
 
 
@@ -54,7 +52,7 @@ def stream_payment_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the payment log as a stream, and return the mirror that it leads to."""
     mirror = scratch.payment_branch(spark, data_dir).mirror
     job = partial(mirrors.follow_keyed_log, mirror=mirror)
-    replay_with_restart(spark, data_dir, ["payment_delta"], _loaded_since(_MIDDLE_OF_LOG), job)
+    replay_with_restart(spark, data_dir, ["payment_delta"], _loaded_since(MIDDLE_OF_LOG), job)
     return mirror.read()
 
 
@@ -63,7 +61,7 @@ def stream_person_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = scratch.mirror_buckets(spark, data_dir, "person_mirror")
     mirror = mirrors.StreamedPersonMirror(spark, work_folder(spark, "persons"), buckets)
     mirror.start_from(read_table(spark, data_dir, "person_mirror"))
-    replay_with_restart(spark, data_dir, ["person_delta"], _loaded_since(_MIDDLE_OF_LOG), mirror.follow)
+    replay_with_restart(spark, data_dir, ["person_delta"], _loaded_since(MIDDLE_OF_LOG), mirror.follow)
     return mirror.read()
 
 
@@ -72,7 +70,7 @@ def stream_office_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = scratch.payment_branch(spark, data_dir)
     totals = payments.side_table("office_totals", mirrors.OFFICE_TOTALS)
     job = partial(mirrors.follow_office_totals, mirror=payments.mirror, totals=totals)
-    replay_with_restart(spark, data_dir, ["payment_delta"], _loaded_since(_MIDDLE_OF_LOG), job)
+    replay_with_restart(spark, data_dir, ["payment_delta"], _loaded_since(MIDDLE_OF_LOG), job)
     return totals.read()
 
 
@@ -97,7 +95,7 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's records, and their gaps, per sender and hour of arrival."""
     windows = scratch.versioned_table(spark, "arrival-windows", monitors.ARRIVAL_WINDOWS)
     job = partial(monitors.count_arrivals, windows=windows)
-    replay_with_restart(spark, data_dir, ["feed_records"], _arrived_since(_MIDDLE_OF_LOG), job)
+    replay_with_restart(spark, data_dir, ["feed_records"], _arrived_since(MIDDLE_OF_LOG), job)
     return windows.read()
 
 
@@ -105,7 +103,7 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sender's arriving files into deliveries, to tell when a batch is complete."""
     deliveries = scratch.versioned_table(spark, "deliveries", monitors.DELIVERIES)
     job = partial(monitors.track_deliveries, deliveries=deliveries)
-    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(_MIDDLE_OF_FILES), job)
+    replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(MIDDLE_OF_FILES), job)
     return deliveries.read()
 
 
@@ -116,7 +114,7 @@ def _feed_stream(branches: Sequence[Branch], salt: str) -> FeedStream:
 
 
 def _arrived_since(day: str) -> Column:
-    return F.col("arrived_at") >= day
+    return local_day("arrived_at") >= day
 
 
 def _loaded_since(day: str) -> Column:

@@ -86,15 +86,16 @@ class KeyedTable(VersionedTable):
         stored = self._in_place(base, patched) or _RowsInPlace(self._hashed(self._read(base)), lambda hashes: hashes)
         return patch.unionByName(stored.missed_by(patched))
 
-    def _write(self, location: str, rows: DataFrame, unaffected: DataFrame | None) -> None:
-        if not self.buckets:
-            super()._write(location, rows, unaffected)
+    def _write(self, version: Version, rows: DataFrame, unaffected: DataFrame | None) -> None:
+        # A patch is never bucketed, which would give it a tiny file for every bucket.
+        if not self.buckets or version.base:
+            super()._write(version, rows, unaffected)
             return
         placed = self._into_buckets(self._hashed(rows.to(self.schema)))
         whole = placed if unaffected is None else placed.unionByName(self._hashed(unaffected))
         with self._catalog_entry() as name:
-            orc_writer(whole).bucketBy(self.buckets, "key_hash").saveAsTable(name, path=location)
-        Folder(self.spark, location).child(self._layout_marker).create()
+            orc_writer(whole).bucketBy(self.buckets, "key_hash").saveAsTable(name, path=self.location(version))
+        self._folder(version).child(self._layout_marker).create()
 
     def _base_and_patch(self, version: Version) -> tuple[Version, DataFrame]:
         if not version.base:
@@ -127,9 +128,6 @@ class KeyedTable(VersionedTable):
         """A state without this marker was written or rewritten otherwise; the next load buckets it afresh."""
         return f"_buckets_{self.buckets}"
 
-    def _folder(self, version: Version) -> Folder:
-        return Folder(self.spark, self.location(version))
-
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("key_hash", fingerprint(*self.key))
 
@@ -155,10 +153,10 @@ class PersonTable(VersionedTable):
 
     @contextmanager
     def split(self, version: Version, rows: DataFrame, may_patch: bool = False) -> Iterator[Split]:
-        state, folder = self._read(version), Folder(self.spark, self.location(version))
+        state = self._read(version)
         sent = key_hashes(rows.selectExpr("stack(2, hash, hash_dc) AS identifier").dropna(), ["identifier"])
         # An imported mirror may hold rival rows anywhere, which the first load has to settle.
-        if version.last_load == BEFORE_ANY_LOAD or not _is_worth_a_broadcast(sent, folder):
+        if version.last_load == BEFORE_ANY_LOAD or not _is_worth_a_broadcast(sent, self._folder(version)):
             yield Split(state)
             return
 

@@ -123,7 +123,7 @@ class VersionedTable:
         number = max((version.number for version in self._written()), default=0) + 1
         version = Version(number, self.last_load() if last_load is None else last_load, base)
         self._made[version] = [NewFolder(self.spark, self.location(version))]
-        self._write(self.location(version), rows, unaffected)
+        self._write(version, rows, unaffected)
         return version
 
     def publish(self, version: Version) -> None:
@@ -157,6 +157,9 @@ class VersionedTable:
     def _markers(self) -> str:
         return f"{self.path}/_published"
 
+    def _folder(self, version: Version) -> Folder:
+        return Folder(self.spark, self.location(version))
+
     def _written(self) -> list[Version]:
         return [Version.parse(name) for name in self.all_states().partitions()]
 
@@ -165,9 +168,9 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).orc(self.location(version))
 
-    def _write(self, location: str, rows: DataFrame, unaffected: DataFrame | None) -> None:
+    def _write(self, version: Version, rows: DataFrame, unaffected: DataFrame | None) -> None:
         whole = rows if unaffected is None else rows.unionByName(unaffected)
-        orc_writer(whole.to(self.schema)).mode("append").save(location)
+        orc_writer(whole.to(self.schema)).mode("append").save(self.location(version))
 
 
 def _unneeded(versions: Iterable[Version], kept: Iterable[Version]) -> list[Version]:

@@ -4,10 +4,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from feedmirror import schemas
 from feedmirror.queries import audits, audits_sql, estimates
 from feedmirror.reports.estimates import frequent_identifiers
+from feedmirror.reports.load_audits import resent_files
 from tests.duck import fetch
-from tests.rows import values
+from tests.rows import payment, table, values
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -84,3 +86,11 @@ def test_resent_files(spark, sample_dir):
     found = {(a, b): similarity for a, b, similarity in audits.near_duplicate_files(spark, sample_dir).collect()}
     assert found.items() <= {item for item in true_similarity.items() if item[1] >= 0.8}
     assert found.keys() >= {pair for pair, similarity in true_similarity.items() if similarity >= 0.85} != set()
+
+
+def test_resent_files_ignore_repeats_and_tell_where_a_key_is_null(spark):
+    def file(name: str, **key) -> list[dict]:
+        return [payment(f"doc {number}", table_name=name, **key) for number in range(20)]
+
+    rows = file("a", d=None, vd="") + file("b", d=None, vd="")[1:] * 3 + file("c", d="", vd=None)
+    assert values(resent_files(table(spark, schemas.PAYMENT_STAGING, rows))) == [("a", "b", 0.95)]

@@ -1,5 +1,7 @@
 import json
 import math
+import random
+import string
 from pathlib import Path
 
 import pytest
@@ -65,6 +67,32 @@ def test_lookalikes_are_resolved_but_relatives_and_namesakes_stay_apart(spark, s
     assert values(resolved, "hash_dc", "entity_id", "n_clusters") == merged + apart
 
 
+def test_persons_entered_twice_are_resolved_in_a_population_that_the_model_has_not_seen(spark, sample_dir, tmp_path):
+    # Made-up households whose members share surname and address. One member of each is entered twice, with a slip.
+    draw = random.Random(4)
+
+    def word() -> str:
+        return "".join(draw.choices(string.ascii_lowercase, k=8))
+
+    rows = []
+    for household in range(60):
+        surname, address = word(), word()
+        for member in range(3):
+            rows.append(person(word(), f"{household}/{member}", address, nm_f=surname, nm_i=word(), nm_o=word()))
+        field = draw.choice(PROFILE_FIELDS)
+        slip = draw.choice([rows[-1][field][1:], f" {rows[-1][field].upper()}"])
+        rows.append(rows[-1] | {field: slip, "hash": draw.choice([None, ""]), "hash_dc": f"{household}/2 again"})
+    table(spark, schemas.PERSON_MIRROR, rows).write.parquet(f"{tmp_path}/person_mirror.parquet")
+    table(spark, schemas.PERSON_DELTA, rows[:9] * 2).write.parquet(f"{tmp_path}/person_delta.parquet")
+    read_table(spark, sample_dir, "person_pairs").write.parquet(f"{tmp_path}/person_pairs.parquet")
+
+    entities = dict(values(models.probabilistic_identity_resolution(spark, str(tmp_path)), "hash_dc", "entity_id"))
+    merged = {document: entity for document, entity in entities.items() if document != entity}
+    assert len(entities) == len(rows)
+    assert all(document == f"{entity} again" for document, entity in merged.items())
+    assert len(merged) >= 0.9 * 60
+
+
 def test_expected_amounts_beat_the_constant_on_new_payments(spark, sample_dir, tmp_path):
     predicted = models.expected_amount_model(spark, sample_dir, str(tmp_path)).collect()
     unseen = "SELECT hash_dc, d, vd, sm FROM payment_staging EXCEPT SELECT hash_dc, d, vd, sm FROM payment_mirror"
@@ -99,3 +127,17 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark):
     ranking = values(ranked, "place", "hash_dc", "main_reason")
     assert ranking[:2] == [(1, "many offices", "n_offices"), (1, "one tiny amount", "amount_spread")]
     assert [place for place, *_ in ranking[2:]] == [3] * 60
+
+
+def test_anomaly_scores_and_places_are_those_that_counting_gives(spark, odd_dir):
+    ranked = models.recipient_anomaly_model(spark, odd_dir).collect()
+    live = "SELECT hash_dc, count(*), count(DISTINCT po) FROM payment_mirror WHERE deleted_flag = 'N' GROUP BY 1"
+    assert sorted((row.hash_dc, row.n_payments, row.n_offices) for row in ranked) == sorted(fetch(odd_dir, live))
+
+    def surprise(row, trait: str) -> float:
+        steps = [round(math.log1p(other[trait]) * 50) for other in (row, *ranked)]
+        return math.log(len(ranked) / sum(step >= steps[0] for step in steps[1:]))
+
+    for row in ranked:
+        assert row.score == pytest.approx(sum(surprise(row, trait) for trait in recipient_anomaly.TRAITS), abs=0.05)
+        assert row.place == 1 + sum(other.score > row.score for other in ranked)

@@ -14,7 +14,7 @@ from feedmirror.operators.graph import connected_components, follow_to_end
 from feedmirror.operators.groups import collapse_copies, distinct_except, expand_copies
 from feedmirror.operators.key_filter import build_key_filter, probe_key_filter
 from feedmirror.operators.medians import with_group_median
-from feedmirror.operators.similar_sets import _sharing_a_rare_element, similar_sets
+from feedmirror.operators.similar_sets import sharing_a_rare_element, similar_sets
 from feedmirror.operators.similar_text import candidate_pairs, in_shared_blocks, near_texts
 from tests.rows import table, values
 
@@ -135,7 +135,7 @@ def test_rare_elements_pair_sets_at_the_very_threshold_but_not_those_with_just_a
     sets |= {"four": range(10, 14), "five": range(10, 15), "nine": range(20, 29), "shifted": range(21, 30)}
     sizes = table(spark, "content string, name string, size long", [(name, name, len(sets[name])) for name in sets])
     elements = table(spark, "name string, element long", [(name, element) for name in sets for element in sets[name]])
-    pairs = _sharing_a_rare_element(sizes, elements, 0.8).where("name_a != name_b")
+    pairs = sharing_a_rare_element(sizes, elements, 0.8).where("name_a != name_b")
     assert values(pairs, "name_a", "name_b") == [("four", "five"), ("nine", "shifted"), ("shifted", "nine")]
 
 

@@ -1,5 +1,6 @@
 """Streams under replayed batches and late input."""
 
+from collections import Counter, namedtuple
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedmirror import schemas
-from feedmirror.queries import streams, streams_sql
+from feedmirror.queries import defaults, sql_fragments, streams, streams_sql
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import DECLARED_SCHEMAS
 from feedmirror.sources.drop_folder import stream_files
@@ -18,11 +19,13 @@ from feedmirror.streaming import matches, mirrors, monitors
 from feedmirror.streaming.batches import Schedule, batch_table
 from feedmirror.streaming.feed import FeedStream
 from feedmirror.streaming.replay import replay_with_restart
-from tests.duck import assert_matches_sql
+from tests.duck import assert_matches_sql, fetch
 from tests.rows import TODAY, drop_file, payment, person, record_xml, table, values
 
 NOON = datetime(2021, 5, 1, 12, tzinfo=UTC)
 
+Person = namedtuple("Person", ["insert_date", *schemas.PERSON_FIELDS])
+
 
 class CrashAfterWriting(Schedule):
     """Fails once a batch's output is written but before Spark has recorded that, which forces a replay."""
@@ -76,6 +79,34 @@ def test_the_streamed_payment_mirror_does_not_depend_on_reading_order(spark, odd
     assert_matches_sql(mirror.drop("dws_job", "hash").toArrow(), odd_dir, streams_sql.STREAMED_PAYMENT_STATES)
 
 
+def current(persons: list[Person]) -> list[Person]:
+    """The newest row of each number, and each row without a number that is the newest of its document."""
+    by_value = sorted(set(persons), key=lambda row: [(value is None, value) for value in row])
+    ranked = sorted(by_value, key=lambda row: row.insert_date, reverse=True)
+
+    def is_rival(row: Person, other: Person) -> bool:
+        return other.hash_dc == row.hash_dc if row.hash is None else other.hash == row.hash
+
+    return [row for place, row in enumerate(ranked) if not any(is_rival(row, other) for other in ranked[:place])]
+
+
+def filled_from(mirror: list[Person], sent: Person) -> list[Person]:
+    holders = [row for row in mirror if row.hash_dc == sent.hash_dc] or [sent]
+    return [Person(*(known if value is None else value for value, known in zip(sent, row))) for row in holders]
+
+
+def test_the_streamed_person_mirror_is_what_loading_each_batch_by_hand_gives(spark, odd_dir):
+    fields, stamp = ", ".join(schemas.PERSON_FIELDS), "timezone('Europe/Moscow', arrived_at)::VARCHAR"
+    staged = sql_fragments.staged_records("NULL", "file_name", defaults.SALT, defaults.SYSTEM_ID)
+    mirror = [Person(*row) for row in fetch(odd_dir, f"SELECT insert_date, {fields} FROM person_mirror")]
+    for batch in (">=", "<"):
+        arrived = f"timezone('Europe/Moscow', arrived_at) {batch} '{defaults.MIDDLE_OF_FILES}'"
+        sent = fetch(odd_dir, f"SELECT ({stamp})[:19], {fields} FROM {staged} WHERE {arrived}")
+        assert sent
+        mirror = current(mirror + current([pair for row in sent for pair in filled_from(mirror, Person(*row))]))
+    assert Counter(values(streams.stream_feed_load_persons(spark, odd_dir), *Person._fields)) == Counter(mirror)
+
+
 def test_office_totals_follow_moves_and_a_late_row_revives_nothing(spark, store):
     log = [
         payment("deleted", date="first", dws_act="D", insert_date=TODAY.stamp),

@@ -6,6 +6,7 @@ from feedmirror import schemas
 from feedmirror.operators.changes import PAYMENTS
 from feedmirror.plans.setup import KEY_LINK_VIEW, create_store
 from feedmirror.reports.store_contents import describe_catalog
+from feedmirror.sources.filesystem import Folder
 from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.store import BY_BATCH, Store
 from feedmirror.sources.tables import FileTable
@@ -138,11 +139,10 @@ def test_patches_hold_only_the_rows_hit_and_in_time_give_way_to_a_new_base(spark
     mirror = KeyedTable(spark, str(tmp_path), schemas.PAYMENT_MIRROR, key=PAYMENTS.key, buckets=buckets)
     offices = {f"doc {n:02d}": 0 for n in range(40)}
     before = table(spark, schemas.PAYMENT_MIRROR, [payment(document, d=None, po=0) for document in offices])
-    # The size of so small a table is mostly the overhead of its files, so the base gets no more than a patch does.
     mirror.replace(before.coalesce(1))
+    base_bytes, patch_bytes = Folder(spark, mirror.path).size(), []
 
-    stored_rows = []
-    for load in range(1, 6):
+    for load in range(1, 10):
         sent = dict.fromkeys(["doc 00", f"doc {load:02d}", f"new {load}"], load)
         rows = [payment(document, d=None, po=load, insert_date=f"2022-0{load}") for document in sent]
         log = table(spark, schemas.PAYMENT_DELTA, [*rows, payment("doc 39", d=None, insert_date="1999, read late")])
@@ -151,9 +151,14 @@ def test_patches_hold_only_the_rows_hit_and_in_time_give_way_to_a_new_base(spark
         offices |= sent
         assert values(mirror.read(), "hash_dc", "po") == sorted(offices.items())
         assert mirror.read().schema == schemas.PAYMENT_MIRROR
-        stored_rows.append(spark.read.orc(mirror.location(mirror.current_version())).count())
-    assert stored_rows[:2] == [4, 6]
-    assert max(stored_rows) > 40
+        location = mirror.location(mirror.current_version())
+        if not mirror.current_version().base:
+            break
+        assert spark.read.orc(location).count() == 2 + 2 * load
+        patch_bytes.append(Folder(spark, location).size())
+
+    assert spark.read.orc(location).count() == len(offices)
+    assert sum(patch_bytes[1:]) / 2 < base_bytes <= sum(patch_bytes)
 
 
 def test_the_base_of_a_patch_is_kept_until_the_mirror_is_consolidated(spark, store, configure):
