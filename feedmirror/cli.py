@@ -106,6 +106,12 @@ def _publish_persons(spark: SparkSession, options: argparse.Namespace) -> None:
     target.publish_day(persons, options.load_date or persons.mirror.last_load())
 
 
+def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Undo the newest daily load."""
+    for branch in _store(spark, options):
+        maintenance.roll_back(branch, options.load_date)
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace both mirrors by what their delta logs give."""
     for branch in _store(spark, options):
@@ -234,6 +240,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--create-tables", action="store_true", help="create the tables and the view first")
     publish.add_argument("--connections", type=int, default=Database.connections, help="how many tasks write at once")
 
+    roll_back = command("roll-back", _roll_back, store)
+    roll_back.add_argument("--load-date", type=_day, required=True, help="refused if a later day has been loaded")
+
     command("rebuild", _rebuild, store)
     command("compact", _compact, store)
     command("purge", _purge, store).add_argument("--before", type=_stamp, required=True, help="yyyy-MM-dd HH:mm:ss")

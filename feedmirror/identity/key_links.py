@@ -11,7 +11,8 @@ from feedmirror.functions.aggregates import newest_first, newest_value
 from feedmirror.functions.dates import strict_month
 from feedmirror.operators.changes import live, soft_delete_flag
 from feedmirror.operators.history import join_as_of
-from feedmirror.operators.joins import look_up, narrowed_to
+from feedmirror.operators.hot_keys import HotKeys
+from feedmirror.operators.joins import narrowed_to
 from feedmirror.operators.persons import key_link
 from feedmirror.schemas import PAYMENT_KEY
 
@@ -23,9 +24,11 @@ def attach_person_key(payment_mirror: DataFrame, person_mirror: DataFrame) -> Da
         link = F.struct(_newest_key(), F.count_distinct("nk").alias("n_keys"))
         return person_mirror.groupBy(column).agg(link.alias(f"by_{column}"))
 
-    by_document = look_up(live(payment_mirror), links_by("hash_dc"), ["hash_dc"], "left")
+    payments = live(payment_mirror)
+    by_document = HotKeys.find(payments, ["hash_dc"]).join(payments, links_by("hash_dc"), "left")
+    by_both = HotKeys.find(payments, ["hash"]).join(by_document, links_by("hash").where("hash != ''"), "left")
     linked_by = F.when(F.isnotnull("by_hash_dc"), "document").when(F.isnotnull("by_hash"), "number").otherwise("none")
-    return look_up(by_document, links_by("hash").where("hash != ''"), ["hash"], "left").select(
+    return by_both.select(
         *PAYMENT_KEY,
         "po",
         F.expr("coalesce(by_hash_dc.nk, by_hash.nk) AS nk"),

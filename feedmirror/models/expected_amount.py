@@ -18,7 +18,7 @@ from feedmirror.functions.dates import strict_month
 from feedmirror.functions.spelling import standard_kind
 from feedmirror.functions.text import non_empty
 from feedmirror.operators.changes import live
-from feedmirror.operators.joins import join_nulls_equal, look_up
+from feedmirror.operators.joins import look_up
 from feedmirror.schemas import PAYMENT_KEY
 from feedmirror.session import in_parallel, materialize
 
@@ -26,10 +26,10 @@ ERROR_CAP = 20_000
 
 # Whose amounts predict a payment, from the most telling to the broadest.
 _SCOPES = {
-    "series": ("hash_dc", "kind"),
+    "series": ("document", "kind"),
     "series_by_number": ("number", "kind"),
     "kind": ("kind",),
-    "recipient": ("hash_dc",),
+    "recipient": ("document",),
 }
 # Medians are taken on a grid of 0.01%. That bounds their state however large the group, and keeps them exact.
 _GRID_DECIMALS = 4
@@ -46,10 +46,10 @@ class AmountModel:
 
     @classmethod
     def fit(cls, mirror: DataFrame) -> AmountModel:
-        paid = _with_predictors(live(mirror)).select("hash_dc", "number", "kind", "month", F.asinh("sm").alias("size"))
-        paid = materialize(paid)
-        usual = paid.groupBy("hash_dc", "kind").agg(_median(F.col("size")).alias("usual"))
-        monthly = look_up(paid, usual, ["hash_dc", "kind"]).where("month IS NOT NULL").groupBy("kind", "month")
+        payments = _with_predictors(live(mirror))
+        paid = materialize(payments.select("document", "number", "kind", "month", F.asinh("sm").alias("size")))
+        usual = paid.groupBy("document", "kind").agg(_median(F.col("size")).alias("usual"))
+        monthly = look_up(paid, usual, ["document", "kind"]).where("month IS NOT NULL").groupBy("kind", "month")
         effects = materialize(monthly.agg(_median(F.expr("size - usual")).alias("effect")))
 
         level = F.expr("size - coalesce(effect, 0)")
@@ -96,8 +96,10 @@ class AmountModel:
 
 def unseen_payments(staging: DataFrame, mirror: DataFrame) -> DataFrame:
     """Each staged key that the mirror lacks, with the smallest personal number hash sent for it."""
-    staged = staging.groupBy(*PAYMENT_KEY).agg(F.min(non_empty("hash")).alias("hash"))
-    return join_nulls_equal(staged, mirror.select(*PAYMENT_KEY), PAYMENT_KEY, "left_anti")
+    known = mirror.select(*PAYMENT_KEY, F.lit(True).alias("is_known"))
+    keys = staging.select(*PAYMENT_KEY, "hash").unionByName(known, allowMissingColumns=True).groupBy(*PAYMENT_KEY)
+    sightings = keys.agg(F.min(non_empty("hash")).alias("hash"), F.count("is_known").alias("n_known"))
+    return sightings.where("n_known = 0").drop("n_known")
 
 
 def error_report(predicted: DataFrame, cap: float = ERROR_CAP) -> DataFrame:
@@ -114,7 +116,9 @@ def error_report(predicted: DataFrame, cap: float = ERROR_CAP) -> DataFrame:
 
 
 def _with_predictors(payments: DataFrame) -> DataFrame:
-    return payments.withColumns({"number": non_empty("hash"), "kind": standard_kind(), "month": strict_month("d")})
+    """Documents and numbers are shortened to 64 bits, as a rare collision would only blur two predictions."""
+    holder = {"document": F.xxhash64("hash_dc"), "number": F.when(F.col("hash") != "", F.xxhash64("hash"))}
+    return payments.withColumns({**holder, "kind": standard_kind(), "month": strict_month("d")})
 
 
 def _subject(columns: tuple[str, ...]) -> Column:

@@ -8,7 +8,7 @@ from feedmirror.operators.log import compact_log, state_as_of
 from feedmirror.operators.persons import PersonEntity
 from feedmirror.operators.stamps import restamp_misdated
 from feedmirror.sources.store import Branch
-from feedmirror.sources.tables import FileTable
+from feedmirror.sources.tables import FileTable, no_rows
 from feedmirror.sources.versioned import VersionedTable
 
 
@@ -17,6 +17,15 @@ def remove_doubled_rows(staging: FileTable, load_date: str) -> None:
     staging.rewrite(lambda rows: rows.distinct(), [load_date])
 
 
+def roll_back(branch: Branch, load_date: str) -> None:
+    """Undo the newest load, as if its day had brought no records. The day can then be loaded again."""
+    before = branch.mirror.read_before(load_date)
+    if branch.mirror.last_load() == load_date:
+        branch.mirror.replace(_without_rivals(branch.entity, before))
+    for table in (branch.duplicates, branch.delta, branch.staging):
+        table.replace_partition(no_rows(branch.spark, table.schema), load_date)
+
+
 def purge_tombstones(mirror: VersionedTable, stamped_before: str) -> None:
     """Drop the tombstones that are too old for a late row to revive."""
     expired = (F.col("deleted_flag") == "Y") & (F.col("insert_date") < stamped_before)
@@ -25,9 +34,7 @@ def purge_tombstones(mirror: VersionedTable, stamped_before: str) -> None:
 
 def correct_stamps(branch: Branch, runs: DataFrame) -> None:
     """Date the rows of a wrong clock back to the start of their run, so that loads can update them again."""
-    rows = restamp_misdated(branch.mirror.read(), runs)
-    # A person without a number may have escaped retirement only through the wrong stamp.
-    branch.mirror.replace(branch.entity.newest(rows) if isinstance(branch.entity, PersonEntity) else rows)
+    branch.mirror.replace(_without_rivals(branch.entity, restamp_misdated(branch.mirror.read(), runs)))
 
 
 def compact_delta(branch: Branch) -> None:
@@ -38,3 +45,8 @@ def compact_delta(branch: Branch) -> None:
 def restore_mirror(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str, target: VersionedTable) -> None:
     """Write the state at a past moment to a table of its own, leaving the current mirror in service."""
     target.replace(state_as_of(entity, mirror, log, moment))
+
+
+def _without_rivals(entity: Entity, mirror: DataFrame) -> DataFrame:
+    """Imported or restamped persons may include rows that a merge would retire, and a small load would not reach."""
+    return entity.newest(mirror) if isinstance(entity, PersonEntity) else mirror

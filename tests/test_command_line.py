@@ -65,6 +65,19 @@ def test_runs_are_logged_so_that_a_wrong_stamp_can_be_found_and_repaired(spark,
     assert values(streams.stream_office_totals(spark, "catalog:clock")) == [(7, 1, 100.0)]
 
 
+def test_the_newest_load_can_be_rolled_back_but_no_older_one(feed, store, source):
+    drop_file(feed.folder, "SZN_1_210215_1.xml", record_xml())
+    drop_file(feed.folder, "SZN_1_210216_1.xml", record_xml(po=8), record_xml("DOC-2"), record_xml("DOC-2"))
+    cli.main(["daily", *locations(store), *source, "--load-date=2021-02-16"])
+    before = [values(stored.read()) for stored in store.tables().values()]
+    cli.main(["daily", *locations(store), *source, "--load-date=2021-02-17"])
+
+    assert cli.main(["roll-back", *locations(store), "--load-date=2021-02-16"]) == 1
+    for _ in range(2):
+        assert cli.main(["roll-back", *locations(store), "--load-date=2021-02-17"]) == 0
+    assert [values(stored.read()) for stored in store.tables().values()] == before
+
+
 def test_file_reports_run_on_a_live_drop_folder(spark, feed, tmp_path):
     drop_file(feed.folder, "SZN_1_210216_1.xml").with_name("SZN_1_210210_1.xml").touch()
     place = [f"--data=drop:{feed.folder}", f"--output={tmp_path / 'report'}"]

@@ -12,7 +12,7 @@ from feedmirror.operators.hot_keys import HOT_KEY_ROWS, HotKeys
 from feedmirror.operators.joins import join_nulls_equal, look_up
 from feedmirror.operators.persons import PERSONS
 from feedmirror.queries.persons import payments_with_person_key
-from feedmirror.session import work_folder
+from feedmirror.session import cached, work_folder
 from feedmirror.sources.datasets import read_tables
 from tests.rows import TODAY, final_plan, payment, person, table, values
 
@@ -111,3 +111,11 @@ def test_attaching_person_keys_reads_no_clear_personal_data(spark, sample_dir):
 
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):
     assert work_folder(spark, "step").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/step-")
+
+
+def test_a_small_cached_step_has_few_partitions_and_leaves_the_session_as_it_was(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    settings = spark.conf.getAll
+    with cached(spark.range(1000).groupBy(F.col("id") % 500).count()) as step:
+        assert fullest_task(step) == 500
+    assert spark.conf.getAll == settings
