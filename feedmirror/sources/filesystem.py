@@ -33,6 +33,14 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file to the folder. It must not exist yet."""
+        stream = self._files.create(self.child(name)._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder is missing."""
         if not self.exists():
