@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from feedmirror.llm.arrays import hash_columns, offsets_of, ranges
 from feedmirror.llm.hash_arrays import PARCELS, HashArrays, KeyedSum
-from feedmirror.llm.tasks import SharedFiles, id_and_text, map_text_blocks, on_all_cores, text_bytes
+from feedmirror.llm.tasks import SharedFiles, map_text_blocks, on_all_cores
+from feedmirror.llm.texts import id_and_text, text_bytes
 from feedmirror.llm.words import split_words
 from feedmirror.session import work_folder
 from feedmirror.sources.filesystem import NewFolder

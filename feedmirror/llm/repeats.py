@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from feedmirror.llm import bwt
 from feedmirror.llm.arrays import GOLDEN, bounded_slices, hash_columns, offsets_of, ranges, runs, sums_by_stretch
-from feedmirror.llm.tasks import SharedFiles, id_and_text, ship_library, text_bytes
+from feedmirror.llm.tasks import SharedFiles, ship_library
+from feedmirror.llm.texts import id_and_text, text_bytes
 from feedmirror.session import work_folder
 
 _WINDOWS_PER_FRAGMENT = 32

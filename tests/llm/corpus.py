@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "blob_id block bucket cell class_id copies digest findings host kept key length n_links n_tokens node path piece "
+    "blob block bucket cell class_id copies digest findings host kept key length n_links n_tokens node path piece "
     "place probability rank rule salt score shard spans start tokens topic verdict weight"
 ).split()
 
@@ -53,3 +54,26 @@ def table(spark, rows, schema: str):
 
 def bag(rows) -> Counter:
     return Counter(map(tuple, rows))
+
+
+def classes_by_brute_force(ids, is_linked) -> list[tuple]:
+    """For each row: its id, the least id that links lead to (nulls last), and its number of links."""
+    partners = [[j for j in range(len(ids)) if i != j and is_linked(i, j)] for i in range(len(ids))]
+    least = [float("inf") if row_id is None else row_id for row_id in ids]
+    while least != (lower := [min(least[j] for j in [i, *others]) for i, others in enumerate(partners)]):
+        least = lower
+    return [(ids[i], None if least[i] == float("inf") else least[i], len(partners[i])) for i in range(len(ids))]
+
+
+def executed_plans(spark, job) -> str:
+    """The physical plans of all the SQL executions that `job` starts."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (listed.apply(place) for place in reversed(range(listed.size())))
+
+    before = next((execution.executionId() for execution in executions()), -1)
+    job()
+    started = takewhile(lambda execution: execution.executionId() > before, executions())
+    return "\n".join(execution.physicalPlanDescription() for execution in started)
