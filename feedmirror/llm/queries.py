@@ -1,11 +1,27 @@
 """Each corpus operator, applied to a whole table of a data set. A query takes `(spark, data_dir)`."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.llm import kneser_ney
+from feedmirror.llm import kneser_ney, recipes
+from feedmirror.llm.embedding_dedup import link_embeddings
+from feedmirror.llm.jaccard_join import JaccardJoin
 from feedmirror.llm.repeats import remove_repeats
-from feedmirror.sources.datasets import read_table
+from feedmirror.llm.secret_rules import BASE_RULES
+from feedmirror.llm.tasks import on_all_cores
+from feedmirror.llm.top_k import top_inner_products
+from feedmirror.llm.topics import topic_of, word_count
+from feedmirror.llm.url_rules import judge_urls
+from feedmirror.llm.vectors import is_finite
+from feedmirror.session import materialize
+from feedmirror.sources.datasets import read_table, read_tables
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest rule that fits them, and whether the page is allowed."""
+    rules = spark.createDataFrame(pa.table([*map(list, zip(*recipes.URL_RULES))], ["host", "path", "verdict"]))
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +35,14 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies (five-word shingles, similarity 0.8) and its number of links."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
 def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of four fifths of the corpus, beside a unigram baseline."""
-    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1)
+    documents, held_out = read_table(spark, data_dir, "documents"), recipes.in_fold(recipes.LANGUAGE_MODEL_TEST_FOLD)
     model = kneser_ney.train(documents.where(~held_out))
     return model.score(documents).select(
         "doc_id",
@@ -35,6 +56,52 @@ def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _in_fold(fold: int) -> Column:
-    """Whether a document lies in one of five folds. A null id lies in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under the abuse grammar, fitted to the labels of four fifths of the ids."""
+    documents, labels = read_tables(spark, data_dir, "documents", "labels")
+    scores = recipes.toxicity_model(documents, labels).score(documents)
+    held_out, predicted = recipes.in_fold(recipes.TOXICITY_TEST_FOLD), (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_clauses")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of entering the training mixture, and whether it is sampled. Tokens are words."""
+    derived = [topic_of(F.col("text")).alias("topic"), word_count(F.col("text")).alias("n_tokens")]
+    facts = on_all_cores(read_table(spark, data_dir, "documents")).select("doc_id", "source", "lang", *derived)
+    return recipes.training_mixture(F.col("n_tokens"), F.col("topic")).calibrate(materialize(facts))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.93 or more, its component, and whether it stays."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 4,096 tokens."""
+    return recipes.packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end` spans, with counts and a digest of those of the base rules."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    scanned = recipes.secret_ledger(spark).scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner product in steps of 1/256."""
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    vectors = embeddings.selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS vector")
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
