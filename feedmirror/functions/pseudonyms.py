@@ -1,33 +1,28 @@
 """Salted hashes that stand in for personal numbers and documents."""
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # What senders write when a person has no personal number.
 NO_NUMBER = ("", "None")
 
-_REDACTION_SETTING = "spark.sql.redaction.string.regex"
-_SALT_IN_PLAN = r"(?<=concat\()0x[0-9A-F]+"
-
 
 class Salt:
     """The secret behind all pseudonyms.
 
-    It shows in no `repr`, and the session is told to mask it in printed and logged query plans. The mask
-    matches the place of the salt in a plan rather than its value, so the setting gives nothing away.
+    It reaches a query as the data of a one-row table, never as a literal. So it shows in no plan, and with that in no
+    event log and no error message.
     """
 
     def __init__(self, spark: SparkSession, secret: str):
         if not secret:
             raise ValueError("the salt must not be empty")
-        self._secret = secret.encode()
-        masked = spark.conf.get(_REDACTION_SETTING, None) or spark.conf.get("spark.redaction.string.regex", None)
-        if _SALT_IN_PLAN not in (masked or ""):
-            spark.conf.set(_REDACTION_SETTING, f"{masked}|{_SALT_IN_PLAN}" if masked else _SALT_IN_PLAN)
+        self._table = spark.createDataFrame(pa.table({"salt": [secret.encode()]}))
 
     def hash(self, text: Column) -> Column:
         """Lower-case hex SHA-512 of the salt followed by the untouched UTF-8 text; null for null."""
-        return F.sha2(F.concat(F.lit(self._secret), text.cast("binary")), 512)
+        return F.sha2(F.concat(self._table.scalar(), text.cast("binary")), 512)
 
 
 def personal_number(name: str = "gn") -> Column:
