@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.aggregates import newest_first, newest_value
 from feedmirror.functions.dates import strict_month
+from feedmirror.functions.spelling import standard_day
 from feedmirror.operators.changes import live, soft_delete_flag
 from feedmirror.operators.history import join_as_of
 from feedmirror.operators.hot_keys import HotKeys
@@ -46,7 +47,11 @@ def person_key_at_the_time(payment_delta: DataFrame, person_versions: DataFrame)
 
 
 def paid_while_deleted(payment_delta: DataFrame, person_mirror: DataFrame, person_delta: DataFrame) -> DataFrame:
-    """Per document and deletion, the payments that were still sent while its last record said it was deleted."""
+    """Per document and deletion, the payments that were still sent while its last record said it was deleted.
+
+    Those dated before the day of the deletion were due and are merely resent. They are totalled apart.
+    """
+    is_resent = (standard_day().cast("string") < F.substring("deleted_at", 1, 10)).eqNullSafe(True)
     flags = person_mirror.select("hash_dc", "insert_date", "deleted_flag").union(
         person_delta.select("hash_dc", "insert_date", soft_delete_flag())
     )
@@ -59,7 +64,13 @@ def paid_while_deleted(payment_delta: DataFrame, person_mirror: DataFrame, perso
         .groupBy(*PAYMENT_KEY, "deleted_at")
         .agg(F.max("insert_date").alias("last_seen"))
         .groupBy("hash_dc", "deleted_at")
-        .agg(F.count("*").alias("n_payments"), F.sum("sm").alias("total_sm"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.count_if(~is_resent).alias("n_payments"),
+            F.sum(F.when(is_resent, 0.0).otherwise(F.col("sm"))).alias("total_sm"),
+            F.count_if(is_resent).alias("n_resent"),
+            F.sum(F.when(is_resent, F.col("sm")).otherwise(0.0)).alias("resent_sm"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

@@ -96,21 +96,28 @@ def mirror_drift(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) -> Data
 def impossible_labels(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) -> DataFrame:
     """The log entries whose label contradicts the state that their key had just before, with the `problem`.
 
-    An update that shows no change is not among them: the log holds values after nulls were filled in.
-    Nor are keys with a null in them, which are always inserts.
+    An update that shows no change is not among them: the log holds values after nulls were filled in. Nor is an
+    insert of a key with a null in it, which a load cannot match. Where a key's only earlier state is a mirror row
+    stamped after its whole log, the label cannot be judged, and the problem is the `wrong_clock`.
     """
     moment, state = [*entity.key, "insert_date"], [*entity.tracked, "deleted_flag"]
     states = first_per_key(mirror.unionByName(entity.versions(log)), moment, entity.version_order())
     timeline = Window.partitionBy(*entity.key).orderBy("insert_date")
-    before = states.select(*moment, *(F.lag(name).over(timeline).alias(f"known_{name}") for name in state))
+    known = (F.lag(name).over(timeline).alias(f"known_{name}") for name in state)
+    last_stamp = F.max("insert_date").over(Window.partitionBy(*entity.key)).alias("last_stamp")
+    last_logged = log.groupBy(*entity.key).agg(F.max("insert_date").alias("last_logged"))
+    before = join_nulls_equal(states.select(*moment, *known, last_stamp), last_logged, entity.key)
+
     was_live, label = F.col("known_deleted_flag").eqNullSafe("N"), F.col("dws_act")
+    has_whole_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in entity.key))
     problem = (
-        F.when(was_live & (label == "I"), "insert_of_live_row")
+        F.when(F.expr("known_deleted_flag IS NULL AND last_stamp > last_logged"), "wrong_clock")
+        .when(was_live & (label == "I") & has_whole_key, "insert_of_live_row")
         .when(~was_live & ~label.eqNullSafe("I"), "missing_insert")
         .when(label.isNull() & any_changed(entity.tracked), "unlabelled_update")
     )
     entries = log.select("dws_job", *moment, "dws_act", *entity.tracked).distinct()
-    checked = entries.join(before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
+    checked = join_nulls_equal(entries, before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
     return checked.where("problem IS NOT NULL").distinct()
 
 

@@ -21,11 +21,15 @@ PAYMENT_LABEL_AUDIT = f"""
 WITH versions AS (FROM payment_mirror UNION ALL FROM {sql.payment_versions("payment_delta")}),
 checked AS (
     SELECT l.dws_job, l.hash_dc, l.d, l.vd, l.sm, l.insert_date, dws_act,
-           CASE WHEN v.deleted_flag IS DISTINCT FROM 'N' THEN if(dws_act = 'I', NULL, 'missing_insert')
-                WHEN dws_act = 'I' THEN 'insert_of_live_row'
+           CASE WHEN v.deleted_flag IS NULL AND m.insert_date > last_logged THEN 'wrong_clock'
+                WHEN v.deleted_flag IS DISTINCT FROM 'N' THEN if(dws_act = 'I', NULL, 'missing_insert')
+                WHEN dws_act = 'I' AND l.d IS NOT NULL AND l.vd IS NOT NULL THEN 'insert_of_live_row'
                 WHEN dws_act IS NULL AND NOT ({sql.same("po, pm, hash", "l", "v")}) THEN 'unlabelled_update'
            END AS problem
-    FROM (SELECT *, row_number() OVER () AS row_id FROM payment_delta WHERE d IS NOT NULL AND vd IS NOT NULL) l
+    FROM (
+        SELECT *, row_number() OVER () AS row_id, max(insert_date) OVER (PARTITION BY {sql.KEY}) AS last_logged
+        FROM payment_delta) l
+    LEFT JOIN payment_mirror m ON {sql.same(sql.KEY, "l", "m")}
     LEFT JOIN versions v ON {sql.same(sql.KEY, "l", "v")} AND v.insert_date < l.insert_date
     QUALIFY row_number() OVER (
         PARTITION BY row_id
@@ -68,13 +72,18 @@ FULL JOIN (SELECT date, table_name, hash_dc, count(*) AS b FROM person_staging G
 GROUP BY date, table_name"""
 
 SENDER_VOLUME_AUDIT = """
-SELECT *, CASE WHEN share * 2 < usual_share THEN 'low' WHEN share > usual_share * 2 THEN 'high' ELSE 'ok' END AS status
-FROM (
-    SELECT *, median(share) OVER (PARTITION BY sender) AS usual_share
-    FROM (
-        SELECT string_split(table_name, '_')[2] AS sender, date, count(*) AS n_rows,
-               count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
-        FROM payment_staging GROUP BY sender, date))"""
+WITH volumes AS (
+    SELECT string_split(table_name, '_')[2] AS sender, date, count(*) AS n FROM payment_staging GROUP BY ALL
+), levels AS (
+    SELECT date, median(level) AS level
+    FROM (SELECT date, n / median(n) OVER (PARTITION BY sender) AS level FROM volumes) GROUP BY date
+)
+SELECT s.sender, l.date, coalesce(n, 0) AS n_rows,
+       median(n / level) OVER (PARTITION BY s.sender) * level AS expected_rows,
+       CASE WHEN n IS NULL THEN 'missing' WHEN round(n / expected_rows, 6) * 1.4 < 1 THEN 'low'
+            WHEN round(n / expected_rows, 6) > 1.4 THEN 'high' ELSE 'ok' END AS status
+FROM (SELECT DISTINCT sender FROM volumes) s CROSS JOIN levels l
+LEFT JOIN volumes v ON v.sender IS NOT DISTINCT FROM s.sender AND v.date = l.date"""
 
 SNAPSHOT_DELETION_PREVIEW = f"""
 SELECT po, count(*) AS n_live, count(*) FILTER (vanishes) AS n_vanishing,

@@ -29,9 +29,13 @@ WITH flags AS (
         SELECT hash_dc, insert_date, deleted_flag FROM person_mirror
         UNION ALL SELECT hash_dc, insert_date, if(dws_act = 'D', 'Y', 'N') FROM person_delta)
     GROUP BY ALL)
-SELECT hash_dc, deleted_at, count(*) AS n_payments, sum(sm) AS total_sm, max(seen) AS last_seen
+SELECT hash_dc, deleted_at, count(*) FILTER (NOT is_resent) AS n_payments, sum(if(is_resent, 0, sm)) AS total_sm,
+       count(*) FILTER (is_resent) AS n_resent, sum(if(is_resent, sm, 0)) AS resent_sm, max(seen) AS last_seen
 FROM (
-    SELECT p.{sql.KEY}, deleted_at, max(insert_date) AS seen
+    SELECT p.{sql.KEY}, deleted_at, max(insert_date) AS seen,
+           coalesce(length(trim(d)) = 10
+                    AND try_strptime(trim(d), ['%Y-%m-%d', '%d.%m.%Y'])::DATE::VARCHAR < deleted_at[:10],
+                    false) AS is_resent
     FROM payment_delta p ASOF JOIN flags f ON p.hash_dc = f.hash_dc AND insert_date >= deleted_at
     WHERE dws_act IS DISTINCT FROM 'D' AND deleted_flag = 'Y' GROUP BY ALL)
 GROUP BY ALL"""

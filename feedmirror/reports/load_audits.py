@@ -29,20 +29,29 @@ def staged_days(payment_staging: DataFrame) -> DataFrame:
     )
 
 
-def sender_volumes(payment_staging: DataFrame, factor: float = 2.0) -> DataFrame:
-    """Each sender's share of each load, which is `ok` within `factor` of its median share, else `low` or `high`.
+def sender_volumes(payment_staging: DataFrame, factor: float = 1.4) -> DataFrame:
+    """Each sender's rows in each load, beside the `expected_rows`: `missing`, `low`, `high`, or within `factor` `ok`.
 
-    Shares are compared rather than counts, so a day on which everybody resends everything raises no alarm.
+    The expectation is the sender's usual size times the load's level, which the senders set together. Both are
+    medians, so neither a day on which everybody resends everything nor one sender's fault alarms the others.
     """
     volumes = payment_staging.groupBy(sender("table_name").alias("sender"), "date").agg(F.count("*").alias("n_rows"))
-    loads = volumes.groupBy("date").agg(F.sum("n_rows").alias("load_rows"))
-    share, usual = F.col("share"), F.col("usual_share")
-    status = F.when(share * factor < usual, "low").when(share > usual * factor, "high").otherwise("ok")
+    of_sender = Window.partitionBy("sender")
+    relative = volumes.withColumn("level", F.col("n_rows") / F.median("n_rows").over(of_sender))
+    # There is one level per load date.
+    levels = relative.groupBy("date").agg(F.median("level").alias("level")).agg(F.collect_list(F.struct("*")))
+    senders = volumes.select("sender").distinct()
+    grid = senders.withColumn("levels", levels.scalar()).select("sender", F.inline("levels"))
+
+    rows, level = F.col("n_rows"), F.col("level")
+    expected = F.median(F.when(rows > 0, rows / level)).over(of_sender) * level
+    deviation = F.round(rows / F.col("expected_rows"), 6)
+    status = F.when(rows == 0, "missing").when(deviation * factor < 1, "low").when(deviation > factor, "high")
     return (
-        look_up(volumes, loads, ["date"])
-        .selectExpr("sender", "date", "n_rows", "n_rows / load_rows AS share")
-        .withColumn("usual_share", F.median(share).over(Window.partitionBy("sender")))
-        .withColumn("status", status)
+        join_nulls_equal(grid, volumes, ["sender", "date"], "left")
+        .fillna({"n_rows": 0})
+        .select("sender", "date", "n_rows", expected.alias("expected_rows"))
+        .withColumn("status", status.otherwise("ok"))
     )
 
 
