@@ -1,11 +1,11 @@
 """Persons who share no identifier but look alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import digest, tidy
 from feedmirror.identity.clusters import with_cluster_id
-from feedmirror.models.person_match import MatchModel
+from feedmirror.models.person_match import MATCH_SCORE, MatchModel
 from feedmirror.operators.changes import live
 from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.graph import connected_components, with_component
@@ -34,14 +34,15 @@ def probable_double_entries(person_mirror: DataFrame) -> DataFrame:
     )
 
 
-def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float = 0.8) -> DataFrame:
+def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float = MATCH_SCORE) -> DataFrame:
     """Merge clusters of documents into entities wherever the model takes their holders for one person.
 
     Returns each `hash_dc` with its exact `cluster_id`, its `entity_id`, the entity's `n_clusters`, and the
     `match_score` of the best link that merged its cluster (null if none did).
 
-    The unit of comparison is a distinct profile of names and address, however many rows repeat it. Two
-    profiles are compared if they differ by a slip in just one field, or if one merely lacks the patronymic.
+    The unit of comparison is a distinct profile of names and address, however many rows repeat it. A profile is
+    scored against every other that has at least its fields and is within two edits over all of them together.
+    One that lacks a field may match namesakes who are clearly not each other, and then joins none of them.
     """
     profile = F.struct(*(tidy(name).alias(name) for name in PROFILE_FIELDS)).alias("profile")
     described = materialize(with_cluster_id(versions.select("hash_dc", profile).distinct(), versions))
@@ -59,49 +60,65 @@ def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float =
 def _learned_links(described: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
     """Links from a `cluster_id` to an `anchor` that tie together all holders of matching profiles.
 
-    A profile is represented by its first holder, so the others get one link each however many profiles it matches.
+    Profiles with more fields are linked first, so that it is known who is who when the ones with fewer are placed.
     """
-    holders = described.where("profile.nm_f IS NOT NULL AND profile.nm_i IS NOT NULL AND profile.ad IS NOT NULL")
-    first, last = F.min("cluster_id"), F.max("cluster_id")
-    profiles = materialize(holders.groupBy("profile").agg(first.alias("anchor"), (first != last).alias("is_shared")))
-    # Stored before it is filtered, or Spark would score each pair once for the filter and once for the result.
-    scored = materialize(model.score(_candidate_profiles(profiles)))
-    accepted = scored.where(F.col("score") >= min_score)
-    ties = accepted.select(F.explode(F.array("person_a", "person_b")).alias("profile"), "anchor", "score")
-    of_first_holders = ties.join(profiles.selectExpr("profile", "anchor AS cluster_id"), "profile")
-    matched = of_first_holders.groupBy("profile", "cluster_id").agg(F.max("score")).toDF("profile", "anchor", "score")
-    of_all_holders = look_up(holders.select("profile", "cluster_id"), matched, ["profile"])
-    links = of_first_holders.unionByName(of_all_holders).where("cluster_id != anchor")
-    return links.groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))
-
-
-def _candidate_profiles(profiles: DataFrame) -> DataFrame:
-    """Pairs `person_a`, `person_b` worth scoring, with an `anchor` cluster that holds one of them."""
-
-    def all_but(name: str) -> Column:
-        others = (f"profile.{other}" for other in PROFILE_FIELDS if other != name)
-        return F.concat(F.lit(name), digest(*others))
-
-    def varying(name: str) -> Column:
-        return F.struct(all_but(name).alias("block"), F.col(f"profile.{name}").alias("text"))
-
-    blocked = profiles.select(F.inline(F.array(*map(varying, PROFILE_FIELDS))), "profile", "anchor")
-    shared = materialize(in_shared_blocks(blocked.where("text IS NOT NULL")))
-    keyed = shared.drop("block_size")
-    with_slip = (
-        near_texts(shared)
-        .join(keyed.toDF("block", "text_a", "person_a", "anchor"), ["block", "text_a"])
-        .join(keyed.drop("anchor").toDF("block", "text_b", "person_b"), ["block", "text_b"])
+    has_field = [F.col(f"profile.{name}").isNotNull() for name in PROFILE_FIELDS]
+    fields = F.array_compact(F.array(*map(F.when, has_field, PROFILE_FIELDS))).alias("fields")
+    holders = described.select("profile", "cluster_id", fields)
+    # Where not even full agreement is a match, nothing less can be.
+    at_best = holders.groupBy("fields").agg(*(F.min("profile").alias(name) for name in ("person_a", "person_b")))
+    telling = [row.fields for row in model.score(at_best).where(F.col("score") >= min_score).select("fields").collect()]
+
+    links = described.selectExpr("cluster_id", "cluster_id AS anchor", "0D AS score").limit(0)
+    for size in sorted(set(map(len, telling)), reverse=True):
+        known = holders.withColumn("entity", F.col("cluster_id"))
+        if not links.isEmpty():
+            known = with_component(holders, connected_components(links.drop("score")), "cluster_id", "entity")
+        views = _seen_through(known, [names for names in telling if len(names) == size])
+        links = links.union(materialize(_links_between(views, model, min_score)))
+    return links
+
+
+def _seen_through(holders: DataFrame, field_sets: list[list[str]]) -> DataFrame:
+    """Each profile cut down to each of the sets of fields that it has, as a `view` and as one `text` in a `block`."""
+    listed = holders.withColumn("shown", F.explode(F.lit(field_sets))).where("size(array_except(shown, fields)) = 0")
+    parts = [F.when(F.array_contains("shown", name), F.col("profile")[name]).alias(name) for name in PROFILE_FIELDS]
+    return listed.select(
+        F.array_join("shown", " ").alias("block"),
+        F.concat_ws("\n", *parts).alias("text"),
+        F.struct(*parts).alias("view"),
+        "cluster_id",
+        F.when(F.col("shown") != F.col("fields"), F.col("entity")).alias("fuller_entity"),
     )
 
-    # A profile without a patronymic is completed only if there is just one way to do so.
-    namesakes = profiles.groupBy(all_but("nm_o")).agg(
-        F.min("profile").alias("person_a"),
-        F.max("profile").alias("person_b"),
-        F.min("anchor").alias("anchor"),
-        F.count("*").alias("n_profiles"),
+
+def _links_between(seen: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
+    """Score the equal and nearly equal views, and link their holders.
+
+    A view is represented by its first holder, so the others get one link each however many views it matches.
+    """
+    views = materialize(
+        seen.groupBy("block", "text", "view").agg(
+            F.min("cluster_id").alias("anchor"),
+            F.expr("min(cluster_id) != max(cluster_id) AS is_shared"),
+            F.expr("any(fuller_entity IS NULL) AS is_whole_profile"),
+            F.expr("array_compact(array(min(fuller_entity), max(fuller_entity))) AS fuller_entities"),
+        )
     )
-    with_omission = namesakes.where("n_profiles = 2 AND person_a.nm_o IS NULL")
-    identical = profiles.where("is_shared").select("profile", "profile", "anchor")
-    columns = ["person_a", "person_b", "anchor"]
-    return with_slip.select(*columns).union(with_omission.select(*columns)).union(identical)
+    equal = views.where("is_shared").select("block", "text", "text")
+    pairs = near_texts(in_shared_blocks(views.select("block", "text"))).drop("distance").union(equal)
+    for side in "ab":
+        named = views.select("block", F.col("text").alias(f"text_{side}"), F.struct("*").alias(side))
+        pairs = pairs.join(named, ["block", f"text_{side}"]).withColumn(f"person_{side}", F.col(f"{side}.view"))
+    # Stored before it is filtered, or Spark would score each pair once for the filter and once for the result.
+    scored = materialize(model.score(pairs.where("a.is_whole_profile OR b.is_whole_profile")))
+
+    ends = "stack(2, a, b, b, a) AS (own, other)"
+    matches = scored.where(F.col("score") >= min_score).selectExpr(ends, "score").where("own.is_whole_profile")
+    suitors = matches.selectExpr("own.view", "explode(concat(own.fuller_entities, other.fuller_entities)) AS entity")
+    torn = suitors.groupBy("view").agg(F.expr("min(entity) != max(entity) AS is_torn")).where("is_torn")
+    accepted = matches.withColumn("view", F.col("own.view")).join(torn, "view", "left_anti")
+    matched = accepted.selectExpr("inline(array(own, other))", "score").groupBy("view", "anchor").max("score")
+    of_all_holders = look_up(seen, matched, ["view"]).select("cluster_id", "anchor", "max(score)")
+    links = accepted.selectExpr("own.anchor AS cluster_id", "other.anchor", "score").union(of_all_holders)
+    return links.where("cluster_id != anchor").groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))

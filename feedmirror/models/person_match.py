@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -72,6 +72,22 @@ def with_role(pairs: DataFrame, test_every: int = 5) -> DataFrame:
     return pairs.withColumn("role", role)
 
 
+def choose_threshold(scored: DataFrame) -> float:
+    """The least score of a match that does best on these held-out verdicts, but no less than `MATCH_SCORE`.
+
+    A wrong merge is worse than a missed one, so the measure is F0.5, in which precision counts twice as much as recall.
+    The result lies halfway between the last score that is taken and the first that is not.
+    """
+    # There is at most one score per pattern of outcomes.
+    tallies = scored.groupBy("score").agg(F.count_if(F.col("same_person") == 1), F.count("*")).collect()
+    n_same, best, right, taken = sum(same for _, same, _ in tallies), (0.0, -MATCH_SCORE), 0, 0
+    for (score, same, count), (next_score, *_) in pairwise([*sorted(tallies, reverse=True), (0.0,)]):
+        right, taken = right + same, taken + count
+        if score >= MATCH_SCORE:
+            best = max(best, (right / (taken + n_same / 4), -max((score + next_score) / 2, MATCH_SCORE)))
+    return -best[1]
+
+
 def quality(scored: DataFrame) -> DataFrame:
     """One row of `n_pairs`, `auc`, `precision` and `recall` for scored pairs that have a verdict."""
     per_score = scored.groupBy("score", "is_match").agg(

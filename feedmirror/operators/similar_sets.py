@@ -1,4 +1,4 @@
-"""Find sets with a high Jaccard similarity: MinHash proposes pairs and an exact count confirms them."""
+"""Find sets with a high Jaccard similarity: their rarest elements propose pairs and an exact count confirms them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,25 +7,23 @@ from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.joins import look_up
 from feedmirror.session import materialize
 
-# A pair with similarity 0.85 shares at least one band with probability 0.9987.
-_BANDS = 14
-_HASHES_PER_BAND = 6
-_SMALL_BUCKET_SETS = 32
-
 _GRADES_PER_DOUBLING = 64
 _ROUNDING_SLACK = 1e-6
 
 
-def similar_sets(memberships: DataFrame, threshold: float, small_bucket_sets: int = _SMALL_BUCKET_SETS) -> DataFrame:
+def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     """For rows of (set name, 64-bit element), pairs `name_a` < `name_b` with their exact `similarity`.
 
-    Equal sets are always found. Others are found almost surely from a similarity of 0.85, and less surely
-    below. Equal sets take part through one representative, so a crowd of copies is compared only once.
+    Every pair that reaches the threshold is found. Equal sets take part through one representative, so a crowd of
+    copies is compared only once.
     """
     elements = materialize(memberships.toDF("name", "element").distinct())
     sets = materialize(_summarize(elements))
-    representatives = sets.groupBy("content", "size", "bands").agg(F.min("name").alias("name"))
-    candidates = _candidates(representatives, elements, threshold, small_bucket_sets)
+    large_enough = sets.where(F.expr("size / (size + 1)") >= threshold)
+    representatives = large_enough.groupBy("content", "size").agg(F.min("name").alias("name"))
+    pairs = sharing_a_rare_element(representatives, elements, threshold)
+    smaller_first = pairs.where("size_a < size_b OR (size_a = size_b AND name_a < name_b)")
+    candidates = smaller_first.where(F.expr("size_a / size_b") >= threshold).distinct()
     near = _measure(candidates, elements).where(F.col("similarity") >= threshold)
     copied = sets.groupBy("content").count().where("count > 1")
     equal = copied.selectExpr("content AS content_a", "content AS content_b", "1D AS similarity")
@@ -40,35 +38,9 @@ def similar_sets(memberships: DataFrame, threshold: float, small_bucket_sets: in
 
 
 def _summarize(elements: DataFrame) -> DataFrame:
-    """Per set: its size, an order-free checksum of its content, and one bucket id per MinHash band."""
-
-    def band(number: int) -> str:
-        seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64(element, {seed}))' for seed in seeds)})"
-
-    return elements.groupBy("name").agg(
-        F.count("*").alias("size"),
-        F.expr("concat_ws(':', bit_xor(element), bit_xor(xxhash64(element)), count(*))").alias("content"),
-        F.expr(f"array({', '.join(map(band, range(_BANDS)))})").alias("bands"),
-    )
-
-
-def _candidates(unequal_sets: DataFrame, elements: DataFrame, threshold: float, small_bucket_sets: int) -> DataFrame:
-    """The pairs worth measuring, smaller set first.
-
-    A set in a small bucket is paired with its few neighbours. A crowded bucket may hold sets that merely have
-    a common core, so its members are paired by their rarest elements instead.
-    """
-    large_enough = unequal_sets.where(F.expr("size / (size + 1)") >= threshold)
-    members = large_enough.select("content", "name", "size", F.explode("bands").alias("bucket"))
-    in_company = materialize(look_up(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]))
-    is_small = F.col("count") <= small_bucket_sets
-    few, crowded = in_company.where(is_small), in_company.where(~is_small).select("content", "name", "size")
-    pairs = _side(few, "a", "bucket").join(_side(few, "b", "bucket"), "bucket").drop("bucket")
-    if not crowded.isEmpty():
-        pairs = pairs.unionByName(sharing_a_rare_element(crowded.distinct(), elements, threshold))
-    in_order = pairs.where("size_a < size_b OR (size_a = size_b AND name_a < name_b)")
-    return in_order.where(F.expr("size_a / size_b") >= threshold).distinct()
+    """Per set: its size and an order-free checksum of its content."""
+    content = F.expr("concat_ws(':', bit_xor(element), bit_xor(xxhash64(element)), count(*))")
+    return elements.groupBy("name").agg(F.count("*").alias("size"), content.alias("content"))
 
 
 def sharing_a_rare_element(sets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmirror.identity.lookalikes import PROFILE_FIELDS, resolve_entities
 from feedmirror.models import expected_amount, person_match, recipient_anomaly
@@ -26,11 +27,20 @@ def person_match_model(spark: SparkSession, data_dir: str, model_folder: str | N
     return scored.select("pair_id", "role", "score", "is_match")
 
 
-def probabilistic_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve documents into entities, joining persons by learned similarity of their names and addresses."""
-    path = f"{work_folder(spark, 'match-model')}/model"
-    person_match.MatchModel.fit(read_table(spark, data_dir, "person_pairs"), PROFILE_FIELDS).save(path)
-    return resolve_entities(read_person_versions(spark, data_dir), person_match.MatchModel.load(path, PROFILE_FIELDS))
+def probabilistic_identity_resolution(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Resolve documents into entities, joining persons by learned similarity of their names and addresses.
+
+    Three fifths of the clerks' verdicts train the model, one chooses its threshold, and the precision and recall on
+    the last fifth are logged and saved next to the model.
+    """
+    folder = model_folder or work_folder(spark, "match-model")
+    pairs, is_spare = person_match.with_role(read_table(spark, data_dir, "person_pairs")), F.expr("pair_id % 5 = 1")
+    person_match.MatchModel.fit(pairs.where("role = 'train'").where(~is_spare), PROFILE_FIELDS).save(f"{folder}/model")
+    model = person_match.MatchModel.load(f"{folder}/model", PROFILE_FIELDS)
+    threshold = person_match.choose_threshold(model.score(pairs.where("role = 'train'").where(is_spare)))
+    tested = model.score(pairs.where("role = 'test'")).withColumn("is_match", F.col("score") >= threshold)
+    _report(person_match.quality(tested).withColumn("threshold", F.lit(threshold)), folder)
+    return resolve_entities(read_person_versions(spark, data_dir), model, threshold)
 
 
 def expected_amount_model(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:

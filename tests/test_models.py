@@ -11,7 +11,7 @@ from feedmirror import schemas
 from feedmirror.identity.lookalikes import PROFILE_FIELDS, resolve_entities
 from feedmirror.models import recipient_anomaly
 from feedmirror.models.expected_amount import AmountModel
-from feedmirror.models.person_match import MatchModel, with_role
+from feedmirror.models.person_match import MatchModel, choose_threshold, with_role
 from feedmirror.queries import models
 from feedmirror.session import materialize
 from feedmirror.sources.datasets import read_table
@@ -45,11 +45,36 @@ def test_the_match_model_works_without_any_verdict(spark):
     assert values(MatchModel.fit(pairs).score(pairs), "pair_id", "is_match") == [(1, True), (2, False)]
 
 
-def test_lookalikes_are_resolved_but_relatives_and_namesakes_stay_apart(spark, sample_dir):
-    # Made-up persons.
-    def resident(number, document, surname="Тестова", given="Анна", patronymic="Пробовна", address="ул. Примерная, 1"):
-        return person(number, document, address, nm_f=surname, nm_i=given, nm_o=patronymic)
+def resident(number, document, surname="Тестова", given="Анна", patronymic="Пробовна", address="ул. Примерная, 1"):
+    """A made-up person."""
+    return person(number, document, address, nm_f=surname, nm_i=given, nm_o=patronymic)
+
+
+def test_two_slips_or_a_missing_field_are_left_to_the_score(spark, sample_dir):
+    rows = [
+        resident(None, "a", "Образцова", "Вера"),
+        resident(None, "a two slips", "Обрасцова", "Вера", address="ул. Примернная, 1"),
+        resident(None, "b", "Шаблонова", "Галина"),
+        resident(None, "b no address", "Шаблонова", "Галина", address=None),
+        resident(None, "c"),
+        resident(None, "c no patronymic", patronymic=None),
+        resident(None, "c third spelling", patronymic="Пробовно"),
+        resident(None, "d", "Макетова", "Дарья"),
+        resident(None, "e namesake", "Макетова", "Дарья", address="пр. Далёкий, 250"),
+        resident(None, "f either of them", "Макетова", "Дарья", address=None),
+    ]
+    model = MatchModel.fit(read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "person_pairs"), PROFILE_FIELDS)
+    entities = dict(values(resolve_entities(table(spark, schemas.PERSON_MIRROR, rows), model), "hash_dc", "entity_id"))
+    assert [entities[row["hash_dc"]][0] for row in rows] == list("aabbcccdef")
 
+
+def test_the_threshold_falls_between_the_scores_that_held_out_verdicts_part(spark):
+    verdicts = [(0.9, 1)] * 8 + [(0.8, 1)] * 3 + [(0.6, 0)] * 4 + [(0.6, 1), (0.2, 0)]
+    assert choose_threshold(table(spark, "score double, same_person int", verdicts)) == pytest.approx(0.7)
+    assert choose_threshold(table(spark, "score double, same_person int", [])) == 0.5
+
+
+def test_lookalikes_are_resolved_but_relatives_and_namesakes_stay_apart(spark, sample_dir):
     rows = [
         resident("1", "a"),
         resident("1", "a moved", address="пер. Другой, 99"),
@@ -86,7 +111,9 @@ def test_persons_entered_twice_are_resolved_in_a_population_that_the_model_has_n
     table(spark, schemas.PERSON_DELTA, rows[:9] * 2).write.parquet(f"{tmp_path}/person_delta.parquet")
     read_table(spark, sample_dir, "person_pairs").write.parquet(f"{tmp_path}/person_pairs.parquet")
 
-    entities = dict(values(models.probabilistic_identity_resolution(spark, str(tmp_path)), "hash_dc", "entity_id"))
+    resolved = models.probabilistic_identity_resolution(spark, str(tmp_path), str(tmp_path))
+    assert saved_quality(tmp_path)["precision"] > 0.8 and saved_quality(tmp_path)["recall"] > 0.5
+    entities = dict(values(resolved, "hash_dc", "entity_id"))
     merged = {document: entity for document, entity in entities.items() if document != entity}
     assert len(entities) == len(rows)
     assert all(document == f"{entity} again" for document, entity in merged.items())

@@ -118,16 +118,15 @@ def test_a_common_stem_alone_makes_no_candidates(spark):
     assert set(values(candidate_pairs(in_shared_blocks(texts)))) == {(0, names[0], mistyped)}
 
 
-@pytest.mark.parametrize("small_bucket_sets", [32, 0], ids=["by buckets", "by rare elements"])
-def test_similar_sets_are_found_with_their_exact_similarity(spark, small_bucket_sets):
+def test_similar_sets_are_found_with_their_exact_similarity(spark):
     sets = {"one": {-1}, "one again": {-1}, "one more": {-1}, "two": {-1, -2}}
     for family in range(8):
-        elements = range(family * 1000, family * 1000 + 20 + 10 * family)
-        cuts = {"whole": 0, "copy": 0, "near": 2, "far": len(elements) // 2}
+        elements = range(family * 1000, family * 1000 + 19 + 10 * family)
+        cuts = {"whole": 0, "copy": 0, "near": 2, "borderline": (len(elements) + 1) // 5, "far": len(elements) // 2}
         sets |= {f"{name} {family}": {*elements[cut:], -1} for name, cut in cuts.items()}
     rows = table(spark, "name string, element long", [(name, element) for name in sets for element in sets[name]] * 2)
     pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
-    assert values(similar_sets(rows, 0.8, small_bucket_sets)) == [pair for pair in pairs if pair[-1] >= 0.8]
+    assert values(similar_sets(rows, 0.8)) == [pair for pair in pairs if pair[-1] >= 0.8]
 
 
 def test_rare_elements_pair_sets_at_the_very_threshold_but_not_those_with_just_a_common_core(spark):
