@@ -98,7 +98,8 @@ class KeyedEntity(Entity):
     def capture(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
         sent = stamp_run(staged, run).select(*AUDIT_COLUMNS, *self.fields)
         hot = HotKeys.find(sent, self.key)
-        labelled = self._rank_ordinary_keys(sent.where(~hot.is_hot), mirror)
+        match = self._match_snapshot if self.full_snapshots else self.match
+        labelled = stamp_run(self._rank(match(sent.where(~hot.is_hot), mirror.where(~hot.is_hot))), run)
         if hot:
             labelled = labelled.unionByName(self._count_hot_keys(sent, mirror, hot), allowMissingColumns=True)
 
@@ -106,8 +107,9 @@ class KeyedEntity(Entity):
         if hot:
             unranked = labelled.where("place IS NULL").select(*self._delta_columns)
             delta = delta.union(first_per_key(unranked, self.key, self._survivor_order()))
-        if self.full_snapshots:
-            delta = delta.union(vanished(delta.select(*self.key), mirror, run).select(*self._delta_columns))
+            if self.full_snapshots:
+                deletes = vanished(unranked.select(*self.key).distinct(), mirror.where(hot.is_hot), run)
+                delta = delta.union(deletes.select(*self._delta_columns))
         return Changes(delta, labelled.where("group_size > 1").select(*self._delta_columns), shared_steps=(labelled,))
 
     def versions(self, log: DataFrame) -> DataFrame:
@@ -116,11 +118,23 @@ class KeyedEntity(Entity):
     def newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, self.version_order())
 
-    def _rank_ordinary_keys(self, sent: DataFrame, mirror: DataFrame) -> DataFrame:
-        """Delta rows with their key's `group_size` and their `place` in it. Join and window share one shuffle."""
+    def _match_snapshot(self, sent: DataFrame, mirror: DataFrame) -> DataFrame:
+        """Like `match`, plus a delete for each live row that was not sent.
+
+        This is a full outer join with null-safe keys. Written as a union, it leaves its one shuffle fit for ranking.
+        """
+        known, same_key = as_known(mirror, self.key), Window.partitionBy(*self.key)
+        packed = known.select(*self.key, F.struct(*known.drop(*self.key).columns).alias("known"))
+        both = sent.unionByName(packed, allowMissingColumns=True).withColumn("is_sent", F.isnull("known"))
+        met = both.withColumns({"known": F.max("known").over(same_key), "any_sent": F.max("is_sent").over(same_key)})
+        matched = met.select("*", "known.*").where("is_sent OR (NOT any_sent AND known_deleted_flag = 'N')")
+        return self._label(matched).withColumn("dws_act", F.expr("IF(is_sent, dws_act, 'D')"))
+
+    def _rank(self, matched: DataFrame) -> DataFrame:
+        """Delta rows with their key's `group_size` and their `place` in it. Matching and ranking share one shuffle."""
         rivals = Window.partitionBy(*self.key).orderBy(*self._survivor_order())
         all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return fill_from_known(self.match(sent, mirror), self.values).select(
+        return fill_from_known(matched, self.values).select(
             *self._delta_columns,
             F.count("*").over(all_rivals).alias("group_size"),
             F.row_number().over(rivals).alias("place"),

@@ -13,6 +13,7 @@ from feedmirror.operators.joins import look_up
 from feedmirror.session import materialize
 
 _FEW_ROWS = 16
+_PAIRS_PER_TASK = 2_000_000
 _ROWS_PER_PART = 100
 # Parts reach their tasks by a hash, which only evens out over several of them.
 _MOST_PARTS_PER_TASK = 16
@@ -21,25 +22,34 @@ _MOST_PARTS_PER_TASK = 16
 def join_fanning_out(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_part: int = _ROWS_PER_PART
 ) -> DataFrame:
-    """An inner or left join of distinct rows. Keys with many rows on the right are shared among all tasks."""
-    sizes = right.groupBy(slot_of(keys).alias("slot"), F.xxhash64(*keys)).count()
-    slots = [row.slot for row in sizes.where(F.col("count") > _FEW_ROWS).select("slot").distinct().collect()]
-    if not slots:
+    """An inner or left join of distinct rows. Keys that give many pairs are shared among all tasks."""
+
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(slot_of(keys), F.xxhash64(*keys)).count().toDF("slot", "key_hash", name)
+
+    # With few rows on the right, a key's output follows its input, and adaptive execution can split that.
+    multiplying = sizes(right, "n_right").where(F.col("n_right") > _FEW_ROWS)
+    pairs_by_slot = {}
+    if slots := [row.slot for row in multiplying.select("slot").distinct().collect()]:
+        counted, n_pairs = sizes(left.where(in_slots(keys, slots)), "n_left"), F.expr("n_left * n_right")
+        crowds = counted.join(multiplying, ["slot", "key_hash"]).where(n_pairs > rows_per_part**2 / 2)
+        pairs_by_slot = dict(crowds.groupBy("slot").agg(F.sum(n_pairs)).collect())
+    if not pairs_by_slot:
         return left.join(right, list(keys), how)
 
-    left, is_crowded = materialize(left), in_slots(keys, slots)
-    left_crowds, right_crowds = left.where(is_crowded), right.where(is_crowded)
+    is_crowded = in_slots(keys, pairs_by_slot)
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, sum(pairs_by_slot.values()) // _PAIRS_PER_TASK)
+    left_crowds, right_crowds = materialize(left.where(is_crowded)), right.where(is_crowded)
     ordinary = left.where(~is_crowded).join(right.where(~is_crowded), list(keys), how)
-    joined = ordinary.unionByName(_join_on_grid(left_crowds, right_crowds, keys, rows_per_part))
+    joined = ordinary.unionByName(_join_on_grid(left_crowds, right_crowds, keys, rows_per_part, tasks))
     if how == "inner":
         return joined
     unmatched = look_up(left_crowds, right_crowds.select(*keys).distinct(), keys, "left_anti")
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+def _join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int, tasks: int) -> DataFrame:
     """An inner join that deals each side of a key into parts, and joins every two parts on their own."""
-    tasks = left.sparkSession.sparkContext.defaultParallelism
 
     def count_parts(rows: DataFrame, side: str) -> DataFrame:
         n_parts = F.least(F.ceil(F.count("*") / rows_per_part), F.lit(tasks * _MOST_PARTS_PER_TASK))

@@ -19,6 +19,7 @@ HOT_KEY_ROWS = 10_000
 
 _SLOTS = 16_384
 _HOT_SHARES = 8
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,12 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> HotKeys:
-        """A slot is hot if it has more than `limit` rows and more than eight times its share.
+        """A slot is hot if it has more than `limit` rows, and either eight times its share or a million.
 
         The number of slots is fixed, so hardly anything is shuffled and at most one count per slot is fetched.
         """
         full = dict(rows.groupBy(slot_of(keys)).count().where(F.col("count") > limit).collect())
-        capacity = max(limit, _HOT_SHARES * sum(full.values()) / _SLOTS)
+        capacity = max(limit, min(_HOT_SHARES * sum(full.values()) / _SLOTS, _MOST_ROWS_PER_TASK))
         return cls(keys, {slot: math.ceil(count / capacity) for slot, count in full.items() if count > capacity})
 
     def __bool__(self) -> bool:
@@ -56,8 +57,9 @@ class HotKeys:
         """
         if not self:
             return join_nulls_equal(rows, table, self.keys, how)
-        entries = ", ".join(f"{slot}L, {tasks}" for slot, tasks in self.tasks_by_slot.items())
-        tasks = F.when(self.is_hot, F.expr(f"map({entries})")[slot_of(self.keys)]).otherwise(1)
+        # One constant array, folded from text, takes the same time per row however many slots are hot.
+        listed = ",".join(str(self.tasks_by_slot.get(slot, 1)) for slot in range(_SLOTS))
+        tasks = F.split(F.lit(listed), ",").cast("array<int>")[slot_of(self.keys)]
         salted = rows.withColumn("salt", F.spark_partition_id() % tasks)
         repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
         return join_nulls_equal(salted, repeated, [*self.keys, "salt"], how).drop("salt")

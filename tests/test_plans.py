@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmirror import schemas
+from feedmirror.operators import hot_keys
 from feedmirror.operators.changes import PAYMENTS, on_load_date
 from feedmirror.operators.hot_keys import HOT_KEY_ROWS, HotKeys
 from feedmirror.operators.joins import join_nulls_equal, look_up
@@ -92,6 +93,25 @@ def test_capture_shuffles_ordinary_keys_once_on_each_side(hot_payments):
     assert final_plan(labelled).count("Exchange") == 2
 
 
+def test_a_snapshot_capture_shuffles_load_and_mirror_together_once(hot_payments):
+    ordinary, snapshots = hot_payments.where("hash_dc != '0'"), replace(PAYMENTS, full_snapshots=True)
+    delta = snapshots.capture(ordinary.where("id > 2"), ordinary.to(schemas.PAYMENT_MIRROR), TODAY).delta
+    assert final_plan(delta).count("Exchange") == 1
+    assert values(delta.where("dws_act = 'D'"), "hash_dc", "dws_job") == [("1", TODAY.job_id), ("2", TODAY.job_id)]
+
+
+def test_a_document_that_a_few_dozen_persons_share_keeps_the_plain_join(spark):
+    known = table(spark, schemas.PERSON_MIRROR, [person(str(number), "shared") for number in range(40)])
+    pairs, _ = PERSONS.capture(table(spark, schemas.PERSON_STAGING, [person("1", "shared")]), known, TODAY).shared_steps
+    assert final_plan(pairs).count("Join") == 1 and not pairs.inputFiles()
+
+
+def test_the_limit_of_a_hot_key_does_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_SLOTS", 4)
+    monkeypatch.setattr(hot_keys, "_MOST_ROWS_PER_TASK", 100)
+    assert sum(HotKeys.find(spark.range(4000), ["id"], limit=10).tasks_by_slot.values()) >= 40
+
+
 @pytest.mark.parametrize("entity", [PAYMENTS, PERSONS], ids=lambda entity: entity.name)
 def test_a_merge_shuffles_once_and_drops_losers_before_that(spark, sample_dir, entity):
     plan = final_plan(entity.merge(*read_tables(spark, sample_dir, f"{entity.name}_mirror", f"{entity.name}_delta")))
