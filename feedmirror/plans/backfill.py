@@ -1,6 +1,6 @@
 """Catch up on several load dates in order. A second call resumes after the last finished day.
 
-The days only patch a large mirror, which is written whole once, at the end.
+Unless it is in the catalog, the days only patch a large mirror, which is written whole once, at the end.
 """
 
 import logging

@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +20,9 @@ MAX_CONCURRENT_JOBS = 8
 
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_CHANGING_A_SETTING = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE_FOLDER = "feedmirror.scratch.scope"
+_CHANGING_A_SETTING = threading.RLock()
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,14 +50,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
     Scratch data can hold personal data, so the folder goes away when the application ends.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="feedmirror-")
-        context.setCheckpointDir(shared)
-    folder = NewFolder(spark, f"{shared}/{label}-{uuid.uuid4().hex}")
+    folder = _new_shared_folder(spark, label)
     folder.remove_at_exit()
     return folder.uri
 
@@ -65,9 +60,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result outlives any executor, and Spark knows its true size when it plans a join with it.
     """
-    path = f"{work_folder(rows.sparkSession, 'step')}/rows"
+    spark = rows.sparkSession
+    path = f"{spark.sparkContext.getLocalProperty(_SCOPE_FOLDER) or work_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that this thread and its `in_parallel` jobs have materialised in it."""
+    context, folder = spark.sparkContext, _new_shared_folder(spark, "steps")
+    outer = context.getLocalProperty(_SCOPE_FOLDER)
+    context.setLocalProperty(_SCOPE_FOLDER, folder.uri)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_FOLDER, outer)
+        folder.remove()
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each action in the block free its shuffle files as it ends, instead of at some later garbage collection."""
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 @contextmanager
@@ -101,6 +115,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
+def _new_shared_folder(spark: SparkSession, label: str) -> NewFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="feedmirror-")
+        context.setCheckpointDir(shared)
+    return NewFolder(spark, f"{shared}/{label}-{uuid.uuid4().hex}")
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     with _CHANGING_A_SETTING:

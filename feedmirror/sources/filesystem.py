@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,11 +37,12 @@ class Folder:
 
     def write_file(self, name: str, content: bytes) -> None:
         """Add a small file to the folder. It must not exist yet."""
-        stream = self._files.create(self.child(name)._path, False)
-        try:
+        with closing(self._files.create(self.child(name)._path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def read_file(self, name: str) -> bytes:
+        with closing(self._files.open(self.child(name)._path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder is missing."""
@@ -70,3 +73,11 @@ class NewFolder(Folder):
 def count_listed_files(scan: DataFrame) -> int:
     """`len(scan.inputFiles())`, without fetching the paths from the JVM one by one."""
     return len(scan._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that a scan has listed. The table is made from Spark's own listing, inside the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")

@@ -58,6 +58,7 @@ class KeyedTable(VersionedTable):
 
     Loads that follow each other closely, as in a stream or a backfill, need not even copy the other rows. They
     write a patch instead: all rows hit since the last whole version, which hide that version's rows when read.
+    Such a load opens only the buckets that it hits. SQL cannot read a patch, so a catalog table never gets one.
     """
 
     key: tuple[str, ...]
@@ -72,8 +73,9 @@ class KeyedTable(VersionedTable):
             yield Split(self._read(version))
             return
         newly_hit = sent.distinct().subtract(patched) if version.base else sent
-        with cached(stored.hit_by(newly_hit).unionByName(patch)) as affected:
-            if may_patch and self._is_cheaper_to_patch(version, base):
+        reached = stored._replace(rows=self._buckets_hit(stored.rows, sent)) if self._is_bucketed(base) else stored
+        with cached(reached.hit_by(newly_hit).unionByName(patch)) as affected:
+            if may_patch and not self.catalog_name and self._is_cheaper_to_patch(version, base):
                 yield Split(affected, base=base.number)
             else:
                 yield Split(affected, stored.missed_by(sent.union(patched)))
@@ -110,13 +112,21 @@ class KeyedTable(VersionedTable):
 
     def _in_place(self, whole: Version, hashes: DataFrame) -> _RowsInPlace | None:
         """None if the rows have to be shuffled after all."""
-        folder = self._folder(whole)
-        if folder.child(self._layout_marker).exists():
+        if self._is_bucketed(whole):
             return _RowsInPlace(self._read_buckets(whole), self._deal_to_buckets)
-        if not self.buckets and _is_worth_a_broadcast(hashes, folder):
+        if not self.buckets and _is_worth_a_broadcast(hashes, self._folder(whole)):
             return _RowsInPlace(self._hashed(self._read(whole)), F.broadcast)
         return None
 
+    def _is_bucketed(self, whole: Version) -> bool:
+        return self._folder(whole).child(self._layout_marker).exists()
+
+    def _buckets_hit(self, bucketed: DataFrame, hashes: DataFrame) -> DataFrame:
+        """Skip the files of all other buckets. Spark ends the name of a bucket's file with the bucket's number."""
+        numbers = [number for (number,) in hashes.select(F.pmod(F.hash("key_hash"), self.buckets)).distinct().collect()]
+        bucket = F.regexp_extract(bucketed.metadataColumn("_metadata")["file_name"], r"_([0-9]+)\.", 1).try_cast("int")
+        return bucketed.where(bucket.isin(numbers))
+
     def _read_buckets(self, version: Version) -> DataFrame:
         schema = StructType([*self.schema, StructField("key_hash", LongType())])
         with self._catalog_entry() as name:

@@ -29,6 +29,7 @@ _ORC_OPTIONS = {"orc.dictionary.key.threshold": "0.05", "orc.dictionary.implemen
 # Characters that Spark escapes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _REWRITES = "_rewrites"
+_RECOVERED = "_recovered"
 
 
 def avro_schema(schema: StructType) -> str:
@@ -70,17 +71,25 @@ class FileTable:
     catalog_name: str | None = None
 
     def read(self) -> DataFrame:
-        return self._scan([""])
+        return self._with_stranded(self._scan([""]))
 
     def read_partitions(self, *values: str) -> DataFrame:
         """Some partitions, without listing the files of the others."""
-        return self._scan(map(self._folder_name, values))
+        return self._with_stranded(self._scan(map(self._folder_name, values)), values)
+
+    def scan_every_file(self, column: str) -> DataFrame:
+        """One stored column from all data files in the table's folder, however they are partitioned."""
+        schema = StructType([self.schema[column]])
+        reader = self.spark.read.format(self.file_format).schema(schema).option("recursiveFileLookup", True)
+        return reader.load(self.path) if self._folder.exists() else no_rows(self.spark, schema)
 
     def partitions(self) -> list[str]:
         start = f"{self.partition_by[0]}="
-        return sorted(unquote(name[len(start) :]) for name in self._folder.names() if name.startswith(start))
+        names = {name for table in (self, *self._unfinished_copies()) for name in table._folder.names()}
+        return sorted(unquote(name[len(start) :]) for name in names if name.startswith(start))
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         self._writer(rows).mode("append").save(self.path)
         self._refresh_catalog()
 
@@ -96,20 +105,15 @@ class FileTable:
 
         Spark swaps the folders in only after every task has succeeded.
         """
-        folders = [self._folder.child(leaf) for leaf in self._leaves(values)]
-        files_before = [folder.names() for folder in folders]
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for folder, files in zip(folders, files_before):
-            if files and files == folder.names():
-                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.format(self.file_format).mode("overwrite").save(folder.uri)
-        self._refresh_catalog()
+        self.recover()
+        self._swap_in(rows, values)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], values: list[str] | None = None) -> None:
         """Replace partitions, by default all, with a result computed from themselves.
 
         Unlike a load, a rewrite has no source to repeat from. So the result is first written whole to a
-        hidden copy, which is kept until every partition has been swapped.
+        hidden copy, which is kept until every partition has been swapped. Should the swap stop with a partition
+        missing, reads take it from that copy, and the next write puts it back.
         """
         self.recover()
         values = self.partitions() if values is None else values
@@ -121,7 +125,7 @@ class FileTable:
             except BaseException:
                 folder.remove()
                 raise
-            self.replace_partitions(copy.read(), values)
+            self._swap_in(copy.read(), values)
             folder.remove()
 
     def gathered(self, rows: DataFrame) -> DataFrame:
@@ -139,13 +143,33 @@ class FileTable:
 
     def recover(self) -> None:
         """Put back any partition that went missing because a rewrite was stopped while swapping it."""
-        for copy in self.leftover_copies():
-            done = copy._folder.child("_recovered")
-            if not done.exists():
-                copied = copy._leaves(copy.partitions())
-                if missing := set(copied) - set(self._existing(copied)):
-                    self.replace_partitions(copy._scan(missing), [])
-                done.create()
+        for copy in self._unfinished_copies():
+            if missing := self._missing_leaves(copy):
+                self._swap_in(copy._scan(missing), [])
+            copy._folder.child(_RECOVERED).create()
+
+    def _swap_in(self, rows: DataFrame, values: Iterable[str]) -> None:
+        folders = [self._folder.child(leaf) for leaf in self._leaves(values)]
+        files_before = [folder.names() for folder in folders]
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        for folder, files in zip(folders, files_before):
+            if files and files == folder.names():
+                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.format(self.file_format).mode("overwrite").save(folder.uri)
+        self._refresh_catalog()
+
+    def _unfinished_copies(self) -> list[FileTable]:
+        """At most one, since each rewrite first recovers from the one before."""
+        return [copy for copy in self.leftover_copies() if not copy._folder.child(_RECOVERED).exists()]
+
+    def _missing_leaves(self, copy: FileTable, values: Iterable[str] | None = None) -> set[str]:
+        copied = copy._existing(copy._leaves(copy.partitions() if values is None else values))
+        return set(copied) - set(self._existing(copied))
+
+    def _with_stranded(self, rows: DataFrame, values: Iterable[str] | None = None) -> DataFrame:
+        for copy in self._unfinished_copies():
+            rows = rows.union(copy._scan(self._missing_leaves(copy, values)))
+        return rows
 
     def _copy_at(self, folder: Folder) -> FileTable:
         return replace(self, path=folder.uri, catalog_name=None)

@@ -127,9 +127,9 @@ class VersionedTable:
         return version
 
     def publish(self, version: Version) -> None:
-        """Make a prepared state the current one. The catalog follows only to states that are stored whole."""
+        """Make a prepared state the current one, in the catalog too."""
         self._made[version].insert(0, NewFolder(self.spark, f"{self._markers}/{version.name}"))
-        if self.catalog_name and not version.base:
+        if self.catalog_name:
             move_table(self.spark, self.catalog_name, self.location(version))
         recent = sorted(self._made)[-1 - _GRACE_VERSIONS :]
         for outdated in _unneeded(self._made, [*recent, self.version_before(version.last_load)]):

@@ -4,14 +4,13 @@ import pytest
 
 from feedmirror import schemas
 from feedmirror.plans.apply import apply_load
-from feedmirror.plans.backfill import replay_staged_days
 from feedmirror.plans.erasure import erase_deleted_persons
-from feedmirror.plans.setup import create_store
+from feedmirror.plans.setup import create_store, import_tables
 from feedmirror.queries import changes, changes_sql, streams, streams_sql
 from feedmirror.sources import keyed
 from feedmirror.sources.versioned import BEFORE_ANY_LOAD
 from tests.duck import assert_matches_sql
-from tests.rows import YESTERDAY, final_plan, payment, person, table, values
+from tests.rows import TODAY, YESTERDAY, final_plan, payment, person, table, values
 
 
 @pytest.fixture(autouse=True)
@@ -48,19 +47,25 @@ def test_a_load_affects_the_persons_who_share_its_numbers_or_documents(spark, st
         assert "hashpartitioning" not in final_plan(split.unaffected)
 
 
-def test_erasure_reaches_into_a_patch_and_the_catalog_catches_up_when_a_backfill_ends(spark, tmp_path):
+def test_erasure_reaches_into_a_patch(spark, store, tmp_path):
     contents = {
         "payment_mirror": table(spark, schemas.PAYMENT_MIRROR, [payment("gone"), payment("kept"), payment("idle")]),
         "person_mirror": table(spark, schemas.PERSON_MIRROR, [person("1", "gone", deleted_flag="Y")]),
     }
-    store = create_store(spark, "patched", str(tmp_path / "a"), str(tmp_path / "b"), contents)
+    import_tables(store, contents)
     staged = table(spark, schemas.PAYMENT_STAGING, [payment("gone", po=0), payment("kept", po=0)])
     apply_load(store.payments, staged, YESTERDAY, YESTERDAY.load_date, may_patch=True)
     assert store.payments.mirror.current_version().base
 
     erase_deleted_persons(store, str(tmp_path / "journal"))
     assert values(store.payments.mirror.all_states().read(), "hash_dc", "po") == [("idle", 1), ("kept", 0), ("kept", 1)]
-    assert values(spark.table("patched.payment_mirror"), "hash_dc", "po") == [("idle", 1), ("kept", 1)]
 
-    replay_staged_days(store.payments, table(spark, schemas.PAYMENT_STAGING, [payment("new")]))
-    assert values(spark.table("patched.payment_mirror"), "hash_dc", "po") == [("idle", 1), ("kept", 0), ("new", 1)]
+
+def test_sql_sees_every_day_of_a_backfill(spark, tmp_path):
+    contents = {"payment_mirror": table(spark, schemas.PAYMENT_MIRROR, [payment("idle")])}
+    payments = create_store(spark, "backfilled", str(tmp_path / "a"), str(tmp_path / "b"), contents).payments
+    for n_rows, run in enumerate([YESTERDAY, TODAY], start=2):
+        staged = table(spark, schemas.PAYMENT_STAGING, [payment(run.job_id)])
+        apply_load(payments, staged, run, run.load_date, may_patch=True)
+        by_sql = values(spark.table("backfilled.payment_mirror"))
+        assert by_sql == values(payments.mirror.read()) and len(by_sql) == n_rows

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.orc
 import pytest
 
 from feedmirror import schemas
@@ -49,16 +50,20 @@ def test_a_failed_write_leaves_the_old_day_readable(spark, staging):
     assert values(staging.read(), "hash_dc", "vd") == [("a", ""), ("b", None)]
 
 
-def test_a_rewrite_that_dies_in_the_middle_of_its_swap_is_recovered(staging, tmp_path, monkeypatch):
+def test_a_rewrite_that_dies_in_the_middle_of_its_swap_loses_no_day(spark, staging, tmp_path, monkeypatch):
     def die_with_a_day_missing(*arguments):
         Path(staging.path, "date=day 1").rename(tmp_path / "out of sight")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FileTable, "replace_partitions", die_with_a_day_missing)
+        patch.setattr(FileTable, "_swap_in", die_with_a_day_missing)
         staging.rewrite(lambda rows: rows.distinct())
-    staging.recover()
+    assert staging.partitions() == ["day 1", "day:2"]
     assert values(staging.read(), "hash_dc") == [("a",), ("b",)]
+    assert [values(staging.read_partitions(day), "hash_dc") for day in staging.partitions()] == [[("a",)], [("b",)]]
+
+    staging.append(table(spark, schemas.PAYMENT_STAGING, [payment("c", date="day 1")]))
+    assert values(staging.read_partitions("day 1"), "hash_dc") == [("a",), ("c",)]
 
 
 def test_a_mirror_shows_only_whole_published_states(spark, store):
@@ -117,6 +122,21 @@ def test_a_bucketed_mirror_merges_like_a_plain_one_without_being_shuffled(spark,
         assert (split.affected.count(), split.unaffected) == (45, None)
 
 
+def test_a_small_load_opens_only_the_buckets_that_it_hits(spark, tmp_path):
+    mirror = KeyedTable(spark, str(tmp_path), schemas.PAYMENT_MIRROR, key=PAYMENTS.key, buckets=8)
+    mirror.replace(table(spark, schemas.PAYMENT_MIRROR, [payment(f"doc {n}") for n in range(100)]))
+    buckets = list(Path(mirror.location(mirror.current_version())).glob("*.orc"))
+    others = [file for file in buckets if "doc 7" not in pyarrow.orc.read_table(file)["hash_dc"].to_pylist()]
+    assert len(others) == 7
+    for file in others:
+        file.write_text("damaged on purpose, so that opening it fails")
+
+    log = table(spark, schemas.PAYMENT_DELTA, [payment("doc 7", po=9, insert_date=TODAY.stamp)])
+    with mirror.split_before("day 1", log, may_patch=True) as split:
+        assert values(split.affected, "hash_dc", "po") == [("doc 7", 1)]
+        mirror.replace(PAYMENTS.merge(split.affected, log), "day 1", split)
+
+
 @pytest.mark.parametrize(("limit", "n_affected"), [("800b", 2), ("16", 40), ("1MB", 40), ("-1", 40)])
 def test_key_hashes_are_broadcast_only_if_they_fit_and_the_mirror_does_not(spark, store, configure, limit, n_affected):
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
