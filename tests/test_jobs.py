@@ -9,8 +9,10 @@ import pytest
 from feedmirror import schemas
 from feedmirror.plans import backfill
 from feedmirror.plans.apply import EmptySnapshot, apply_load, capture_changes, rebuild_mirror
+from feedmirror.plans.archive import archive_files, type_records
 from feedmirror.plans.daily import load_day
 from feedmirror.plans.erasure import erase_deleted_persons
+from feedmirror.plans.rotation import new_hashes, rotate_payments
 from feedmirror.plans.setup import import_tables
 from feedmirror.sources.drop_folder import land_files
 from feedmirror.sources.store import Store
@@ -123,3 +125,48 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_in_any_version(spark,
     left = {document for file in files for document in pyarrow.orc.read_table(file)["hash_dc"].to_pylist()}
     assert left == {"shared", "unknown"}
     assert sorted(Path(store.payments.delta.path, "date=day 3").iterdir()) == clean_day
+
+
+def test_a_backfill_from_files_resumes_after_its_last_finished_day(feed, store, monkeypatch):
+    first = drop_file(feed.folder, "SZN_1_210215_1.xml", record_xml("DOC-1"))
+    drop_file(feed.folder, "SZN_1_210216_1.xml", record_xml("DOC-1", po=8))
+    days, apply_day = (YESTERDAY.load_date, TODAY.load_date), backfill.apply_staged_day
+
+    def apply_one_day(*arguments, **options):
+        apply_day(*arguments, **options)
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(backfill, "apply_staged_day", apply_one_day)
+        backfill.load_days(feed, [store.payments], *days)
+    first.write_text("damaged on purpose: a finished day must not be read again")
+    assert backfill.load_days(feed, [store.payments], *days) == {}
+    assert values(store.payments.delta.read(), "date", "dws_act") == [(days[0], "I"), (days[1], "U")]
+
+
+def test_the_archive_lists_its_malformed_files(spark, tmp_path):
+    files = [("whole.xml", b"<r><cl><vd>A</vd></cl></r>"), ("cut.xml", b"<r><cl/>"), ("empty.xml", b""), ("a.txt", b"")]
+    records = FileTable(spark, str(tmp_path / "records"), schemas.TEXT_RECORDS)
+    malformed = FileTable(spark, str(tmp_path / "malformed"), schemas.QUARANTINED_FILES)
+    archive_files(table(spark, "file_name string, content binary", files), records, malformed)
+    assert values(records.read(), "file_name", "vd") == [("whole.xml", "A")]
+    assert values(malformed.read()) == [("cut.xml", "malformed_file"), ("empty.xml", "malformed_file")]
+
+
+def test_invalid_records_are_quarantined_as_sent_with_their_failing_fields(spark, tmp_path):
+    sound = {"record_no": 1, "po": " 7", "dc": "", "sm": "1e2", "pm": "2"}
+    raw = table(spark, schemas.FEED_RECORDS, [sound, sound | {"record_no": 2, "dc": None, "sm": "1,5"}])
+    valid = FileTable(spark, str(tmp_path / "valid"), schemas.TYPED_RECORDS)
+    quarantine = FileTable(spark, str(tmp_path / "quarantine"), schemas.QUARANTINED_RECORDS)
+    type_records(raw, valid, quarantine)
+    assert values(valid.read(), "record_no", "po", "sm") == [(1, 7, 100.0)]
+    assert values(quarantine.read(), "record_no", "po", "sm", "failing_fields") == [(2, " 7", "1,5", ["dc", "sm"])]
+
+
+def test_a_rotation_quarantines_the_payments_of_unknown_documents_unchanged(spark, feed, store):
+    payments = table(spark, schemas.PAYMENT_MIRROR, [payment("known"), payment("unknown")])
+    hashes = new_hashes([table(spark, schemas.PERSON_MIRROR, [person("number", "known")])], feed.salt)
+    quarantine = store.payments.side_table("quarantine", schemas.PAYMENT_MIRROR)
+    rotate_payments(payments, hashes, store.payments.mirror, quarantine)
+    assert values(quarantine.read()) == values(payments.where("hash_dc = 'unknown'"))
+    assert [len(row.hash_dc) for row in store.payments.mirror.read().collect()] == [128]
