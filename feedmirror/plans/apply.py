@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.operators.changes import Changes
+from feedmirror.operators.changes import Changes, Entity
 from feedmirror.runs import Run, stamp_run
 from feedmirror.session import cached, in_parallel
 from feedmirror.sources.store import Branch
@@ -24,7 +24,7 @@ class EmptySnapshot(Exception):
 
 def capture_changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run) -> None:
     """Append a run's delta and duplicates, from one join with the mirror. The rows of all other runs stay."""
-    with _changes(branch, staged, mirror, run) as changes:
+    with captured(branch.entity, staged, mirror, run) as changes:
         _append_once(branch.delta, changes.delta, run)
         _append_once(branch.duplicates, changes.duplicates, run)
 
@@ -37,7 +37,7 @@ def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str, may_pat
     """
     with (
         branch.mirror.split_before(load, staged, may_patch) as split,
-        _changes(branch, staged, split.affected, run) as changes,
+        captured(branch.entity, staged, split.affected, run) as changes,
     ):
         branch.delta.replace_partition(changes.delta, load)
         merged = branch.entity.merge(split.affected, branch.delta.read_partitions(load))
@@ -75,10 +75,11 @@ def _append_once(log: FileTable, rows: DataFrame, run: Run) -> None:
 
 
 @contextmanager
-def _changes(branch: Branch, staged: DataFrame, mirror: DataFrame, run: Run) -> Iterator[Changes]:
-    if branch.entity.full_snapshots and staged.isEmpty():
-        raise EmptySnapshot(f"no {branch.entity.name} rows are staged for {run.load_date}")
-    changes = branch.entity.capture(staged, mirror, run)
+def captured(entity: Entity, staged: DataFrame, mirror: DataFrame, run: Run) -> Iterator[Changes]:
+    """A load's changes, with the steps that delta and duplicates share computed only once."""
+    if entity.full_snapshots and staged.isEmpty():
+        raise EmptySnapshot(f"no {entity.name} rows are staged for {run.load_date}")
+    changes = entity.capture(staged, mirror, run)
     with ExitStack() as caches:
         for step in changes.shared_steps:
             caches.enter_context(cached(step))

@@ -35,6 +35,8 @@ def purge_tombstones(mirror: VersionedTable, stamped_before: str) -> None:
 def correct_stamps(branch: Branch, runs: DataFrame) -> None:
     """Date the rows of a wrong clock back to the start of their run, so that loads can update them again."""
     branch.mirror.replace(_without_rivals(branch.entity, restamp_misdated(branch.mirror.read(), runs)))
+    if branch.sightings and branch.sightings.versions():
+        branch.sightings.replace(restamp_misdated(branch.sightings.read(), runs))
 
 
 def compact_delta(branch: Branch) -> None:

@@ -17,6 +17,7 @@ from feedmirror.queries.defaults import CAPTURE_RUN, MIDDLE_OF_FILES, MIDDLE_OF_
 from feedmirror.schemas import QUARANTINED_FILES
 from feedmirror.session import work_folder
 from feedmirror.sources.datasets import read_table
+from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.store import BY_BATCH, Branch
 from feedmirror.streaming import matches, mirrors, monitors
 from feedmirror.streaming.batches import batch_table
@@ -42,7 +43,8 @@ def stream_feed_load_payments(spark: SparkSession, data_dir: str, salt: str = SA
 
 def stream_feed_load_persons(spark: SparkSession, data_dir: str, salt: str = SALT) -> DataFrame:
     """Keep the person tables current straight from arriving XML files, and return the final mirror."""
-    persons = scratch.store_holding(spark, data_dir, "person_mirror", partition_by=BY_BATCH).persons
+    layout = {"partition_by": BY_BATCH, "buckets": scratch.mirror_buckets(spark, data_dir, "person_mirror")}
+    persons = scratch.store_holding(spark, data_dir, "person_mirror", **layout).persons
     job = _feed_stream([persons], salt).load
     replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(MIDDLE_OF_FILES), job)
     return persons.mirror.read()
@@ -71,13 +73,14 @@ def stream_office_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = payments.side_table("office_totals", mirrors.OFFICE_TOTALS)
     job = partial(mirrors.follow_office_totals, mirror=payments.mirror, totals=totals)
     replay_with_restart(spark, data_dir, ["payment_delta"], _loaded_since(MIDDLE_OF_LOG), job)
-    return totals.read()
+    return mirrors.office_totals(totals)
 
 
 def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each new or changed payment once as staged rows stream in."""
     alerts = batch_table(spark, work_folder(spark, "alerts"), matches.ALERTS)
-    job = partial(matches.alert_on_changes, mirror=read_table(spark, data_dir, "payment_mirror"), alerts=alerts)
+    mirror, state_folder = scratch.payment_branch(spark, data_dir).mirror, work_folder(spark, "alert-state")
+    job = partial(matches.alert_on_changes, mirror=mirror, alerts=alerts, state_folder=state_folder)
     replay_with_restart(spark, data_dir, ["payment_staging"], _loaded_since(CAPTURE_RUN.load_date), job)
     return alerts.read().drop("batch")
 
@@ -93,7 +96,7 @@ def stream_payment_person_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's records, and their gaps, per sender and hour of arrival."""
-    windows = scratch.versioned_table(spark, "arrival-windows", monitors.ARRIVAL_WINDOWS)
+    windows = KeyedTable(spark, work_folder(spark, "arrivals"), monitors.ARRIVAL_WINDOWS, key=monitors.ARRIVAL_KEY)
     job = partial(monitors.count_arrivals, windows=windows)
     replay_with_restart(spark, data_dir, ["feed_records"], _arrived_since(MIDDLE_OF_LOG), job)
     return windows.read()
@@ -101,7 +104,7 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sender's arriving files into deliveries, to tell when a batch is complete."""
-    deliveries = scratch.versioned_table(spark, "deliveries", monitors.DELIVERIES)
+    deliveries = KeyedTable(spark, work_folder(spark, "deliveries"), monitors.DELIVERIES, key=monitors.DELIVERY_KEY)
     job = partial(monitors.track_deliveries, deliveries=deliveries)
     replay_with_restart(spark, data_dir, ["feed_files"], _arrived_since(MIDDLE_OF_FILES), job)
     return deliveries.read()

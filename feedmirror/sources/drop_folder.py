@@ -1,23 +1,22 @@
 """The folder into which senders drop their files."""
 
+import json
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmirror.functions import file_names
 from feedmirror.runs import days_before
-from feedmirror.sources.filesystem import Folder, count_listed_files
+from feedmirror.sources.filesystem import Folder, count_listed_files, listed_files
 
 # By default a file stream ignores files that are a week older than the newest one.
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_BYTES_PER_TASK = 128 << 20
 
 # Characters that a Hadoop file name cannot hold, and the escape sign itself.
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A"}
@@ -27,16 +26,14 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """One row of `file_name`, `arrived_at`, `n_bytes` and `content` per file whose name matches the glob pattern.
 
     Spark lists files of zero bytes but never scans them. They are added from the listing, with a null
-    `arrived_at`, because an empty delivery has to fail its batch. The largest files all come in the first
-    partition, so costly work on them should be rebalanced.
+    `arrived_at`, because an empty delivery has to fail its batch.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    cores, files = spark.sparkContext.defaultParallelism, _describe(scan)
-    n_scanned, n_bytes = scan.coalesce(cores).selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    if n_scanned < count_listed_files(scan):
-        files = files.unionByName(_empty_files(scan), allowMissingColumns=True)
-    # Spark would start a task for every thirty files, however small they are.
-    return files.coalesce(max(cores, n_bytes // _BYTES_PER_TASK))
+    files = _describe(scan)
+    if scan.coalesce(spark.sparkContext.defaultParallelism).count() == count_listed_files(scan):
+        return files
+    empty = listed_files(scan).select(_name_in_uri(F.col("uri"))).join(files, "file_name", "left_anti")
+    return files.unionByName(empty.withColumns({"n_bytes": F.lit(0), "content": F.lit(b"")}), allowMissingColumns=True)
 
 
 def select_files(
@@ -50,7 +47,7 @@ def select_files(
 def stream_files(
     spark: SparkSession, folder: str, pattern: str = "*.xml", max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The folder's files as a stream, however old, except for those of zero bytes.
+    """The folder's files as a stream, however old. Those of zero bytes show only in `files_of_batch`.
 
     Senders must give a file its final name only when it is whole.
     """
@@ -61,6 +58,16 @@ def stream_files(
     return _describe(reader.load(folder))
 
 
+def files_of_batch(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
+    """The `file_name` of all files, even empty ones, that a stream's one file source has logged for a batch."""
+    logs = Folder(spark, checkpoint)
+    offset = logs.read_file(f"offsets/{batch}").splitlines()[2]
+    number = json.loads(offset)["logOffset"] if offset != b"-" else None
+    entries = [log.uri for name in (number, f"{number}.compact") if (log := logs.child(f"sources/0/{name}")).exists()]
+    listed = spark.read.schema("path string, batchId long").json(entries)
+    return listed.where(F.col("batchId") == number).select(_name_in_uri(F.col("path")))
+
+
 def land_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to `<folder>/<file_name>`, from the executors.
 
@@ -99,13 +106,11 @@ def _describe(scan: DataFrame) -> DataFrame:
     return described.toDF("file_name", "arrived_at", "n_bytes", "content")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    listed = scan.sparkSession.createDataFrame(pa.table({"path": [unquote(uri) for uri in scan.inputFiles()]}))
-    named = listed.select(_name_of("path").alias("file_name"), F.lit(0).alias("n_bytes"), F.lit(b"").alias("content"))
-    return named.join(_describe(scan), "file_name", "left_anti")
+def _name_in_uri(uri: Column) -> Column:
+    return _name_of(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).alias("file_name")
 
 
-def _name_of(path: str) -> Column:
+def _name_of(path: Column | str) -> Column:
     name = F.substring_index(path, "/", -1)
     for character, escape in reversed(_ESCAPES.items()):
         name = F.replace(name, F.lit(escape), F.lit(character))

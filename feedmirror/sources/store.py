@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from feedmirror import schemas
 from feedmirror.operators.changes import PAYMENTS, Entity, KeyedEntity
 from feedmirror.operators.persons import PERSONS
 from feedmirror.sources.catalog import qualified_name
+from feedmirror.sources.filesystem import Folder
 from feedmirror.sources.keyed import KeyedTable, PersonTable
 from feedmirror.sources.tables import AVRO, ORC, FileTable
 from feedmirror.sources.versioned import VersionedTable
@@ -21,6 +23,7 @@ BY_BATCH = ("batch", "date")
 
 LAYERS = ("staging", "delta", "duplicates", "mirror")
 
+_LAYOUT_FILE = "_layout.json"
 _PAYMENT_SCHEMAS = (
     schemas.PAYMENT_STAGING,
     schemas.PAYMENT_DELTA,
@@ -35,9 +38,16 @@ _PERSON_SCHEMAS = (
 )
 
 
+class LayoutConflict(ValueError):
+    """The options contradict each other, or the way in which the store was written."""
+
+
 @dataclass(frozen=True)
 class Branch:
-    """One entity's four tables. A load owns one partition of the first three, which a repeat replaces."""
+    """One entity's four tables. A load owns one partition of the first three, which a repeat replaces.
+
+    Streamed persons have a fifth table, the `sightings` that their mirror is derived from.
+    """
 
     root: str
     entity: Entity
@@ -45,6 +55,7 @@ class Branch:
     delta: FileTable
     duplicates: FileTable
     mirror: VersionedTable
+    sightings: KeyedTable | None = None
 
     @classmethod
     def at(
@@ -59,9 +70,11 @@ class Branch:
         database: str | None = None,
         buckets: int | None = None,
     ) -> Branch:
-        """`buckets` is for the large mirror of a `KeyedEntity` whose loads are not full snapshots."""
+        """`buckets` is for large keyed tables whose loads are not full snapshots."""
         if buckets and entity.full_snapshots:
-            raise ValueError("a full snapshot affects every row, so its mirror cannot be bucketed")
+            raise LayoutConflict("a full snapshot affects every row, so its mirror cannot be bucketed")
+        if partition_by == BY_BATCH and entity.full_snapshots:
+            raise LayoutConflict("a batch of a stream is no full snapshot: it would delete every row that it lacks")
 
         def table(layer: str, schema: StructType) -> FileTable | VersionedTable:
             label = f"{entity.name}_{layer}"
@@ -76,7 +89,15 @@ class Branch:
                 return KeyedTable(spark, path, schema, catalog_name, key=entity.key, buckets=buckets)
             return PersonTable(spark, path, schema, catalog_name)
 
-        return cls(root, entity, *map(table, LAYERS, layer_schemas))
+        branch = cls(root, entity, *map(table, LAYERS, layer_schemas))
+        if isinstance(entity, KeyedEntity) or partition_by != BY_BATCH:
+            return branch
+        path, schema = f"{root}/{entity.name}_sightings", branch.mirror.schema
+        return replace(branch, sightings=KeyedTable(spark, path, schema, key=("hash_dc",), buckets=buckets))
+
+    @property
+    def is_streamed(self) -> bool:
+        return self.delta.partition_by == BY_BATCH
 
     @property
     def spark(self) -> SparkSession:
@@ -117,12 +138,46 @@ class Store(NamedTuple):
         if longer.startswith(shorter):
             raise ValueError("payments and persons need separate locations")
         payments, persons = (replace(entity, full_snapshots=full_snapshots) for entity in (PAYMENTS, PERSONS))
-        layout = {"partition_by": partition_by, "database": database}
+        layout = {"partition_by": partition_by, "database": database, "buckets": buckets}
         return cls(
-            Branch.at(spark, payment_root, payments, _PAYMENT_SCHEMAS, staging_format=AVRO, buckets=buckets, **layout),
+            Branch.at(spark, payment_root, payments, _PAYMENT_SCHEMAS, staging_format=AVRO, **layout),
             Branch.at(spark, person_root, persons, _PERSON_SCHEMAS, **layout),
         )
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, payment_root: str, person_root: str, database: str | None = None, **wanted
+    ) -> Store:
+        """Open a store as it was laid out. `wanted` options of `at` settle what is still open, or have to agree."""
+        root = Folder(spark, payment_root)
+        layout = json.loads(root.read_file(_LAYOUT_FILE)) if root.child(_LAYOUT_FILE).exists() else {}
+        # Without a record, the folders of the logs still tell how they are partitioned.
+        logs = (Folder(spark, branch.delta.path) for branch in cls.at(spark, payment_root, person_root))
+        first_columns = {name.partition("=")[0] for log in logs for name in log.names()}
+        for columns in (BY_DATE, BY_BATCH):
+            if columns[0] in first_columns or layout.get("partition_by") == list(columns):
+                layout["partition_by"] = columns
+        for name, value in wanted.items():
+            if layout.setdefault(name, value) != value:
+                raise LayoutConflict(f"the store has {name} = {layout[name]}, not {value}")
+        return cls.at(spark, payment_root, person_root, database=database, **layout)
+
+    @property
+    def layout(self) -> dict:
+        """The options of `at` that decide how the tables are written."""
+        return {
+            "full_snapshots": self.payments.entity.full_snapshots,
+            "partition_by": self.payments.delta.partition_by,
+            "buckets": getattr(self.payments.mirror, "buckets", None),
+        }
+
+    def record_layout(self) -> Store:
+        """Fix the layout for every later `open`."""
+        root = Folder(self.spark, self.payments.root)
+        if not root.child(_LAYOUT_FILE).exists():
+            root.write_file(_LAYOUT_FILE, json.dumps(self.layout).encode())
+        return self
+
     @property
     def spark(self) -> SparkSession:
         return self.payments.spark

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmirror.schemas import with_text_columns
+from feedmirror.session import scratch_scope
 from feedmirror.sources.tables import FileTable
-from feedmirror.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,14 @@ class Schedule:
         self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call `handle` with each batch's rows and its id, padded so that ids order as text."""
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda rows, number: handle(rows, f"{number:010d}")).start()
 
+        def handle_and_tidy_up(rows: DataFrame, number: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                handle(rows, f"{number:010d}")
 
-def may_patch(mirror: VersionedTable) -> bool:
-    """A batch only patches a large mirror, unless SQL users expect to see each batch through the catalog."""
-    return mirror.catalog_name is None
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        return writer.foreachBatch(handle_and_tidy_up).start()
 
 
 def batch_table(spark: SparkSession, path: str, schema: StructType) -> FileTable:

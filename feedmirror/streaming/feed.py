@@ -14,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmirror.functions.dates import local_day, local_stamp
 from feedmirror.functions.file_names import LOADED_PREFIXES, is_feed_file
 from feedmirror.functions.pseudonyms import Salt
-from feedmirror.operators.changes import PAYMENTS
 from feedmirror.operators.records import add_lineage, pseudonymize, with_fault
 from feedmirror.plans.apply import apply_load
 from feedmirror.runs import Run
 from feedmirror.session import cached, in_parallel
-from feedmirror.sources.drop_folder import with_checksum
+from feedmirror.sources.drop_folder import files_of_batch, with_checksum
 from feedmirror.sources.store import Branch
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.xml_records import only_records, read_xml_records
-from feedmirror.streaming.batches import Schedule, may_patch
+from feedmirror.streaming.batches import Schedule
+from feedmirror.streaming.persons import apply_sightings
 
 # A null hash is filled from the mirror as the batch finds it, so the hash must not decide between files.
 _PAYMENT_TIES = ("po", "pm", "table_name", "hash_table", "deleted_flag", "hash")
@@ -55,9 +55,12 @@ class FeedStream:
     ) -> StreamingQuery:
         def handle(batch_files: DataFrame, batch: str) -> None:
             arrival = {"date": local_day("arrived_at").cast("string"), "insert_date": local_stamp("arrived_at")}
-            described = with_checksum(batch_files).withColumns(arrival).drop("arrived_at", "n_bytes")
-            with cached(pseudonymize(with_fault(read_xml_records(described, rebalance=True)), self.salt)) as checked:
-                faulty = checked.where("fault IS NOT NULL").groupBy("file_name")
+            described = with_checksum(batch_files).withColumns(arrival).drop("arrived_at")
+            with cached(pseudonymize(with_fault(read_xml_records(described)), self.salt)) as checked:
+                faults = checked.select("file_name", "fault")
+                if "n_bytes" in files.columns:
+                    faults = faults.union(self._empty_files(faults, schedule, batch))
+                faulty = faults.where("fault IS NOT NULL").groupBy("file_name")
                 self.quarantine.replace_partition(faulty.agg(F.min("fault").alias("reason")), batch)
                 sound = only_records(checked).join(self.quarantine.read_partitions(batch), "file_name", "left_anti")
                 staged = add_lineage(sound, F.col("date"), self.system_id)
@@ -66,12 +69,21 @@ class FeedStream:
 
         return schedule.start(files.where(is_feed_file(self.prefixes)), handle)
 
+    def _empty_files(self, scanned: DataFrame, schedule: Schedule, batch: str) -> DataFrame:
+        """A drop folder's files of zero bytes, which Spark lists for a batch but never scans."""
+        listed = files_of_batch(scanned.sparkSession, schedule.checkpoint, int(batch))
+        unscanned = listed.join(scanned.select("file_name").distinct(), "file_name", "left_anti")
+        return unscanned.where(is_feed_file(self.prefixes)).withColumn("fault", F.lit("malformed_file"))
+
 
 def _stage(branch: Branch, staged: DataFrame, batch: str) -> None:
     branch.staging.replace_partition(staged, batch)
 
 
 def _apply(branch: Branch, staged: DataFrame, batch: str) -> None:
-    if branch.entity == PAYMENTS:
-        branch = replace(branch, entity=replace(PAYMENTS, tie_order=_PAYMENT_TIES))
-    apply_load(branch, staged, Run(f"batch-{batch}"), batch, may_patch(branch.mirror))
+    run = Run(f"batch-{batch}")
+    if branch.sightings:
+        apply_sightings(branch, staged, run, batch)
+    else:
+        payments = replace(branch, entity=replace(branch.entity, tie_order=_PAYMENT_TIES))
+        apply_load(payments, staged, run, batch, may_patch=True)

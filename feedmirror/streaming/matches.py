@@ -1,13 +1,13 @@
 """Streams that emit each distinct result once, however late and however often its input comes.
 
 Without a watermark the memory of such a stream grows for ever, and Spark's own deduplication and stream join
-would keep all rows of a hot key in one state partition. So the memory is kept in tables partitioned by batch,
-where repeats are combined before the shuffle and a skewed join can be split.
+would keep all rows of a hot key in one state partition. So the memory is kept in tables, of which a batch
+opens only the buckets or runs that it hits. Repeats are combined before the shuffle, and a skewed join can be split.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmirror.operators.changes import PAYMENTS
 from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.groups import distinct_except
-from feedmirror.operators.joins import narrowed_to
 from feedmirror.runs import USUAL_START_TIME
 from feedmirror.schemas import PAYMENT_DELTA, PAYMENT_KEY, text_schema, with_text_columns
-from feedmirror.session import in_parallel
+from feedmirror.session import in_parallel, materialize
+from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.tables import FileTable
-from feedmirror.streaming.batches import Schedule, batch_table
+from feedmirror.streaming.batches import Schedule
 
 _ALERTED_VALUES = (*PAYMENT_KEY, *PAYMENTS.tracked)
 ALERTS = T.StructType([PAYMENT_DELTA[name] for name in ("dws_act", *_ALERTED_VALUES)])
@@ -29,21 +29,26 @@ _LOGGED_PAYMENTS = T.StructType([PAYMENT_DELTA[name] for name in ("dws_job", *PA
 _LOGGED_KEYS = text_schema(["dws_job", "hash_dc", "nk"])
 KEYED_PAYMENTS = with_text_columns(_LOGGED_PAYMENTS, ["nk"])
 
-_MOST_RUNS_IN_FILTER = 100
+_BY_RUN = ("run", "batch")
 
 
-def alert_on_changes(staged: DataFrame, mirror: DataFrame, alerts: FileTable, schedule: Schedule) -> StreamingQuery:
+def alert_on_changes(
+    staged: DataFrame, mirror: KeyedTable, alerts: FileTable, state_folder: str, schedule: Schedule
+) -> StreamingQuery:
     """Append each payment that is new or changed, compared with a fixed mirror, to the `batch_table` `alerts`."""
+    memory = KeyedTable(alerts.spark, state_folder, ALERTS, key=PAYMENT_KEY, buckets=mirror.buckets)
+    fixed = mirror.current_version()
 
     def handle(rows: DataFrame, batch: str) -> None:
-        alerted, known = (narrowed_to(table, rows, PAYMENT_KEY) for table in (_before(alerts, batch), mirror))
-        # Against a fixed mirror, equal values can only ever get one label, and their latest row is the likeliest to.
-        sightings = rows.unionByName(alerted, allowMissingColumns=True).groupBy(*_ALERTED_VALUES).agg(
-            F.max(F.concat("date", F.lit(f" {USUAL_START_TIME}"))).alias("insert_date"),
-            F.count("dws_act").alias("n_alerts"),
-        )
-        labelled = PAYMENTS.match(sightings.where("n_alerts = 0"), known)
-        alerts.replace_partition(labelled.where("dws_act IS NOT NULL"), batch)
+        with memory.split_before(batch, rows, may_patch=True) as alerted, mirror.split(fixed, rows) as known:
+            # Against a fixed mirror, equal values can only get one label, and their latest row is the likeliest to.
+            sightings = rows.unionByName(alerted.affected, allowMissingColumns=True).groupBy(*_ALERTED_VALUES).agg(
+                F.max(F.concat("date", F.lit(f" {USUAL_START_TIME}"))).alias("insert_date"),
+                F.count("dws_act").alias("n_alerts"),
+            )
+            labelled = PAYMENTS.match(sightings.where("n_alerts = 0"), known.affected)
+            alerts.replace_partition(labelled.where("dws_act IS NOT NULL"), batch)
+            memory.replace(alerted.affected.unionByName(alerts.read_partitions(batch).drop("batch")), batch, alerted)
 
     return schedule.start(staged.select("date", *_ALERTED_VALUES), handle)
 
@@ -53,16 +58,19 @@ def join_logs(
 ) -> StreamingQuery:
     """Append each logged payment, with each person key that its run logged for its document, to `matches`."""
     spark, same_run = matches.spark, ["dws_job", "hash_dc"]
-    payments = batch_table(spark, f"{state_folder}/payments", _LOGGED_PAYMENTS)
-    keys = batch_table(spark, f"{state_folder}/keys", _LOGGED_KEYS)
+    payments = FileTable(spark, f"{state_folder}/payments", with_text_columns(_LOGGED_PAYMENTS, _BY_RUN), _BY_RUN)
+    keys = FileTable(spark, f"{state_folder}/keys", with_text_columns(_LOGGED_KEYS, _BY_RUN), _BY_RUN)
+    # Not every id makes a folder name.
+    run = F.md5("dws_job")
 
     def handle(rows: DataFrame, batch: str) -> None:
-        is_relevant = _of_the_same_runs(rows)
+        runs = [name for (name,) in rows.select("dws_job").distinct().select(run).collect()]
 
         def remember(memory: FileTable, side: DataFrame) -> tuple[DataFrame, DataFrame]:
-            earlier = _before(memory, batch).where(is_relevant)
-            memory.replace_partition(distinct_except(side.select(*earlier.columns), earlier), batch)
-            return earlier, memory.read_partitions(batch).drop("batch")
+            earlier = memory.read_partitions(*runs).where(F.col("batch") < batch).drop(*_BY_RUN)
+            new = materialize(distinct_except(side.select(*earlier.columns), earlier))
+            memory.replace_partitions(memory.gathered(new.withColumns({"run": run, "batch": F.lit(batch)})), [])
+            return earlier, new
 
         sides = [partial(remember, payments, rows.where("is_payment")), partial(remember, keys, rows.where("is_key"))]
         (earlier_payments, new_payments), (earlier_keys, new_keys) = in_parallel(spark, sides)
@@ -75,14 +83,4 @@ def join_logs(
     both = payment_log.selectExpr(*_LOGGED_PAYMENTS.names, "true AS is_payment").unionByName(
         person_log.selectExpr(*_LOGGED_KEYS.names, "true AS is_key"), allowMissingColumns=True
     )
-    return schedule.start(both, handle)
-
-
-def _before(table: FileTable, batch: str) -> DataFrame:
-    return table.read().where(F.col("batch") < batch).drop("batch")
-
-
-def _of_the_same_runs(rows: DataFrame) -> Column:
-    """A filter with which scans skip the files of all other runs. After a very long pause it lets all pass."""
-    runs = [row.dws_job for row in rows.select("dws_job").distinct().take(_MOST_RUNS_IN_FILTER + 1)]
-    return F.col("dws_job").isin(runs) if len(runs) <= _MOST_RUNS_IN_FILTER else F.lit(True)
+    return schedule.start(both.where("dws_job IS NOT NULL"), handle)

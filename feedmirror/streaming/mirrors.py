@@ -12,10 +12,18 @@ from feedmirror.operators.persons import CONTEST, PERSONS, contest_winners, curr
 from feedmirror.schemas import PERSON_MIRROR, text_schema
 from feedmirror.sources.keyed import KeyedTable
 from feedmirror.sources.versioned import VersionedTable
-from feedmirror.streaming.batches import Schedule, may_patch
+from feedmirror.streaming.batches import Schedule
 
+_EXACT_SUM = T.DecimalType(38, 12)
+_EXACT_AMOUNT = T.DecimalType(26, 12)
+
+# `exact_sm` sums the amounts that a decimal can hold, and `outsized_sm` any others.
 OFFICE_TOTALS = text_schema(
-    ["po", "n_payments", "total_sm"], po=T.IntegerType(), n_payments=T.LongType(), total_sm=T.DoubleType()
+    ["po", "n_payments", "exact_sm", "outsized_sm"],
+    po=T.IntegerType(),
+    n_payments=T.LongType(),
+    exact_sm=_EXACT_SUM,
+    outsized_sm=T.DoubleType(),
 )
 _CONTEST_WINNERS = text_schema([*PERSON_MIRROR.names, *CONTEST], by_number=T.BooleanType())
 
@@ -30,20 +38,31 @@ def follow_keyed_log(
 def follow_office_totals(
     log: DataFrame, mirror: VersionedTable, totals: VersionedTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Upsert each batch of payments and publish the live totals per office.
+    """Upsert each batch of payments and publish the live totals per office, to be read with `office_totals`.
 
-    The totals are summed anew from three columns of the mirror. Adding and subtracting changes instead would
-    let rounding errors pile up from batch to batch.
+    A batch adds the new states of the rows that it hits and subtracts their old ones. That is done in decimals, so
+    no rounding error piles up. Only the first batch, and one that hits an absurdly large amount, sums the whole mirror.
     """
 
     def handle(rows: DataFrame, batch: str) -> None:
-        _upsert(PAYMENTS, mirror, rows, batch)
-        offices = live(mirror.read()).groupBy("po")
-        totals.replace(offices.agg(F.count("*").alias("n_payments"), F.sum("sm").alias("total_sm")), batch)
+        with mirror.split_before(batch, rows, may_patch=True) as split:
+            merged = PAYMENTS.merge(split.affected, rows)
+            mirror.replace(merged, batch, split)
+            withdrawn = _shares(split.affected, -1)
+            if totals.version_before(batch).number and withdrawn.where("outsized_sm != 0").isEmpty():
+                parts = totals.read_before(batch).union(_shares(merged)).union(withdrawn)
+            else:
+                parts = _shares(mirror.read())
+            sums = parts.groupBy("po").agg(*(F.sum(name).alias(name) for name in OFFICE_TOTALS.names[1:]))
+            totals.replace(sums.where("n_payments > 0"), batch)
 
     return schedule.start(log, handle)
 
 
+def office_totals(totals: VersionedTable) -> DataFrame:
+    return totals.read().selectExpr("po", "n_payments", "double(exact_sm) + outsized_sm AS total_sm")
+
+
 class StreamedPersonMirror:
     """A stored person mirror that takes log rows in any order.
 
@@ -72,5 +91,13 @@ class StreamedPersonMirror:
 
 
 def _upsert(entity: KeyedEntity, mirror: VersionedTable, rows: DataFrame, batch: str) -> None:
-    with mirror.split_before(batch, rows, may_patch(mirror)) as split:
+    with mirror.split_before(batch, rows, may_patch=True) as split:
         mirror.replace(entity.merge(split.affected, rows), batch, split)
+
+
+def _shares(payments: DataFrame, sign: int = 1) -> DataFrame:
+    """What each live payment adds to the totals of its office."""
+    amount = sign * F.col("sm")
+    exact = amount.try_cast(_EXACT_AMOUNT)
+    shares = F.lit(sign), F.coalesce(exact, F.lit(0)), F.when(exact.isNull(), amount).otherwise(0.0)
+    return live(payments).select("po", *shares).toDF(*OFFICE_TOTALS.names)

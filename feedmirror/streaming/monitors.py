@@ -10,6 +10,7 @@ from feedmirror.functions.dates import local_stamp
 from feedmirror.functions.pseudonyms import personal_number
 from feedmirror.operators.history import merge_intervals
 from feedmirror.schemas import text_schema
+from feedmirror.session import cached
 from feedmirror.sources.drop_folder import with_size
 from feedmirror.sources.versioned import VersionedTable
 from feedmirror.streaming.batches import Schedule
@@ -17,6 +18,10 @@ from feedmirror.streaming.batches import Schedule
 _ARRIVAL_COUNTS = {name: LongType() for name in ("n_records", "n_no_number", "n_no_document")}
 _DELIVERY_TOTALS = {name: LongType() for name in ("n_files", "n_bytes")}
 
+# Kept in a `KeyedTable` under these keys, a long history is rewritten only where a batch touches it.
+ARRIVAL_KEY = ("sender", "window_start")
+DELIVERY_KEY = ("sender",)
+
 ARRIVAL_WINDOWS = text_schema(["sender", "window_start", *_ARRIVAL_COUNTS], **_ARRIVAL_COUNTS)
 DELIVERIES = text_schema(
     ["sender", "first_at", "last_at", *_DELIVERY_TOTALS],
@@ -35,9 +40,10 @@ def count_arrivals(records: DataFrame, windows: VersionedTable, schedule: Schedu
     )
 
     def handle(updated: DataFrame, batch: str) -> None:
-        # Counts only grow, so the greatest is the newest.
-        both = windows.read_before(batch).unionByName(updated).groupBy("sender", "window_start")
-        windows.replace(both.agg(*(F.max(name).alias(name) for name in _ARRIVAL_COUNTS)), batch)
+        with cached(updated), windows.split_before(batch, updated, may_patch=True) as split:
+            # Counts only grow, so the greatest is the newest.
+            both = split.affected.unionByName(updated).groupBy(*ARRIVAL_KEY)
+            windows.replace(both.agg(*(F.max(name).alias(name) for name in _ARRIVAL_COUNTS)), batch, split)
 
     updates = counts.withColumn("window_start", local_stamp("window.start", "UTC")).drop("window")
     return schedule.start(updates, handle, "update")
@@ -59,8 +65,10 @@ def track_deliveries(
             F.count("*").alias("n_files"),
             F.sum("n_bytes").alias("n_bytes"),
         )
-        intervals = deliveries.read_before(batch).unionByName(slots.drop("window"))
-        deliveries.replace(merge_intervals(intervals, ["sender"], gap_minutes * 60, list(_DELIVERY_TOTALS)), batch)
+        with deliveries.split_before(batch, slots, may_patch=True) as split:
+            intervals = split.affected.unionByName(slots.drop("window"))
+            merged = merge_intervals(intervals, DELIVERY_KEY, gap_minutes * 60, list(_DELIVERY_TOTALS))
+            deliveries.replace(merged, batch, split)
 
     named = with_size(files).where(file_names.is_xml() & file_names.token(3).isNotNull())
     return schedule.start(named.select(file_names.sender().alias("sender"), "arrived_at", "n_bytes"), handle)

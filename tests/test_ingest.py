@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 
 from feedmirror import schemas
 from feedmirror.plans.ingest import BatchRejected, stage_day
-from feedmirror.sources.drop_folder import land_files, read_files
+from feedmirror.sources.drop_folder import land_files, read_files, with_size
 from feedmirror.sources.tables import AVRO
 from feedmirror.sources.xml_records import read_xml_records
-from tests.rows import TODAY, drop_file, record_xml, table, values
+from tests.rows import TODAY, drop_file, final_plan, record_xml, table, values
 
 DUE = "SZN_001_210216_1.xml"
 
 
-@pytest.fixture(
-    params=[{}, {"piece_bytes": 0}, {"piece_bytes": 0, "rebalance": True}],
-    ids=["whole", "record by record", "records dealt out"],
-)
+@pytest.fixture(params=["whole", "record by record", "records dealt out"])
 def parse(request, spark):
     def parse_files(files: dict[str, bytes]):
         contents = table(spark, "name string, content binary", list(files.items()))
-        return read_xml_records(contents.repartition(spark.sparkContext.defaultParallelism), **request.param)
+        if request.param == "records dealt out":
+            return read_xml_records(with_size(contents), piece_bytes=0)
+        options = {} if request.param == "whole" else {"piece_bytes": 0}
+        return read_xml_records(contents.repartition(spark.sparkContext.defaultParallelism), **options)
 
     return parse_files
 
@@ -61,6 +61,13 @@ def test_files_are_parsed_strictly_and_their_text_is_kept_as_sent(parse):
     ]
 
 
+def test_any_declared_encoding_is_honoured(parse):
+    encodings = ["GB18030", "Shift_JIS", "UTF-32", "UTF-32-BE", "iso-2022-jp", "koi8-r", "utf8"]
+    document = '<?xml version="1.0" encoding="{}"?><r><cl><vd>Ж</vd></cl><cl><vd>я</vd></cl></r>'
+    parsed = parse({encoding: document.format(encoding).encode(encoding) for encoding in encodings})
+    assert values(parsed, "name", "vd") == [(encoding, text) for encoding in encodings for text in "Жя"]
+
+
 def test_each_part_of_a_name_comes_from_the_first_name_element_that_has_it(parse):
     content = b"<r><cl><nm><f>first</f></nm><nm><f>second</f><i/></nm><o>outside</o></cl></r>"
     assert values(parse({"two names": content}), "nm_f", "nm_i", "nm_o") == [("first", "", None)]
@@ -72,23 +79,30 @@ def test_a_file_with_many_records_keeps_their_order(parse):
 
 
 def test_landed_files_come_back_under_their_names(spark, tmp_path):
-    files = [("a (1)+%20.xml", b"1"), ("empty.xml", b""), ("x/../../y:%2F.xml", b"2"), ("я*[.gz", b"3")]
+    files = [("a (1)+%20.xml", b"1"), ("empty +%20я.xml", b""), ("x/../../y:%2F.xml", b"2"), ("я*[.gz", b"3")]
     land_files(table(spark, "file_name string, content binary", files), str(tmp_path / "drop"))
     assert values(read_files(spark, str(tmp_path / "drop")), "file_name", "content") == files
     assert [path.name for path in tmp_path.iterdir()] == ["drop"]
 
 
-@pytest.mark.parametrize("sizes", [[1000, *[1] * 7] * 50, [50_000, 1]], ids=["many small files", "one large file"])
-def test_records_are_dealt_out_evenly_whatever_the_sizes_of_their_files(spark, tmp_path, sizes):
-    for number, n_records in enumerate(sizes):
-        drop_file(tmp_path, f"{number}.xml", "<cl/>" * n_records)
-    records = read_xml_records(read_files(spark, str(tmp_path)), rebalance=True, piece_bytes=10_000)
+def test_the_records_of_a_large_file_are_dealt_out_evenly(spark, tmp_path):
+    drop_file(tmp_path, "large.xml", "<cl/>" * 50_000)
+    drop_file(tmp_path, "small.xml", "<cl/>")
+    records = read_xml_records(read_files(spark, str(tmp_path)), piece_bytes=10_000)
     loads = [load for _, load in records.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(loads) == sum(sizes)
-    assert len(loads) == spark.sparkContext.defaultParallelism
+    assert sum(loads) == 50_001
+    assert len(loads) == spark.sparkContext.defaultParallelism + 1
     assert max(loads) < sum(loads) / len(loads) + 15_000
 
 
+def test_small_files_are_parsed_where_they_are_scanned(spark, tmp_path):
+    for number in range(100):
+        drop_file(tmp_path, f"{number}.xml", "<cl/>" * number)
+    records = read_xml_records(read_files(spark, str(tmp_path)))
+    assert "Exchange" not in final_plan(records)
+    assert records.where("record_no IS NOT NULL").count() == sum(range(100))
+
+
 def test_a_record_is_split_into_a_pseudonymous_payment_and_a_person(spark, feed, store):
     path = drop_file(feed.folder, DUE, record_xml(" DOC-2 ", gn="None", po=" 8 ", nm="<f>Тестов</f>"))
     for ignored in ("PFR_001_210216_1.xml", "SZN_001_210215_1.xml", "SZN_001_210216.xml", "SZN_0_1_210216_1.xml"):

@@ -1,8 +1,10 @@
 """Streams under replayed batches and late input."""
 
+import os
 from collections import Counter, namedtuple
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -62,11 +64,15 @@ def test_files_are_loaded_once_and_bad_ones_are_quarantined(spark, feed, tmp_pat
 
     drop_file(feed.folder, "SZN_1_210216_1.xml", record_xml("DOC-1"), record_xml("DOC-1"))
     drop_file(feed.folder, "SZN_1_210216_2.xml", record_xml("DOC-2"), record_xml("DOC-3", pm=""))
+    Path(feed.folder, "SZN_1_210216_no bytes.xml").touch()
     with_every_batch_replayed(job)(stream_files(spark, feed.folder), schedule=schedule).awaitTermination()
     drop_file(feed.folder, "SZN_1_200101_late.xml", record_xml("DOC-1", po=8, ad="2 Example St"))
     job(stream_files(spark, feed.folder), schedule).awaitTermination()
 
-    assert values(quarantine.read(), "file_name", "reason") == [("SZN_1_210216_2.xml", "invalid_record: pm")]
+    assert values(quarantine.read(), "file_name", "reason") == [
+        ("SZN_1_210216_2.xml", "invalid_record: pm"),
+        ("SZN_1_210216_no bytes.xml", "malformed_file"),
+    ]
     assert [stored.read().count() for stored in store.tables().values()] == [3, 2, 2, 1] * 2
     assert values(store.payments.mirror.read(), "po") == [(8,)]
     [(key, address)] = values(store.persons.mirror.read(), "nk", "ad")
@@ -79,10 +85,14 @@ def test_the_streamed_payment_mirror_does_not_depend_on_reading_order(spark, odd
     assert_matches_sql(mirror.drop("dws_job", "hash").toArrow(), odd_dir, streams_sql.STREAMED_PAYMENT_STATES)
 
 
+def newest_first(persons: list[Person]) -> list[Person]:
+    by_value = sorted(set(persons), key=lambda row: [(value is None, value) for value in row])
+    return sorted(by_value, key=lambda row: row.insert_date, reverse=True)
+
+
 def current(persons: list[Person]) -> list[Person]:
     """The newest row of each number, and each row without a number that is the newest of its document."""
-    by_value = sorted(set(persons), key=lambda row: [(value is None, value) for value in row])
-    ranked = sorted(by_value, key=lambda row: row.insert_date, reverse=True)
+    ranked = newest_first(persons)
 
     def is_rival(row: Person, other: Person) -> bool:
         return other.hash_dc == row.hash_dc if row.hash is None else other.hash == row.hash
@@ -90,25 +100,55 @@ def current(persons: list[Person]) -> list[Person]:
     return [row for place, row in enumerate(ranked) if not any(is_rival(row, other) for other in ranked[:place])]
 
 
-def filled_from(mirror: list[Person], sent: Person) -> list[Person]:
-    holders = [row for row in mirror if row.hash_dc == sent.hash_dc] or [sent]
-    return [Person(*(known if value is None else value for value, known in zip(sent, row))) for row in holders]
+def holders_of(sightings: list[Person]) -> list[Person]:
+    """The rows of one document: one per number, each detail being the newest that was sent for it."""
+    rows = []
+    for number in {row.hash for row in sightings} - {None} or {None}:
+        clear = min({row.gn for row in sightings if row.hash == number is not None} - {None}, default=None)
+        own = [row._replace(hash=number, gn=clear) for row in sightings if row.hash in (number, None)]
+        columns = zip(*newest_first(own), *newest_first(sightings))
+        rows.append(Person(*(next((value for value in column if value is not None), None) for column in columns)))
+    return rows
 
 
-def test_the_streamed_person_mirror_is_what_loading_each_batch_by_hand_gives(spark, odd_dir):
+@pytest.mark.parametrize("day", ["2021-05-28", defaults.MIDDLE_OF_FILES])
+def test_the_streamed_person_mirror_follows_from_all_files_wherever_it_restarts(spark, odd_dir, monkeypatch, day):
+    monkeypatch.setattr(streams, "MIDDLE_OF_FILES", day)
     fields, stamp = ", ".join(schemas.PERSON_FIELDS), "timezone('Europe/Moscow', arrived_at)::VARCHAR"
     staged = sql_fragments.staged_records("NULL", "file_name", defaults.SALT, defaults.SYSTEM_ID)
-    mirror = [Person(*row) for row in fetch(odd_dir, f"SELECT insert_date, {fields} FROM person_mirror")]
-    for batch in (">=", "<"):
-        arrived = f"timezone('Europe/Moscow', arrived_at) {batch} '{defaults.MIDDLE_OF_FILES}'"
-        sent = fetch(odd_dir, f"SELECT ({stamp})[:19], {fields} FROM {staged} WHERE {arrived}")
-        assert sent
-        mirror = current(mirror + current([pair for row in sent for pair in filled_from(mirror, Person(*row))]))
+    known = [Person(*row) for row in fetch(odd_dir, f"SELECT insert_date, {fields} FROM person_mirror")]
+    sent = [Person(*row) for row in fetch(odd_dir, f"SELECT ({stamp})[:19], {fields} FROM {staged}")]
+    documents = {row.hash_dc: [other for other in known + sent if other.hash_dc == row.hash_dc] for row in sent}
+    untouched = [row for row in known if row.hash_dc not in documents]
+    mirror = current(untouched + [row for sightings in documents.values() for row in holders_of(sightings)])
     assert Counter(values(streams.stream_feed_load_persons(spark, odd_dir), *Person._fields)) == Counter(mirror)
 
 
-def test_office_totals_follow_moves_and_a_late_row_revives_nothing(spark, store):
+@pytest.mark.parametrize("batch_bytes", [None, 10], ids=["one batch", "a batch per file"])
+def test_a_later_null_erases_nothing_whatever_the_batch_size(spark, feed, tmp_path, batch_bytes):
+    deliveries = [
+        [record_xml("DOC-1"), record_xml("DOC-2"), record_xml("DOC-3", gn=None)],
+        [record_xml("DOC-1", ad=None), record_xml("DOC-2", gn=None, ad="2 Example St"), record_xml("DOC-3", ad=None)],
+    ]
+    for serial, records in enumerate(deliveries):
+        os.utime(drop_file(feed.folder, f"SZN_1_210216_{serial}.xml", *records), (NOON.timestamp() + serial,) * 2)
+    persons = Store.at(spark, str(tmp_path / "a"), str(tmp_path / "b"), partition_by=BY_BATCH, buckets=2).persons
+    quarantine = batch_table(spark, str(tmp_path / "quarantine"), schemas.QUARANTINED_FILES)
+    files, schedule = stream_files(spark, feed.folder, max_bytes_per_batch=batch_bytes), Schedule(str(tmp_path / "c"))
+    FeedStream([persons], quarantine, feed.salt, feed.system_id).load(files, schedule).awaitTermination()
+
+    assert len(persons.delta.partitions()) == (2 if batch_bytes else 1)
+    expected = [("DOC-1", "1", "Example St"), ("DOC-2", "2", "2 Example St"), ("DOC-3", "3", "Example St")]
+    assert values(persons.mirror.read(), "dc", "gn", "ad") == expected
+    assert values(persons.entity.rebuild(persons.delta.read())) == values(persons.mirror.read())
+
+
+@pytest.mark.parametrize("typo", [9e13, 1e300])
+def test_office_totals_follow_moves_and_keep_no_trace_of_a_deleted_amount(spark, store, typo):
     log = [
+        payment("typo", date="first", po=2, sm=typo),
+        payment("small", date="first", po=2, sm=0.001),
+        payment("typo", po=2, sm=typo, dws_act="D", insert_date=TODAY.stamp),
         payment("deleted", date="first", dws_act="D", insert_date=TODAY.stamp),
         payment("moved", date="first", dws_act="I"),
         payment("deleted", dws_act="I"),
@@ -117,7 +157,7 @@ def test_office_totals_follow_moves_and_a_late_row_revives_nothing(spark, store)
     totals = store.payments.side_table("totals", mirrors.OFFICE_TOTALS)
     job = partial(mirrors.follow_office_totals, mirror=store.payments.mirror, totals=totals)
     replay(spark, job, payment_delta=log)
-    assert values(totals.read()) == [(2, 1, 10.0)]
+    assert values(mirrors.office_totals(totals)) == [(2, 2, 10.001)]
 
 
 def test_a_late_row_without_a_number_stays_retired_after_the_number_has_moved_on(spark, tmp_path):
@@ -131,10 +171,11 @@ def test_a_late_row_without_a_number_stays_retired_after_the_number_has_moved_on
     assert values(mirror.read(), "hash_dc") == [("new document",)]
 
 
-def test_no_alert_is_emitted_twice(spark, tmp_path):
+def test_no_alert_is_emitted_twice(spark, store, tmp_path):
     staged = [payment("new", d=None, date="first"), payment("new", d=None), payment(po=2), payment()]
-    alerts = batch_table(spark, str(tmp_path), matches.ALERTS)
-    job = partial(matches.alert_on_changes, mirror=table(spark, schemas.PAYMENT_MIRROR, [payment()]), alerts=alerts)
+    alerts, mirror = batch_table(spark, str(tmp_path / "alerts"), matches.ALERTS), store.payments.mirror
+    mirror.replace(table(spark, schemas.PAYMENT_MIRROR, [payment()]))
+    job = partial(matches.alert_on_changes, mirror=mirror, alerts=alerts, state_folder=str(tmp_path / "state"))
     replay(spark, job, payment_staging=staged)
     assert values(alerts.read(), "hash_dc", "dws_act") == [("doc", "U"), ("new", "I")]
 
