@@ -8,7 +8,7 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -16,11 +16,12 @@ from pyspark.sql import SparkSession
 
 from feedmirror.functions.file_names import LOADED_PREFIXES
 from feedmirror.functions.pseudonyms import Salt
+from feedmirror.operators.persons import PERSONS
 from feedmirror.plans import maintenance
 from feedmirror.plans.apply import EmptySnapshot, rebuild_mirror
 from feedmirror.plans.backfill import load_days
 from feedmirror.plans.daily import load_day
-from feedmirror.plans.erasure import erase_deleted_persons
+from feedmirror.plans.erasure import ErasureIncomplete, erase_deleted_persons
 from feedmirror.plans.ingest import BatchRejected, Feed
 from feedmirror.plans.person_database import PersonDatabase
 from feedmirror.plans.rotation import repair_staged_pseudonyms, rotate_store
@@ -34,7 +35,7 @@ from feedmirror.session import build_session
 from feedmirror.sources.database import Database
 from feedmirror.sources.datasets import CATALOG_PREFIX, DROP_FOLDER_PREFIX, STORE_TABLES, read_table
 from feedmirror.sources.drop_folder import stream_files
-from feedmirror.sources.store import BY_BATCH, BY_DATE, Store
+from feedmirror.sources.store import BY_BATCH, BY_DATE, LayoutConflict, Store
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.versioned import LoadOutOfOrder
 from feedmirror.streaming.batches import Schedule, batch_table
@@ -59,6 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (BatchRejected, EmptySnapshot, LoadOutOfOrder) as refusal:
         print(f"not loaded: {refusal}", file=sys.stderr)
         return 1
+    except (LayoutConflict, ErasureIncomplete) as failure:
+        print(f"failed: {failure}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -67,24 +71,25 @@ def _create_store(spark: SparkSession, options: argparse.Namespace) -> None:
     if not options.database:
         raise SystemExit("create-store needs --database")
     contents = options.import_from and {name: read_table(spark, options.import_from, name) for name in STORE_TABLES}
-    create_store(spark, options.database, options.payments, options.persons, contents, **_layout(options))
+    layout = _store(spark, options).record_layout().layout
+    create_store(spark, options.database, options.payments, options.persons, contents, **layout)
     declare_file_table(_run_log(spark, options))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files dated the day before the load date."""
-    run = Run.catching_up(options.load_date) if options.load_date else Run.starting_now()
-    run = replace(run, job_id=options.job_id or run.job_id, stamp=options.stamp or run.stamp)
-    feed = _feed(spark, options)
+    run, feed = _run(options), _feed(spark, options)
+    store = _store(spark, options, BY_DATE).record_layout()
     record_starts(_run_log(spark, options), [run], datetime.now(UTC))
-    load_day(feed, _store(spark, options), run)
+    load_day(feed, store, run)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a range of dates in order, and list the days that had to be skipped."""
     feed, runs = _feed(spark, options), [Run.catching_up(day) for day in date_range(options.first, options.last)]
+    store = _store(spark, options, BY_DATE).record_layout()
     record_starts(_run_log(spark, options), runs, datetime.now(UTC))
-    for day, reason in load_days(feed, _store(spark, options), options.first, options.last).items():
+    for day, reason in load_days(feed, store, options.first, options.last).items():
         print(f"skipped {day}: {reason}")
 
 
@@ -92,7 +97,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load files as they arrive, late ones included."""
     feed = _feed(spark, options)
     quarantine = batch_table(spark, f"{options.payments}/quarantined_files", QUARANTINED_FILES)
-    job = FeedStream(_store(spark, options), quarantine, feed.salt, feed.system_id, feed.prefixes)
+    store = _store(spark, options, BY_BATCH).record_layout()
+    job = FeedStream(store, quarantine, feed.salt, feed.system_id, feed.prefixes)
     files = stream_files(spark, feed.folder, max_bytes_per_batch=options.batch_bytes)
     job.load(files, Schedule(options.checkpoint, options.interval)).awaitTermination()
 
@@ -100,15 +106,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish_persons(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy one day of the person tables, and the person mirror, to a relational database."""
     persons = _store(spark, options).persons
-    target = PersonDatabase(Database(spark, _secret(JDBC_URL_VARIABLE), connections=options.connections))
-    if options.create_tables:
-        target.create()
-    target.publish_day(persons, options.load_date or persons.mirror.last_load())
+    load_date = options.load_date or persons.staging.read().selectExpr("max(date)").first()[0]
+    _person_database(spark, options).publish_day(persons, load_date or persons.mirror.last_load())
+
+
+def _capture_persons(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a day of persons that is staged in a relational database to the tables of that database."""
+    _person_database(spark, options).capture_day(_run(options), replace(PERSONS, full_snapshots=options.full_snapshots))
 
 
 def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
     """Undo the newest daily load."""
-    for branch in _store(spark, options):
+    for branch in _store(spark, options, BY_DATE):
         maintenance.roll_back(branch, options.load_date)
 
 
@@ -146,8 +155,9 @@ def _repair_stamps(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rotate_salt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a new store from both mirrors, under a new salt."""
-    new = Store.at(spark, options.new_payments, options.new_persons, **_layout(options))
-    left_behind = rotate_store(_store(spark, options), new, Salt(spark, _secret(NEW_SALT_VARIABLE)))
+    old, salt = _store(spark, options), Salt(spark, _secret(NEW_SALT_VARIABLE))
+    new = Store.open(spark, options.new_payments, options.new_persons, **old.layout).record_layout()
+    left_behind = rotate_store(old, new, salt)
     print(f"{left_behind.read().count()} payments of unknown documents stay in {left_behind.path}")
 
 
@@ -164,28 +174,55 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report, or try out a job on a copy of the tables."""
     query = all_queries()[options.name]
-    wanted = inspect.signature(query).parameters
+    wanted = inspect.signature(query, eval_str=True).parameters
     secrets = {name: _secret(variable) for name, variable in _SECRET_PARAMETERS.items() if name in wanted}
-    result = query(spark, options.data, **dict(pair.split("=", 1) for pair in options.set), **secrets)
+    result = query(spark, options.data, **_arguments(wanted, options.set), **secrets)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _arguments(parameters: Mapping[str, inspect.Parameter], settings: Sequence[str]) -> dict:
+    """Read `--set`. A list of columns is split at commas, and a run is given by `load_date`, `job_id` and `stamp`."""
+    texts, arguments = dict(pair.partition("=")[::2] for pair in settings), {}
+    if "run" in parameters:
+        run = Run.catching_up(_day(texts.pop("load_date"))) if "load_date" in texts else parameters["run"].default
+        arguments["run"] = Run(texts.pop("job_id", run.job_id), run.load_date, _stamp(texts.pop("stamp", run.stamp)))
+    for name, text in texts.items():
+        if name not in parameters.keys() - {"spark", "data_dir", "run", *_SECRET_PARAMETERS}:
+            raise SystemExit(f"this query has no parameter {name} to set")
+        is_list = parameters[name].annotation == Sequence[str]
+        arguments[name] = tuple(filter(None, text.split(","))) if is_list else text
+    return arguments
+
+
 def _secret(variable: str) -> str:
     if not os.environ.get(variable):
         raise SystemExit(f"set the environment variable {variable}")
     return os.environ[variable]
 
 
-def _layout(options: argparse.Namespace) -> dict:
-    partition_by = BY_BATCH if options.streamed or options.job is _stream else BY_DATE
-    return {"full_snapshots": options.full_snapshots, "buckets": options.buckets, "partition_by": partition_by}
+def _store(spark: SparkSession, options: argparse.Namespace, partition_by: tuple[str, ...] | None = None) -> Store:
+    """The store in its own layout, which must agree with the options given and with what the command needs."""
+    if options.streamed and partition_by == BY_DATE:
+        raise LayoutConflict("this command does not work on a streamed store")
+    partition_by = BY_BATCH if options.streamed else partition_by
+    layout = {"full_snapshots": options.full_snapshots, "buckets": options.buckets, "partition_by": partition_by}
+    given = {name: value for name, value in layout.items() if value}
+    return Store.open(spark, options.payments, options.persons, options.database, **given)
+
+
+def _run(options: argparse.Namespace) -> Run:
+    run = Run.catching_up(options.load_date) if options.load_date else Run.starting_now()
+    return replace(run, job_id=options.job_id or run.job_id, stamp=options.stamp or run.stamp)
 
 
-def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
-    return Store.at(spark, options.payments, options.persons, database=options.database, **_layout(options))
+def _person_database(spark: SparkSession, options: argparse.Namespace) -> PersonDatabase:
+    tables = PersonDatabase(Database(spark, _secret(JDBC_URL_VARIABLE), connections=options.connections))
+    if options.create_tables:
+        tables.create()
+    return tables
 
 
 def _run_log(spark: SparkSession, options: argparse.Namespace) -> FileTable:
@@ -210,6 +247,15 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--system-id", required=True, help="name of the source system, stored with each row")
     feed.add_argument("--prefixes", nargs="+", default=LOADED_PREFIXES, help="prefixes of the files to load")
 
+    run = argparse.ArgumentParser(add_help=False)
+    run.add_argument("--load-date", type=_day, help="yyyy-MM-dd; by default today")
+    run.add_argument("--job-id", help="id of the run, stored with each row")
+    run.add_argument("--stamp", type=_stamp, help="yyyy-MM-dd HH:mm:ss")
+
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--create-tables", action="store_true", help="first create any missing table and the view")
+    jdbc.add_argument("--connections", type=int, default=Database.connections, help="how many tasks connect at once")
+
     parser = argparse.ArgumentParser(prog="feedmirror", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
 
@@ -221,10 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     create = command("create-store", _create_store, store)
     create.add_argument("--import-from", help="data set that replaces the tables' content")
 
-    daily = command("daily", _daily, store, feed)
-    daily.add_argument("--load-date", type=_day, help="yyyy-MM-dd; by default today")
-    daily.add_argument("--job-id", help="id of the run, stored with each row")
-    daily.add_argument("--stamp", type=_stamp, help="yyyy-MM-dd HH:mm:ss")
+    command("daily", _daily, store, feed, run)
 
     backfill = command("backfill", _backfill, store, feed)
     backfill.add_argument("--first", type=_day, required=True, help="first load date")
@@ -235,10 +278,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='such as "5 minutes"; by default, load what is there and stop')
     stream.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
 
-    publish = command("publish-persons", _publish_persons, store)
+    publish = command("publish-persons", _publish_persons, store, jdbc)
     publish.add_argument("--load-date", type=_day, help="by default that of the last load")
-    publish.add_argument("--create-tables", action="store_true", help="create the tables and the view first")
-    publish.add_argument("--connections", type=int, default=Database.connections, help="how many tasks write at once")
+
+    capture = command("capture-persons", _capture_persons, run, jdbc)
+    capture.add_argument("--full-snapshots", action="store_true", help="delete the persons that the day lacks")
 
     roll_back = command("roll-back", _roll_back, store)
     roll_back.add_argument("--load-date", type=_day, required=True, help="refused if a later day has been loaded")
@@ -260,7 +304,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     data_sets = f"folder of Parquet tables, {CATALOG_PREFIX}<database> or {DROP_FOLDER_PREFIX}<drop folder>"
     query.add_argument("--data", required=True, help=data_sets)
-    query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=TEXT", help="such as load_date=2021-06-01")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=TEXT", help="as in load_date=2021-06-01 key=a,b")
     query.add_argument("--output", help="new folder for the whole result, as Parquet; by default, print its start")
     return parser
 

@@ -17,6 +17,10 @@ _DOCUMENTS = text_schema(["hash_dc"])
 _TALLY = text_schema(["table_label", "n_before", "n_documents"], n_before=LongType(), n_documents=LongType())
 
 
+class ErasureIncomplete(Exception):
+    """Some stored file still holds a document that was to be erased."""
+
+
 def erasable_documents(person_mirror: DataFrame) -> DataFrame:
     """The documents all of whose persons are deleted. One shared with a live person stays."""
     verdicts = person_mirror.groupBy("hash_dc").agg(F.every(F.col("deleted_flag") == "Y").alias("erasable"))
@@ -28,10 +32,11 @@ def erase_deleted_persons(store: Store, journal: str) -> DataFrame:
 
     Erasing also removes the tombstones that called for it. So the decision is first stored in `journal`, a
     folder on the person side, and a restart with the same folder finishes the same erasure. Returns each
-    table's row counts before and after, and the number of documents removed from it.
+    table's row counts before and after, and the number of documents removed from it. Raises if any file of
+    the tables, wherever it lies in their folders, still holds such a document afterwards.
     """
     spark, tables = store.spark, store.tables()
-    holders = [holder for table in tables.values() for holder in _holders(table)]
+    holders = [holder for table in [*tables.values(), store.persons.sightings] if table for holder in _holders(table)]
     for holder in holders:
         holder.recover()
 
@@ -49,6 +54,9 @@ def erase_deleted_persons(store: Store, journal: str) -> DataFrame:
 
     affected = _affected_partitions(holders, documents)
     in_parallel(spark, [partial(holders[index].rewrite, without_documents, values) for index, values in affected])
+    remaining = reduce(DataFrame.union, (holder.scan_every_file("hash_dc") for holder in holders))
+    if not remaining.distinct().join(documents, "hash_dc").isEmpty():
+        raise ErasureIncomplete("erasable rows remain; was the store opened with the layout that it was written in?")
     for table in tables.values():
         if table.catalog_name:
             spark.catalog.refreshTable(table.catalog_name)

@@ -2,11 +2,12 @@
 
 import pytest
 
-from feedmirror import cli
+from feedmirror import cli, schemas
+from feedmirror.plans.erasure import ErasureIncomplete, erase_deleted_persons
 from feedmirror.plans.person_database import PersonDatabase
 from feedmirror.queries import audits, scratch, streams
-from feedmirror.sources.store import Store
-from tests.rows import drop_file, record_xml, values
+from feedmirror.sources.store import BY_BATCH, Store
+from tests.rows import TODAY, drop_file, person, record_xml, table, values
 
 
 @pytest.fixture(autouse=True)
@@ -109,7 +110,7 @@ def test_persons_are_published_to_a_database_and_again_without_doubling(spark, f
     with scratch.person_database(spark, None) as embedded:
         monkeypatch.setenv(cli.JDBC_URL_VARIABLE, embedded.database.url)
         cli.main(["publish-persons", *locations(store), "--connections=1", "--create-tables"])
-        cli.main(["publish-persons", *locations(store), "--connections=1"])
+        cli.main(["publish-persons", *locations(store), "--connections=1", "--create-tables"])
         published = PersonDatabase(embedded.database)
         for layer in ("staging", "delta", "duplicates", "mirror"):
             assert values(getattr(published, layer).read()) == values(getattr(store.persons, layer).read())
@@ -121,3 +122,60 @@ def test_a_missing_salt_or_a_misspelt_date_stops_a_command_before_it_starts(stor
     monkeypatch.delenv(cli.SALT_VARIABLE)
     with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):
         cli.main(["query", "pseudonym_audit", "--data", "anywhere"])
+
+
+@pytest.fixture
+def streamed(spark, store) -> Store:
+    """A store in which two batches of one day have brought a live and a deleted person."""
+    streamed = Store.at(spark, store.payments.root, store.persons.root, partition_by=BY_BATCH)
+    rows = [person("1", "kept"), person("2", "gone")]
+    for batch, row in enumerate(rows):
+        streamed.persons.staging.replace_partition(table(spark, schemas.PERSON_STAGING, [row]), f"0{batch}")
+        streamed.persons.delta.replace_partition(table(spark, schemas.PERSON_DELTA, [row]), f"0{batch}")
+    for stored in (streamed.persons.mirror, streamed.persons.sightings):
+        stored.replace(table(spark, schemas.PERSON_MIRROR, [rows[0], rows[1] | {"deleted_flag": "Y"}]), "01")
+    return streamed
+
+
+def test_erasure_finds_out_that_a_store_is_streamed(streamed):
+    assert cli.main(["erase", *locations(streamed), "--request=1"]) == 0
+    for layer in ("staging", "delta", "mirror", "sightings"):
+        assert values(getattr(streamed.persons, layer).read(), "dc") == [("kept",)]
+
+
+def test_an_erasure_that_leaves_a_row_fails(store, streamed, tmp_path):
+    with pytest.raises(ErasureIncomplete):
+        erase_deleted_persons(store, str(tmp_path / "journal"))
+
+
+def test_a_streamed_day_is_published_whole_and_only_once(spark, streamed, monkeypatch):
+    with scratch.person_database(spark, None) as embedded:
+        monkeypatch.setenv(cli.JDBC_URL_VARIABLE, embedded.database.url)
+        for option in ("--create-tables", f"--load-date={TODAY.load_date}"):
+            cli.main(["publish-persons", *locations(streamed), "--connections=1", option])
+            assert values(PersonDatabase(embedded.database).staging.read(), "dc") == [("gone",), ("kept",)]
+
+
+def test_a_store_keeps_its_layout_and_refuses_options_that_contradict_it(spark, store, source, tmp_path, capsys):
+    stream = ["stream", *locations(store), *source, f"--checkpoint={tmp_path / 'checkpoint'}"]
+    assert cli.main([*stream, "--full-snapshots"]) == 1
+    assert "no full snapshot" in capsys.readouterr().err
+    assert cli.main([*stream, "--buckets=4"]) == 0
+    layout = Store.open(spark, store.payments.root, store.persons.root).layout
+    assert layout == {"full_snapshots": False, "partition_by": BY_BATCH, "buckets": 4}
+    for command in (["daily", *source], ["roll-back", "--load-date=2021-02-17"], ["status", "--buckets=8"]):
+        assert cli.main([*command, *locations(store)]) == 1
+        assert "the store has" in capsys.readouterr().err
+
+
+def test_a_query_takes_its_run_and_its_column_lists_from_the_command_line(spark, sample_dir, tmp_path):
+    def run(name: str, *settings: str):
+        cli.main(["query", name, f"--data={sample_dir}", f"--output={tmp_path / name}", "--set", *settings])
+        return spark.read.parquet(str(tmp_path / name))
+
+    delta = run("payment_delta_capture", "load_date=2021-05-22", "job_id=by hand")
+    assert set(values(delta, "date", "dws_job", "insert_date")) == {("2021-05-22", "by hand", "2021-05-22 03:00:00")}
+    changes = run("keyed_table_change_capture", "key=user_id,event_type", "tracked=value", "carried=")
+    assert changes.columns == ["user_id", "event_type", "date", "dws_act", "value", "n_rows"]
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        run("payment_gaps", "colour=red")

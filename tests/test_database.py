@@ -3,8 +3,11 @@
 import pytest
 
 from feedmirror import schemas
-from feedmirror.queries import scratch
+from feedmirror.operators.persons import PERSONS
+from feedmirror.queries import changes, scratch
+from feedmirror.queries.defaults import CAPTURE_RUN
 from feedmirror.sources.database import DatabaseTable
+from feedmirror.sources.datasets import read_tables
 from tests.rows import failing, person, table, values
 
 
@@ -59,3 +62,25 @@ def test_a_reload_is_whole_or_nothing_and_keeps_the_tables_definition(spark, dat
     assert values(database.key_link.read(), "hash_dc") == [("old",)]
     database.mirror.reload(mirror("new"))
     assert values(database.key_link.read(), "hash_dc") == [("new",)]
+
+
+def test_a_day_captured_in_the_database_equals_one_captured_from_files(spark, database, odd_dir):
+    staging, mirror = read_tables(spark, odd_dir, "person_staging", "person_mirror")
+    database.staging.append(staging)
+    database.mirror.reload(mirror)
+    for _ in range(2):
+        database.capture_day(CAPTURE_RUN)
+    delta = changes.person_delta_capture(spark, odd_dir)
+    assert values(database.delta.read()) == values(delta) != []
+    assert values(database.duplicates.read().drop("date")) == values(changes.person_duplicates_log(spark, odd_dir))
+    assert values(database.mirror.read()) == values(PERSONS.merge(mirror, delta))
+
+
+def test_creation_can_be_repeated_and_indexes_the_load_date(spark, database):
+    database.staging.append(staged(spark, person("1", "a")))
+    database.create()
+    assert database.staging.read().count() == 1
+    database.create(afresh=True)
+    assert database.staging.read().isEmpty() and database.key_link.read().isEmpty()
+    for dated in (database.staging, database.delta, database.duplicates):
+        database.database.transact(f"DROP INDEX {dated.name}_date")
