@@ -12,7 +12,7 @@ from feedmirror.llm import recipes
 from feedmirror.llm.jaccard_join import JaccardJoin
 from feedmirror.llm.secret_scan import redact
 from feedmirror.llm.topics import topic_of, word_count
-from feedmirror.session import materialize
+from feedmirror.session import scratch_scope, work_folder
 from feedmirror.sources.datasets import read_table
 
 
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return each piece with its place in the training sequences."""
-    return recipes.packed_sequences(docs)
+    """Tokenise every row, and return each piece with its token ids and its place in the training sequences."""
+    return recipes.packed_sequences(docs, with_ids=True)
 
 
 STAGES = [
@@ -57,6 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to shared scratch space and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{work_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
