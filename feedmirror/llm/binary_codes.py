@@ -1,7 +1,7 @@
 """Balanced binary codes for directions, by iterative quantisation (Gong and Lazebnik, 2011).
 
-A code is several 64-bit words, each from a rotation that was learned from another random start. Every 16 bits of it
-are the key of one Hamming table, as in multi-index hashing (Norouzi, Punjani and Fleet, 2012).
+A code is several 64-bit words, each from a rotation that was learned from another random start. Every few bytes of
+it are the key of one Hamming table, as in multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 """
 
 from __future__ import annotations
@@ -10,8 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Distances are measured on the start of a code only, so that little travels with each table entry.
+COMPARED_BYTES = 32
+
 _WORD_BITS = 64
-_MOST_WORDS = 64
+_MOST_WORDS = 256
 _ITERATIONS = 20
 _TRIAL_PAIRS = 4000
 _RADIUS_QUANTILE = 0.9995
@@ -21,30 +24,39 @@ _LONGEST_CENTRE = 0.5
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Codes of near neighbours agree in some table and differ in at most `radius` bits."""
+    """Codes of near neighbours agree in some table and differ in at most `radius` of their compared bits."""
 
     centre: np.ndarray
     projection: np.ndarray
     radius: int
+    key_bytes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, threshold: float, recall: float) -> Quantiser:
-        """Add words until pairs whose cosine is just `threshold` meet in a table with the probability `recall`."""
-        random, directions = np.random.default_rng(0), unit_rows(sample)
+    def fit(cls, sample: np.ndarray, threshold: float, recall: float, key_bytes: int = 2) -> Quantiser:
+        """Add words until pairs whose cosine is just `threshold` meet in a table with the probability `recall`.
+
+        A rotation keeps its own training points away from its cuts, so that is tried on a held-out half of the sample.
+        """
+        random, directions, held_out = np.random.default_rng(0), unit_rows(sample[::2]), unit_rows(sample[1::2])
         centre = directions.mean(axis=0)
         centre *= _LONGEST_CENTRE / max(np.linalg.norm(centre), _LONGEST_CENTRE)
         centred = directions - centre
         axes = np.linalg.svd(centred, full_matrices=len(centred) < _WORD_BITS)[2][:_WORD_BITS].T
-        trials = directions[random.integers(len(directions), size=_TRIAL_PAIRS)]
+        trials = held_out[random.integers(len(held_out), size=_TRIAL_PAIRS)]
         pairs = np.array([trials, _at_cosine(trials, threshold, random)]) - centre
 
         projections, has_met, distance = [], np.zeros(_TRIAL_PAIRS, bool), np.zeros(_TRIAL_PAIRS, np.int64)
         while not projections or has_met.mean() < recall and len(projections) < _MOST_WORDS:
             projections.append(axes @ learn_rotation(centred @ axes, random))
             difference = np.packbits(np.not_equal(*(pairs @ projections[-1] > 0)), axis=1)
-            has_met |= (table_keys(difference) == 0).any(axis=1)
-            distance += np.bitwise_count(difference).sum(axis=1, dtype=np.int64)
-        return cls(centre, np.hstack(projections), int(np.quantile(distance, _RADIUS_QUANTILE)) + 1)
+            has_met |= (table_keys(difference, key_bytes) == 0).any(axis=1)
+            if 8 * len(projections) <= COMPARED_BYTES:
+                distance += np.bitwise_count(difference).sum(axis=1, dtype=np.int64)
+        return cls(centre, np.hstack(projections), int(np.quantile(distance, _RADIUS_QUANTILE)) + 1, key_bytes)
+
+    @property
+    def n_tables(self) -> int:
+        return self.projection.shape[1] // (8 * self.key_bytes)
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """One row of code bytes per vector."""
@@ -60,13 +72,13 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations:
     return rotation
 
 
-def table_keys(codes: np.ndarray) -> np.ndarray:
-    return codes.view(np.uint16)
+def table_keys(codes: np.ndarray, key_bytes: int) -> np.ndarray:
+    return codes.view(f"u{key_bytes}")
 
 
 def hamming_distances(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     distances = np.zeros(len(left), np.int32)
-    for word in np.ascontiguousarray(codes.view(np.uint64).T):
+    for word in np.ascontiguousarray(codes[:, :COMPARED_BYTES].view(np.uint64).T):
         distances += np.bitwise_count(word[left] ^ word[right])
     return distances
 

@@ -7,8 +7,10 @@ in a neighbourhood are then fetched, and compared by their exact cosine in bound
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedmirror.llm import tiles
 from feedmirror.llm.arrays import bounded_slices, hash_columns, merge_roots, ranges, runs
-from feedmirror.llm.binary_codes import Quantiser, hamming_distances, table_keys, unit_rows
+from feedmirror.llm.binary_codes import COMPARED_BYTES, Quantiser, hamming_distances, table_keys, unit_rows
 from feedmirror.llm.tasks import ship_library
 from feedmirror.llm.vectors import is_finite, matrix_of
 from feedmirror.operators.joins import look_up
@@ -29,14 +31,20 @@ _PAIRS_PER_STEP = 1 << 19
 
 
 def link_embeddings(
-    embeddings: DataFrame, threshold: float = 0.93, recall: float = 0.99, sample_size: int = 4096, crowd: int = 512
+    embeddings: DataFrame,
+    threshold: float = 0.93,
+    recall: float = 0.99,
+    sample_size: int = 4096,
+    key_bytes: int = 2,
+    crowd: int = 512,
 ) -> DataFrame:
     """Link the rows of equal `label` whose `embedding`s have a cosine of `threshold` or more.
 
     Returns per row: `vec_id`, `n_links` (rows linked directly), `component_id` (the least id that links lead to) and
     `kept` (whether that is its own). No link is below the threshold. A pair at the threshold is found with about the
     probability `recall`, and closer pairs more surely. Codes are learned from at most `sample_size` distinct vectors,
-    and every vector is indexed. Buckets with more than `crowd` codes are shared out, which changes no result.
+    and every vector is indexed. Buckets with more than `crowd` codes are shared out, which changes no result. With tens
+    of millions of vectors per label, a `key_bytes` of 4 keeps the buckets small, at the price of longer codes.
 
     A null label links with nothing, and neither does a vector that is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths are never linked. Repeated rows are linked to each other, and a null
@@ -53,9 +61,9 @@ def link_embeddings(
     for length, count in vectors.groupBy(F.size("embedding")).count().collect():
         if count > 1:
             alike = vectors.where(F.size("embedding") == length)
-            sample = alike.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample_size).toArrow()
-            search = _Search(Quantiser.fit(matrix_of(sample["embedding"]), threshold, recall), threshold, crowd)
-            links = links.union(search.links(alike, count))
+            fit = partial(Quantiser.fit, threshold=threshold, recall=recall, key_bytes=key_bytes)
+            quantiser = _fit_on_sample(alike, sample_size, fit)
+            links = links.union(_Search(quantiser, threshold, crowd).links(alike, count).select(*links.columns))
 
     classes = look_up(rows, tiles.classes_of(vectors, links), ["label", "embedding"], "left")
     return classes.selectExpr(
@@ -66,6 +74,16 @@ def link_embeddings(
     )
 
 
+def _fit_on_sample(vectors: DataFrame, size: int, fit: Callable[[np.ndarray], Quantiser]) -> Quantiser:
+    """Run `fit` in the task that has drawn the sample, so that only the small result is fetched."""
+
+    def fit_and_pack(rows):
+        return pa.table({"quantiser": [pickle.dumps(fit(matrix_of(rows.sort_by("draw")["embedding"])))]})
+
+    sample = vectors.select("embedding", F.xxhash64("embedding").alias("draw")).orderBy("draw").limit(size)
+    return pickle.loads(sample.groupBy().applyInArrow(fit_and_pack, "quantiser binary").collect()[0].quantiser)
+
+
 @dataclass(frozen=True)
 class _Search:
     quantiser: Quantiser
@@ -77,7 +95,7 @@ class _Search:
         schema = labelled.withColumn("code", F.lit(b"")).schema
         coded = materialize(labelled.mapInArrow(lambda batches: map(self._with_codes, batches), schema))
         members = self._neighbourhoods(coded, count).withColumn("load", F.lit(1 / _VECTORS_PER_CELL))
-        return tiles.link_within_tiles(tiles.assign_tiles(members).join(coded, "node"), self._rerank)
+        return tiles.link_within_tiles(tiles.assign_tiles(tiles.in_company(members)).join(coded, "node"), self._rerank)
 
     def _with_codes(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         codes = self.quantiser.encode(matrix_of(batch["embedding"]))
@@ -85,9 +103,10 @@ class _Search:
 
     def _neighbourhoods(self, coded: DataFrame, count: int) -> DataFrame:
         """Search all tables. A crowded bucket is cut into parts, and each pair of parts is a bucket of its own."""
-        n_tables = self.quantiser.projection.shape[1] // 16
+        n_tables, width = self.quantiser.n_tables, self.quantiser.key_bytes
         tables = coded.withColumn("table", F.explode(F.lit(list(range(n_tables)))))
-        entries = tables.selectExpr("node", "code", "xxhash64(label, table, substr(code, 2 * table + 1, 2)) AS bucket")
+        key, start = F.substring("code", F.col("table") * width + 1, width), F.substring("code", 1, COMPARED_BYTES)
+        entries = tables.select("node", start.alias("code"), F.xxhash64("label", "table", key).alias("bucket"))
         crowds = entries.groupBy("bucket").agg(F.ceil(F.count("*") / self.crowd).alias("n_parts")).where("n_parts > 1")
         parts = look_up(entries, materialize(crowds), ["bucket"], "left").fillna({"n_parts": 1})
         paired = parts.selectExpr(
@@ -108,7 +127,7 @@ class _Search:
 
     def _rerank(self, rows: pa.Table, eligible: np.ndarray) -> tiles.Pairs:
         codes, directions = _codes_of(rows), unit_rows(matrix_of(rows["embedding"]))
-        left, right = np.nonzero(eligible & tiles.share_a_key(table_keys(codes)))
+        left, right = np.nonzero(eligible & tiles.share_a_key(table_keys(codes, self.quantiser.key_bytes)))
         is_near = hamming_distances(codes, left, right) <= self.quantiser.radius
         is_link = is_near & ((directions @ directions.T)[left, right] >= self.threshold)
         return left[is_link], right[is_link]

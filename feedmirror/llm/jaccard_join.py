@@ -1,15 +1,15 @@
 """Link the documents whose word shingles overlap enough, and keep one of each class of linked documents.
 
 Exact copies are collapsed first. Texts that agree in a band of their MinHash signatures are candidates. Within a
-tile (`tiles.py`), candidates are pruned by their posterior probability of reaching the threshold (`minhash.py`), and
-the rest are verified on their whole shingle sets. No link is false, and a pair at the very threshold is missed about
-once in 100,000 times.
+tile (`tiles.py`), candidates are pruned by their posterior probability of reaching the threshold (`minhash.py`). Only
+then are texts sent to the tile, and the surviving pairs verified on their whole shingle sets. No link is false, and a
+pair at the very threshold is missed about once in 100,000 times.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from feedmirror.llm.arrays import hash_columns, run_slices, runs
 from feedmirror.llm.minhash import N_HASHES, Shingles, prune_unlikely
 from feedmirror.llm.tasks import map_text_blocks, on_all_cores
 from feedmirror.llm.texts import first_copies, id_and_text, text_digest, whole_text
-from feedmirror.operators.joins import look_up
+from feedmirror.operators.joins import look_up, narrowed_to
 
 _BLOCK_BYTES = 1 << 20
 _TEXTS_PER_CELL = 512
@@ -49,13 +49,27 @@ class JaccardJoin:
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `class_id` (the least id that links lead to) and `n_links` (rows linked directly)."""
+        texts = self._distinct_texts(documents)
+        links = self._links(tiles.assign_tiles(self._candidates(texts)), texts, documents)
+        classes = tiles.classes_of(texts, links)
         rows = id_and_text(documents).select("doc_id", text_digest())
-        return look_up(rows, self._classify_texts(documents), ["digest"]).select("doc_id", "class_id", "n_links")
+        return look_up(rows, classes, ["digest"]).select("doc_id", "class_id", "n_links")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """The one row of each class that has the least `doc_id`, with all its columns."""
+        """The one row of each class that has the least `doc_id`, with all its columns.
+
+        No links have to be counted for this. So a crowd of near copies is first connected through a few hubs, and its
+        members are then compared only with texts outside it.
+        """
+        texts = self._distinct_texts(documents)
+        candidates, links = self._candidates(texts), []
+        if not candidates.where("size(hubs) > 0").isEmpty():
+            links.append(self._links(tiles.hub_tiles(candidates), texts, documents))
+            candidates = tiles.with_known_components(candidates, links[0])
+        links.append(self._links(tiles.assign_tiles(candidates), texts, documents))
+
         least = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))["digest"].alias("digest")
-        keepers = self._classify_texts(documents).groupBy("component").agg(least)
+        keepers = tiles.classes_of(texts, reduce(DataFrame.union, links)).groupBy("component").agg(least)
         rows = documents.select(text_digest(), F.struct("*").alias("row"))
         distinct = first_copies(rows, "digest", F.asc_nulls_last("row.doc_id"))
         return distinct.join(keepers, "digest", "left_semi").select("row.*")
@@ -67,35 +81,39 @@ class JaccardJoin:
 
         return max((n for n in range(1, N_HASHES + 1) if miss_rate(n) <= self.band_miss_rate), default=1)
 
-    def _classify_texts(self, documents: DataFrame) -> DataFrame:
+    def _distinct_texts(self, documents: DataFrame) -> DataFrame:
         rows = on_all_cores(id_and_text(documents)).select("*", text_digest(), F.octet_length("text").alias("n_bytes"))
         signed = map_text_blocks(rows, self._sign, _SIGNED, _BLOCK_BYTES)
         copies = [F.min("doc_id").alias("first_id"), F.count("*").alias("copies")]
-        texts = tiles.numbered(signed.groupBy("digest", "n_bytes", "signature").agg(*copies))
+        return tiles.numbered(signed.groupBy("digest", "n_bytes", "signature").agg(*copies))
 
+    def _candidates(self, texts: DataFrame) -> DataFrame:
         length = self.band_length
         bands = texts.withColumn("start", F.explode(F.lit(list(range(1, N_HASHES - length + 2, length)))))
         load = F.greatest(F.lit(1 / _TEXTS_PER_CELL), F.least(F.lit(1.0), F.col("n_bytes") / _BYTES_PER_CELL))
         bucket = F.xxhash64("start", F.substring("signature", F.col("start"), length))
-        seats = tiles.assign_tiles(bands.select("node", bucket.alias("bucket"), load.alias("load")))
+        return tiles.in_company(bands.select("node", bucket.alias("bucket"), load.alias("load")))
 
-        contents = first_copies(documents.select(text_digest(), whole_text()), "digest")
-        links = tiles.link_within_tiles(seats.join(texts, "node").join(contents, "digest"), self._find_links)
-        return tiles.classes_of(texts.drop("signature"), links)
+    def _links(self, seats: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
+        pruned = tiles.link_within_tiles(seats.join(texts, "node"), self._likely_pairs)
+        likely = pruned.select(*seats.columns).join(texts, "node")
+        contents = narrowed_to(documents.select(text_digest(), whole_text()), likely, ["digest"])
+        return tiles.link_within_tiles(likely.join(first_copies(contents, "digest"), "digest"), self._verified_pairs)
 
     def _sign(self, block: pa.RecordBatch) -> pa.RecordBatch:
         signatures = Shingles.of(block["text"], self.n_words).signatures()
         return block.drop_columns("text").append_column("signature", pa.array([row.tobytes() for row in signatures]))
 
-    def _find_links(self, rows: pa.Table, eligible: np.ndarray) -> tiles.Pairs:
+    def _likely_pairs(self, rows: pa.Table, eligible: np.ndarray) -> tiles.Pairs:
         signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, N_HASHES)
         length = self.band_length
         banded = signatures[:, : N_HASHES // length * length].astype(np.uint64)
         band_keys = hash_columns(banded[:, place::length] for place in range(length))
         candidates = np.nonzero(eligible & tiles.share_a_key(band_keys))
-        left, right = prune_unlikely(signatures, candidates, self.threshold, self.tolerance)
-        if not len(left):
-            return left, right
+        return prune_unlikely(signatures, candidates, self.threshold, self.tolerance)
+
+    def _verified_pairs(self, rows: pa.Table, eligible: np.ndarray) -> tiles.Pairs:
+        left, right = self._likely_pairs(rows, eligible)
         needed, (a, b) = np.unique([left, right], return_inverse=True)
         sizes, common = _overlaps(Shingles.of(rows["text"].take(needed).combine_chunks(), self.n_words))
         is_link = common[a, b] / (sizes[a] + sizes[b] - common[a, b]) >= self.threshold

@@ -10,52 +10,88 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.llm.arrays import merge_roots
 from feedmirror.operators.graph import connected_components, with_component
-from feedmirror.operators.joins import look_up
+from feedmirror.operators.groups import top_per_key
+from feedmirror.operators.joins import join_nulls_equal, look_up
 from feedmirror.session import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+_CROWD_CELLS = 4
+_HUBS_PER_CELL = 64
+_LINKS = ["node", "cell", "other", "n_links", "root"]
+
 
 def numbered(items: DataFrame) -> DataFrame:
     """Store the items, each with a `node` number of its own. Being stored, the numbers outlive any executor."""
     return materialize(items.withColumn("node", F.monotonically_increasing_id()))
 
 
-def assign_tiles(members: DataFrame) -> DataFrame:
-    """For rows of `node`, `bucket` and the node's `load` (its share of a cell): each `node`, `cell` and `other`."""
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("anchor"))
-    nodes = materialize(
-        look_up(members, buckets.where("size > 1"), ["bucket"])
-        .groupBy("node", "load")
-        .agg(F.max(F.struct("size", "anchor"))["anchor"].alias("anchor"), F.collect_list("bucket").alias("buckets"))
+def in_company(members: DataFrame) -> DataFrame:
+    """For rows of `node`, `bucket` and the node's `load` (its share of a cell), the nodes that share some bucket.
+
+    Nodes whose largest buckets start with the same node are probably partners, and form a `group`. The first nodes of
+    a node's crowded buckets are its `hubs`.
+    """
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"), _n_cells())
+    nodes = look_up(members, buckets.where("size > 1"), ["bucket"]).groupBy("node", "load")
+    return materialize(
+        nodes.agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.collect_set(F.when(F.col("n_cells") > _CROWD_CELLS, F.col("first"))).alias("hubs"),
+            F.max(F.struct("size", "first"))["first"].alias("group"),
+            F.lit(None).cast("long").alias("component"),
+        )
     )
-    # Nodes whose largest buckets start with the same node are probably one group.
-    groups = nodes.groupBy("anchor").agg(F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).alias("n_cells"))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("n_cells").cast("long")))
+
+
+def assign_tiles(nodes: DataFrame) -> DataFrame:
+    """Each `node` with its `cell` and each `other` cell that it has to meet. A known `component` skips its own."""
     present = (
-        look_up(nodes, groups, ["anchor"])
-        .select("node", cell.alias("cell"), F.explode("buckets").alias("bucket"))
-        .groupBy("bucket", "cell")
+        _in_cells(nodes)
+        .withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket", "component", "cell")
         .agg(F.collect_list("node").alias("nodes"))
     )
-    meetings = present.join(present.select("bucket", F.col("cell").alias("other")), "bucket")
+    others = present.selectExpr("bucket", "component AS other_component", "cell AS other")
+    neighbours = present.join(others.drop("other").distinct(), "bucket")
+    strangers = neighbours.where("(component = other_component) IS NOT TRUE")
     return (
-        meetings.where("cell != other OR size(nodes) > 1")
+        join_nulls_equal(strangers, others, ["bucket", "other_component"])
+        .where("cell != other OR size(nodes) > 1")
         .groupBy("cell", "other")
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
         .select(F.explode("nodes").alias("node"), "cell", "other")
     )
 
 
+def hub_tiles(nodes: DataFrame) -> DataFrame:
+    """Like `assign_tiles`, but each cell of a crowd meets only itself and its commonest hubs.
+
+    That is linear in the size of a crowd, and usually connects nearly all of it.
+    """
+    crowded = _in_cells(nodes.where("size(hubs) > 0"))
+    votes = crowded.select(F.explode("hubs").alias("node"), "cell").groupBy("node", "cell").count()
+    hubs = top_per_key(votes, ["cell"], [F.desc("count"), F.col("node")], _HUBS_PER_CELL)
+    return crowded.select("node", "cell").union(hubs.select("node", "cell")).distinct().selectExpr("*", "cell AS other")
+
+
+def with_known_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Make a group of each large component of `links`, whose members then need not be compared with each other."""
+    rooted = with_component(nodes, connected_components(links.select("node", "root")), "node", "root")
+    large = rooted.groupBy("root").agg(_n_cells()).where("n_cells > 1").selectExpr("root", "root AS component")
+    return look_up(rooted.drop("component"), large, ["root"], "left")
+
+
 def link_within_tiles(members: DataFrame, find_links: Callable[[pa.Table, np.ndarray], Pairs]) -> DataFrame:
     """Call `find_links(rows, eligible)` on each tile, where `eligible` is the matrix of the pairs that it must decide.
 
-    `members` are rows of `assign_tiles` with each node's `copies` and whatever `find_links` needs.
+    `members` are rows of `assign_tiles` with each node's `copies` and whatever `find_links` needs. Returns those
+    that have a link in their tile, with their `n_links` and their `root` there.
     """
 
     def summarise(rows):
@@ -64,10 +100,11 @@ def link_within_tiles(members: DataFrame, find_links: Callable[[pa.Table, np.nda
         left, right = find_links(rows, (cell[:, None] == other) & (node[:, None] < node))
         n_links = np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))
         root = node[merge_roots(np.arange(len(node)), left, right)]
-        return pa.table({"node": node, "n_links": n_links.astype(np.int64), "root": root}).filter(n_links > 0)
+        return pa.table([node, cell, other, n_links.astype(np.int64), root], _LINKS).filter(n_links > 0)
 
+    schema = ", ".join(f"{name} long" for name in _LINKS)
     tiles = members.withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
-    return materialize(tiles.groupBy("low", "high").applyInArrow(summarise, "node long, n_links long, root long"))
+    return materialize(tiles.groupBy("low", "high").applyInArrow(summarise, schema))
 
 
 def classes_of(items: DataFrame, links: DataFrame) -> DataFrame:
@@ -95,3 +132,14 @@ def share_a_key(keys: np.ndarray) -> np.ndarray:
     for column in np.ascontiguousarray(keys.T):
         shared |= column[:, None] == column
     return shared
+
+
+def _in_cells(nodes: DataFrame) -> DataFrame:
+    grouped = nodes.withColumn("group", F.xxhash64(F.coalesce("component", "group"), F.isnull("component")))
+    cell = F.xxhash64("group", F.pmod(F.xxhash64("node"), "n_cells"))
+    return look_up(grouped, grouped.groupBy("group").agg(_n_cells()), ["group"]).withColumn("cell", cell)
+
+
+def _n_cells() -> Column:
+    """Loads are summed as decimals, so that the order of the rows cannot matter."""
+    return F.ceil(F.sum(F.col("load").cast("decimal(7, 6)"))).cast("long").alias("n_cells")

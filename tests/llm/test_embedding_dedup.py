@@ -21,11 +21,12 @@ def turned(directions, cosines, random):
     return cosines[:, None] * directions + np.sqrt(1 - cosines[:, None] ** 2) * sideways
 
 
-def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
+@pytest.mark.parametrize("options", [{}, {"key_bytes": 4}, {"sample_size": 200}])
+def test_recall_just_above_the_threshold_and_no_link_below_it(spark, options):
     random = np.random.default_rng(1)
     originals = unit_rows(random.standard_normal((1000, 96)) + 0.4)
     vectors = np.vstack([originals, 3 * turned(originals, np.repeat([0.931, 0.929], 500), random)])
-    result = linked(spark, [(vec_id, vector, vec_id % 2) for vec_id, vector in enumerate(vectors.tolist())])
+    result = linked(spark, [(n, vector, n % 2) for n, vector in enumerate(vectors.tolist())], **options)
     found = [row for row in result if row.n_links]
     assert all(row.n_links == 1 and row.component_id == row.vec_id % 1000 < 500 for row in found)
     assert len(result) == 2000 and len(found) / 1000 >= 0.97

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedmirror.llm import jaccard_join
+from feedmirror.llm import jaccard_join, tiles
 from feedmirror.llm.jaccard_join import JaccardJoin
 from feedmirror.llm.minhash import Shingles, fewest_matches, prune_unlikely
 from tests.llm.corpus import bag, classes_by_brute_force, documents, edited, odd_documents, prose
@@ -43,6 +43,22 @@ def test_classes_and_links_equal_brute_force_at_any_cell_size(spark, monkeypatch
     assert bag(JaccardJoin().classes(documents(spark, corpus())).collect()) == bag(brute_force(corpus()))
 
 
+def test_deduplication_takes_a_crowd_in_linear_work_and_still_equals_brute_force(spark, monkeypatch):
+    crowd = [(doc_id, edited(prose(6, 300), doc_id, 1)) for doc_id in range(1000, 1400)]
+    rows, link, seats = [*corpus(), *crowd], tiles.link_within_tiles, []
+
+    def count_and_link(members, find_links):
+        linked = link(members, find_links)
+        seats.append(linked.count())
+        return linked
+
+    monkeypatch.setattr(jaccard_join, "_TEXTS_PER_CELL", 8)
+    monkeypatch.setattr(tiles, "link_within_tiles", count_and_link)
+    kept = JaccardJoin().deduplicate(documents(spark, rows)).collect()
+    assert {row.doc_id for row in kept} == {class_id for _, class_id, _ in brute_force(rows)}
+    assert max(seats) < 4 * len(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(5, 200)
     rows = [(3, text), (3, text), (None, text), (4, edited(text, 1, 1)), (3, "other"), (7, None), (8, ""), (None, "z")]
