@@ -32,7 +32,6 @@ from feedmirror.llm.abuse_grammar import (
 from feedmirror.llm.minhash import Shingles
 from feedmirror.llm.tasks import map_text_blocks, on_all_cores, ship_library, text_blocks
 from feedmirror.llm.texts import id_and_text, whole_text
-from feedmirror.llm.tiles import numbered
 from feedmirror.operators.groups import ascending, first_per_key
 from feedmirror.session import materialize
 
@@ -107,13 +106,14 @@ def train(
 ) -> ToxicityModel:
     """Fit a model on at most `max_examples` of the ids in `labels` (`doc_id`, `toxic`), chosen by their hash.
 
-    Labels that are null or have no document are ignored, and an id with both labels is toxic. The lexicon gains at
-    most `max_insults` entries. Without examples, the result is the default model.
+    Labels that are null or have no document are ignored. An id with both labels is toxic, and one with several texts
+    counts with the least. The lexicon gains at most `max_insults` entries. No examples give the default model.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     chosen = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = _without_near_copies(numbered(id_and_text(documents).join(F.broadcast(chosen), "doc_id")))
+    labelled = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
+    examples = _without_near_copies(materialize(first_per_key(labelled, ["doc_id"], ascending("text"))))
 
     model = ToxicityModel(_learn_insults(examples, max_insults))
     patterns = model._with_scores(examples, "toxic").groupBy("toxic", "clauses").count().collect()
@@ -130,20 +130,38 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         keys = np.ascontiguousarray(Shingles.of(block["text"], 3).signatures(4 * _COPY_TESTS)).view(np.int32)
         return block.drop_columns("text").append_column("keys", pa.array(list(keys)))
 
-    schema = "node long, doc_id long, keys array<int>"
-    signed = map_text_blocks(examples.select("node", "doc_id", "text"), sign, schema, _BLOCK_BYTES)
-    buckets = signed.select("node", "doc_id", F.posexplode("keys").alias("test", "key"))
-    wins = first_per_key(buckets, ["test", "key"], ascending("doc_id", "node")).groupBy("node").count()
-    originals = materialize(wins.where(F.col("count") == _COPY_TESTS).select("node"))
-    return on_all_cores(examples).join(originals, "node", "left_semi")
+    texts = on_all_cores(examples.select("doc_id", "text"))
+    signed = map_text_blocks(texts, sign, "doc_id long, keys array<int>", _BLOCK_BYTES)
+    buckets = signed.select("doc_id", F.posexplode("keys").alias("test", "key")).groupBy("test", "key")
+    wins = buckets.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    originals = materialize(wins.where(F.col("count") == _COPY_TESTS))
+    return on_all_cores(examples.join(F.broadcast(originals), "doc_id", "left_semi"))
 
 
 def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, str]:
-    """The words and stems that mostly toxic documents have, and more of them than chance would explain."""
-    partial_counts = map_text_blocks(examples, _count_entries, "entry string, n long, n_toxic long", _BLOCK_BYTES)
-    sums = [F.sum(name).alias(name) for name in ("n", "n_toxic")]
-    counts = materialize(partial_counts.groupBy("entry").agg(*sums))
-    n_all, n_all_toxic = counts.agg(*sums).first()
+    """The words and stems that mostly toxic documents have, and more of them than chance would explain.
+
+    A second look counts only the toxic documents that the first findings leave unexplained. Against that lower rate,
+    the insults of a language with few examples stand out too.
+    """
+
+    def entry_counts(rows: DataFrame) -> DataFrame:
+        by_block = map_text_blocks(rows, _count_entries, "entry string, n long, n_toxic long", _BLOCK_BYTES)
+        return by_block.groupBy("entry").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+
+    counts = materialize(entry_counts(examples))
+    common = _significant_entries(counts, max_insults)
+    scored = ToxicityModel(common)._with_scores(examples.where("toxic").withColumn("row", F.struct("*")), "row")
+    unexplained = entry_counts(scored.where("n_clauses = 0").select("row.*")).selectExpr("entry", "n AS n_left")
+    both = counts.join(unexplained, "entry", "left").fillna({"n_left": 0})
+    remainder = materialize(both.selectExpr("entry", "n - n_toxic + n_left AS n", "n_left AS n_toxic").where("n > 0"))
+    return _significant_entries(remainder, max_insults - len(common)) | common
+
+
+def _significant_entries(counts: DataFrame, limit: int) -> dict[str, str]:
+    # There are no more frequencies than examples.
+    by_frequency = counts.groupBy("n").agg(F.count("*").alias("n_rivals"))
+    n_all, n_all_toxic = counts.agg(F.sum("n"), F.sum("n_toxic")).first()
     if not n_all_toxic or n_all_toxic == n_all:
         return {}
 
@@ -151,10 +169,9 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, str]:
     rate, n, n_toxic = n_all_toxic / n_all, F.col("n"), F.col("n_toxic")
     outcomes = [(n_toxic, rate), (n - n_toxic, 1 - rate)]
     evidence = sum(F.when(seen > 0, seen * F.log(seen / n / expected)).otherwise(0.0) for seen, expected in outcomes)
-    rivals = counts.groupBy("n").agg(F.count("*").alias("n_rivals"))
-    precise = counts.where(n_toxic / n >= max(_MILD_PRECISION, rate)).join(rivals, "n")
+    precise = counts.where(n_toxic / n >= max(_MILD_PRECISION, rate)).join(F.broadcast(by_frequency), "n")
     significant = precise.where(evidence >= F.log(F.col("n_rivals") / _CHANCE_ENTRIES_PER_FREQUENCY))
-    strongest = _without_idle_stems(significant.orderBy(evidence.desc(), "entry").limit(max_insults).collect())
+    strongest = _without_idle_stems(significant.orderBy(evidence.desc(), "entry").limit(limit).collect())
     return {row.entry: INSULT if row.n_toxic / row.n >= _PRECISION else MILD_INSULT for row in strongest}
 
 

@@ -66,7 +66,8 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_copied_text(spark):
     labels = [*((doc_id, int(doc_id % 10 == 0)) for doc_id, _ in rows), (0, 1), (1, None), (None, 1), (9999, 1)]
     model = toxicity.train(documents(spark, rows + odd_documents()), table(spark, labels, LABELS))
 
-    unseen = documents(spark, [(1, "w1 zorblish w2. Zorbl3"), (2, f"{copied} zorro. Zorba"), (3, prose(999, 400, vocabulary=300))])
+    texts = ["w1 zorblish w2. Zorbl3", f"{copied} zorro. Zorba", prose(999, 400, vocabulary=300)]
+    unseen = documents(spark, list(enumerate(texts, 1)))
     assert {row.doc_id for row in model.score(unseen).where("score >= 0.5").collect()} == {1}
     assert model.weights["insult"] > toxicity.PRIOR_WEIGHTS["insult"]
 
