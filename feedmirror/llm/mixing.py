@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,12 +81,13 @@ class Mixture:
         return [f"margin_{number}" for number in range(len(self.margins))]
 
     def _draw(self, documents: DataFrame) -> DataFrame:
-        """The draw is a hash of `doc_id` and the seed, so a repeated task or run makes the same one."""
+        """The draw is a hash of the seed and `doc_id`, or the tokens for lack of one, so a retry makes it again."""
         values = [margin.value.cast("string").alias(key) for key, margin in zip(self._keys, self.margins)]
         tokens = F.greatest(self.tokens, F.lit(0)).alias("tokens")
         rows = documents.select(F.struct("*").alias("row"), tokens, *values)
         cells = self._rake(materialize(rows.groupBy(*self._keys).agg(F.sum("tokens").cast("double").alias("tokens"))))
-        uniform = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(self.seed)), 11) / 2.0**53
+        draw = F.xxhash64("row.doc_id", F.when(F.isnull("row.doc_id"), F.col("tokens")), F.lit(self.seed))
+        uniform = F.shiftrightunsigned(draw, 11) / 2.0**53
         return join_nulls_equal(rows, cells, self._keys).withColumn("sampled", uniform < F.col("probability"))
 
     def _rake(self, cells: DataFrame) -> DataFrame:
@@ -96,15 +98,10 @@ class Mixture:
             targeted = join_nulls_equal(targeted, _targets(cells, key, margin, budget), [key])
 
         probability = F.least("rate", F.lit(1.0))
+        rescale = _rescale_few if n_cells <= _CELLS_PER_TASK else _rescale_many
         for _ in range(0, self.max_sweeps, _SWEEPS_PER_JOB):
-            # Windows need no shuffle while the cells fit one partition.
-            targeted = targeted.repartition(n_cells // _CELLS_PER_TASK + 1)
             for _ in range(_SWEEPS_PER_JOB):
-                targeted = targeted.withColumn("before", probability)
-                for key in self._keys:
-                    drawn = F.sum(probability * F.col("tokens")).over(Window.partitionBy(key))
-                    factor = F.coalesce(F.try_divide(f"target_{key}", drawn), F.lit(1.0))
-                    targeted = targeted.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_HIGHEST_RATE)))
+                targeted = reduce(rescale, self._keys, targeted.withColumn("before", probability))
             targeted = materialize(targeted)
             (moved,) = targeted.agg(F.sum(F.abs(probability - F.col("before")) * F.col("tokens"))).first()
             if (moved or 0) <= self.tolerance * budget:
@@ -112,6 +109,26 @@ class Mixture:
         return targeted.select(*self._keys, probability.alias("probability"))
 
 
+def _rescale_few(cells: DataFrame, key: str) -> DataFrame:
+    """Meet one margin's targets. Within one partition, any number of such steps is a single stage."""
+    return _rescaled(cells.coalesce(1), key, _drawn_tokens().over(Window.partitionBy(key)))
+
+
+def _rescale_many(cells: DataFrame, key: str) -> DataFrame:
+    """The same for cells that no task can hold, even those of one value."""
+    totals = cells.groupBy(key).agg(_drawn_tokens().alias("drawn"))
+    return materialize(_rescaled(join_nulls_equal(cells, totals, [key]), key, F.col("drawn")).drop("drawn"))
+
+
+def _rescaled(cells: DataFrame, key: str, drawn: Column) -> DataFrame:
+    factor = F.coalesce(F.try_divide(f"target_{key}", drawn), F.lit(1.0))
+    return cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_HIGHEST_RATE)))
+
+
+def _drawn_tokens() -> Column:
+    return F.expr("sum(least(rate, 1D) * tokens)")
+
+
 def _targets(cells: DataFrame, key: str, margin: Margin, budget: float) -> DataFrame:
     """The tokens wanted of each value of a margin: `level` times its weight, or all that it has if that is less."""
     values = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))

@@ -20,8 +20,8 @@ from feedmirror.llm.arrays import offsets_of, ranges
 from feedmirror.llm.bin_packing import Bins, plan_bins
 from feedmirror.llm.tasks import map_text_blocks, on_all_cores
 from feedmirror.llm.texts import id_and_text
+from feedmirror.llm.tiles import numbered
 from feedmirror.llm.tokens import worker_encoder
-from feedmirror.session import materialize
 
 _BLOCK_BYTES = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -49,9 +49,9 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_task: int = 200_000) -> DataFrame:
     """Add to each row of `cut_into_pieces` its `sequence_id` (from 0) and its `offset` there, gapless from 0.
 
-    Pieces of equal length are placed in an order that depends only on their values.
+    No task places much more than `pieces_per_task` pieces of one length, even if they are all copies of one row.
     """
-    stored = materialize(pieces)
+    stored = numbered(pieces)
     histogram = dict(stored.groupBy("length").count().collect())
     if not all(1 <= length <= capacity for length in histogram):
         raise ValueError(f"piece lengths must be between 1 and {capacity}")
@@ -102,7 +102,7 @@ def _cut_block(definition: str, capacity: int, end_id: int, with_ids: bool, bloc
 def _ranked_by_length(pieces: DataFrame, pieces_per_task: int) -> DataFrame:
     """Number the pieces of each length from 0 in `rank`. A common length is numbered in parts, by many tasks."""
     n_parts = pieces.groupBy("length").agg(F.ceil(F.count("*") / pieces_per_task).alias("n_parts"))
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), "n_parts")
+    part = F.pmod(F.xxhash64("node"), "n_parts")
     parted = pieces.join(F.broadcast(n_parts), "length").withColumn("part", part)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     starts = parted.groupBy("length", "part").count().withColumn("before", before)

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string"
+PYTHON_OR_ALL_PAIRS = "Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop"
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (

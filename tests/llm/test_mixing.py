@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feedmirror.llm import mixing
 from feedmirror.llm.mixing import Margin, Mixture
 from feedmirror.llm.queries import source_mixture
 from feedmirror.llm.topics import topic_of, word_count
-from tests.llm.corpus import executed_plans, table, with_clashing_columns
+from tests.llm.corpus import PYTHON_OR_ALL_PAIRS, executed_plans, table, with_clashing_columns
 
 SCHEMA = "doc_id long, source string, lang string, size long"
 
@@ -47,6 +48,17 @@ def test_all_margins_are_met_and_odds_ratios_are_kept(spark):
     assert {row.tokens for row in result} == {"clash"}
 
 
+def test_many_cells_are_raked_like_few(spark, monkeypatch):
+    def probabilities():
+        margins = [Margin(F.col("lang"), exponent=0.5), Margin(F.col("source"), exponent=0)]
+        cells = Mixture(F.col("size"), margins, 0.3, max_sweeps=4).calibrate(table(spark, skewed_rows(), SCHEMA))
+        return {(row.source, row.lang): row.probability for row in cells.collect()}
+
+    few = probabilities()
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 1)
+    assert probabilities() == pytest.approx(few)
+
+
 def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_left_out(spark):
     rows = [(1, "a", "en", 100), (2, "b", "en", 1000), (3, None, "en", 800), (4, "unlisted", "en", 100)]
     result = calibrated(spark, rows, [Margin(F.col("source"), {"a": 1, "b": 2, None: 1})], 0.5)
@@ -71,4 +83,4 @@ def test_topics_and_word_counts(spark):
 
 def test_mixing_runs_no_python_in_tasks(spark, sample_dir):
     plans = executed_plans(spark, lambda: source_mixture(spark, sample_dir).collect())
-    assert "Window" in plans and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+    assert "Window" in plans and not re.search(PYTHON_OR_ALL_PAIRS, plans)

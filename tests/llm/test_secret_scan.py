@@ -9,9 +9,9 @@ import pytest
 from feedmirror.llm.queries import secret_findings
 from feedmirror.llm.secret_rules import FORMAT_RULES, Rule
 from feedmirror.llm.secret_scan import Ledger, redact
-from tests.llm.corpus import bag, documents, executed_plans, odd_documents, prose
+from tests.llm.corpus import PYTHON_OR_ALL_PAIRS, bag, documents, executed_plans, odd_documents, prose
 
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 @pytest.fixture
@@ -27,7 +27,7 @@ def base_spans(text):
 
 
 def test_base_findings_equal_plain_regular_expressions(spark, tmp_path):
-    parts = ["token", "API_Key", "paſsword", "=", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "TEST0000", "0123456789ab"]
+    parts = ["token", "API_Key", "paſsword", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "TEST0000", "0123cdef" * 2]
     rows = [(seed, "".join(random.Random(seed).choices(parts, k=150))) for seed in range(200)]
     rows += [(200, prose(1, 60_000) + " token=made-up"), (201, "secret=made-up " * 5000), *odd_documents()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
@@ -87,4 +87,4 @@ def test_redaction_merges_overlaps_and_leaves_clean_texts_alone(spark, ledger):
 
 def test_scanning_runs_no_python_in_tasks(spark, sample_dir):
     plans = executed_plans(spark, lambda: secret_findings(spark, sample_dir).collect())
-    assert "regexp_extract_all" in plans and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+    assert "regexp_extract_all" in plans and not re.search(PYTHON_OR_ALL_PAIRS, plans)
