@@ -53,6 +53,8 @@ def import_tables(store: Store, contents: Mapping[str, DataFrame]) -> None:
 
     tables = store.tables()
     in_parallel(store.spark, [partial(put, tables[label], rows) for label, rows in contents.items()])
+    if "person_mirror" in contents and store.persons.sightings and store.persons.sightings.versions():
+        put(store.persons.sightings, store.persons.mirror.read())
 
 
 def declare_branch(branch: Branch) -> None:
