@@ -15,12 +15,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmirror.llm.arrays import hash_columns, run_slices, runs
+from feedmirror.llm.arrays import hash_columns, offsets_of, run_slices, runs
 from feedmirror.llm.tasks import SharedFiles
 
 PARCELS = "shard long, parcel binary"
 
 _OPEN_SHARDS = 2048
+_ENTRIES_PER_SLOT = 32
 
 
 @dataclass(frozen=True)
@@ -79,45 +80,72 @@ class KeyedSum:
 
 
 class _Shard(NamedTuple):
+    """The entries whose keys start with the bits `slot` lie between `directory[slot]` and `directory[slot + 1]`."""
+
+    directory: np.ndarray
     entries: np.ndarray
     values: np.ndarray
-    rank_mask: np.uint64
 
 
 @dataclass(frozen=True)
 class HashArrays:
     """A map from 64-bit hashes to `n_values` integers, as one sorted array per shard.
 
-    An entry takes eight bytes: the hash without its shard bits, whose last bits give way to the number of the
-    entry's values in the shard's list of distinct values. Counts repeat a lot, so that list is short.
+    The leading bits of a hash name its shard and the next ones a short stretch of the array, so neither are stored.
+    An entry has `entry_bytes` of the rest, whose last bits give way to the number of the entry's values in the shard's
+    list of distinct values. Counts repeat a lot, so that list is short. With six bytes and a thousand distinct
+    values, about one in ten billion absent keys is taken for another.
     """
 
     files: SharedFiles
     name: str
     n_values: int
     shard_bits: int
+    entry_bytes: int = 6
 
-    def write(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
+    def write(self, shard: int, sorted_hashes: np.ndarray, values: np.ndarray) -> None:
         _, first, rank = np.unique(hash_columns(values), return_index=True, return_inverse=True)
-        entries = (hashes << self.shard_bits) & ~_rank_mask(len(first)) | rank.astype(np.uint64)
-        self.files.publish(f"{self.name}-{shard}", np.array([len(entries)]), np.sort(entries), values[:, first])
+        n_slots = 1 << (len(rank) // _ENTRIES_PER_SLOT).bit_length()
+        slots, keys = self._locate(sorted_hashes, n_slots, len(first))
+        header, directory = np.array([n_slots, len(first)]), offsets_of(np.bincount(slots, minlength=n_slots))
+        entries = (keys | rank.astype(np.uint64)).view(np.uint8).reshape(-1, 8)[:, : self.entry_bytes]
+        self.files.publish(f"{self.name}-{shard}", header, values[:, first], directory.astype(np.int32), entries)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The values of each hash; zeros for an absent one. Each shard is searched once, in ascending order."""
+        """The values of each hash; zeros for an absent one. Each shard is visited once, in ascending order."""
         wanted, place = np.unique(hashes, return_inverse=True)
         shards, found = shard_of(wanted, self.shard_bits), np.zeros((self.n_values, len(wanted)), np.int64)
         for part in run_slices(shards):
-            entries, values, rank_mask = self._open(int(shards[part.start]))
-            if len(entries):
-                keys = (wanted[part] << self.shard_bits) & ~rank_mask
-                nearest = entries.take(np.searchsorted(entries, keys), mode="clip")
-                found[:, part] = values[:, nearest & rank_mask] * (nearest & ~rank_mask == keys)
+            shard = self._open(int(shards[part.start]))
+            if len(shard.entries):
+                found[:, part] = self._search(shard, wanted[part])
         return found.take(place, axis=1)
 
     def value_frequencies(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct values of a shard, and how many entries have each."""
-        entries, values, rank_mask = self._read(shard)
-        return values, np.bincount((entries & rank_mask).view(np.int64), minlength=values.shape[1])
+        _, entries, values = self._read(shard)
+        ranks = entries >> self._spare_bits & _rank_mask(values.shape[1])
+        return values, np.bincount(ranks.view(np.int64), minlength=values.shape[1])
+
+    @property
+    def _spare_bits(self) -> int:
+        return 64 - 8 * self.entry_bytes
+
+    def _locate(self, hashes: np.ndarray, n_slots: int, n_distinct: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's slot, and its entry with the rank left at zero."""
+        rest, slot_bits = hashes << self.shard_bits, n_slots.bit_length() - 1
+        return shard_of(rest, slot_bits), rest << slot_bits >> self._spare_bits & ~_rank_mask(n_distinct)
+
+    def _search(self, shard: _Shard, hashes: np.ndarray) -> np.ndarray:
+        """Bisect each hash's slot, all at once."""
+        directory, entries, values = shard
+        slots, keys = self._locate(hashes, len(directory) - 1, values.shape[1])
+        place, end = directory[slots].astype(np.int64), directory[slots + 1]
+        for power in reversed(range(int((end - place).max()).bit_length())):
+            further = np.minimum(place + (1 << power), end)
+            place = np.where(entries[further - 1] >> self._spare_bits < keys, further, place)
+        rank = (entries[np.minimum(place, end - 1)] >> self._spare_bits) - keys
+        return values.take(rank.view(np.int64), axis=1, mode="clip") * ((place < end) & (rank < values.shape[1]))
 
     @cached_property
     def _open(self) -> Callable[[int], _Shard]:
@@ -125,10 +153,14 @@ class HashArrays:
         return lru_cache(_OPEN_SHARDS if self.files.is_mounted else 1)(self._read)
 
     def _read(self, shard: int) -> _Shard:
-        content = np.frombuffer(self.files.map(f"{self.name}-{shard}"), np.int64)
-        entries, values = np.split(content[1:], [content[0]])
-        values = values.reshape(self.n_values, -1)
-        return _Shard(entries.view(np.uint64), values, _rank_mask(values.shape[1]))
+        """Entries are read as the eight bytes that end with their own."""
+        content = self.files.map(f"{self.name}-{shard}")
+        n_slots, n_distinct = header = np.frombuffer(content, np.int64, 2)
+        values = np.frombuffer(content, np.int64, self.n_values * n_distinct, header.nbytes)
+        directory = np.frombuffer(content, np.int32, n_slots + 1, header.nbytes + values.nbytes)
+        start = header.nbytes + values.nbytes + directory.nbytes + self.entry_bytes - 8
+        entries = np.ndarray(directory[-1], "<u8", content, start, (self.entry_bytes,))
+        return _Shard(directory, entries, values.reshape(self.n_values, -1))
 
 
 def shard_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:

@@ -23,7 +23,7 @@ from feedmirror.llm.hash_arrays import PARCELS, HashArrays, KeyedSum
 from feedmirror.llm.tasks import SharedFiles, map_text_blocks, on_all_cores
 from feedmirror.llm.texts import id_and_text, text_bytes
 from feedmirror.llm.words import split_words
-from feedmirror.session import work_folder
+from feedmirror.session import releasing_shuffles, work_folder
 from feedmirror.sources.filesystem import NewFolder
 
 # Discounts for counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -34,7 +34,8 @@ _SCORING_BLOCK_BYTES = 4 << 20
 _END_HASH = np.uint64(0)
 # Unknown words have the id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
-# Per n-gram: its count; then, as a context, its followers' total count and how many have 1, 2, and 3 or more.
+# Per n-gram: its count; then, as a context, its followers, those of them with a count of 2 and of 3 or more, and what
+# their counts have beyond 3. The last three are mostly zero, and so take next to no room in a shuffle.
 _N_STATISTICS = 5
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -63,8 +64,8 @@ class LanguageModel:
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def vocabulary(self) -> HashArrays:
-        """Each word's id and count."""
-        return HashArrays(self.files, "words", 2, self.shard_bits)
+        """Each word's id and count. No two words have the same values, so the entries are wider."""
+        return HashArrays(self.files, "words", 2, self.shard_bits, entry_bytes=8)
 
     def table(self, length: int) -> HashArrays:
         """The statistics of the n-grams of one length. The longest are no contexts, and have only a count."""
@@ -133,7 +134,8 @@ def _store_vocabulary(model: LanguageModel, texts: DataFrame) -> LanguageModel:
         return pa.record_batch({"n_tokens": [rows[1].sum()], "n_words": [len(ids)]})
 
     parcels = map_text_blocks(texts, send, PARCELS, _COUNTING_BLOCK_BYTES)
-    n_tokens, n_words = counting.gather(parcels, store, "n_tokens long, n_words long").groupBy().sum().first()
+    with releasing_shuffles(texts.sparkSession):
+        n_tokens, n_words = counting.gather(parcels, store, "n_tokens long, n_words long").groupBy().sum().first()
     return replace(model, n_tokens=n_tokens, n_words=n_words)
 
 
@@ -162,11 +164,16 @@ def _store_ngrams(
     tails, heads = np.hsplit(shorter, 2)
     for column, values in enumerate([*words[1:], 1]):
         tails[column] = values
-    for column, values in enumerate([*words[:-1], 0, count, count == 1, count == 2, count >= 3]):
+    for column, values in enumerate([*words[:-1], 0, *_as_follower(count)]):
         heads[column] = values
     return _ngram_sum(model, length - 1).send(shorter, shard)
 
 
+def _as_follower(count: np.ndarray) -> list[np.ndarray]:
+    """What n-grams with these counts add to the statistics of their contexts."""
+    return [count > 0, count == 2, count >= 3, np.maximum(count - 3, 0)]
+
+
 def _with_discounts(spark: SparkSession, model: LanguageModel) -> LanguageModel:
     """Tally the stored counts, for the discounts of each order and the statistics of the empty context."""
 
@@ -177,14 +184,15 @@ def _with_discounts(spark: SparkSession, model: LanguageModel) -> LanguageModel:
                 yield pa.record_batch({"length": np.full_like(count, length), "count": count, "n": frequency})
 
     tallies = spark.range(1 << model.shard_bits).mapInArrow(tally, "length long, count long, n long")
-    classes = tallies.groupBy("length", F.least("count", F.lit(5))).agg(F.sum("n"), F.expr("sum(n * count)"))
-    n_grams, totals = np.zeros((2, model.order + 1, 6), np.int64)
-    for length, count, n, total in classes.collect():
-        n_grams[length, count], totals[length, count] = n, total
+    beyond_three = F.expr("sum(n * greatest(count - 3, 0))")
+    classes = tallies.groupBy("length", F.least("count", F.lit(5))).agg(F.sum("n"), beyond_three)
+    n_grams, excess = np.zeros((2, model.order + 1, 6), np.int64)
+    for length, count, n, beyond in classes.collect():
+        n_grams[length, count], excess[length, count] = n, beyond
     return replace(
         model,
         discounts=tuple(estimate_discounts(*row[1:5]) for row in n_grams[1:].tolist()),
-        empty_context=(int(totals[1].sum()), *n_grams[1, 1:3].tolist(), int(n_grams[1, 3:].sum())),
+        empty_context=(*(_as_follower(np.arange(6))[:-1] @ n_grams[1]).tolist(), int(excess[1].sum())),
     )
 
 
@@ -199,8 +207,9 @@ def _score_block(
     context = np.array(model.empty_context)[:, None]
     for length, (table, discounts) in enumerate(zip(tables, model.discounts), 1):
         statistics = table.look_up(hash_columns(np.roll(sequence, back) for back in reversed(range(length))))
-        count, (total, *followers) = statistics[0][places], context
-        set_aside = sum(discount * n for discount, n in zip(discounts, followers))
+        count, (followers, twice, often, excess) = statistics[0][places], context
+        total = followers + twice + 2 * often + excess
+        set_aside = discounts[0] * (followers - twice - often) + discounts[1] * twice + discounts[2] * often
         mass = count - np.array([0, *discounts]).take(count, mode="clip") + set_aside * probability
         np.divide(mass, total, out=probability, where=total > 0)
         context = statistics[1:].take(places - 1, axis=1)
