@@ -8,6 +8,7 @@ scoring shuffles nothing and the model passes through no single machine.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -24,7 +25,7 @@ from feedmirror.llm.tasks import SharedFiles, map_text_blocks, on_all_cores
 from feedmirror.llm.texts import id_and_text, text_bytes
 from feedmirror.llm.words import split_words
 from feedmirror.session import releasing_shuffles, work_folder
-from feedmirror.sources.filesystem import NewFolder
+from feedmirror.sources.filesystem import Folder, NewFolder
 
 # Discounts for counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -37,6 +38,7 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 # Per n-gram: its count; then, as a context, its followers, those of them with a count of 2 and of 3 or more, and what
 # their counts have beyond 3. The last three are mostly zero, and so take next to no room in a shuffle.
 _N_STATISTICS = 5
+_DESCRIPTION = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -52,6 +54,12 @@ class LanguageModel:
     discounts: tuple[tuple[float, float, float], ...] = ()
     empty_context: tuple[int, ...] = ()
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that `train` has stored. Its description is written last, so a half-written one fails here."""
+        folder = Folder(spark, path)
+        return cls(SharedFiles(folder.uri), **json.loads(folder.read_file(_DESCRIPTION)))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, `n_tokens`, `n_known` (seen in training), `score` and `perplexity`.
 
@@ -89,7 +97,10 @@ def train(documents: DataFrame, order: int = 3, path: str | None = None, shard_b
     for length in range(order, 0, -1):
         parcels = _ngram_sum(model, length).gather(parcels, partial(_store_ngrams, model, length), PARCELS)
     parcels.write.format("noop").mode("append").save()
-    return _with_discounts(spark, model)
+    model = _with_discounts(spark, model)
+    description = {name: value for name, value in vars(model).items() if name != "files"}
+    Folder(spark, files.uri).write_file(_DESCRIPTION, json.dumps(description).encode())
+    return model
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:

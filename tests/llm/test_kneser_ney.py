@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from feedmirror.llm import kneser_ney
-from feedmirror.llm.hash_arrays import KeyedSum
+from feedmirror.llm.hash_arrays import HashArrays, KeyedSum, shard_of
 from feedmirror.llm.queries import kneser_ney_scores
-from feedmirror.llm.tasks import ship_library
+from feedmirror.llm.tasks import SharedFiles, ship_library
 from tests.llm.corpus import documents, odd_documents, prose
 
 START, END = object(), object()
@@ -56,10 +56,11 @@ class TextbookModel:
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model(spark, order):
+def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     training = [*((seed, prose(seed, 80, vocabulary=5 + seed)) for seed in range(60)), *odd_documents()]
     scored = [*training, (70, "W1 w2 unheard-of w3"), (71, prose(71, 200, vocabulary=90))]
-    scores = kneser_ney.train(documents(spark, training), order).score(documents(spark, scored))
+    kneser_ney.train(documents(spark, training), order, str(tmp_path / "stored model"))
+    scores = kneser_ney.LanguageModel.load(spark, str(tmp_path / "stored model")).score(documents(spark, scored))
     textbook = TextbookModel([text for _, text in training], order)
     found = sorted((row.doc_id or 0, row.n_tokens, row.n_known, row.score) for row in scores.collect())
     expected = sorted((doc_id or 0, *textbook.row(text)) for doc_id, text in scored)
@@ -84,6 +85,18 @@ def test_a_model_of_nothing_knows_no_token(spark):
     assert tuple(model.score(documents(spark, [(1, "two words")])).collect()[0]) == (1, 3, 0, 0.0, 0.0, 1.0)
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 50_000])
+@pytest.mark.parametrize("entry_bytes", [6, 8])
+def test_hash_arrays_give_back_what_was_stored_and_nothing_else(tmp_path, n_keys, entry_bytes):
+    random, arrays = np.random.default_rng(1), HashArrays(SharedFiles(str(tmp_path)), "table", 2, 2, entry_bytes)
+    stored, absent = (np.sort(random.integers(2**64, size=size, dtype=np.uint64)) for size in (n_keys, 50_000))
+    values = random.zipf(2, (2, n_keys))
+    for shard in range(4):
+        is_inside = shard_of(stored, 2) == shard
+        arrays.write(shard, stored[is_inside], values[:, is_inside].copy())
+    assert (arrays.look_up(stored[::-1]) == values[:, ::-1]).all() and not arrays.look_up(absent).any()
+
+
 def test_sums_are_the_same_over_several_hops(spark):
     ship_library(spark)
     summing, keys = KeyedSum(1, 1, shard_bits=5, bits_per_hop=2), np.random.default_rng(0).zipf(1.5, (6, 500))
