@@ -87,8 +87,9 @@ def _insert_column(
 def _least_between(lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """The common prefix of the suffixes at `upper` and `lower`, wherever `upper < lower`."""
     # `reduceat` also reduces the gaps between ranges. In descending order there are hardly any.
-    bounds = np.column_stack([upper[::-1], lower[::-1]]).ravel()
-    return np.minimum.reduceat(np.roll(lcp, -1), bounds)[::2][::-1]
+    bounds = np.empty(2 * len(upper), np.int64)
+    bounds[-2::-2], bounds[::-2] = upper, lower
+    return np.minimum.reduceat(np.concatenate([lcp[1:], lcp[:1]]), bounds)[-2::-2]
 
 
 def _suffix_ranks(bwt: np.ndarray, count: int, width: int) -> np.ndarray:

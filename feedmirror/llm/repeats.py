@@ -19,6 +19,7 @@ one task travels as one binary parcel, and is answered in the same order.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -203,13 +204,9 @@ class _Steps:
     def match_fragments(self, parcels: pa.Table) -> pa.Table:
         """Answer each fragment with one bit per window, from the last: does a smaller document hold it?"""
         questions, sizes = _unpack(parcels["parcel"], self._question)
-        by_seed = np.argsort(questions["seed"])
-        seed_sizes = runs(questions["seed"][by_seed])[1]
-        seed_offsets = offsets_of(seed_sizes)
         is_repeat = np.zeros((len(questions), _WINDOWS_PER_FRAGMENT), bool)
-        for seeds in bounded_slices(seed_sizes, _FRAGMENTS_PER_INDEX):
-            chosen = by_seed[seed_offsets[seeds.start] : seed_offsets[seeds.stop]]
-            first_doc = self._first_documents(questions["symbols"][chosen], questions["doc_id"][chosen])
+        for chosen, width in _collections(questions["seed"], np.count_nonzero(questions["symbols"], axis=1)):
+            first_doc = self._first_documents(questions["symbols"][chosen, -width:], questions["doc_id"][chosen])
             is_repeat[chosen, : len(first_doc)] = (first_doc < questions["doc_id"][chosen]).T
         return _answer(parcels, np.packbits(is_repeat).view(np.uint32), sizes)
 
@@ -243,6 +240,20 @@ class _Steps:
         return pa.table({"block": blocks, "bucket": buckets[starts], "parcel": _pack(records, sizes)})
 
 
+def _collections(seeds: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Fragments to be indexed together, and their greatest length, which is the number of rounds that it takes.
+
+    The fragments of a seed stay together, and seeds with equally long fragments share a collection.
+    """
+    _, seed, seed_sizes = np.unique(seeds, return_inverse=True, return_counts=True)
+    longest = np.zeros(len(seed_sizes), np.int64)
+    np.maximum.at(longest, seed, lengths)
+    by_length, order = np.argsort(longest, kind="stable"), np.lexsort((seed, longest[seed]))
+    offsets = offsets_of(seed_sizes[by_length])
+    for some in bounded_slices(seed_sizes[by_length], _FRAGMENTS_PER_INDEX):
+        yield order[offsets[some.start] : offsets[some.stop]], longest[by_length[some.stop - 1]]
+
+
 def _without_windows(block: _Block, is_repeat: np.ndarray) -> pa.Table:
     """The result rows of a block, given the bytes at which a repeated window starts."""
     first, after = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2).T
