@@ -34,7 +34,8 @@ from feedmirror.llm import bwt
 from feedmirror.llm.arrays import GOLDEN, bounded_slices, hash_columns, offsets_of, ranges, runs, sums_by_stretch
 from feedmirror.llm.tasks import SharedFiles, ship_library
 from feedmirror.llm.texts import id_and_text, text_bytes
-from feedmirror.session import work_folder
+from feedmirror.operators.groups import collapse_copies, expand_copies
+from feedmirror.session import materialize, work_folder
 
 _WINDOWS_PER_FRAGMENT = 32
 _WORD_BYTES = 8
@@ -45,7 +46,7 @@ _LAST_ID = np.iinfo(np.int64).max
 _SINGLE, _SHARED, _CROWDED = range(3)
 _SEED_COUNT = np.dtype([("seed", "<u4"), ("count", "u1")])
 _PARCELS = "block int, bucket int, parcel binary"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = "doc_id long, copies long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
@@ -64,14 +65,23 @@ def remove_repeats(
     longest = bwt.LONGEST_STRING - _WINDOWS_PER_FRAGMENT + 1
     if not _WORD_BYTES <= min_length <= longest:
         raise ValueError(f"min_length must be between {_WORD_BYTES} and {longest}")
-    spark = documents.sparkSession
+    texts = id_and_text(documents)
+    if texts.groupBy("doc_id").count().where(F.col("count") > crowd).isEmpty():
+        return _cut_texts(texts.selectExpr("*", "1L AS copies"), min_length, block_bytes, crowd).drop("copies")
+    # Rows that are equal even in their id would all fall into one block.
+    distinct = _cut_texts(collapse_copies(texts), min_length, block_bytes, crowd)
+    return expand_copies(materialize(distinct)).drop("copy_no")
+
+
+def _cut_texts(texts: DataFrame, min_length: int, block_bytes: int, crowd: int) -> DataFrame:
+    spark = texts.sparkSession
     ship_library(spark)
-    n_blocks = max(math.ceil(text_bytes(documents) / block_bytes), spark.sparkContext.defaultParallelism)
+    n_blocks = max(math.ceil(text_bytes(texts) / block_bytes), spark.sparkContext.defaultParallelism)
     steps = _Steps(min_length, n_blocks, crowd, SharedFiles(work_folder(spark, "suffixes")))
 
     def blocks():
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-        return id_and_text(documents).withColumn("block", block).groupBy("block")
+        return texts.withColumn("block", block).groupBy("block")
 
     seeds = blocks().applyInArrow(lambda rows: steps.send_seeds(rows), _PARCELS)
     kinds = seeds.groupBy("bucket").applyInArrow(lambda parcels: steps.classify_seeds(parcels), _PARCELS)
@@ -269,6 +279,7 @@ def _without_windows(block: _Block, is_repeat: np.ndarray) -> pa.Table:
     return pa.table(
         {
             "doc_id": block.rows["doc_id"],
+            "copies": block.rows["copies"],
             "n_bytes": block.sizes,
             "spans": pa.ListArray.from_arrays(offsets_of(n_spans), spans),
             "kept": _pack(block.content[is_kept], block.sizes - sums_by_stretch(end - start, n_spans)),

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BYTES_PER_ROW = 16
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as empty, and with any bytes that are not UTF-8 replaced."""
@@ -14,7 +16,9 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def text_bytes(documents: DataFrame) -> int:
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """The room that the texts take in a task, where even an empty one needs some."""
+    n_rows, n_bytes = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return _BYTES_PER_ROW * n_rows + (n_bytes or 0)
 
 
 def text_digest() -> Column:

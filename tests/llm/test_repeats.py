@@ -13,6 +13,7 @@ from feedmirror.llm import bwt
 from feedmirror.llm.repeats import remove_repeats
 from feedmirror.llm.tasks import SharedFiles
 from tests.llm.corpus import bag, documents, edited, odd_documents, prose
+from tests.rows import final_plan
 
 
 def brute_force(rows, length):
@@ -43,7 +44,7 @@ def tangled_corpus():
     texts += ["".join(letters.choices("ab", [30, 1], k=size)) for size in range(45, 400, 13)]
     texts += ["z" * size for size in (49, 50, 51, 3000)]
     letters.shuffle(texts)
-    return [*enumerate(texts, -5), *odd_documents()]
+    return [*enumerate(texts, -5), *[(500, f"{passage} again")] * 5, *odd_documents()]
 
 
 @settings(deadline=None, max_examples=60, database=None)
@@ -78,6 +79,11 @@ def test_corpora_without_text(spark, rows):
     assert bag(removed(spark, rows)) == bag((doc_id, 0, (), b"") for doc_id, _ in rows)
 
 
+def test_all_three_passes_share_one_shuffle_of_the_texts(spark, tmp_path):
+    documents(spark, [(1, prose(1, 50)), (2, prose(1, 60))]).write.parquet(str(tmp_path / "documents"))
+    assert final_plan(remove_repeats(spark.read.parquet(str(tmp_path / "documents")))).count("FileScan") == 1
+
+
 def test_a_length_that_the_index_cannot_hold_is_refused(spark):
     with pytest.raises(ValueError, match="min_length"):
         remove_repeats(documents(spark, []), min_length=225)
