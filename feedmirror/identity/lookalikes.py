@@ -67,7 +67,7 @@ def _learned_links(described: DataFrame, model: MatchModel, min_score: float) ->
     holders = described.select("profile", "cluster_id", fields)
     # Where not even full agreement is a match, nothing less can be.
     at_best = holders.groupBy("fields").agg(*(F.min("profile").alias(name) for name in ("person_a", "person_b")))
-    telling = [row.fields for row in model.score(at_best).where(F.col("score") >= min_score).select("fields").collect()]
+    telling = [row.fields for row in model.score(at_best).select("fields", "score").collect() if row.score >= min_score]
 
     links = described.selectExpr("cluster_id", "cluster_id AS anchor", "0D AS score").limit(0)
     for size in sorted(set(map(len, telling)), reverse=True):
@@ -106,7 +106,7 @@ def _links_between(seen: DataFrame, model: MatchModel, min_score: float) -> Data
         )
     )
     equal = views.where("is_shared").select("block", "text", "text")
-    pairs = near_texts(in_shared_blocks(views.select("block", "text"))).drop("distance").union(equal)
+    pairs = materialize(near_texts(in_shared_blocks(views.select("block", "text"))).drop("distance").union(equal))
     for side in "ab":
         named = views.select("block", F.col("text").alias(f"text_{side}"), F.struct("*").alias(side))
         pairs = pairs.join(named, ["block", f"text_{side}"]).withColumn(f"person_{side}", F.col(f"{side}.view"))
