@@ -24,6 +24,8 @@ from feedmirror.llm.tiles import numbered
 from feedmirror.llm.tokens import worker_encoder
 
 _BLOCK_BYTES = 4 << 20
+# The room that a piece takes beside its ids.
+_TOKENS_PER_ROW = 16
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACES = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -46,10 +48,10 @@ def cut_into_pieces(
     return map_text_blocks(on_all_cores(id_and_text(documents)), cut, schema, _BLOCK_BYTES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_task: int = 200_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, tokens_per_task: int = 2_000_000) -> DataFrame:
     """Add to each row of `cut_into_pieces` its `sequence_id` (from 0) and its `offset` there, gapless from 0.
 
-    No task places much more than `pieces_per_task` pieces of one length, even if they are all copies of one row.
+    No task places much more than `tokens_per_task` tokens of one length, even if all are copies of one row.
     """
     stored = numbered(pieces)
     histogram = dict(stored.groupBy("length").count().collect())
@@ -57,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_task: int = 200_000
         raise ValueError(f"piece lengths must be between 1 and {capacity}")
     # The plan's size depends on the capacity alone.
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_bins(histogram, capacity))))
-    placed = _ranked_by_length(stored, pieces_per_task).join(places, "length")
+    placed = _ranked_by_length(stored, tokens_per_task).join(places, "length")
     return placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
         *pieces.columns,
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -99,9 +101,10 @@ def _cut_block(definition: str, capacity: int, end_id: int, with_ids: bool, bloc
     return pieces.append_column("ids", pa.array(contents)) if with_ids else pieces
 
 
-def _ranked_by_length(pieces: DataFrame, pieces_per_task: int) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, tokens_per_task: int) -> DataFrame:
     """Number the pieces of each length from 0 in `rank`. A common length is numbered in parts, by many tasks."""
-    n_parts = pieces.groupBy("length").agg(F.ceil(F.count("*") / pieces_per_task).alias("n_parts"))
+    load = F.sum(F.col("length") + _TOKENS_PER_ROW)
+    n_parts = pieces.groupBy("length").agg(F.ceil(load / tokens_per_task).alias("n_parts"))
     part = F.pmod(F.xxhash64("node"), "n_parts")
     parted = pieces.join(F.broadcast(n_parts), "length").withColumn("part", part)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")

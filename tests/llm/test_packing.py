@@ -92,7 +92,7 @@ def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, name, by_wo
 def test_sequences_are_gapless_and_give_the_documents_back(spark):
     rows = [*((seed, prose(seed, seed % 70)) for seed in range(300)), (300, AWKWARD_TEXT), *odd_documents()]
     rows += [(301, "a " * 127), (302, "a " * 128)]
-    packed = pack_pieces(cut_into_pieces(documents(spark, rows), tokenizer_file(), 128, 1), 128, pieces_per_task=50)
+    packed = pack_pieces(cut_into_pieces(documents(spark, rows), tokenizer_file(), 128, 1), 128, tokens_per_task=999)
     pieces, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
 
     expected, plain = [], Tokenizer.from_file(tokenizer_file())
