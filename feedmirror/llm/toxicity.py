@@ -152,7 +152,9 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, str]:
     counts = materialize(entry_counts(examples))
     common = _significant_entries(counts, max_insults)
     scored = ToxicityModel(common)._with_scores(examples.where("toxic").withColumn("row", F.struct("*")), "row")
-    unexplained = entry_counts(scored.where("n_clauses = 0").select("row.*")).selectExpr("entry", "n AS n_left")
+    # Stored, because two Python steps in one stage would keep two workers per task alive.
+    missed = materialize(scored.where("n_clauses = 0").select("row.*"))
+    unexplained = entry_counts(missed).selectExpr("entry", "n AS n_left")
     both = counts.join(unexplained, "entry", "left").fillna({"n_left": 0})
     remainder = materialize(both.selectExpr("entry", "n - n_toxic + n_left AS n", "n_left AS n_toxic").where("n > 0"))
     return _significant_entries(remainder, max_insults - len(common)) | common
