@@ -65,8 +65,10 @@ def link_embeddings(
             quantiser = _fit_on_sample(alike, sample_size, fit)
             links = links.union(_Search(quantiser, threshold, crowd).links(alike, count).select(*links.columns))
 
-    classes = look_up(rows, tiles.classes_of(vectors, links), ["label", "embedding"], "left")
-    return classes.selectExpr(
+    # Rows find their class by a 128-bit digest, so that the vectors need no second shuffle.
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)}
+    classes = tiles.classes_of(vectors.withColumns(digest), links)
+    return look_up(rows.withColumns(digest), classes, list(digest), "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(class_id, vec_id) AS component_id",
