@@ -67,7 +67,7 @@ _REACH = 3
 _WORD = r"[^\W_]+(?:'[^\W_]+)?"
 _WORDS = re.compile(_WORD)
 _TOKENS = re.compile(rf'{_WORD}|[.!?;"“”„«»]')
-_REMEMBERED_TOKENS = 500_000
+_REMEMBERED_TOKENS = 200_000
 
 
 def words_of(text: str) -> list[str]:

@@ -50,6 +50,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_text_blocks(

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from feedmirror.llm.arrays import offsets_of, ranges, sums_by_stretch
 from feedmirror.llm.words import split_words
 
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 5_000
 _IDS = pa.list_(pa.uint32())
 
