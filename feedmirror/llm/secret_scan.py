@@ -7,6 +7,7 @@ those, commits them, and joins all findings back to the versions. Everything is
 
 from __future__ import annotations
 
+import codecs
 import operator
 import uuid
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ from feedmirror.sources.filesystem import Folder
 
 _ENTRY = "blob binary, rule string, spans array<struct<start: long, end: long>>"
 _FINDINGS = "array<struct<start: long, order: int, end: long, kind: string>>"
+_UTF32_WIDTH = 4
 
 
 @dataclass(frozen=True)
@@ -85,15 +87,31 @@ class Ledger:
 
 
 def redact(scanned: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """Replace each stretch of `text` that `findings` cover by `mark`, and drop that column. Clean texts stay as is."""
+    """Replace each stretch of `text` that `findings` cover by `mark`, and drop that column. Clean texts stay as is.
+
+    In a text with findings, bytes that are not UTF-8 become U+FFFD, as they did for the scan.
+    """
+    # UTF-32 can be cut anywhere without counting from the start. The array has it encoded once, not once per cut.
+    encoded = F.array(F.encode(whole_text(), "UTF-32"))
+    redacted = F.transform(encoded, lambda wide: F.array_join(_uncovered_parts(wide), mark))[0]
+    text = F.when(F.size("findings") > 0, redacted).otherwise(F.col("text"))
+    return scanned.withColumn("text", text).drop("findings")
+
+
+def _uncovered_parts(wide: Column) -> Column:
+    """The strings before, between and after the stretches that `findings` cover in a UTF-32 text."""
     # With starts and ends sorted apart, text is uncovered exactly between the i-th end and the next start.
     clear_from = F.concat(F.array(F.lit(0).cast("long")), F.sort_array("findings.end"))
-    clear_to = F.concat("findings.start", F.array(F.length("text").cast("long")))
+    clear_to = F.concat("findings.start", F.array((F.length(wide) / _UTF32_WIDTH).cast("long")))
     gaps = F.zip_with(clear_from, clear_to, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     kept = F.filter(gaps, lambda gap, i: (gap["start"] < gap["end"]) | i.isin(F.lit(0), F.size("findings")))
-    parts = F.transform(kept, lambda gap: F.substring("text", gap["start"] + 1, gap["end"] - gap["start"]))
-    text = F.when(F.size("findings") > 0, F.array_join(parts, mark)).otherwise(F.col("text"))
-    return scanned.withColumn("text", text).drop("findings")
+
+    def part(gap: Column) -> Column:
+        content = F.substring(wide, _UTF32_WIDTH * gap["start"] + 1, _UTF32_WIDTH * (gap["end"] - gap["start"]))
+        # Without a byte order mark of its own, the decoder would take a leading U+FEFF for one.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), "UTF-32")
+
+    return F.transform(kept, part)
 
 
 def _scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

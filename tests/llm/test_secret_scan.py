@@ -9,7 +9,7 @@ import pytest
 from feedmirror.llm.queries import secret_findings
 from feedmirror.llm.secret_rules import FORMAT_RULES, Rule
 from feedmirror.llm.secret_scan import Ledger, redact
-from tests.llm.corpus import PYTHON_OR_ALL_PAIRS, bag, documents, executed_plans, odd_documents, prose
+from tests.llm.corpus import PYTHON_OR_ALL_PAIRS, bag, documents, executed_plans, odd_documents, prose, table
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -85,6 +85,21 @@ def test_redaction_merges_overlaps_and_leaves_clean_texts_alone(spark, ledger):
     assert bag(redacted.collect()) == bag((*row, "clash") for row in expected)
 
 
+def test_bytes_that_are_not_utf8_do_not_shift_the_redaction(spark, ledger):
+    # Made-up Latin-1 text, wrongly stored as UTF-8.
+    damaged = "café crème, ".encode("latin-1") * 10
+    given = table(spark, [(damaged + b"token=made-up end",), (damaged,)], "content binary")
+    redacted = redact(ledger.scan(given.selectExpr("string(content) AS text")), "#").selectExpr("binary(text) AS text")
+    repaired = damaged.decode(errors="replace").encode()
+    assert {bytes(row.text) for row in redacted.collect()} == {repaired + b"# end", damaged}
+
+
+def test_a_long_text_full_of_secrets_keeps_every_other_character(spark, ledger):
+    between = "\ufeff😀 é\x00 "
+    scanned = ledger.scan(documents(spark, [(1, f"{between}token=made-up" * 50_000)]))
+    assert redact(scanned, "#").first().text.split("#") == [between] * 50_000 + [""]
+
+
 def test_scanning_runs_no_python_in_tasks(spark, sample_dir):
     plans = executed_plans(spark, lambda: secret_findings(spark, sample_dir).collect())
     assert "regexp_extract_all" in plans and not re.search(PYTHON_OR_ALL_PAIRS, plans)
