@@ -83,11 +83,12 @@ class Mixture:
     def _draw(self, documents: DataFrame) -> DataFrame:
         """The draw is a hash of the seed and `doc_id`, or the tokens for lack of one, so a retry makes it again."""
         values = [margin.value.cast("string").alias(key) for key, margin in zip(self._keys, self.margins)]
-        tokens = F.greatest(self.tokens, F.lit(0)).alias("tokens")
-        rows = documents.select(F.struct("*").alias("row"), tokens, *values)
+        tokens = F.greatest(self.tokens, F.lit(0))
+        # Drawn before the join, so that the second scan counts tokens only where the id is missing.
+        draw = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), tokens), F.lit(self.seed))
+        rows = documents.select(F.struct("*").alias("row"), tokens.alias("tokens"), draw.alias("draw"), *values)
         cells = self._rake(materialize(rows.groupBy(*self._keys).agg(F.sum("tokens").cast("double").alias("tokens"))))
-        draw = F.xxhash64("row.doc_id", F.when(F.isnull("row.doc_id"), F.col("tokens")), F.lit(self.seed))
-        uniform = F.shiftrightunsigned(draw, 11) / 2.0**53
+        uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
         return join_nulls_equal(rows, cells, self._keys).withColumn("sampled", uniform < F.col("probability"))
 
     def _rake(self, cells: DataFrame) -> DataFrame:
