@@ -12,6 +12,8 @@ import re
 from collections.abc import Iterator, Mapping
 from functools import cache, reduce
 
+import ahocorasick
+
 from feedmirror.llm.transducers import Arc, Features, Transducer
 
 WORD, INSULT, MILD_INSULT, HARM, INTENT, TARGET, NEGATOR, REPORT, QUOTE, FOCUS, STOP = ALPHABET = "wimhftnrq*."
@@ -85,6 +87,18 @@ class Lexicon(dict):
     def __init__(self, insults: Mapping[str, str]):
         self._insults = insults
         self._built_in = {word: tag for tag, words in WORDS_BY_TAG.items() for word in words.split()}
+        self._foci = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for entry, tag in {**insults, **self._built_in}.items():
+            if _may_match(tag):
+                self._foci.add_word(entry.removesuffix(STEM_MARK))
+        self._foci.make_automaton()
+
+    def may_hold_focus(self, line: str) -> bool:
+        """Whether some word starts like an insult or a verb of harm. No clause of any other line can match."""
+        for last, length in self._foci.iter(line):
+            if last < length or not line[last - length].isalnum():
+                return True
+        return False
 
     def __missing__(self, token: str) -> str:
         if len(self) > _REMEMBERED_TOKENS:
@@ -96,7 +110,7 @@ class Lexicon(dict):
 
 def matched_clauses(text: str, lexicon: Lexicon) -> Iterator[frozenset[Features]]:
     """For each clause that the grammar accepts, the features of each way to read it."""
-    for line in _folded(text).splitlines():
+    for line in filter(lexicon.may_hold_focus, _folded(text).splitlines()):
         tags = "".join(map(lexicon.__getitem__, _TOKENS.findall(line)))
         if not _may_match(tags):
             continue

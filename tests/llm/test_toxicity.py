@@ -1,9 +1,11 @@
 """The abuse grammar and its training. All abusive sentences and words here are made up for the tests."""
 
+import random
+
 import pytest
 
 from feedmirror.llm import toxicity
-from feedmirror.llm.abuse_grammar import Lexicon, matched_clauses
+from feedmirror.llm.abuse_grammar import INSULT, MILD_INSULT, Lexicon, matched_clauses
 from feedmirror.llm.queries import toxicity_scores
 from feedmirror.llm.toxicity import ToxicityModel
 from feedmirror.llm.transducers import Arc, Transducer
@@ -35,6 +37,21 @@ def test_clauses_are_read_in_context(text, readings):
     assert [{" ".join(sorted(way)) for way in ways} for ways in matched_clauses(text, Lexicon({}))] == readings
 
 
+def test_skipping_lines_without_a_focus_loses_no_clause():
+    class ReadsEveryLine(Lexicon):
+        def may_hold_focus(self, line):
+            return True
+
+    insults = {"zor*": INSULT, "blé": MILD_INSULT, "d'oh": INSULT, "not": INSULT}
+    parts = ["Idiot", "zor", "BLÉ", "d", "oh", " I will ", "kill", " you ", "not", *"   '’_-.\"\n\u2028\x00😀İ7x"]
+    texts = ["".join(random.Random(seed).choices(parts, k=12)) for seed in range(5000)]
+    skipping, thorough = Lexicon(insults), ReadsEveryLine(insults)
+    expected = [list(matched_clauses(text, thorough)) for text in texts]
+    assert [list(matched_clauses(text, skipping)) for text in texts] == expected
+    assert 500 < sum(map(bool, expected)) < 4500
+    assert not skipping.may_hold_focus("a razor takes skill")
+
+
 def test_composition_feeds_one_machine_with_the_output_of_the_other():
     swap = Transducer.build("ab", 0, lambda _, symbol: [Arc(symbol, 0), Arc("b", 0, frozenset({"swap"}))])
     only_b = Transducer.build("ab", 0, lambda n, symbol: [Arc("b", 1 - n)] * (symbol == "b"), lambda n: n == 0)
