@@ -1,6 +1,9 @@
 """Persons who share no identifier but look alike."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import digest, tidy
@@ -10,11 +13,13 @@ from feedmirror.operators.changes import live
 from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.graph import connected_components, with_component
 from feedmirror.operators.joins import look_up
-from feedmirror.operators.similar_text import in_shared_blocks, near_texts
+from feedmirror.operators.similar_text import close_records, in_shared_blocks, near_texts
 from feedmirror.session import materialize
 
 PROFILE_FIELDS = ("nm_f", "nm_i", "nm_o", "ad")
 
+_FEWEST_VALUES_FIRST = ("nm_i", "nm_o", "nm_f", "ad")
+
 
 def probable_double_entries(person_mirror: DataFrame) -> DataFrame:
     """Pairs of live keys with the same address and given name, and surnames at most two edits apart."""
@@ -40,11 +45,11 @@ def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float =
     Returns each `hash_dc` with its exact `cluster_id`, its `entity_id`, the entity's `n_clusters`, and the
     `match_score` of the best link that merged its cluster (null if none did).
 
-    The unit of comparison is a distinct profile of names and address, however many rows repeat it. A profile is
-    scored against every other that has at least its fields and is within two edits over all of them together.
+    The unit of comparison is a distinct profile of names and address, however many rows repeat it. Every pair of
+    profiles that can reach `min_score` is scored, also where a field is wholly different or missing.
     One that lacks a field may match namesakes who are clearly not each other, and then joins none of them.
     """
-    profile = F.struct(*(tidy(name).alias(name) for name in PROFILE_FIELDS)).alias("profile")
+    profile = _profile_of(F.struct(*PROFILE_FIELDS)).alias("profile")
     described = materialize(with_cluster_id(versions.select("hash_dc", profile).distinct(), versions))
     links = materialize(_learned_links(described, model, min_score))
     ends = links.select(F.explode(F.array("cluster_id", "anchor")).alias("cluster_id"), "score")
@@ -57,68 +62,106 @@ def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float =
     return look_up(sized, best_scores, ["cluster_id"], "left")
 
 
+def judge_pairs(pairs: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
+    """Add `score` and `is_match` to pairs of persons. A pair that the search for candidates misses is no match."""
+    sides = {f"profile_{side}": _profile_of(F.col(f"person_{side}")) for side in "ab"}
+    scored = materialize(model.score(pairs).withColumns(sides))
+    profiles = scored.select(F.explode(F.array(*sides)).alias("profile")).distinct()
+    both_ways = "stack(2, a.profile, b.profile, b.profile, a.profile) AS (profile_a, profile_b)"
+    found = _candidates(profiles, model, min_score).selectExpr(both_ways, "true AS is_found").distinct()
+    is_match = F.col("is_found").isNotNull() & (F.col("score") >= min_score)
+    return scored.join(found, list(sides), "left").withColumn("is_match", is_match).drop("is_found", *sides)
+
+
+def _profile_of(person: Column) -> Column:
+    return F.struct(*(tidy(person[name]).alias(name) for name in PROFILE_FIELDS))
+
+
+def _candidates(profiles: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
+    """Pairs `a`, `b` of rows with their `fields`, among them all whose `profile` can match. `a` has no more than `b`.
+
+    There is a block for each set of fields that profiles have, and each least agreement that the model asks of them.
+    Fields outside that agreement play no part in the block. A pair comes once for each block that it meets in.
+    """
+    present = [F.when(F.col("profile")[name].isNotNull(), name) for name in PROFILE_FIELDS]
+    profiles = materialize(profiles.withColumn("fields", F.array_compact(F.array(*present))))
+    field_sets = sorted(tuple(row.fields) for row in profiles.select("fields").distinct().collect())
+    agreements, partners = model.least_agreements(profiles.sparkSession, min_score), defaultdict(list)
+    for own, other in combinations_with_replacement(sorted(field_sets, key=len), 2):
+        for agreed in agreements.get(frozenset(own).intersection(other, model.fields), []):
+            partners[own, agreed].append(other)
+    if not partners:
+        return profiles.select(F.struct("*").alias("a"), F.struct("*").alias("b")).limit(0)
+
+    def entered(blocks: list[tuple[list[tuple[str, ...]], frozenset[str]]]) -> DataFrame:
+        entries = []
+        for number, (members, agreed) in enumerate(blocks):
+            texts = F.array(*(f"profile.{name}" for name in _FEWEST_VALUES_FIRST if name in agreed))
+            entry = F.struct(F.lit(number).alias("block"), texts.cast("array<string>").alias("texts"))
+            entries.append(F.when(F.array_join("fields", " ").isin(*map(" ".join, members)), entry))
+        return profiles.select(F.struct("*").alias("record"), F.inline(F.array_compact(F.array(*entries))))
+
+    left = entered([([own], agreed) for own, agreed in partners])
+    right = entered([(others, agreed) for (_, agreed), others in partners.items()])
+    pairs = close_records(left, right, max(len(agreed) for _, agreed in partners))
+    return pairs.where("a.fields != b.fields OR a.profile <= b.profile")
+
+
 def _learned_links(described: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
     """Links from a `cluster_id` to an `anchor` that tie together all holders of matching profiles.
 
     Profiles with more fields are linked first, so that it is known who is who when the ones with fewer are placed.
     """
-    has_field = [F.col(f"profile.{name}").isNotNull() for name in PROFILE_FIELDS]
-    fields = F.array_compact(F.array(*map(F.when, has_field, PROFILE_FIELDS))).alias("fields")
-    holders = described.select("profile", "cluster_id", fields)
-    # Where not even full agreement is a match, nothing less can be.
-    at_best = holders.groupBy("fields").agg(*(F.min("profile").alias(name) for name in ("person_a", "person_b")))
-    telling = [row.fields for row in model.score(at_best).select("fields", "score").collect() if row.score >= min_score]
+    holders = described.select(digest("profile").alias("id"), "profile", "cluster_id")
+    profiles = holders.groupBy("id", "profile").agg(
+        F.min("cluster_id").alias("anchor"), F.expr("min(cluster_id) != max(cluster_id) AS is_shared")
+    )
+    pairs = _candidates(profiles, model, min_score).where("a.id != b.id OR a.is_shared")
+    for side in "ab":
+        row = F.col(side)
+        facts = {"id": row.id, "anchor": row.anchor, "size": F.size(row.fields), "person": row.profile}
+        pairs = pairs.withColumns({f"{name}_{side}": fact for name, fact in facts.items()}).drop(side)
+    # Stored before it is filtered, or Spark would score each pair once for the filter and once for the result.
+    matches = materialize(model.score(pairs).drop("person_a", "person_b")).where(F.col("score") >= min_score)
 
     links = described.selectExpr("cluster_id", "cluster_id AS anchor", "0D AS score").limit(0)
-    for size in sorted(set(map(len, telling)), reverse=True):
-        known = holders.withColumn("entity", F.col("cluster_id"))
-        if not links.isEmpty():
+    for (size,) in sorted(matches.select("size_a").distinct().collect(), reverse=True):
+        accepted = matches.where(F.col("size_a") == size)
+        if size < len(PROFILE_FIELDS):
             known = with_component(holders, connected_components(links.drop("score")), "cluster_id", "entity")
-        views = _seen_through(known, [names for names in telling if len(names) == size])
-        links = links.union(materialize(_links_between(views, model, min_score)))
+            accepted = _unambiguous(accepted, known)
+        links = links.union(materialize(_links_between(accepted, holders)))
     return links
 
 
-def _seen_through(holders: DataFrame, field_sets: list[list[str]]) -> DataFrame:
-    """Each profile cut down to each of the sets of fields that it has, as a `view` and as one `text` in a `block`."""
-    listed = holders.withColumn("shown", F.explode(F.lit(field_sets))).where("size(array_except(shown, fields)) = 0")
-    parts = [F.when(F.array_contains("shown", name), F.col("profile")[name]).alias(name) for name in PROFILE_FIELDS]
-    return listed.select(
-        F.array_join("shown", " ").alias("block"),
-        F.concat_ws("\n", *parts).alias("text"),
-        F.struct(*parts).alias("view"),
-        "cluster_id",
-        F.when(F.col("shown") != F.col("fields"), F.col("entity")).alias("fuller_entity"),
-    )
+def _unambiguous(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """The matches of incomplete profiles, without those that point to more than one entity.
+
+    A profile points to the entities of the fuller ones that it matches, or else to those that its matches point to.
+    """
 
+    def extremes(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-def _links_between(seen: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
-    """Score the equal and nearly equal views, and link their holders.
+    def reached(ends: DataFrame, entities: DataFrame) -> DataFrame:
+        return extremes(look_up(ends.toDF("id", "other"), entities.withColumnRenamed("id", "other"), ["other"]))
 
-    A view is represented by its first holder, so the others get one link each however many views it matches.
-    """
-    views = materialize(
-        seen.groupBy("block", "text", "view").agg(
-            F.min("cluster_id").alias("anchor"),
-            F.expr("min(cluster_id) != max(cluster_id) AS is_shared"),
-            F.expr("any(fuller_entity IS NULL) AS is_whole_profile"),
-            F.expr("array_compact(array(min(fuller_entity), max(fuller_entity))) AS fuller_entities"),
-        )
-    )
-    equal = views.where("is_shared").select("block", "text", "text")
-    pairs = materialize(near_texts(in_shared_blocks(views.select("block", "text"))).drop("distance").union(equal))
+    held = extremes(known.selectExpr("id", "entity AS first", "entity AS last"))
+    direct = materialize(reached(matches.where("size_a < size_b").select("id_a", "id_b"), held))
+    peers = matches.where("size_a = size_b").selectExpr("stack(2, id_a, id_b, id_b, id_a)")
+    suitors = direct.union(reached(peers, direct).join(direct, "id", "left_anti"))
     for side in "ab":
-        named = views.select("block", F.col("text").alias(f"text_{side}"), F.struct("*").alias(side))
-        pairs = pairs.join(named, ["block", f"text_{side}"]).withColumn(f"person_{side}", F.col(f"{side}.view"))
-    # Stored before it is filtered, or Spark would score each pair once for the filter and once for the result.
-    scored = materialize(model.score(pairs.where("a.is_whole_profile OR b.is_whole_profile")))
-
-    ends = "stack(2, a, b, b, a) AS (own, other)"
-    matches = scored.where(F.col("score") >= min_score).selectExpr(ends, "score").where("own.is_whole_profile")
-    suitors = matches.selectExpr("own.view", "explode(concat(own.fuller_entities, other.fuller_entities)) AS entity")
-    torn = suitors.groupBy("view").agg(F.expr("min(entity) != max(entity) AS is_torn")).where("is_torn")
-    accepted = matches.withColumn("view", F.col("own.view")).join(torn, "view", "left_anti")
-    matched = accepted.selectExpr("inline(array(own, other))", "score").groupBy("view", "anchor").max("score")
-    of_all_holders = look_up(seen, matched, ["view"]).select("cluster_id", "anchor", "max(score)")
-    links = accepted.selectExpr("own.anchor AS cluster_id", "other.anchor", "score").union(of_all_holders)
+        matches = look_up(matches, suitors.toDF(f"id_{side}", f"first_{side}", f"last_{side}"), [f"id_{side}"], "left")
+    return matches.where("least(first_a, first_b) <=> greatest(last_a, last_b)")
+
+
+def _links_between(matches: DataFrame, holders: DataFrame) -> DataFrame:
+    """Link the holders of matching profiles.
+
+    A profile is represented by its first holder, so the others get one link each however many profiles it matches.
+    """
+    ends = matches.selectExpr("stack(2, id_a, anchor_a, id_b, anchor_b) AS (id, anchor)", "score")
+    matched = ends.groupBy("id", "anchor").max("score")
+    of_all_holders = look_up(holders, matched, ["id"]).select("cluster_id", "anchor", "max(score)")
+    links = matches.selectExpr("anchor_a AS cluster_id", "anchor_b AS anchor", "score").union(of_all_holders)
     return links.where("cluster_id != anchor").groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))

@@ -7,6 +7,7 @@ the two persons cannot matter.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -59,11 +60,32 @@ class MatchModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `score`, the estimated chance that both are one person, and `is_match`."""
-        predicted = self.regression.transform(_encode(_compare(pairs, self.fields), len(self.fields)))
-        score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
-        scored = predicted.select(*pairs.columns, score.alias("score"))
+        scored = self._weigh(_compare(pairs, self.fields)).select(*pairs.columns, "score")
         return scored.withColumn("is_match", F.col("score") >= MATCH_SCORE)
 
+    def least_agreements(self, spark: SparkSession, min_score: float) -> dict[frozenset[str], list[frozenset[str]]]:
+        """By the fields that both persons have, the smallest sets of fields on which a match can rest.
+
+        Every pair that reaches `min_score` is equal or nearly equal in all fields of one of these sets.
+        """
+        patterns = spark.range(0, 1, numPartitions=1)
+        for name in self.fields:
+            patterns = patterns.withColumn(name, F.explode(F.lit([_EQUAL, _NEAR, _DIFFERENT, None])))
+        agreements = defaultdict(set)
+        scored = self._weigh(patterns.select(F.array(*self.fields).alias("outcomes")))
+        for outcomes, score in scored.select("outcomes", "score").collect():
+            if score >= min_score:
+                known = {name: outcome for name, outcome in zip(self.fields, outcomes) if outcome is not None}
+                agreements[frozenset(known)].add(frozenset(name for name in known if known[name] != _DIFFERENT))
+        return {
+            shared: sorted((one for one in sets if not any(other < one for other in sets)), key=sorted)
+            for shared, sets in agreements.items()
+        }
+
+    def _weigh(self, compared: DataFrame) -> DataFrame:
+        predicted = self.regression.transform(_encode(compared, len(self.fields)))
+        return predicted.withColumn("score", F.round(vector_to_array("probability")[1], _SCORE_DECIMALS))
+
 
 def with_role(pairs: DataFrame, test_every: int = 5) -> DataFrame:
     """Add `role`. Every fifth reviewed pair is held out as `test`; the others are `train` or `unreviewed`."""

@@ -1,10 +1,11 @@
-"""An exact self-join on edit distance that does not compare all texts of a large block with each other."""
+"""Exact joins on edit distance that do not compare all texts of a large block with each other."""
 
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.joins import look_up
 from feedmirror.session import materialize
 
@@ -46,6 +47,46 @@ def candidate_pairs(rows: DataFrame, small_block_rows: int = _SMALL_BLOCK_ROWS)
     return pairs.where("text_a < text_b")
 
 
+def close_records(left: DataFrame, right: DataFrame, n_texts: int) -> DataFrame:
+    """Every left `record` as `a` with every right one of its `block` as `b`, if all their `texts` are close.
+
+    Up to `n_texts` texts are compared place by place, and each may be two edits off. Pairs of distinct beginnings
+    grow by one text at a time, so texts with few values should come first. Records meet only at the end, where a
+    crowd is shared among all tasks. Beginnings are hashed, and a collision merely adds pairs.
+    """
+    left, right, start = materialize(left), materialize(right), F.xxhash64("block")
+    pairs = left.select(start.alias("start_a"), start.alias("start_b")).distinct()
+    for place in range(n_texts):
+        text = F.coalesce(F.get("texts", place), F.lit(""))
+        ones = left.select(start.alias("start_a"), text.alias("text_a")).distinct()
+        others = right.select(start.alias("start_b"), text.alias("text_b")).distinct()
+        longer = (F.xxhash64(f"start_{side}", f"text_{side}").alias(f"start_{side}") for side in "ab")
+        pairs = materialize(_close_continuations(pairs, ones, others).select(*longer).distinct())
+        start = F.xxhash64(start, text)
+    halves = left.select(start.alias("start_a"), F.col("record").alias("a")).join(pairs, "start_a")
+    partners = right.select(start.alias("start_b"), F.col("record").alias("b"))
+    return join_fanning_out(halves, partners, ["start_b"]).select("a", "b")
+
+
+def _close_continuations(pairs: DataFrame, ones: DataFrame, others: DataFrame) -> DataFrame:
+    """For each pair of beginnings, the texts that follow them and are at most two edits apart."""
+    large = pairs
+    for texts, start in ((ones, "start_a"), (others, "start_b")):
+        large = large.join(texts.groupBy(start).count().where(F.col("count") > _SMALL_BLOCK_ROWS), start, "left_semi")
+    large, is_close = materialize(large), F.levenshtein("text_a", "text_b", MAX_EDITS) >= 0
+    small = pairs.join(large, ["start_a", "start_b"], "left_anti")
+    compared = small.join(ones, "start_a").join(others, "start_b").where(is_close)
+    if large.isEmpty():
+        return compared
+    block = F.struct("start_a", "start_b").alias("block")
+    of_ones = large.join(ones, "start_a").select(block, F.col("text_a").alias("text"))
+    texts = _dealt_out(materialize(of_ones.union(large.join(others, "start_b").select(block, "text_b"))))
+    both_ways = "stack(2, text_a, text_b, text_b, text_a) AS (text_a, text_b)"
+    near = _sharing_segments(texts).where("text_a < text_b").where(is_close).selectExpr("block.*", both_ways)
+    close = near.union(texts.select("block.*", "text", "text"))
+    return compared.unionByName(close.join(ones, ones.columns, "left_semi").join(others, others.columns, "left_semi"))
+
+
 def _sharing_segments(texts: DataFrame) -> DataFrame:
     """Candidate pairs, among them every pair within two edits.
 

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.identity.lookalikes import PROFILE_FIELDS, resolve_entities
+from feedmirror.identity.lookalikes import PROFILE_FIELDS, judge_pairs, resolve_entities
 from feedmirror.models import expected_amount, person_match, recipient_anomaly
 from feedmirror.queries import scratch
-from feedmirror.session import materialize, work_folder
+from feedmirror.session import in_parallel, materialize, work_folder
 from feedmirror.sources.datasets import read_person_versions, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -31,16 +31,21 @@ def probabilistic_identity_resolution(spark: SparkSession, data_dir: str, model_
     """Resolve documents into entities, joining persons by learned similarity of their names and addresses.
 
     Three fifths of the clerks' verdicts train the model, one chooses its threshold, and the precision and recall on
-    the last fifth are logged and saved next to the model.
+    the last fifth are logged and saved next to the model. Pairs that the search does not find count as missed.
     """
     folder = model_folder or work_folder(spark, "match-model")
     pairs, is_spare = person_match.with_role(read_table(spark, data_dir, "person_pairs")), F.expr("pair_id % 5 = 1")
     person_match.MatchModel.fit(pairs.where("role = 'train'").where(~is_spare), PROFILE_FIELDS).save(f"{folder}/model")
     model = person_match.MatchModel.load(f"{folder}/model", PROFILE_FIELDS)
     threshold = person_match.choose_threshold(model.score(pairs.where("role = 'train'").where(is_spare)))
-    tested = model.score(pairs.where("role = 'test'")).withColumn("is_match", F.col("score") >= threshold)
-    _report(person_match.quality(tested).withColumn("threshold", F.lit(threshold)), folder)
-    return resolve_entities(read_person_versions(spark, data_dir), model, threshold)
+    versions = read_person_versions(spark, data_dir)
+
+    def report_quality() -> None:
+        tested = judge_pairs(pairs.where("role = 'test'"), model, threshold)
+        _report(person_match.quality(tested).withColumn("threshold", F.lit(threshold)), folder)
+
+    entities, _ = in_parallel(spark, [lambda: resolve_entities(versions, model, threshold), report_quality])
+    return entities
 
 
 def expected_amount_model(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:

@@ -2,13 +2,14 @@ import json
 import math
 import random
 import string
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedmirror import schemas
-from feedmirror.identity.lookalikes import PROFILE_FIELDS, resolve_entities
+from feedmirror.identity.lookalikes import PROFILE_FIELDS, judge_pairs, resolve_entities
 from feedmirror.models import recipient_anomaly
 from feedmirror.models.expected_amount import AmountModel
 from feedmirror.models.person_match import MatchModel, choose_threshold, with_role
@@ -60,12 +61,41 @@ def test_two_slips_or_a_missing_field_are_left_to_the_score(spark, sample_dir):
         resident(None, "c no patronymic", patronymic=None),
         resident(None, "c third spelling", patronymic="Пробовно"),
         resident(None, "d", "Макетова", "Дарья"),
-        resident(None, "e namesake", "Макетова", "Дарья", address="пр. Далёкий, 250"),
-        resident(None, "f either of them", "Макетова", "Дарья", address=None),
+        resident(None, "d moved", "Макетова", "Дарья", address="пр. Далёкий, 250"),
+        resident(None, "d no address", "Макетова", "Дарья", address=None),
+        resident(None, "e namesake", "Макетова", "Дарья", "Эскизовична", "наб. Иная, 77"),
+        resident(None, "f either of them", "Макетова", "Дарья", None, None),
     ]
     model = MatchModel.fit(read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "person_pairs"), PROFILE_FIELDS)
     entities = dict(values(resolve_entities(table(spark, schemas.PERSON_MIRROR, rows), model), "hash_dc", "entity_id"))
-    assert [entities[row["hash_dc"]][0] for row in rows] == list("aabbcccdef")
+    assert [entities[row["hash_dc"]][0] for row in rows] == list("aabbcccdddef")
+
+
+def test_every_pair_that_the_model_accepts_is_merged_however_many_edits_apart(spark, sample_dir):
+    # Made-up pairs in which each field is equal, two edits off, wholly different, or missing on either side.
+    draw = random.Random(2)
+
+    def word() -> str:
+        return "".join(draw.choices(string.ascii_lowercase, k=12))
+
+    def spellings(change: int) -> tuple[str | None, str | None]:
+        text = word()
+        return [(text, text), (text, f"{text[1:]}0"), (text, word()), (text, None), (None, text)][change]
+
+    pairs, rows = [], []
+    for number, changes in enumerate(product(range(5), repeat=len(PROFILE_FIELDS))):
+        one, other = (dict(zip(PROFILE_FIELDS, texts)) for texts in zip(*map(spellings, changes)))
+        pairs.append((number, one, other))
+        rows += [person(None, f"{number} a") | one, person(None, f"{number} b") | other]
+    pairs = table(spark, schemas.PERSON_PAIRS, pairs)
+    model = MatchModel.fit(read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "person_pairs"), PROFILE_FIELDS)
+    accepted = values(model.score(pairs).where("score >= 0.6"), "pair_id", "score")
+    assert 100 < len(accepted) < 500
+
+    merged = resolve_entities(table(spark, schemas.PERSON_MIRROR, rows), model, 0.6).where("hash_dc != entity_id")
+    expected = {(f"{number} b", f"{number} a", score) for number, score in accepted}
+    assert set(values(merged, "hash_dc", "entity_id", "match_score")) == expected
+    assert values(judge_pairs(pairs, model, 0.6).where("is_match"), "pair_id", "score") == accepted
 
 
 def test_the_threshold_falls_between_the_scores_that_held_out_verdicts_part(spark):
@@ -81,13 +111,14 @@ def test_lookalikes_are_resolved_but_relatives_and_namesakes_stay_apart(spark, s
         resident("2", "b same details", surname=" ТЕСТОВА"),
         resident(None, "c typo", surname="Тестовва"),
         resident("4", "d sister", given="Елизавета"),
-        resident("5", "e namesake", address="пр. Далёкий, 250"),
+        resident("5", "c unreported move", address="пр. Далёкий, 250"),
+        resident("6", "e namesake", patronymic="Эскизовична", address="наб. Иная, 77"),
         resident(None, "f blank", None, None, None, None),
         resident(None, "g blank", None, None, None, None),
     ]
     model = MatchModel.fit(read_table(spark, sample_dir, "person_pairs"), PROFILE_FIELDS)
     resolved = resolve_entities(table(spark, schemas.PERSON_MIRROR, rows), model)
-    merged = [(document, "a", 3) for document in ("a", "a moved", "b same details", "c typo")]
+    merged = [(document, "a", 4) for document in ("a", "a moved", "b same details", "c typo", "c unreported move")]
     apart = [(document, document, 1) for document in ("d sister", "e namesake", "f blank", "g blank")]
     assert values(resolved, "hash_dc", "entity_id", "n_clusters") == merged + apart
 
