@@ -103,5 +103,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the largest inner product in steps of 1/256."""
     embeddings = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
-    vectors = embeddings.selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS vector")
+    # Spark's floor stops at the largest long. Doubles anywhere near that are whole numbers already.
+    steps = "IF(abs(x) < 1e15, double(floor(256 * double(x))), 256 * double(x))"
+    vectors = embeddings.selectExpr("vec_id", f"transform(embedding, x -> {steps}) AS vector")
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)

@@ -20,15 +20,19 @@ from pyspark.sql import functions as F
 from feedmirror.llm.arrays import offsets_of
 from feedmirror.llm.tasks import ship_library
 from feedmirror.llm.tiles import numbered
-from feedmirror.llm.vectors import matrix_of
+from feedmirror.llm.vectors import is_finite, matrix_of
 from feedmirror.session import materialize
 
 _CELLS_PER_AXIS = 64
 _READS_PER_ROUND = 8
 _BOUNDS_PER_SCAN = 1 << 20
 _NO_SCORE = -np.iinfo(np.int64).max
-_LARGEST_SQUARED_NORM = 2.0**62
-_MATCHES = pa.schema([(name, pa.int64()) for name in ("node", "query_id", "vec_id", "score")])
+# No partial sum exceeds the product of the two norms. Half the range of a long leaves room for rounding that product.
+_SAFE_NORM_PRODUCT = 2.0**62
+# Enough for the inner product of any two vectors of doubles.
+_WIDE_SCORE_BYTES = 264
+_LONG_COLUMNS = ("node", "query_id", "vec_id", "score", "overflow")
+_MATCHES = pa.schema([*((name, pa.int64()) for name in _LONG_COLUMNS), ("wide_score", pa.binary())])
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_values: int = 1 << 19) -> DataFrame:
@@ -38,9 +42,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     its own id or a vector of another length, and gets all candidates if there are fewer than `k`. A block holds
     about `block_values` components, which does not change the result.
 
-    A row takes no part if its id or vector is null, its vector is empty or holds a null, or its norm is 2^31 or
-    more, so that scores could overflow. Repeated rows count as often as they occur. Other columns are ignored, and
-    an empty table gives no rows.
+    Integers too large for a long may be given as doubles. Ranks always follow the exact inner product, and `score`
+    is null only where that product does not fit a long.
+
+    A row takes no part if its id or vector is null, or its vector is empty or holds a null, NaN or infinity.
+    Repeated rows count as often as they occur. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -60,9 +66,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
         return placed.groupBy("length", "row", "column")
 
     blocks = dealt(queries, "row", "column").cogroup(dealt(candidates, "column", "row"))
-    schema = ", ".join(f"{name} long" for name in _MATCHES.names)
+    schema = ", ".join([*(f"{name} long" for name in _LONG_COLUMNS), "wide_score binary"])
     matches = blocks.applyInArrow(lambda wanted, offered: _search_block(wanted, offered, k), schema)
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
+    best_first = map(F.desc, ("overflow", "score", "wide_score"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(*best_first, "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -77,6 +84,7 @@ class ApproximationFile:
     @classmethod
     def of(cls, vectors: np.ndarray) -> ApproximationFile:
         """Cut each axis into cells that hold equally many vectors."""
+        vectors = vectors.astype(float)
         ordered = np.sort(vectors, axis=0)
         low = ordered[np.arange(_CELLS_PER_AXIS) * len(vectors) // _CELLS_PER_AXIS]
         cells = [np.searchsorted(marks, values, "right") - 1 for marks, values in zip(low.T, vectors.T)]
@@ -91,9 +99,13 @@ class ApproximationFile:
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that each query can have with each vector."""
-        centres, half_widths = self._boxes
-        middle, reach = queries @ centres.T, np.abs(queries) @ half_widths.T
-        return middle - reach, middle + reach
+        with np.errstate(over="ignore", invalid="ignore"):
+            queries, (centres, half_widths) = queries.astype(float), self._boxes
+            middle, reach = queries @ centres.T, np.abs(queries) @ half_widths.T
+            lower, upper = middle - reach, middle + reach
+        is_unknown = ~(np.isfinite(lower) & np.isfinite(upper))
+        lower[is_unknown], upper[is_unknown] = -np.inf, np.inf
+        return lower, upper
 
 
 def read_until_certain(
@@ -102,7 +114,7 @@ def read_until_certain(
     """Each query's `k` best vectors, their scores, and the number of exact vectors that had to be read.
 
     Ties go to the earlier vector. Pairs whose bounds are minus infinity are left out, and a place that stays empty
-    names vector -1.
+    names vector -1. Scores are Python integers if any of them could overflow a long.
     """
     k = min(k, len(vectors))
     assured = np.partition(lower, -k, axis=1)[:, -k, None]
@@ -111,12 +123,19 @@ def read_until_certain(
     offsets = offsets_of(np.bincount(query, minlength=len(queries)))
     position, end = offsets[:-1].copy(), offsets[1:]
 
-    best, scores = np.full((len(queries), k), -1), np.full((len(queries), k), _NO_SCORE)
+    query_norms, norms = _norms(queries), _norms(vectors)
+    may_overflow = query_norms.max(initial=0) * norms.max() >= _SAFE_NORM_PRODUCT
+    no_score = np.array(-np.inf, object) if may_overflow else np.array(_NO_SCORE)
+    long_queries, long_vectors = _as_longs(queries, query_norms), _as_longs(vectors, norms)
+
+    best, scores = np.full((len(queries), k), -1), np.full((len(queries), k), no_score)
     unsure = np.flatnonzero(position < end)
     while len(unsure):
         places = position[unsure, None] + np.arange(_READS_PER_ROUND)
         read = np.where(places < end[unsure, None], queue.take(places, mode="clip"), -1)
-        exact = np.where(read >= 0, np.einsum("qa,qva->qv", queries[unsure], vectors[read]), _NO_SCORE)
+        exact = np.where(read >= 0, np.einsum("qa,qva->qv", long_queries[unsure], long_vectors[read]), no_score)
+        for row, place in np.argwhere((read >= 0) & (query_norms[unsure, None] * norms[read] >= _SAFE_NORM_PRODUCT)):
+            exact[row, place] = sum(int(a) * int(b) for a, b in zip(queries[unsure[row]], vectors[read[row, place]]))
         pool, pool_scores = np.hstack([best[unsure], read]), np.hstack([scores[unsure], exact])
         order = np.lexsort((pool, -pool_scores))[:, :k]
         best[unsure], scores[unsure] = np.take_along_axis(pool, order, 1), np.take_along_axis(pool_scores, order, 1)
@@ -126,6 +145,27 @@ def read_until_certain(
     return best, scores, int((position - offsets[:-1]).sum())
 
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Each norm, but at least 1 and at most the safe product: a pair with a component beyond a long is never safe."""
+    with np.errstate(over="ignore"):
+        return np.linalg.norm(vectors.astype(float), axis=1).clip(1, _SAFE_NORM_PRODUCT)
+
+
+def _as_longs(vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """With zeros in place of the vectors that are in no safe pair."""
+    return np.where(norms[:, None] < _SAFE_NORM_PRODUCT, vectors, 0).astype(np.int64)
+
+
+def _score_columns(scores: np.ndarray) -> list[np.ndarray | pa.Array]:
+    """The `score` where it fits a long. Elsewhere its sign as `overflow`, and bytes that order scores of that sign."""
+    overflow = (scores > np.iinfo(np.int64).max).astype(np.int64) - (scores < np.iinfo(np.int64).min)
+    is_wide, wide = overflow != 0, np.full(len(scores), None)
+    for place in np.flatnonzero(is_wide):
+        wide[place] = scores[place].to_bytes(_WIDE_SCORE_BYTES, signed=True)
+    fitting = pa.array(np.where(is_wide, 0, scores).astype(np.int64), mask=is_wide)
+    return [fitting, overflow, pa.array(wide, pa.binary())]
+
+
 def _search_block(wanted: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     if not (len(wanted) and len(offered)):
         return _MATCHES.empty_table()
@@ -140,11 +180,12 @@ def _search_block(wanted: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         best, scores, _ = read_until_certain(queries, vectors, lower, upper, k)
         query, place = np.nonzero(best >= 0)
         asked = batch.select(["node", "vec_id"]).take(query)
-        found.append(pa.record_batch([*asked.columns, ids[best[query, place]], scores[query, place]], _MATCHES))
+        columns = [*asked.columns, ids[best[query, place]], *_score_columns(scores[query, place])]
+        found.append(pa.record_batch(columns, _MATCHES))
     return pa.Table.from_batches(found, _MATCHES)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id)", "CAST(vector AS array<long>)", "size(vector) AS length")
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (F.col("length") > 0) & (squared_norm < _LARGEST_SQUARED_NORM))
+    component = "double" if dict(vectors.dtypes)["vector"] in ("array<float>", "array<double>") else "long"
+    rows = vectors.selectExpr("bigint(vec_id)", f"CAST(vector AS array<{component}>)", "size(vector) AS length")
+    return rows.where(F.col("vec_id").isNotNull() & is_finite(F.col("vector").cast("array<double>")))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from feedmirror.llm.queries import nearest_vectors
 from feedmirror.llm.top_k import ApproximationFile, read_until_certain, top_inner_products
 from tests.llm.corpus import bag, table, with_clashing_columns
 
@@ -18,7 +19,8 @@ def brute_force(queries, candidates, k):
     for query_id, query in queries:
         others = [(vec_id, vector) for vec_id, vector in candidates if vec_id != query_id and len(vector) == len(query)]
         ranked = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
-        yield from ((query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(ranked[:k], 1))
+        for rank, (loss, vec_id) in enumerate(ranked[:k], 1):
+            yield query_id, rank, vec_id, -loss if -(2**63) <= -loss < 2**63 else None
 
 
 @pytest.mark.parametrize("block_values", [1 << 19, 100])
@@ -28,12 +30,28 @@ def test_results_equal_brute_force_with_ties_and_odd_rows(spark, block_values):
     huge = 10**9 + random.integers(0, 3, (40, 3))
     rows = list(enumerate([*tied.tolist(), *wide.tolist(), *huge.tolist(), [1, 2], [0, 0], [7]], -7))
     rows += [rows[0], rows[1]]
-    queries = rows[::7] + rows[-5:]
-    unusable = [(None, [9] * 4), (900, None), (901, []), (902, [9, 9, 9, None]), (903, [2**40] * 4)]
+    rows += [(903, [2**40] * 4)]
+    queries = rows[::7] + rows[-6:]
+    unusable = [(None, [9] * 4), (900, None), (901, []), (902, [9, 9, 9, None])]
     found = searched(spark, queries + unusable, rows + unusable, 5, block_values=block_values)
     assert found == bag(brute_force(queries, rows, 5))
 
 
+@pytest.mark.parametrize(("k", "block_values"), [(3, 1 << 19), (20, 8)])
+def test_scores_at_and_beyond_the_ends_of_a_long_are_ranked_exactly(spark, k, block_values):
+    ends = [[2**63 - 1, 0], [2**63 - 1, 1], [-(2**63), 0], [-(2**63), -1], [2**62, -(2**62)], [2**62, 2**62 + 1]]
+    rows = list(enumerate([*ends, [2**31, 0], [1, 0], [1, 1], [-1, 1], [0, 0]]))
+    assert searched(spark, rows, rows, k, block_values=block_values) == bag(brute_force(rows, rows, k))
+
+
+def test_embeddings_with_huge_components_ask_and_are_found(spark, tmp_path):
+    embeddings = [[0.5, 0.25], [2.0**24, 0.0], [2.0**100, 1.0], [2.0**101, -1.0], [0.0, 0.5], [-(2.0**127), 2.0]]
+    rows = [(50 * number, embedding) for number, embedding in enumerate(embeddings)]
+    table(spark, rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    vectors = [(vec_id, [int(256 * x) for x in embedding]) for vec_id, embedding in rows]
+    assert bag(nearest_vectors(spark, str(tmp_path)).collect()) == bag(brute_force(vectors, vectors, 5))
+
+
 @pytest.mark.parametrize(("queries", "candidates"), [([], [(1, [1])]), ([(1, [1])], [])])
 def test_empty_tables(spark, queries, candidates):
     assert not searched(spark, queries, candidates, 5)
