@@ -1,84 +1,22 @@
-"""Summing integer rows by key on Spark, and storing the sums as sorted hash arrays that tasks memory-map.
+"""Integer rows stored as sorted hash arrays that tasks memory-map.
 
-Rows are held as matrices with one line per column. The first `n_keys` columns are the key, and the leading bits of
-its hash name its shard.
+Rows are held as matrices with one line per column. The leading bits of a row's hash name its shard.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedmirror.llm.arrays import hash_columns, offsets_of, run_slices, runs
+from feedmirror.llm.arrays import hash_columns, offsets_of, run_slices
 from feedmirror.llm.tasks import SharedFiles
 
-PARCELS = "shard long, parcel binary"
-
 _OPEN_SHARDS = 2048
 _ENTRIES_PER_SLOT = 32
 
 
-@dataclass(frozen=True)
-class KeyedSum:
-    """A sum by key whose rows cross the shuffle in compressed parcels, at a few bytes each.
-
-    Every sender sums its own rows first, so a frequent key costs one row per parcel. A sender addresses at most
-    `2 ** bits_per_hop` tasks. With more shards than that, rows take several hops and are summed again at each,
-    which keeps parcels large and bounds what a task receives of any one key.
-    """
-
-    n_keys: int
-    n_values: int
-    shard_bits: int
-    bits_per_hop: int = 8
-
-    def send(self, columns: np.ndarray, sender: int, hop: int = 1) -> pa.RecordBatch:
-        """The rows as parcels. `sender` spreads the load, and must be the same when a task is repeated."""
-        hashes, columns = self._summed(columns)
-        open_bits = max(self.shard_bits - hop * self.bits_per_hop, 0)
-        shards = (shard_of(hashes, self.shard_bits) >> open_bits << open_bits) + sender % (1 << open_bits)
-        parts = list(run_slices(shards))
-        compressor = zstandard.ZstdCompressor(level=1)
-        parcels = pa.array([_compress(columns[:, part], compressor) for part in parts], pa.binary())
-        return pa.record_batch({"shard": shards[[part.start for part in parts]], "parcel": parcels})
-
-    def gather(
-        self, parcels: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch], schema: str
-    ) -> DataFrame:
-        """Call `finish(shard, sorted key hashes, summed rows)` once for every shard, even an empty one."""
-
-        def forward(hop: int) -> Callable[[tuple, pa.Table], pa.Table]:
-            return lambda key, rows: pa.table(self.send(self._received(rows), key[0].as_py(), hop))
-
-        def deliver(key, rows):
-            return pa.table(finish(key[0].as_py(), *self._summed(self._received(rows))))
-
-        for hop in range(2, -(-self.shard_bits // self.bits_per_hop) + 1):
-            parcels = parcels.groupBy("shard").applyInArrow(forward(hop), PARCELS)
-        every_shard = parcels.sparkSession.range(0, 1 << self.shard_bits, numPartitions=1)
-        return parcels.union(every_shard.select("id", F.lit(None))).groupBy("shard").applyInArrow(deliver, schema)
-
-    def _received(self, rows: pa.Table) -> np.ndarray:
-        width = self.n_keys + self.n_values
-        parts = [_decompress(parcel, width) for parcel in rows["parcel"].drop_null().to_pylist()]
-        return np.hstack([np.empty((width, 0), np.int64), *parts])
-
-    def _summed(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = hash_columns(columns[: self.n_keys])
-        order = np.argsort(hashes)
-        starts, _ = runs(hashes[order])
-        first, summed = order[starts], np.empty((len(columns), len(starts)), np.int64)
-        for place, column in enumerate(columns):
-            summed[place] = column[first] if place < self.n_keys else np.add.reduceat(column[order], starts)
-        return hashes[first], summed
-
-
 class _Shard(NamedTuple):
     """The entries whose keys start with the bits `slot` lie between `directory[slot]` and `directory[slot + 1]`."""
 
@@ -169,28 +107,3 @@ def shard_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
 
 def _rank_mask(n_distinct: int) -> np.uint64:
     return np.uint64((1 << n_distinct.bit_length()) - 1)
-
-
-def _compress(columns: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Sort by the first column and keep its differences, then compress each byte of each column by itself."""
-    columns = columns.take(np.argsort(columns[0]), axis=1)
-    columns[0, 1:] = np.diff(columns[0])
-    widths = [max((int(largest).bit_length() + 7) // 8, 1) for largest in columns.view(np.uint64).max(axis=1)]
-    stream, parts = compressor.compressobj(sum(widths) * columns.shape[1]), [bytes(widths)]
-    for plane in _byte_planes(columns, widths):
-        parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def _decompress(parcel: bytes, n_columns: int) -> np.ndarray:
-    widths = list(parcel[:n_columns])
-    planes = np.frombuffer(zstandard.decompress(parcel[n_columns:]), np.uint8).reshape(sum(widths), -1)
-    columns = np.zeros((n_columns, planes.shape[1]), np.int64)
-    for target, plane in zip(_byte_planes(columns, widths), planes):
-        target[:] = plane
-    np.cumsum(columns[0], out=columns[0])
-    return columns
-
-
-def _byte_planes(columns: np.ndarray, widths: list[int]) -> Iterator[np.ndarray]:
-    return (column.view(np.uint8)[byte::8] for column, width in zip(columns, widths) for byte in range(width))

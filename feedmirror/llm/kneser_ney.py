@@ -9,18 +9,18 @@ scoring shuffles nothing and the model passes through no single machine.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.llm.arrays import hash_columns, offsets_of, ranges
-from feedmirror.llm.hash_arrays import PARCELS, HashArrays, KeyedSum
+from feedmirror.llm.arrays import hash_columns, offsets_of, ranges, runs
+from feedmirror.llm.hash_arrays import HashArrays, shard_of
 from feedmirror.llm.tasks import SharedFiles, map_text_blocks, on_all_cores
 from feedmirror.llm.texts import id_and_text, text_bytes
 from feedmirror.llm.words import split_words
@@ -36,8 +36,8 @@ _END_HASH = np.uint64(0)
 # Unknown words have the id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
 # Per n-gram: its count; then, as a context, its followers, those of them with a count of 2 and of 3 or more, and what
-# their counts have beyond 3. The last three are mostly zero, and so take next to no room in a shuffle.
-_N_STATISTICS = 5
+# their counts have beyond 3.
+_STATISTICS = ("count", "followers", "twice", "often", "excess")
 _DESCRIPTION = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -77,7 +77,8 @@ class LanguageModel:
 
     def table(self, length: int) -> HashArrays:
         """The statistics of the n-grams of one length. The longest are no contexts, and have only a count."""
-        return HashArrays(self.files, f"{length}-grams", 1 if length == self.order else _N_STATISTICS, self.shard_bits)
+        n_values = 1 if length == self.order else len(_STATISTICS)
+        return HashArrays(self.files, f"order-{length}", n_values, self.shard_bits)
 
 
 def train(documents: DataFrame, order: int = 3, path: str | None = None, shard_bytes: int = 8 << 20) -> LanguageModel:
@@ -93,16 +94,49 @@ def train(documents: DataFrame, order: int = 3, path: str | None = None, shard_b
     n_shards = max(text_bytes(documents) // shard_bytes + 1, spark.sparkContext.defaultParallelism)
     model = _store_vocabulary(LanguageModel(files, order, (n_shards - 1).bit_length()), texts)
 
-    parcels = map_text_blocks(texts, partial(_send_ngrams, model, model.vocabulary()), PARCELS, _COUNTING_BLOCK_BYTES)
-    for length in range(order, 0, -1):
-        parcels = _ngram_sum(model, length).gather(parcels, partial(_store_ngrams, model, length), PARCELS)
-    parcels.write.format("noop").mode("append").save()
+    schema = ", ".join(f"{name} long" for name in [*_words(order), "count"])
+    counts = map_text_blocks(texts, partial(_count_ngrams, model, model.vocabulary()), schema, _COUNTING_BLOCK_BYTES)
+    stored = [
+        _for_each_shard(model, sums, partial(_store_ngrams, model, length))
+        for length, sums in sum_ngrams(counts, order, model.shard_bits).items()
+    ]
+    # In one action, the orders share their shuffles.
+    with releasing_shuffles(spark):
+        reduce(DataFrame.union, stored).groupBy().sum().collect()
     model = _with_discounts(spark, model)
     description = {name: value for name, value in vars(model).items() if name != "files"}
     Folder(spark, files.uri).write_file(_DESCRIPTION, json.dumps(description).encode())
     return model
 
 
+def sum_ngrams(counts: DataFrame, order: int, shard_bits: int) -> dict[int, DataFrame]:
+    """The statistics and the `shard` of the n-grams of each length, from the blocks' counts of the longest.
+
+    `counts` has the ids `word_0`, `word_1` and so on, and a `count`. Each n-gram adds one to the count of its tail,
+    and is a follower of its head.
+    """
+
+    def placed(rows: DataFrame, words: list[str]) -> DataFrame:
+        return rows.withColumn("shard", _shard([F.col(word) for word in words], shard_bits))
+
+    # A block names an n-gram once, so no key is hot, and one shuffle can serve both the sum and the shards.
+    words, count = _words(order), F.col("count")
+    by_shard = placed(counts, words).repartition(1 << shard_bits, "shard")
+    sums = {order: by_shard.groupBy("shard", *words).agg(F.sum(count).alias("count"))}
+    for length in range(order - 1, 0, -1):
+        longer, words = [F.col(word) for word in words], _words(length)
+        tail_and_head = [
+            F.struct(*(F.lit(value).cast("long").alias(name) for name, value in zip([*words, *_STATISTICS], values)))
+            for values in (
+                [*longer[1:], 1, 0, 0, 0, 0],
+                [*longer[:-1], 0, 1, count == 2, count >= 3, F.greatest(count - 3, F.lit(0))],
+            )
+        ]
+        shorter = sums[length + 1].where(count > 0).select(F.inline(F.array(*tail_and_head)))
+        sums[length] = placed(shorter.groupBy(*words).agg(*(F.sum(name).alias(name) for name in _STATISTICS)), words)
+    return sums
+
+
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     """The three discounts of one order, from how many of its n-grams have a count of 1, 2, 3 and 4."""
     if not (n1 and n2 and n3 and n4):
@@ -130,54 +164,68 @@ class _Tokens:
 
 
 def _store_vocabulary(model: LanguageModel, texts: DataFrame) -> LanguageModel:
-    counting = KeyedSum(1, 1, model.shard_bits)
-
-    def send(block: pa.RecordBatch) -> pa.RecordBatch:
+    def count(block: pa.RecordBatch) -> pa.RecordBatch:
         tokens = _Tokens(block["text"])
-        counts = np.array([tokens.hashes.view(np.int64), np.bincount(tokens.index)])
-        return counting.send(counts.compress(counts[1] > 0, axis=1), TaskContext.get().partitionId())
-
-    def store(shard: int, hashes: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        hashes, counts = hash_columns([tokens.hashes]), np.bincount(tokens.index)
+        columns = {"shard": shard_of(hashes, model.shard_bits), "hash": hashes.view(np.int64), "count": counts}
+        return pa.record_batch(columns).filter(counts > 0)
+
+    def store(shard: int, rows: pa.Table) -> None:
+        hashes = rows["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        counts = rows["count"].to_numpy()[order]
         # Frequent words get small ids, which compress well, and no shard needs to know about another.
-        rank = np.argsort(np.argsort(-rows[1], kind="stable"))
+        rank = np.argsort(np.argsort(-counts, kind="stable"))
         ids = _FIRST_WORD_ID + (rank << model.shard_bits) + shard
-        model.vocabulary().write(shard, hashes, np.array([ids, rows[1]]))
-        return pa.record_batch({"n_tokens": [rows[1].sum()], "n_words": [len(ids)]})
+        model.vocabulary().write(shard, hashes[order], np.array([ids, counts]))
 
-    parcels = map_text_blocks(texts, send, PARCELS, _COUNTING_BLOCK_BYTES)
+    counts = map_text_blocks(texts, count, "shard long, hash long, count long", _COUNTING_BLOCK_BYTES)
+    sums = counts.groupBy("shard", "hash").agg(F.sum("count").alias("count"))
     with releasing_shuffles(texts.sparkSession):
-        n_tokens, n_words = counting.gather(parcels, store, "n_tokens long, n_words long").groupBy().sum().first()
+        n_words, n_tokens = _for_each_shard(model, sums, store).groupBy().sum().first()
     return replace(model, n_tokens=n_tokens, n_words=n_words)
 
 
-def _ngram_sum(model: LanguageModel, length: int) -> KeyedSum:
-    return KeyedSum(length, model.table(length).n_values, model.shard_bits)
+def _for_each_shard(model: LanguageModel, sums: DataFrame, store: Callable[[int, pa.Table], None]) -> DataFrame:
+    """Store every shard, even an empty one, and give its `n_rows` and the `total` of their counts."""
+
+    def store_and_tally(key, rows, _):
+        store(key[0].as_py(), rows)
+        return pa.table({"n_rows": [len(rows)], "total": [rows["count"].to_numpy().sum()]})
 
+    every_shard = sums.sparkSession.range(0, 1 << model.shard_bits, numPartitions=1).toDF("shard").groupBy("shard")
+    return sums.groupBy("shard").cogroup(every_shard).applyInArrow(store_and_tally, "n_rows long, total long")
 
-def _send_ngrams(model: LanguageModel, vocabulary: HashArrays, block: pa.RecordBatch) -> pa.RecordBatch:
+
+def _words(length: int) -> list[str]:
+    return [f"word_{place}" for place in range(length)]
+
+
+def _shard(words: Sequence[Column] | Sequence[np.ndarray], shard_bits: int) -> Column | np.ndarray:
+    """The last bits of an id come from its word's hash, so their sum spreads distinct n-grams evenly."""
+    return sum(words) % (1 << shard_bits)
+
+
+def _ngram_hashes(words: Sequence[np.ndarray], shard_bits: int) -> np.ndarray:
+    """Hashes that start with their shard."""
+    return _shard(words, shard_bits).view(np.uint64) << 1 << (63 - shard_bits) | hash_columns(words) >> shard_bits
+
+
+def _count_ngrams(model: LanguageModel, vocabulary: HashArrays, block: pa.RecordBatch) -> pa.RecordBatch:
     tokens = _Tokens(block["text"])
     sequence, places = tokens.padded(vocabulary.look_up(hash_columns([tokens.hashes]))[0], model.order)
-    rows = np.ones((model.order + 1, len(places)), np.int64)
-    for back in range(model.order):
-        rows[model.order - 1 - back] = sequence[places - back]
-    return _ngram_sum(model, model.order).send(rows, TaskContext.get().partitionId())
+    words = [sequence[places - back] for back in reversed(range(model.order))]
+    hashes = hash_columns(words)
+    order = np.argsort(hashes)
+    starts, counts = runs(hashes[order])
+    return pa.record_batch([*(ids[order[starts]] for ids in words), counts], [*_words(model.order), "count"])
 
 
-def _store_ngrams(
-    model: LanguageModel, length: int, shard: int, hashes: np.ndarray, rows: np.ndarray
-) -> pa.RecordBatch:
-    """Store one shard. Each of its n-grams adds one to the count of its tail, and is a follower of its head."""
-    model.table(length).write(shard, hashes, rows[length:])
-    if length == 1:
-        return _ngram_sum(model, length).send(rows[:, :0], shard)
-    *words, count = rows[: length + 1].compress(rows[length] > 0, axis=1)
-    shorter = np.zeros((length - 1 + _N_STATISTICS, 2 * len(count)), np.int64)
-    tails, heads = np.hsplit(shorter, 2)
-    for column, values in enumerate([*words[1:], 1]):
-        tails[column] = values
-    for column, values in enumerate([*words[:-1], 0, *_as_follower(count)]):
-        heads[column] = values
-    return _ngram_sum(model, length - 1).send(shorter, shard)
+def _store_ngrams(model: LanguageModel, length: int, shard: int, rows: pa.Table) -> None:
+    hashes = _ngram_hashes([rows[word].to_numpy() for word in _words(length)], model.shard_bits)
+    table, order = model.table(length), np.argsort(hashes)
+    statistics = [rows[name].to_numpy()[order] for name in _STATISTICS[: table.n_values]]
+    table.write(shard, hashes[order], np.array(statistics))
 
 
 def _as_follower(count: np.ndarray) -> list[np.ndarray]:
@@ -217,7 +265,8 @@ def _score_block(
     probability = np.full(len(places), 1 / (model.n_words + 1))
     context = np.array(model.empty_context)[:, None]
     for length, (table, discounts) in enumerate(zip(tables, model.discounts), 1):
-        statistics = table.look_up(hash_columns(np.roll(sequence, back) for back in reversed(range(length))))
+        words = [np.roll(sequence, back) for back in reversed(range(length))]
+        statistics = table.look_up(_ngram_hashes(words, model.shard_bits))
         count, (followers, twice, often, excess) = statistics[0][places], context
         total = followers + twice + 2 * often + excess
         set_aside = discounts[0] * (followers - twice - often) + discounts[1] * twice + discounts[2] * often

@@ -5,14 +5,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from feedmirror.llm import kneser_ney
-from feedmirror.llm.hash_arrays import HashArrays, KeyedSum, shard_of
+from feedmirror.llm.hash_arrays import HashArrays, shard_of
 from feedmirror.llm.queries import kneser_ney_scores
-from feedmirror.llm.tasks import SharedFiles, ship_library
-from tests.llm.corpus import documents, odd_documents, prose
+from feedmirror.llm.tasks import SharedFiles
+from tests.llm.corpus import documents, odd_documents, prose, table
+from tests.rows import final_plan
 
 START, END = object(), object()
 
@@ -97,16 +97,18 @@ def test_hash_arrays_give_back_what_was_stored_and_nothing_else(tmp_path, n_keys
     assert (arrays.look_up(stored[::-1]) == values[:, ::-1]).all() and not arrays.look_up(absent).any()
 
 
-def test_sums_are_the_same_over_several_hops(spark):
-    ship_library(spark)
-    summing, keys = KeyedSum(1, 1, shard_bits=5, bits_per_hop=2), np.random.default_rng(0).zipf(1.5, (6, 500))
-    parcels = [summing.send(np.array([row, np.ones_like(row)]), sender) for sender, row in enumerate(keys)]
-    sums = summing.gather(
-        spark.createDataFrame(pa.Table.from_batches(parcels)),
-        lambda shard, hashes, rows: pa.record_batch({"key": rows[0], "n": rows[1]}),
-        "key long, n long",
-    )
-    assert sorted(map(tuple, sums.collect())) == sorted(Counter(keys.ravel().tolist()).items())
+def test_counts_and_continuation_counts_are_summed_by_built_in_aggregates(spark):
+    blocks = [Counter(map(tuple, block)) for block in np.random.default_rng(0).zipf(1.5, (6, 500, 2)).tolist()]
+    rows = [(*pair, n) for block in blocks for pair, n in block.items()]
+    sums = kneser_ney.sum_ngrams(table(spark, rows, "word_0 long, word_1 long, count long"), 2, shard_bits=5)
+    pairs, singles = sum(blocks, Counter()), defaultdict(lambda: np.zeros(5, int))
+    for (head, tail), n in pairs.items():
+        singles[tail][0] += 1
+        singles[head][1:] += [1, n == 2, n >= 3, max(n - 3, 0)]
+    assert sorted(sums[2].drop("shard").collect()) == sorted((*pair, n) for pair, n in pairs.items())
+    assert sorted(sums[1].drop("shard").collect()) == sorted((word, *counts) for word, counts in singles.items())
+    plan = final_plan(sums[1])
+    assert "HashAggregate" in plan and "InArrow" not in plan
 
 
 def test_the_model_beats_word_frequencies_on_held_out_documents(spark, sample_dir):
