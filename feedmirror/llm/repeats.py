@@ -8,7 +8,8 @@ need as many rounds as its longest document has bytes, each over all the data. S
    windows with the same seed form a fragment.
 2. Seeds are counted. A fragment whose seed occurs once can match nothing. A fragment whose seed is crowded is cut
    into single windows, which are their own seeds, so that no task gets all the surroundings of a common phrase.
-3. The other fragments are shuffled by seed and indexed (`bwt.py`). Suffixes that share a whole window lie side by
+3. The other fragments are shuffled by seed, and equal ones are merged under their smallest document. Those that
+   agree with another one beyond their seed are indexed (`bwt.py`). Suffixes that share a whole window lie side by
    side there, which tells the first document of each window.
 4. The answers go back to the documents.
 
@@ -93,12 +94,13 @@ def _cut_texts(texts: DataFrame, min_length: int, block_bytes: int, crowd: int)
 
 
 class _Fragments(NamedTuple):
-    """Stretches of `n_windows` consecutive windows, by their `start` in the block."""
+    """Stretches of `n_windows` consecutive windows, by their `start` in the block. `lead` bytes precede the seed."""
 
     start: np.ndarray
     n_windows: np.ndarray
     seed: np.ndarray
     doc_id: np.ndarray
+    lead: np.ndarray
 
     def take(self, chosen: np.ndarray) -> _Fragments:
         return _Fragments(*(column[chosen] for column in self))
@@ -107,6 +109,18 @@ class _Fragments(NamedTuple):
         return _Fragments(*map(np.concatenate, zip(self, other)))
 
 
+class _Questions(NamedTuple):
+    """The distinct fragments `sent` by a block, sorted by seed, each under its smallest document.
+
+    Each fragment in `asked` gets the answer at its `place` among them. The `later` ones repeat a smaller document.
+    """
+
+    sent: _Fragments
+    asked: _Fragments
+    place: np.ndarray
+    later: _Fragments
+
+
 class _Block:
     """Some documents as one byte string, in an order that every step and every retry arrives at again."""
 
@@ -121,28 +135,31 @@ class _Block:
         self._words = np.ndarray(len(self.content), "<u8", padded, strides=(1,))
 
     def fragments(self) -> _Fragments:
-        """All windows that lie within one document, as fragments sorted by seed."""
+        """All windows that lie within one document, as fragments sorted by the leading bits of their seeds."""
         n_windows = len(self.content) - self.window + 1
         scans = [self._scan(first, min(first + _SCAN_BYTES, n_windows)) for first in range(0, n_windows, _SCAN_BYTES)]
         start, count, seed_at = np.hstack([np.empty((3, 0), np.int64), *scans])
         row = np.searchsorted(self.offsets, seed_at, "right") - 1
         end = np.minimum(start + count, self.offsets[row + 1] - self.window + 1)
         start = np.maximum(start, self.offsets[row])
-        doc_ids = self.rows["doc_id"].fill_null(_LAST_ID).to_numpy()
-        found = _Fragments(start, end - start, self._hashes(seed_at, self.seed_length), doc_ids[row])
+        doc_ids, lead = self.rows["doc_id"].fill_null(_LAST_ID).to_numpy(), (seed_at - start).astype(np.uint8)
+        found = _Fragments(start, end - start, self._hashes(seed_at, self.seed_length), doc_ids[row], lead)
         inside = np.flatnonzero(end > start)
-        return found.take(inside[np.argsort(found.seed[inside], kind="stable")])
+        return found.take(inside[_by_leading_bits(found.seed[inside])])
 
-    def questions(self, kinds: np.ndarray) -> tuple[_Fragments, _Fragments]:
-        """The fragments to be indexed, sorted by seed, and those that merely repeat one of a smaller document."""
+    def questions(self, kinds: np.ndarray) -> _Questions:
         fragments = self.fragments()
         kind = np.repeat(kinds, runs(fragments.seed)[1])
         crowded, later_crowded = self._first_holders(fragments.take(kind == _CROWDED))
         start = ranges(crowded.start, crowded.n_windows)
-        doc_id = np.repeat(crowded.doc_id, crowded.n_windows)
-        windows = _Fragments(start, np.ones_like(start), self._hashes(start, self.window), doc_id)
-        first, later = self._first_holders(fragments.take(kind == _SHARED).followed_by(windows))
-        return first.take(np.argsort(first.seed, kind="stable")), later.followed_by(later_crowded)
+        doc_id, lead = np.repeat(crowded.doc_id, crowded.n_windows), np.zeros(len(start), np.uint8)
+        windows = _Fragments(start, np.ones_like(start), self._hashes(start, self.window), doc_id, lead)
+        shared = fragments.take(np.flatnonzero(kind == _SHARED)).followed_by(windows)
+        shared = shared.take(_by_leading_bits(shared.seed))
+        distinct, spelling, first_doc = _distinct_strings(self.symbols(shared), shared.doc_id)
+        is_first = shared.doc_id == first_doc[spelling]
+        sent, later = shared.take(distinct)._replace(doc_id=first_doc), shared.take(~is_first)
+        return _Questions(sent, shared.take(is_first), spelling[is_first], later.followed_by(later_crowded))
 
     def symbols(self, fragments: _Fragments) -> np.ndarray:
         """The fragments as the index takes them. UTF-8 has no byte 255, so adding one frees 0 for the padding."""
@@ -184,7 +201,8 @@ class _Steps:
 
     @property
     def _question(self) -> np.dtype:
-        return np.dtype([("seed", "<u4"), ("doc_id", "<i8"), ("symbols", "u1", _fragment_width(self.window))])
+        width = _fragment_width(self.window)
+        return np.dtype([("seed", "<u4"), ("lead", "u1"), ("doc_id", "<i8"), ("symbols", "u1", width)])
 
     def send_seeds(self, rows: pa.Table) -> pa.Table:
         block = _Block(rows, self.window)
@@ -205,43 +223,65 @@ class _Steps:
 
     def send_fragments(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, self.window)
-        asked, _ = block.questions(_in_sent_order(answers, np.uint8))
-        symbols = block.symbols(asked)
-        sent = _distinct_strings(symbols, asked.doc_id)[0]
-        questions = np.rec.fromarrays([asked.seed[sent], asked.doc_id[sent], symbols[sent]], self._question)
-        return self._send(block, asked.seed[sent], questions)
+        sent = block.questions(_in_sent_order(answers, np.uint8)).sent
+        questions = np.rec.fromarrays([sent.seed, sent.lead, sent.doc_id, block.symbols(sent)], self._question)
+        return self._send(block, sent.seed, questions)
 
     def match_fragments(self, parcels: pa.Table) -> pa.Table:
         """Answer each fragment with one bit per window, from the last: does a smaller document hold it?"""
         questions, sizes = _unpack(parcels["parcel"], self._question)
-        is_repeat = np.zeros((len(questions), _WINDOWS_PER_FRAGMENT), bool)
-        for chosen, width in _collections(questions["seed"], np.count_nonzero(questions["symbols"], axis=1)):
-            first_doc = self._first_documents(questions["symbols"][chosen, -width:], questions["doc_id"][chosen])
-            is_repeat[chosen, : len(first_doc)] = (first_doc < questions["doc_id"][chosen]).T
-        return _answer(parcels, np.packbits(is_repeat).view(np.uint32), sizes)
+        distinct, spelling, doc_ids = _distinct_strings(questions["symbols"], questions["doc_id"])
+        symbols = questions["symbols"][distinct]
+        lengths = np.count_nonzero(symbols, axis=1)
+        is_repeat = np.zeros((len(distinct), _WINDOWS_PER_FRAGMENT), bool)
+        rivals = self._with_rivals(symbols, lengths, questions["lead"][distinct])
+        for some, width in _collections(questions["seed"][distinct[rivals]], lengths[rivals]):
+            chosen = rivals[some]
+            first_doc = self._first_documents(symbols[chosen, -width:], doc_ids[chosen])
+            is_repeat[chosen, : len(first_doc)] = (first_doc < doc_ids[chosen]).T
+        is_window = np.arange(_WINDOWS_PER_FRAGMENT) <= lengths[:, None] - self.window
+        of_first, of_later = (np.packbits(bits).view(np.uint32)[spelling] for bits in (is_repeat, is_window))
+        return _answer(parcels, np.where(questions["doc_id"] == doc_ids[spelling], of_first, of_later), sizes)
 
     def cut(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, self.window)
-        asked, later = block.questions(_in_sent_order(answers.filter(pc.invert(answers["is_match"])), np.uint8))
-        spelling = _distinct_strings(block.symbols(asked), asked.doc_id)[1]
-        bits = _in_sent_order(answers.filter(answers["is_match"]), np.uint32)[spelling]
+        kinds = _in_sent_order(answers.filter(pc.invert(answers["is_match"])), np.uint8)
+        _, asked, place, later = block.questions(kinds)
+        bits = _in_sent_order(answers.filter(answers["is_match"]), np.uint32)[place]
         fragment, from_last = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8))), _WINDOWS_PER_FRAGMENT)
         is_repeat = np.zeros(len(block.content), bool)
         is_repeat[(asked.start + asked.n_windows - 1)[fragment] - from_last] = True
         is_repeat[ranges(later.start, later.n_windows)] = True
         return _without_windows(block, is_repeat)
 
+    def _with_rivals(self, symbols: np.ndarray, lengths: np.ndarray, leads: np.ndarray) -> np.ndarray:
+        """The distinct fragments that may share a window with another one.
+
+        In a large corpus many seeds recur by chance. But at least half of the rest of a window lies on one side of
+        its seed, so fragments that share a window also agree that far on that side.
+        """
+        count, width = symbols.shape
+        seed_length, reach = 2 * self.window - width, (width - self.window + 1) // 2
+        words = np.ndarray(symbols.size - _WORD_BYTES + 1, "<u8", symbols, strides=(1,))
+        seed_at = np.arange(1, count + 1) * width - lengths + leads
+        has_rival = np.zeros(count, bool)
+        for room, start in ((leads, seed_at - reach), (lengths - leads - seed_length, seed_at)):
+            some = np.flatnonzero(room >= reach)
+            sides = hash_columns(words[start[some] + shift] for shift in _word_shifts(seed_length + reach))
+            _, side, sizes = np.unique(sides, return_inverse=True, return_counts=True)
+            has_rival[some[sizes[side] > 1]] = True
+        return np.flatnonzero(has_rival)
+
     def _first_documents(self, symbols: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """The smallest document that holds each window of each fragment, as a matrix of windows by fragments."""
-        distinct, spelling, first_doc = _distinct_strings(symbols, doc_ids)
-        index = bwt.build_index(symbols[distinct], self.scratch)
+        index = bwt.build_index(symbols, self.scratch)
         interval = np.cumsum(index.lcp < self.window, dtype=np.int32)
         rank = index.rank[self.window :]
         interval_of_window = np.where(rank >= 0, interval[rank], 0)
         first_in_interval = np.full(interval[-1] + 1, _LAST_ID)
-        np.minimum.at(first_in_interval, interval_of_window.ravel(), np.tile(first_doc, len(rank)))
+        np.minimum.at(first_in_interval, interval_of_window.ravel(), np.tile(doc_ids, len(rank)))
         first_in_interval[0] = _LAST_ID
-        return first_in_interval[interval_of_window][:, spelling]
+        return first_in_interval[interval_of_window]
 
     def _send(self, block: _Block, sorted_seeds: np.ndarray, records: np.ndarray) -> pa.Table:
         buckets = ((sorted_seeds >> 32) * self.n_buckets >> 32).astype(np.int32)
@@ -291,6 +331,11 @@ def _fragment_width(window: int) -> int:
     return window + min(_WINDOWS_PER_FRAGMENT - 1, window - _WORD_BYTES)
 
 
+def _by_leading_bits(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of the upper halves. Sorting them with their places is much faster than an `argsort`."""
+    return np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)).view(np.int64) & 0xFFFFFFFF
+
+
 def _word_shifts(length: int) -> list[int]:
     """Where to read machine words so that they cover `length` bytes."""
     return [*range(0, length - _WORD_BYTES, _WORD_BYTES), length - _WORD_BYTES]

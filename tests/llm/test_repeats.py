@@ -5,11 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedmirror.llm import bwt
+from feedmirror.llm import bwt, repeats
 from feedmirror.llm.repeats import remove_repeats
 from feedmirror.llm.tasks import SharedFiles
 from tests.llm.corpus import bag, documents, edited, odd_documents, prose
@@ -87,3 +88,25 @@ def test_all_three_passes_share_one_shuffle_of_the_texts(spark, tmp_path):
 def test_a_length_that_the_index_cannot_hold_is_refused(spark):
     with pytest.raises(ValueError, match="min_length"):
         remove_repeats(documents(spark, []), min_length=225)
+
+
+def n_indexed(texts, folder, monkeypatch):
+    indexed, build = [], bwt.build_index
+    monkeypatch.setattr(bwt, "build_index", lambda strings, files: indexed.extend(strings) or build(strings, files))
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts, "block": [0] * len(texts)})
+    steps = repeats._Steps(50, 1, 4096, SharedFiles(str(folder)))
+    steps.match_fragments(steps.send_fragments(rows, steps.classify_seeds(steps.send_seeds(rows))))
+    return len(indexed)
+
+
+def test_short_phrases_that_recur_are_not_indexed(tmp_path, monkeypatch):
+    # Made-up texts in which phrases of 28 bytes recur between words that never do.
+    letters = random.Random(5)
+    phrases = [letters.randbytes(14).hex() for _ in range(20)]
+    texts = ["".join(phrase + letters.randbytes(8).hex() for phrase in phrases) for _ in range(10)]
+    assert n_indexed(texts, tmp_path, monkeypatch) == 0
+
+
+def test_the_index_grows_with_the_differences_between_copies_and_not_with_their_length(tmp_path, monkeypatch):
+    text = random.Random(6).randbytes(5000).hex()
+    assert 0 < n_indexed([text, f"{text[:4000]}#{text[4001:]}"], tmp_path, monkeypatch) < 20
