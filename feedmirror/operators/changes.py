@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedmirror.operators.groups import first_per_key, newest_then
 from feedmirror.operators.hot_keys import HotKeys
 from feedmirror.operators.joins import join_nulls_equal
+from feedmirror.operators.owners import by_owner, is_large
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import PAYMENT_FIELDS, PAYMENT_KEY
 
@@ -83,6 +84,15 @@ class KeyedEntity(Entity):
     tracked: tuple[str, ...]
     tie_order: tuple[str, ...] | None = None
 
+    @property
+    def owner(self) -> str:
+        """The part of the key by which large tables are shuffled."""
+        return self.key[0]
+
+    @property
+    def has_whole_key(self) -> Column:
+        return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in self.key))
+
     @property
     def values(self) -> tuple[str, ...]:
         return tuple(name for name in self.fields if name not in self.key)
@@ -98,8 +108,7 @@ class KeyedEntity(Entity):
     def capture(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
         sent = stamp_run(staged, run).select(*AUDIT_COLUMNS, *self.fields)
         hot = HotKeys.find(sent, self.key)
-        match = self._match_snapshot if self.full_snapshots else self.match
-        labelled = stamp_run(self._rank(match(sent.where(~hot.is_hot), mirror.where(~hot.is_hot))), run)
+        labelled = stamp_run(self._match_and_rank(sent.where(~hot.is_hot), mirror.where(~hot.is_hot)), run)
         if hot:
             labelled = labelled.unionByName(self._count_hot_keys(sent, mirror, hot), allowMissingColumns=True)
 
@@ -116,16 +125,26 @@ class KeyedEntity(Entity):
         return log.select("dws_job", soft_delete_flag().alias("deleted_flag"), "insert_date", *self.fields)
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, self.version_order())
-
-    def _match_snapshot(self, sent: DataFrame, mirror: DataFrame) -> DataFrame:
-        """Like `match`, plus a delete for each live row that was not sent.
+        return by_owner(versions, self.owner, lambda rows: first_per_key(rows, self.key, self.version_order()))
 
-        This is a full outer join with null-safe keys. Written as a union, it leaves its one shuffle fit for ranking.
-        """
-        known, same_key = as_known(mirror, self.key), Window.partitionBy(*self.key)
+    def _match_and_rank(self, sent: DataFrame, mirror: DataFrame) -> DataFrame:
+        """A join is shuffled by all its keys. Written as a union, it needs just one shuffle, by the owner."""
+        if not (self.full_snapshots or is_large(sent, mirror)):
+            return self._rank(self.match(sent, mirror))
+        known = as_known(mirror, self.key)
         packed = known.select(*self.key, F.struct(*known.drop(*self.key).columns).alias("known"))
         both = sent.unionByName(packed, allowMissingColumns=True).withColumn("is_sent", F.isnull("known"))
+        match = self._match_snapshot if self.full_snapshots else self._match_load
+        return by_owner(both, self.owner, lambda rows: self._rank(match(rows)))
+
+    def _match_load(self, both: DataFrame) -> DataFrame:
+        """What `match` gives, from the union of sent and `known` rows."""
+        met = both.withColumn("known", F.collect_list("known").over(Window.partitionBy(*self.key)))
+        return self._label(met.where("is_sent").select("*", F.inline_outer(F.when(self.has_whole_key, F.col("known")))))
+
+    def _match_snapshot(self, both: DataFrame) -> DataFrame:
+        """Like `_match_load`, but with null-safe keys and a delete for each live row that was not sent."""
+        same_key = Window.partitionBy(*self.key)
         met = both.withColumns({"known": F.max("known").over(same_key), "any_sent": F.max("is_sent").over(same_key)})
         matched = met.select("*", "known.*").where("is_sent OR (NOT any_sent AND known_deleted_flag = 'N')")
         return self._label(matched).withColumn("dws_act", F.expr("IF(is_sent, dws_act, 'D')"))

@@ -22,9 +22,11 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     """The first `count` rows of each key, numbered from 1 in `place`. Null keys are equal.
 
     Spark applies the limit in every task before the shuffle, so a key sends at most `count` rows per task.
-    The key's hash leads the sort, which then seldom has to compare the long keys themselves.
+    A hash leads the sort, which then seldom has to compare the long keys themselves. Its upper half comes from the
+    first key alone, so that rows which share that one stay together and compress well.
     """
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    key_hash = F.xxhash64(keys[0]).bitwiseXOR(F.shiftrightunsigned(F.xxhash64(*keys), 32))
+    place = F.row_number().over(Window.partitionBy(key_hash, *keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 

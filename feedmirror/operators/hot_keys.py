@@ -26,11 +26,13 @@ _MOST_ROWS_PER_TASK = 1_000_000
 class HotKeys:
     """The overfull hash slots of some key columns, each with the number of tasks that its rows should fill.
 
-    The few ordinary keys that share a slot with a hot one are simply treated as hot too.
+    The few ordinary keys that share a slot with a hot one are simply treated as hot too. `n_rows` counts the rows
+    of all keys, and is 0 if they are too few for any to be hot.
     """
 
     keys: Sequence[str]
     tasks_by_slot: Mapping[int, int]
+    n_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> HotKeys:
@@ -38,9 +40,12 @@ class HotKeys:
 
         The number of slots is fixed, so hardly anything is shuffled and at most one count per slot is fetched.
         """
-        full = dict(rows.groupBy(slot_of(keys)).count().where(F.col("count") > limit).collect())
+        counts = rows.select(slot_of(keys).alias("slot")).rollup("slot").count()
+        full = dict(counts.where(F.col("count") > limit).collect())
+        n_rows = full.pop(None, 0)
         capacity = max(limit, min(_HOT_SHARES * sum(full.values()) / _SLOTS, _MOST_ROWS_PER_TASK))
-        return cls(keys, {slot: math.ceil(count / capacity) for slot, count in full.items() if count > capacity})
+        tasks_by_slot = {slot: math.ceil(count / capacity) for slot, count in full.items() if count > capacity}
+        return cls(keys, tasks_by_slot, n_rows)
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_slot)

@@ -10,15 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmirror.functions.text import fingerprint
+from feedmirror.session import broadcast_limit
 
 KEYS_PER_WORD = 4
 
 _BITS_SET_PER_KEY = 6
+_MOST_KEYS_PER_WORD = 32
+# A word travels with its number.
+_BYTES_PER_WORD = 16
 
 
-def build_key_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def words_to_broadcast(rows: DataFrame) -> int | None:
+    """The size of a filter of `rows` that the session lets a join broadcast; None if it would be too full to help."""
+    n_keys = rows.count()
+    n_words = min(n_keys // KEYS_PER_WORD + 1, broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD)
+    return n_words if n_keys < n_words * _MOST_KEYS_PER_WORD else None
+
+
+def build_key_filter(rows: DataFrame, key: Sequence[str], n_words: int | None = None) -> DataFrame:
     """Rows of `word`, `bits` and the constant `n_words` that summarise the keys of `rows`."""
-    n_words = rows.count() // KEYS_PER_WORD + 1
+    n_words = n_words or rows.count() // KEYS_PER_WORD + 1
     words = _locate(rows, key, n_words).groupBy("word").agg(F.bit_or("mask").alias("bits"))
     return words.withColumn("n_words", F.lit(n_words).cast("long"))
 

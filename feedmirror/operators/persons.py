@@ -27,9 +27,11 @@ from feedmirror.operators.changes import (
 )
 from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.groups import collapse_copies, expand_copies, first_per_key
-from feedmirror.operators.joins import look_up
+from feedmirror.operators.joins import look_up, narrowed_to
+from feedmirror.operators.owners import by_owner, is_large
 from feedmirror.runs import Run, stamp_run
 from feedmirror.schemas import KEY_LINK, PERSON_DELTA, PERSON_DUPLICATES, PERSON_FIELDS, PERSON_MIRROR
+from feedmirror.session import constants
 
 CONTEST = ("by_number", "contest")
 
@@ -47,7 +49,7 @@ class PersonEntity(Entity):
         pairs = self._pairs(staged, mirror, run)
         precedence = {"is_delete": F.expr("dws_act <=> 'D'"), "age": newest_first("insert_date")}
         ranked = pairs.withColumns(precedence).withColumn("rank", nulls_last(*precedence, *_PAIR_COLUMNS))
-        contests = _settle_contests(ranked)
+        contests = _settle_contests(_enter_open_contests(ranked, staged, mirror))
         survivors = contests.where("by_number OR hash IS NULL")
         delta = survivors.withColumn("dws_uniact", F.lit("I")).select(*PERSON_DELTA.names)
         return Changes(delta, _flag_duplicates(pairs, contests), shared_steps=(pairs, contests))
@@ -57,7 +59,7 @@ class PersonEntity(Entity):
         return log.withColumns({"deleted_flag": deleted, "default_flag": F.lit("N")}).select(*PERSON_MIRROR.names)
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        return current_persons(contest_winners(enter_contests(versions)))
+        return current_persons(contest_winners(_enter_open_contests(versions, versions)))
 
     def _pairs(self, staged: DataFrame, mirror: DataFrame, run: Run) -> DataFrame:
         """Each staged row with each mirror row of its document, labelled, filled and counted in `copies`.
@@ -65,14 +67,18 @@ class PersonEntity(Entity):
         A person is staged once per payment, so copies are collapsed before anything is joined. `pair_id` tells
         apart the pairs that filling has made equal.
         """
-        sent = collapse_copies(stamp_run(staged, run).select(*PERSON_FIELDS, *AUDIT_COLUMNS))
+        sent, known = stamp_run(staged, run).select(*PERSON_FIELDS, *AUDIT_COLUMNS), as_known(mirror, ["hash_dc"])
+
+        def meet(rows: DataFrame) -> DataFrame:
+            return join_fanning_out(collapse_copies(rows), known, ["hash_dc"], "left")
+
         has_moved = ~any_changed(["hash"]) & any_changed(["ad"])
         fresh_key = name_based_uuid("date", "hash", "hash_dc")
-        matched = join_fanning_out(sent, as_known(mirror, ["hash_dc"]), ["hash_dc"], "left").withColumns(
+        matched = by_owner(sent, "hash_dc", meet).withColumns(
             {
                 "dws_act": F.when(is_insert(), "I").when(has_moved, "U"),
                 "nk": F.coalesce("known_nk", fresh_key),
-                "pair_id": fingerprint(*sent.columns, "known_hash"),
+                "pair_id": fingerprint(*sent.columns, "copies", "known_hash"),
                 **{flag: F.col(f"known_{flag}") for flag in _FLAGS},
             }
         )
@@ -114,9 +120,25 @@ def all_versions(person_mirror: DataFrame, person_delta: DataFrame) -> DataFrame
     return person_mirror.select(*columns).union(person_delta.select(*columns))
 
 
+def _enter_open_contests(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Like `enter_contests`, but a large shuffle is spared contests that decide nothing.
+
+    Those are the ones for a document that always has a number in the `sources` of the rows.
+    """
+    entrants = enter_contests(rows)
+    if not is_large(*sources):
+        return entrants
+    # The null stands for the contests by number, which are all kept.
+    documents = constants(rows.sparkSession, F.lit(None).cast("string").alias("document"))
+    for source in sources:
+        documents = documents.union(source.where("hash IS NULL").select("hash_dc"))
+    marked = entrants.withColumn("document", F.expr("IF(by_number, NULL, hash_dc)"))
+    return narrowed_to(marked, documents.distinct(), ["document"]).drop("document")
+
+
 def _settle_contests(ranked: DataFrame) -> DataFrame:
     """The winning pair and the number of `entrants` of each number, and of each document with a number-less pair."""
-    contests = enter_contests(ranked).groupBy(*CONTEST).agg(
+    contests = ranked.groupBy(*CONTEST).agg(
         F.min("rank").alias("winner"), F.sum("copies").alias("entrants"), F.expr("any(hash IS NULL) AS lacks_number")
     )
     winner = (f"winner.{name}" for name in _PAIR_COLUMNS)

@@ -8,12 +8,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedmirror.functions.text import fingerprint
 from feedmirror.operators.joins import key_hashes, key_hashes_fit
+from feedmirror.operators.key_filter import build_key_filter, probe_key_filter, words_to_broadcast
 from feedmirror.session import broadcast_limit, cached
 from feedmirror.sources.catalog import declare_table
 from feedmirror.sources.filesystem import Folder
@@ -54,7 +55,8 @@ class KeyedTable(VersionedTable):
 
     With `buckets`, the table is bucketed by that hash, so this works for a load of any size. The hash is a
     stored column because Spark cannot use buckets on a floating-point key. Without buckets, the hashes are
-    broadcast if they are counted to fit the session's limit, and otherwise the whole table is shuffled.
+    broadcast if they are counted to fit the session's limit. If not, a Bloom filter of them is, which lets
+    through more rows the fuller it gets, until the whole table is shuffled.
 
     Loads that follow each other closely, as in a stream or a backfill, need not even copy the other rows. They
     write a patch instead: all rows hit since the last whole version, which hide that version's rows when read.
@@ -70,7 +72,8 @@ class KeyedTable(VersionedTable):
         sent, patched = key_hashes(rows, self.key), key_hashes(patch, self.key)
         stored = self._in_place(base, sent.union(patched))
         if not stored:
-            yield Split(self._read(version))
+            with self._split_by_filter(version, base, rows) as split:
+                yield split
             return
         newly_hit = sent.distinct().subtract(patched) if version.base else sent
         reached = stored._replace(rows=self._buckets_hit(stored.rows, sent)) if self._is_bucketed(base) else stored
@@ -80,6 +83,19 @@ class KeyedTable(VersionedTable):
             else:
                 yield Split(affected, stored.missed_by(sent.union(patched)))
 
+    @contextmanager
+    def _split_by_filter(self, version: Version, base: Version, rows: DataFrame) -> Iterator[Split]:
+        """Never a patch, since reading one takes the exact hashes."""
+        state = self._read(version)
+        n_words = not self.buckets and _exceeds_a_broadcast(self.spark, self._folder(base)) and words_to_broadcast(rows)
+        if not n_words:
+            yield Split(state)
+            return
+        with cached(build_key_filter(rows, self.key, n_words)) as sent:
+            probed = probe_key_filter(state, self.key, F.broadcast(sent))
+            with cached(probed.where("maybe_known").drop("maybe_known")) as affected:
+                yield Split(affected, probed.where("NOT maybe_known").drop("maybe_known"))
+
     def _read(self, version: Version) -> DataFrame:
         if not version.base:
             return super()._read(version)
@@ -181,4 +197,8 @@ class PersonTable(VersionedTable):
 
 def _is_worth_a_broadcast(hashes: DataFrame, table: Folder) -> bool:
     """Whether the hashes may be broadcast while the table itself is too large for that."""
-    return 0 < broadcast_limit(hashes.sparkSession) < table.size() and key_hashes_fit(hashes)
+    return _exceeds_a_broadcast(hashes.sparkSession, table) and key_hashes_fit(hashes)
+
+
+def _exceeds_a_broadcast(spark: SparkSession, table: Folder) -> bool:
+    return 0 < broadcast_limit(spark) < table.size()

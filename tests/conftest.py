@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from feedmirror.functions.pseudonyms import Salt
+from feedmirror.operators import owners
 from feedmirror.plans.ingest import Feed
 from feedmirror.session import build_session
 from feedmirror.sources.store import Store
@@ -60,6 +61,11 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def every_input_is_large(monkeypatch):
+    monkeypatch.setattr(owners, "_SMALL_INPUT_BYTES", -1)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store.at(spark, str(tmp_path / "payments"), str(tmp_path / "persons"))
