@@ -19,6 +19,7 @@ from feedmirror.functions.text import name_based_uuid
 from feedmirror.operators.changes import any_changed, as_known
 from feedmirror.operators.groups import first_per_key
 from feedmirror.operators.joins import join_nulls_equal, look_up
+from feedmirror.operators.owners import by_owner
 from feedmirror.operators.persons import PERSONS
 from feedmirror.plans.apply import captured
 from feedmirror.runs import Run, stamp_run
@@ -36,13 +37,14 @@ def apply_sightings(branch: Branch, staged: DataFrame, run: Run, batch: str) ->
     if not branch.sightings.versions():
         branch.sightings.replace(branch.mirror.read_before(batch), BEFORE_ANY_LOAD)
     as_sent = {"nk": F.lit(None).cast("string"), "deleted_flag": F.lit("N"), "default_flag": F.lit("N")}
-    sent = stamp_run(staged, run).withColumns(as_sent).select(*PERSON_MIRROR.names).distinct()
-    dates = staged.groupBy("hash_dc").agg(F.max("date").alias("date"))
+    sent = stamp_run(staged, run).withColumns(as_sent).select(*PERSON_MIRROR.names)
+    dates = materialize(staged.groupBy("hash_dc").agg(F.max("date").alias("date")))
 
-    with branch.sightings.split_before(batch, sent, may_patch=True) as memory:
-        sightings = materialize(_decisive(memory.affected.unionByName(sent), _HOLDER))
+    with branch.sightings.split_before(batch, dates, may_patch=True) as memory:
+        seen = memory.affected.unionByName(sent)
+        sightings = materialize(by_owner(seen, "hash_dc", lambda rows: _decisive(rows.distinct(), _HOLDER)))
         branch.sightings.replace(sightings, batch, memory)
-    holders = materialize(_holders(sightings.join(dates, "hash_dc", "left_semi")))
+    holders = materialize(_holders(materialize(sightings.join(dates, "hash_dc", "left_semi"))))
 
     with branch.mirror.split_before(batch, holders, may_patch=True) as split:
         merged = materialize(PERSONS.newest(split.affected.join(dates, "hash_dc", "left_anti").unionByName(holders)))
@@ -69,7 +71,7 @@ def _holders(sightings: DataFrame) -> DataFrame:
     unnumbered = sightings.select("hash_dc").distinct().join(numbered, "hash_dc", "left_anti")
     numbers = numbered.unionByName(unnumbered, allowMissingColumns=True)
     shared = sightings.where("hash IS NULL").withColumn("is_own", F.lit(True))
-    fallbacks = _decisive(sightings, ["hash_dc"]).withColumn("is_own", F.lit(False))
+    fallbacks = by_owner(sightings, "hash_dc", partial(_decisive, keys=["hash_dc"])).withColumn("is_own", F.lit(False))
     borrowed = look_up(numbers, shared.unionByName(fallbacks).drop("hash", "gn"), ["hash_dc"])
     pool = sightings.where("hash IS NOT NULL").withColumn("is_own", F.lit(True)).unionByName(borrowed)
 
