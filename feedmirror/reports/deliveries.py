@@ -8,7 +8,7 @@ from feedmirror.functions.dates import BUSINESS_ZONE, local_day, local_stamp, to
 from feedmirror.operators.joins import look_up
 from feedmirror.operators.records import with_fault
 from feedmirror.runs import date_range, days_before
-from feedmirror.session import constants, materialize
+from feedmirror.session import constants, materialize, small_arrow_batches
 from feedmirror.sources.drop_folder import with_checksum, with_size
 from feedmirror.sources.xml_records import read_xml_records
 
@@ -56,6 +56,8 @@ def batch_verdicts(files: DataFrame, first_date: str, last_date: str) -> DataFra
         F.expr("count(record_no) AS n_records"),
         F.expr("count_if(well_formed AND fault IS NOT NULL) AS n_invalid"),
     )
+    with small_arrow_batches(files.sparkSession):
+        counts = materialize(counts)
     calendar = constants(files.sparkSession, F.explode(F.lit(date_range(first_date, last_date))))
     verdict = (
         F.when(F.col("n_files") == 0, "no_files")

@@ -17,7 +17,7 @@ from feedmirror.functions.pseudonyms import Salt
 from feedmirror.operators.records import add_lineage, pseudonymize, with_fault
 from feedmirror.plans.apply import apply_load
 from feedmirror.runs import Run
-from feedmirror.session import cached, in_parallel
+from feedmirror.session import cached, in_parallel, small_arrow_batches
 from feedmirror.sources.drop_folder import files_of_batch, with_checksum
 from feedmirror.sources.store import Branch
 from feedmirror.sources.tables import FileTable
@@ -56,7 +56,10 @@ class FeedStream:
         def handle(batch_files: DataFrame, batch: str) -> None:
             arrival = {"date": local_day("arrived_at").cast("string"), "insert_date": local_stamp("arrived_at")}
             described = with_checksum(batch_files).withColumns(arrival).drop("arrived_at")
-            with cached(pseudonymize(with_fault(read_xml_records(described)), self.salt)) as checked:
+            with (
+                small_arrow_batches(described.sparkSession),
+                cached(pseudonymize(with_fault(read_xml_records(described)), self.salt)) as checked,
+            ):
                 faults = checked.select("file_name", "fault")
                 if "n_bytes" in files.columns:
                     faults = faults.union(self._empty_files(faults, schedule, batch))
