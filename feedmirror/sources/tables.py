@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedmirror.session import unsorted_writes
 from feedmirror.sources.catalog import recover_partitions
 from feedmirror.sources.filesystem import Folder, NewFolder
 
@@ -90,7 +91,8 @@ class FileTable:
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._writer(rows).mode("append").save(self.path)
+        with unsorted_writes(rows.sparkSession):
+            self._writer(rows).mode("append").save(self.path)
         self._refresh_catalog()
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
@@ -151,7 +153,8 @@ class FileTable:
     def _swap_in(self, rows: DataFrame, values: Iterable[str]) -> None:
         folders = [self._folder.child(leaf) for leaf in self._leaves(values)]
         files_before = [folder.names() for folder in folders]
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        with unsorted_writes(rows.sparkSession):
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         for folder, files in zip(folders, files_before):
             if files and files == folder.names():
                 nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
