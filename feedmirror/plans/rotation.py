@@ -35,6 +35,8 @@ class NewHashes(NamedTuple):
 def new_hashes(person_tables: Sequence[DataFrame], salt: Salt) -> NewHashes:
     """Hash the clear values again. A stored hash stands for the smallest value that was stored beside it."""
     persons = reduce(DataFrame.union, (table.select("hash_dc", "dc", "hash", "gn") for table in person_tables))
+    # Spark sorts a task's rows to find the least of some texts, so the repeats are dropped before that.
+    persons = materialize(persons.distinct())
     return NewHashes(
         persons.groupBy("hash_dc").agg(salt.hash(F.min("dc")).alias("new_hash_dc")),
         persons.groupBy("hash").agg(salt.hash(F.min(personal_number())).alias("new_hash")),
