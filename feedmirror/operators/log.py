@@ -1,6 +1,7 @@
 """What can be read from a delta log: past states, version histories, repairs and drift."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from feedmirror.operators.changes import Entity, KeyedEntity, any_changed, as_kn
 from feedmirror.operators.groups import first_per_key
 from feedmirror.operators.history import validity_periods
 from feedmirror.operators.joins import join_nulls_equal, narrowed_to
+from feedmirror.operators.owners import by_owner
 from feedmirror.operators.persons import CONTEST, PERSONS, enter_contests
 
 
@@ -100,27 +102,39 @@ def impossible_labels(entity: KeyedEntity, mirror: DataFrame, log: DataFrame) ->
     insert of a key with a null in it, which a load cannot match. Where a key's only earlier state is a mirror row
     stamped after its whole log, the label cannot be judged, and the problem is the `wrong_clock`.
     """
-    moment, state = [*entity.key, "insert_date"], [*entity.tracked, "deleted_flag"]
-    states = first_per_key(mirror.unionByName(entity.versions(log)), moment, entity.version_order())
-    timeline = Window.partitionBy(*entity.key).orderBy("insert_date")
-    known = (F.lag(name).over(timeline).alias(f"known_{name}") for name in state)
-    last_stamp = F.max("insert_date").over(Window.partitionBy(*entity.key)).alias("last_stamp")
-    last_logged = log.groupBy(*entity.key).agg(F.max("insert_date").alias("last_logged"))
-    before = join_nulls_equal(states.select(*moment, *known, last_stamp), last_logged, entity.key)
+    moment = [*entity.key, "insert_date"]
+    logged = entity.versions(log).withColumn("is_logged", F.lit(True))
+    versions = mirror.withColumn("is_logged", F.lit(False)).unionByName(logged)
+    before = by_owner(versions, entity.owner, partial(_previous_states, entity))
 
     was_live, label = F.col("known_deleted_flag").eqNullSafe("N"), F.col("dws_act")
-    has_whole_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in entity.key))
     problem = (
         F.when(F.expr("known_deleted_flag IS NULL AND last_stamp > last_logged"), "wrong_clock")
-        .when(was_live & (label == "I") & has_whole_key, "insert_of_live_row")
+        .when(was_live & (label == "I") & entity.has_whole_key, "insert_of_live_row")
         .when(~was_live & ~label.eqNullSafe("I"), "missing_insert")
         .when(label.isNull() & any_changed(entity.tracked), "unlabelled_update")
     )
-    entries = log.select("dws_job", *moment, "dws_act", *entity.tracked).distinct()
+    labels = log.select("dws_job", *moment, "dws_act", *entity.tracked)
+    entries = by_owner(labels, entity.owner, lambda rows: rows.distinct())
     checked = join_nulls_equal(entries, before, moment).select("dws_job", *moment, "dws_act", problem.alias("problem"))
     return checked.where("problem IS NOT NULL").distinct()
 
 
+def _previous_states(entity: KeyedEntity, versions: DataFrame) -> DataFrame:
+    """Each stamp of a logged key, with the `known_` state before it and the key's `last_stamp` and `last_logged`."""
+    moment, same_key = [*entity.key, "insert_date"], Window.partitionBy(*entity.key)
+    ends = {
+        "last_stamp": F.max("insert_date").over(same_key),
+        "last_logged": F.max(F.when(F.col("is_logged"), F.col("insert_date"))).over(same_key),
+        "any_logged": F.max("is_logged").over(same_key),
+    }
+    per_source = first_per_key(versions, [*moment, "is_logged"], entity.version_order()).withColumns(ends)
+    states = first_per_key(per_source.where("any_logged"), moment, entity.version_order())
+    timeline = same_key.orderBy("insert_date")
+    known = (F.lag(name).over(timeline).alias(f"known_{name}") for name in (*entity.tracked, "deleted_flag"))
+    return states.select(*moment, *known, "last_stamp", "last_logged")
+
+
 def _versions_until(entity: Entity, mirror: DataFrame, log: DataFrame, moment: str) -> DataFrame:
     return mirror.unionByName(entity.versions(log)).where(F.col("insert_date") <= moment)
 
