@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from feedmirror.functions.file_names import is_xml
 from feedmirror.operators.records import cast_fields, failing_fields, flatten_records, is_valid_record
-from feedmirror.session import cached, in_parallel
+from feedmirror.session import cached, in_parallel, small_arrow_batches
 from feedmirror.sources.tables import FileTable
 from feedmirror.sources.xml_records import only_records, read_xml_records
 
 
 def archive_files(files: DataFrame, records: FileTable, malformed: FileTable) -> None:
     """Store the records of all XML files as text, and list the files that are not well-formed by name."""
-    with cached(read_xml_records(files.where(is_xml()).select("file_name", "content"))) as parsed:
+    xml_files = files.where(is_xml()).select("file_name", "content")
+    with small_arrow_batches(files.sparkSession), cached(read_xml_records(xml_files)) as parsed:
         records.append(only_records(parsed))
         malformed.append(parsed.where("NOT well_formed").withColumn("reason", F.lit("malformed_file")))
 
