@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmirror.operators.changes import PAYMENTS
 from feedmirror.operators.fan_out import join_fanning_out
 from feedmirror.operators.groups import distinct_except
+from feedmirror.operators.owners import by_owner
 from feedmirror.runs import USUAL_START_TIME
 from feedmirror.schemas import PAYMENT_DELTA, PAYMENT_KEY, text_schema, with_text_columns
 from feedmirror.session import in_parallel, materialize
@@ -39,13 +40,16 @@ def alert_on_changes(
     memory = KeyedTable(alerts.spark, state_folder, ALERTS, key=PAYMENT_KEY, buckets=mirror.buckets)
     fixed = mirror.current_version()
 
+    def latest(rows: DataFrame) -> DataFrame:
+        # Against a fixed mirror, equal values can only get one label, and their latest row is the likeliest to.
+        return rows.groupBy(*_ALERTED_VALUES).agg(
+            F.max(F.concat("date", F.lit(f" {USUAL_START_TIME}"))).alias("insert_date"),
+            F.count("dws_act").alias("n_alerts"),
+        )
+
     def handle(rows: DataFrame, batch: str) -> None:
         with memory.split_before(batch, rows, may_patch=True) as alerted, mirror.split(fixed, rows) as known:
-            # Against a fixed mirror, equal values can only get one label, and their latest row is the likeliest to.
-            sightings = rows.unionByName(alerted.affected, allowMissingColumns=True).groupBy(*_ALERTED_VALUES).agg(
-                F.max(F.concat("date", F.lit(f" {USUAL_START_TIME}"))).alias("insert_date"),
-                F.count("dws_act").alias("n_alerts"),
-            )
+            sightings = by_owner(rows.unionByName(alerted.affected, allowMissingColumns=True), PAYMENTS.owner, latest)
             labelled = PAYMENTS.match(sightings.where("n_alerts = 0"), known.affected)
             alerts.replace_partition(labelled.where("dws_act IS NOT NULL"), batch)
             memory.replace(alerted.affected.unionByName(alerts.read_partitions(batch).drop("batch")), batch, alerted)
