@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from feedmirror.functions.text import fingerprint
 from feedmirror.operators.joins import key_hashes, key_hashes_fit
 from feedmirror.operators.key_filter import build_key_filter, probe_key_filter, words_to_broadcast
-from feedmirror.session import broadcast_limit, cached
+from feedmirror.session import broadcast_limit, cached, materialize
 from feedmirror.sources.catalog import declare_table
 from feedmirror.sources.filesystem import Folder
 from feedmirror.sources.tables import ORC, no_rows, orc_writer
@@ -91,10 +91,10 @@ class KeyedTable(VersionedTable):
         if not n_words:
             yield Split(state)
             return
-        with cached(build_key_filter(rows, self.key, n_words)) as sent:
-            probed = probe_key_filter(state, self.key, F.broadcast(sent))
-            with cached(probed.where("maybe_known").drop("maybe_known")) as affected:
-                yield Split(affected, probed.where("NOT maybe_known").drop("maybe_known"))
+        sent = materialize(build_key_filter(rows, self.key, n_words))
+        probed = probe_key_filter(state, self.key, F.broadcast(sent))
+        with cached(probed.where("maybe_known").drop("maybe_known")) as affected:
+            yield Split(affected, probed.where("NOT maybe_known").drop("maybe_known"))
 
     def _read(self, version: Version) -> DataFrame:
         if not version.base:
