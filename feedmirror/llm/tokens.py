@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from feedmirror.llm.arrays import offsets_of, ranges, sums_by_stretch
-from feedmirror.llm.words import split_words
+from feedmirror.llm.words import Words, split_words
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 5_000
+_WORDS_PER_LINE = 200
 _IDS = pa.list_(pa.uint32())
 
 # The pre-tokenizer step of word-level BPE vocabularies: it keeps only matches of this pattern, none with white space.
@@ -44,7 +48,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.works_by_word = _works_by_word(json.loads(definition))
+        parsed = json.loads(definition)
+        self.works_by_word, self._word_ends = _works_by_word(parsed), _word_ends(parsed)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +57,13 @@ class Encoder:
         if not self.works_by_word:
             return self._encode_each(texts)
         words = split_words(texts)
+        if self._word_ends is None:
+            return self._ids_of(words)
+        ids, per_word = self._ids_of(_letters_and_marks(words.distinct))
+        starts, sizes = offsets_of(per_word)[words.index], per_word[words.index]
+        return ids[ranges(starts, sizes)], sums_by_stretch(sizes, words.per_text)
+
+    def _ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         starts, sizes = self._look_up(words.distinct, words.distinct_hashes()).take(words.index, axis=1)
         return self._ids[ranges(starts, sizes)], sums_by_stretch(sizes, words.per_text)
 
@@ -62,7 +74,7 @@ class Encoder:
         order = np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order])
         is_new = np.append(self._hashes, np.uint64(0))[places] != hashes[order]
-        ids, sizes = self._encode_each(words.take(order[is_new]))
+        ids, sizes = self._encode_words(words.take(order[is_new]))
         self._hashes = np.insert(self._hashes, places[is_new], hashes[order[is_new]])
         self._starts = np.insert(self._starts, places[is_new], len(self._ids) + offsets_of(sizes)[:-1])
         self._sizes = np.insert(self._sizes, places[is_new], sizes)
@@ -73,6 +85,26 @@ class Encoder:
         stretches[:, order] = self._starts[places], self._sizes[places]
         return stretches
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Much of the tokenizer's time goes by the text, so words of only letters are handed to it in lines."""
+        if self._word_ends is None:
+            return self._encode_each(words)
+        in_line = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = words.filter(in_line)
+        bounds = np.append(np.arange(0, len(plain), _WORDS_PER_LINE), len(plain))
+        ids, per_line = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(bounds, plain), " "))
+
+        # Normalising can cut a word in two. Its line then has too many word ends, and is encoded word by word.
+        is_sound = sums_by_stretch(self._word_ends[ids], per_line) == np.diff(bounds)
+        in_line[np.flatnonzero(in_line)] = np.repeat(is_sound, np.diff(bounds))
+        line_ids, sizes = ids[np.repeat(is_sound, per_line)], np.empty(len(words), np.int64)
+        sizes[in_line] = np.diff(np.flatnonzero(self._word_ends[line_ids]), prepend=-1)
+        other_ids, sizes[~in_line] = self._encode_each(words.filter(~in_line))
+
+        ids, from_line = np.empty(sizes.sum(), np.uint32), np.repeat(in_line, sizes)
+        ids[from_line], ids[~from_line] = line_ids, other_ids
+        return ids, sizes
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = [pa.array([], _IDS)]
         for start in range(0, len(texts), _WORDS_PER_CALL):
@@ -95,14 +127,57 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _works_by_word(definition: dict) -> bool:
+def _letters_and_marks(words: pa.Array) -> Words:
+    """Each word as two, so that `The`, `the` and `the,` share an entry: its lowered letters, and its punctuation.
+
+    A word of any other form stays as it is, and is followed by an empty one.
+    """
+    words = words.cast(pa.string())
+    letters = pc.ascii_rtrim(words, string.punctuation)
+    # Other letters may normalise to a final accent, which would join the punctuation.
+    is_plain = pc.and_(pc.utf8_is_alpha(letters), pc.ascii_is_alpha(pc.utf8_slice_codeunits(letters, -1)))
+    first_sizes = pc.binary_length(pc.if_else(is_plain, letters, words)).to_numpy()
+    sizes = np.column_stack([first_sizes, pc.binary_length(words).to_numpy() - first_sizes]).ravel()
+    *_, content = pc.if_else(is_plain, pc.ascii_lower(words), words).buffers()
+    parts = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets_of(sizes).astype(np.int32)), content)
+    encoded = parts.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.full(len(words), 2))
+
+
+def _word_ends(definition: dict) -> np.ndarray | None:
+    """Whether each id ends a word, or None unless the tokenizer marks every end and ignores case.
+
+    It also has to part letters from the punctuation after them, and to have no added token that could lie in these.
+    """
+    (normalisers, splits), model = _steps(definition), definition["model"]
+    if not (
+        _works_by_word(definition)
+        and (suffix := model.get("end_of_word_suffix"))
+        and not model.get("continuing_subword_prefix")
+        and splits[:-1] == [_WORD_SPLIT]
+        and {"type": "Lowercase"} in normalisers
+        and all(byte + suffix in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(re.match(r"[<\[].*[A-Za-z]", token["content"]) for token in definition["added_tokens"])
+    ):
+        return None
+    ends = [number for token, number in model["vocab"].items() if token.endswith(suffix)]
+    return np.isin(np.arange(max(model["vocab"].values()) + 1), ends)
+
+
+def _steps(definition: dict) -> tuple[list[dict], list[dict]]:
+    """The steps of the normaliser and those of the pre-tokenizer."""
+
     def steps(name: str, plural: str) -> list[dict]:
         return definition[name].get(plural, [definition[name]]) if definition.get(name) else []
 
-    splits = steps("pre_tokenizer", "pretokenizers")
+    return steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+
+
+def _works_by_word(definition: dict) -> bool:
+    normalisers, splits = _steps(definition)
     return (
         any(step in _SPLITS_AT_SPACES for step in splits[:1])
         and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all(step in _LOCAL_NORMALISERS for step in steps("normalizer", "normalizers"))
+        and all(step in _LOCAL_NORMALISERS for step in normalisers)
         and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
     )

@@ -5,8 +5,9 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,28 @@ def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, name, by_wo
         assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
+def test_the_tokenizer_gets_each_word_once_whatever_its_case_and_punctuation_and_many_in_one_text(monkeypatch):
+    encoder, plain = tokens.Encoder(Path(tokenizer_file()).read_text()), Tokenizer.from_file(tokenizer_file())
+    monkeypatch.setattr(encoder, "_tokenizer", watched := Mock(wraps=plain))
+    words = list(map("".join, product("abcdefghij", repeat=3)))
+    text = " ".join(f"{word} {word.title()}, {word.upper()}?!" for word in words)
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    handed = [line for call in watched.encode_batch_fast.call_args_list for line in call.args[0]]
+    assert sorted(" ".join(handed).split()) == [",", "?!", *words] and len(handed) < 20
+
+
+@pytest.mark.parametrize("added", [[], ["the"], ["!!"]])
+def test_words_that_normalising_or_added_tokens_cut_apart_keep_their_ids(monkeypatch, added):
+    monkeypatch.setattr(tokens, "_WORDS_PER_LINE", 3)
+    plain = Tokenizer.from_file(tokenizer_file())
+    plain.add_special_tokens(added)
+    encoder = tokens.Encoder(plain.to_str())
+    # Made-up, deliberately scrambled text.
+    pieces = [*"aBsİΣßǅ\u0301\u0958\u212a中1'.!<   ", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for text in ["", "...", *("".join(random.Random(seed).choices(pieces, k=2000)) for seed in range(20))]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_are_gapless_and_give_the_documents_back(spark):
     rows = [*((seed, prose(seed, seed % 70)) for seed in range(300)), (300, AWKWARD_TEXT), *odd_documents()]
     rows += [(301, "a " * 127), (302, "a " * 128)]
