@@ -175,16 +175,24 @@ class KeyedTable(VersionedTable):
 
 
 class PersonTable(VersionedTable):
-    """A person mirror of which a small load shuffles only the rows that share a number or document with it."""
+    """A person mirror of which a load shuffles only the rows that share a number or document with it.
+
+    As in `KeyedTable`, a Bloom filter stands in for hashes that are too many to broadcast, and lets a few more through.
+    """
 
     @contextmanager
     def split(self, version: Version, rows: DataFrame, may_patch: bool = False) -> Iterator[Split]:
         state = self._read(version)
-        sent = key_hashes(rows.selectExpr("stack(2, hash, hash_dc) AS identifier").dropna(), ["identifier"])
+        identifiers = rows.selectExpr("stack(2, hash, hash_dc) AS identifier").dropna()
+        sent = key_hashes(identifiers, ["identifier"])
         # An imported mirror may hold rival rows anywhere, which the first load has to settle.
-        if version.last_load == BEFORE_ANY_LOAD or not _is_worth_a_broadcast(sent, self._folder(version)):
+        if version.last_load == BEFORE_ANY_LOAD:
             yield Split(state)
             return
+        if not _is_worth_a_broadcast(sent, self._folder(version)):
+            with self._split_by_filter(version, identifiers) as split:
+                yield split
+            return
 
         def by(column: str, persons: DataFrame) -> _RowsInPlace:
             return _RowsInPlace(persons.withColumn("key_hash", fingerprint(column)), F.broadcast)
@@ -194,6 +202,21 @@ class PersonTable(VersionedTable):
         with cached(by_document.hit_by(sent).union(by_number.hit_by(sent))) as affected:
             yield Split(affected, by_number.missed_by(sent))
 
+    @contextmanager
+    def _split_by_filter(self, version: Version, identifiers: DataFrame) -> Iterator[Split]:
+        """A person is staged once per payment, so the filter is sized by the distinct identifiers."""
+        state, distinct = self._read(version), key_hashes(identifiers, ["identifier"]).distinct()
+        n_words = _exceeds_a_broadcast(self.spark, self._folder(version)) and words_to_broadcast(distinct)
+        if not n_words:
+            yield Split(state)
+            return
+        sent = F.broadcast(materialize(build_key_filter(identifiers, ["identifier"], n_words)))
+        by_document = probe_key_filter(state, ["hash_dc"], sent).withColumnRenamed("maybe_known", "has_document")
+        probed = probe_key_filter(by_document, ["hash"], sent)
+        is_hit = F.expr("has_document OR (maybe_known AND hash IS NOT NULL)")
+        with cached(probed.where(is_hit).select(*state.columns)) as affected:
+            yield Split(affected, probed.where(~is_hit).select(*state.columns))
+
 
 def _is_worth_a_broadcast(hashes: DataFrame, table: Folder) -> bool:
     """Whether the hashes may be broadcast while the table itself is too large for that."""
