@@ -51,15 +51,18 @@ def resolve_entities(versions: DataFrame, model: MatchModel, min_score: float =
     """
     profile = _profile_of(F.struct(*PROFILE_FIELDS)).alias("profile")
     described = materialize(with_cluster_id(versions.select("hash_dc", profile).distinct(), versions))
-    links = materialize(_learned_links(described, model, min_score))
-    ends = links.select(F.explode(F.array("cluster_id", "anchor")).alias("cluster_id"), "score")
-    best_scores = ends.groupBy("cluster_id").agg(F.max("score").alias("match_score"))
+    # Links far outnumber clusters and are shuffled many times, so they carry numbers in place of long pseudonyms.
+    clusters = _numbered(described.select("cluster_id").dropna().distinct(), "cluster")
+    numbered = look_up(described.select("cluster_id", "profile"), clusters, ["cluster_id"], "left")
+    links = materialize(_learned_links(materialize(numbered.drop("cluster_id")), model, min_score))
+    ends = links.select(F.explode(F.array("cluster", "anchor")).alias("cluster"), "score")
+    best_scores = ends.groupBy("cluster").agg(F.max("score").alias("match_score")).join(clusters, "cluster")
 
-    merged = connected_components(links.drop("score"))
-    sizes = merged.groupBy(F.col("root").alias("entity_id")).agg((F.count("*") + 1).alias("n_clusters"))
-    documents = with_component(described.select("hash_dc", "cluster_id").distinct(), merged, "cluster_id", "entity_id")
-    sized = look_up(documents, sizes, ["entity_id"], "left").fillna({"n_clusters": 1})
-    return look_up(sized, best_scores, ["cluster_id"], "left")
+    linked = materialize(with_component(best_scores, connected_components(links.drop("score")), "cluster", "entity"))
+    entities = linked.groupBy("entity").agg(F.min("cluster_id").alias("entity_id"), F.count("*").alias("n_clusters"))
+    merged = look_up(linked, entities, ["entity"]).select("cluster_id", "entity_id", "n_clusters", "match_score")
+    documents = look_up(described.select("cluster_id", "hash_dc").distinct(), merged, ["cluster_id"], "left")
+    return documents.withColumn("entity_id", F.coalesce("entity_id", "cluster_id")).fillna({"n_clusters": 1})
 
 
 def judge_pairs(pairs: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
@@ -73,6 +76,11 @@ def judge_pairs(pairs: DataFrame, model: MatchModel, min_score: float) -> DataFr
     return scored.join(found, list(sides), "left").withColumn("is_match", is_match).drop("is_found", *sides)
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own. Being stored, the numbers outlive any executor."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _profile_of(person: Column) -> Column:
     return F.struct(*(tidy(person[name]).alias(name) for name in PROFILE_FIELDS))
 
@@ -108,13 +116,13 @@ def _candidates(profiles: DataFrame, model: MatchModel, min_score: float) -> Dat
 
 
 def _learned_links(described: DataFrame, model: MatchModel, min_score: float) -> DataFrame:
-    """Links from a `cluster_id` to an `anchor` that tie together all holders of matching profiles.
+    """Links from a `cluster` to an `anchor` that tie together all holders of matching profiles.
 
     Profiles with more fields are linked first, so that it is known who is who when the ones with fewer are placed.
     """
-    holders = described.select(digest("profile").alias("id"), "profile", "cluster_id")
+    holders = described.select(F.unhex(digest("profile")).alias("id"), "profile", "cluster")
     profiles = holders.groupBy("id", "profile").agg(
-        F.min("cluster_id").alias("anchor"), F.expr("min(cluster_id) != max(cluster_id) AS is_shared")
+        F.min("cluster").alias("anchor"), F.expr("min(cluster) != max(cluster) AS is_shared")
     )
     pairs = _candidates(profiles, model, min_score).where("a.id != b.id OR a.is_shared")
     for side in "ab":
@@ -124,11 +132,11 @@ def _learned_links(described: DataFrame, model: MatchModel, min_score: float) ->
     # Stored before it is filtered, or Spark would score each pair once for the filter and once for the result.
     matches = materialize(model.score(pairs).drop("person_a", "person_b")).where(F.col("score") >= min_score)
 
-    links = described.selectExpr("cluster_id", "cluster_id AS anchor", "0D AS score").limit(0)
+    links = described.selectExpr("cluster", "cluster AS anchor", "0D AS score").limit(0)
     for (size,) in sorted(matches.select("size_a").distinct().collect(), reverse=True):
         accepted = matches.where(F.col("size_a") == size)
         if size < len(PROFILE_FIELDS):
-            known = with_component(holders, connected_components(links.drop("score")), "cluster_id", "entity")
+            known = with_component(holders, connected_components(links.drop("score")), "cluster", "entity")
             accepted = _unambiguous(accepted, known)
         links = links.union(materialize(_links_between(accepted, holders)))
     return links
@@ -162,6 +170,6 @@ def _links_between(matches: DataFrame, holders: DataFrame) -> DataFrame:
     """
     ends = matches.selectExpr("stack(2, id_a, anchor_a, id_b, anchor_b) AS (id, anchor)", "score")
     matched = ends.groupBy("id", "anchor").max("score")
-    of_all_holders = look_up(holders, matched, ["id"]).select("cluster_id", "anchor", "max(score)")
-    links = matches.selectExpr("anchor_a AS cluster_id", "anchor_b AS anchor", "score").union(of_all_holders)
-    return links.where("cluster_id != anchor").groupBy("cluster_id", "anchor").agg(F.max("score").alias("score"))
+    of_all_holders = look_up(holders, matched, ["id"]).select("cluster", "anchor", "max(score)")
+    links = matches.selectExpr("anchor_a AS cluster", "anchor_b AS anchor", "score").union(of_all_holders)
+    return links.where("cluster != anchor").groupBy("cluster", "anchor").agg(F.max("score").alias("score"))
