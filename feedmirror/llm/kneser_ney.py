@@ -4,6 +4,10 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and one en
 first contexts. Spark counts the words, then the longest n-grams; each order then passes its continuation counts and
 context totals down to the next. Every order is stored as sorted hash arrays, which scoring tasks memory-map, so
 scoring shuffles nothing and the model passes through no single machine.
+
+The shuffles are several times larger than the corpus, so a large one is counted in passes, each of which frees its own.
+A pass takes the n-grams whose last word but one lies in its share of the vocabulary. Their tails have the same last
+word but one, and their heads end with it, so only the counts of single words have to be added up across passes.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from feedmirror.llm.hash_arrays import HashArrays, shard_of
 from feedmirror.llm.tasks import SharedFiles, map_text_blocks, on_all_cores
 from feedmirror.llm.texts import id_and_text, text_bytes
 from feedmirror.llm.words import split_words
-from feedmirror.session import releasing_shuffles, work_folder
+from feedmirror.session import materialize, releasing_shuffles, work_folder
 from feedmirror.sources.filesystem import Folder, NewFolder
 
 # Discounts for counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -32,6 +36,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _COUNTING_BLOCK_BYTES = 8 << 20
 _SCORING_BLOCK_BYTES = 4 << 20
+_MOST_PASS_BITS = 3
 _END_HASH = np.uint64(0)
 # Unknown words have the id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
@@ -53,6 +58,7 @@ class LanguageModel:
     n_words: int = 0
     discounts: tuple[tuple[float, float, float], ...] = ()
     empty_context: tuple[int, ...] = ()
+    pass_bits: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
@@ -91,18 +97,16 @@ def train(documents: DataFrame, order: int = 3, path: str | None = None, shard_b
         raise ValueError("order must be at least 1")
     spark, texts = documents.sparkSession, on_all_cores(id_and_text(documents).select("text"))
     files = SharedFiles(NewFolder(spark, path).uri if path else work_folder(spark, "language-model"))
-    n_shards = max(text_bytes(documents) // shard_bytes + 1, spark.sparkContext.defaultParallelism)
-    model = _store_vocabulary(LanguageModel(files, order, (n_shards - 1).bit_length()), texts)
-
-    schema = ", ".join(f"{name} long" for name in [*_words(order), "count"])
-    counts = map_text_blocks(texts, partial(_count_ngrams, model, model.vocabulary()), schema, _COUNTING_BLOCK_BYTES)
-    stored = [
-        _for_each_shard(model, sums, partial(_store_ngrams, model, length))
-        for length, sums in sum_ngrams(counts, order, model.shard_bits).items()
-    ]
-    # In one action, the orders share their shuffles.
+    size_bits = (text_bytes(documents) // shard_bytes).bit_length()
+    pass_bits = min(size_bits, _MOST_PASS_BITS) if order > 1 else 0
+    shard_bits = max(size_bits, pass_bits + (spark.sparkContext.defaultParallelism - 1).bit_length())
+    model = _store_vocabulary(LanguageModel(files, order, shard_bits, pass_bits=pass_bits), texts)
+
+    singles = reduce(DataFrame.union, [_count_share(model, texts, share) for share in range(1 << pass_bits)])
+    sums = singles.groupBy("word_0").agg(*(F.sum(name).alias(name) for name in _STATISTICS[: model.table(1).n_values]))
+    placed = sums.withColumn("shard", _shard([F.col("word_0")], shard_bits))
     with releasing_shuffles(spark):
-        reduce(DataFrame.union, stored).groupBy().sum().collect()
+        _for_each_shard(shard_bits, placed, partial(_store_ngrams, model, 1, 0)).groupBy().sum().collect()
     model = _with_discounts(spark, model)
     description = {name: value for name, value in vars(model).items() if name != "files"}
     Folder(spark, files.uri).write_file(_DESCRIPTION, json.dumps(description).encode())
@@ -132,7 +136,9 @@ def sum_ngrams(counts: DataFrame, order: int, shard_bits: int) -> dict[int, Data
                 [*longer[:-1], 0, 1, count == 2, count >= 3, F.greatest(count - 3, F.lit(0))],
             )
         ]
-        shorter = sums[length + 1].where(count > 0).select(F.inline(F.array(*tail_and_head)))
+        # No statistic is negative. With some of them unused, Spark would shuffle the rest a second time.
+        is_counted = F.least(count - 1, *(name for name in _STATISTICS if name in sums[length + 1].columns)) >= 0
+        shorter = sums[length + 1].where(is_counted).select(F.inline(F.array(*tail_and_head)))
         sums[length] = placed(shorter.groupBy(*words).agg(*(F.sum(name).alias(name) for name in _STATISTICS)), words)
     return sums
 
@@ -182,18 +188,32 @@ def _store_vocabulary(model: LanguageModel, texts: DataFrame) -> LanguageModel:
     counts = map_text_blocks(texts, count, "shard long, hash long, count long", _COUNTING_BLOCK_BYTES)
     sums = counts.groupBy("shard", "hash").agg(F.sum("count").alias("count"))
     with releasing_shuffles(texts.sparkSession):
-        n_words, n_tokens = _for_each_shard(model, sums, store).groupBy().sum().first()
+        n_words, n_tokens = _for_each_shard(model.shard_bits, sums, store).groupBy().sum().first()
     return replace(model, n_tokens=n_tokens, n_words=n_words)
 
 
-def _for_each_shard(model: LanguageModel, sums: DataFrame, store: Callable[[int, pa.Table], None]) -> DataFrame:
+def _count_share(model: LanguageModel, texts: DataFrame, share: int) -> DataFrame:
+    """One pass: store its n-grams of two words or more, and give what they add to the statistics of single words."""
+    schema = ", ".join(f"{name} long" for name in [*_words(model.order), "count"])
+    count, shard_bits = partial(_count_ngrams, model, model.vocabulary(), share), model.shard_bits - model.pass_bits
+    sums = sum_ngrams(map_text_blocks(texts, count, schema, _COUNTING_BLOCK_BYTES), model.order, shard_bits)
+    # In one action, the orders share their shuffles.
+    outputs = sums.pop(1).drop("shard")
+    for length, ngrams in sums.items():
+        stored = _for_each_shard(shard_bits, ngrams, partial(_store_ngrams, model, length, share))
+        outputs = outputs.unionByName(stored, allowMissingColumns=True)
+    with releasing_shuffles(texts.sparkSession):
+        return materialize(outputs).where("word_0 IS NOT NULL")
+
+
+def _for_each_shard(shard_bits: int, sums: DataFrame, store: Callable[[int, pa.Table], None]) -> DataFrame:
     """Store every shard, even an empty one, and give its `n_rows` and the `total` of their counts."""
 
     def store_and_tally(key, rows, _):
         store(key[0].as_py(), rows)
         return pa.table({"n_rows": [len(rows)], "total": [rows["count"].to_numpy().sum()]})
 
-    every_shard = sums.sparkSession.range(0, 1 << model.shard_bits, numPartitions=1).toDF("shard").groupBy("shard")
+    every_shard = sums.sparkSession.range(0, 1 << shard_bits, numPartitions=1).toDF("shard").groupBy("shard")
     return sums.groupBy("shard").cogroup(every_shard).applyInArrow(store_and_tally, "n_rows long, total long")
 
 
@@ -206,14 +226,24 @@ def _shard(words: Sequence[Column] | Sequence[np.ndarray], shard_bits: int) -> C
     return sum(words) % (1 << shard_bits)
 
 
-def _ngram_hashes(words: Sequence[np.ndarray], shard_bits: int) -> np.ndarray:
-    """Hashes that start with their shard."""
-    return _shard(words, shard_bits).view(np.uint64) << 1 << (63 - shard_bits) | hash_columns(words) >> shard_bits
+def _stored_shard(model: LanguageModel, share: int | np.ndarray, shard: int | np.ndarray) -> int | np.ndarray:
+    """The shards of one pass follow those of the pass before."""
+    return share << (model.shard_bits - model.pass_bits) | shard
+
+
+def _ngram_hashes(model: LanguageModel, words: Sequence[np.ndarray], share: int | np.ndarray) -> np.ndarray:
+    """Hashes that start with their shard. Single words belong to no pass."""
+    if len(words) == 1:
+        shard = _shard(words, model.shard_bits)
+    else:
+        shard = _stored_shard(model, share, _shard(words, model.shard_bits - model.pass_bits))
+    return shard.view(np.uint64) << 1 << (63 - model.shard_bits) | hash_columns(words) >> model.shard_bits
 
 
-def _count_ngrams(model: LanguageModel, vocabulary: HashArrays, block: pa.RecordBatch) -> pa.RecordBatch:
+def _count_ngrams(model: LanguageModel, vocabulary: HashArrays, share: int, block: pa.RecordBatch) -> pa.RecordBatch:
     tokens = _Tokens(block["text"])
     sequence, places = tokens.padded(vocabulary.look_up(hash_columns([tokens.hashes]))[0], model.order)
+    places = places[_shard([sequence[places - 1]], model.pass_bits) == share]
     words = [sequence[places - back] for back in reversed(range(model.order))]
     hashes = hash_columns(words)
     order = np.argsort(hashes)
@@ -221,11 +251,11 @@ def _count_ngrams(model: LanguageModel, vocabulary: HashArrays, block: pa.Record
     return pa.record_batch([*(ids[order[starts]] for ids in words), counts], [*_words(model.order), "count"])
 
 
-def _store_ngrams(model: LanguageModel, length: int, shard: int, rows: pa.Table) -> None:
-    hashes = _ngram_hashes([rows[word].to_numpy() for word in _words(length)], model.shard_bits)
+def _store_ngrams(model: LanguageModel, length: int, share: int, shard: int, rows: pa.Table) -> None:
+    hashes = _ngram_hashes(model, [rows[word].to_numpy() for word in _words(length)], share)
     table, order = model.table(length), np.argsort(hashes)
     statistics = [rows[name].to_numpy()[order] for name in _STATISTICS[: table.n_values]]
-    table.write(shard, hashes[order], np.array(statistics))
+    table.write(_stored_shard(model, share, shard), hashes[order], np.array(statistics))
 
 
 def _as_follower(count: np.ndarray) -> list[np.ndarray]:
@@ -263,15 +293,18 @@ def _score_block(
     sequence, places = tokens.padded(ids, model.order)
 
     probability = np.full(len(places), 1 / (model.n_words + 1))
-    context = np.array(model.empty_context)[:, None]
+    context, shares = np.array(model.empty_context)[:, None], _shard([sequence], model.pass_bits)
     for length, (table, discounts) in enumerate(zip(tables, model.discounts), 1):
         words = [np.roll(sequence, back) for back in reversed(range(length))]
-        statistics = table.look_up(_ngram_hashes(words, model.shard_bits))
+        statistics = table.look_up(_ngram_hashes(model, words, np.roll(shares, 1)))
         count, (followers, twice, often, excess) = statistics[0][places], context
         total = followers + twice + 2 * often + excess
         set_aside = discounts[0] * (followers - twice - often) + discounts[1] * twice + discounts[2] * often
         mass = count - np.array([0, *discounts]).take(count, mode="clip") + set_aside * probability
         np.divide(mass, total, out=probability, where=total > 0)
+        if model.pass_bits and 1 < length < model.order:
+            # As a context, an n-gram is stored by the pass of its last word.
+            statistics = table.look_up(_ngram_hashes(model, words, shares))
         context = statistics[1:].take(places - 1, axis=1)
 
     unigram_scores = np.log10((word_counts + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))

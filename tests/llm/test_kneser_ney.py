@@ -67,6 +67,32 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
+@pytest.mark.parametrize(("order", "shard_bytes", "n_passes"), [(3, 2000, 8), (4, 12_000, 2)])
+def test_a_large_corpus_is_shuffled_a_part_at_a_time(spark, monkeypatch, order, shard_bytes, n_passes):
+    sum_ngrams, sizes = kneser_ney.sum_ngrams, []
+
+    def watched(counts, *settings):
+        sizes.append(counts.groupBy().sum("count").first()[0])
+        return sum_ngrams(counts, *settings)
+
+    monkeypatch.setattr(kneser_ney, "sum_ngrams", watched)
+    training = [(seed, prose(seed, 80, vocabulary=5 + 4 * seed)) for seed in range(60)]
+    scored = [*training, (70, "W1 w2 unheard-of w3"), (71, prose(71, 200, vocabulary=90)), (72, None)]
+    model = kneser_ney.train(documents(spark, training), order, shard_bytes=shard_bytes)
+    assert len(sizes) == n_passes and sum(sizes) == model.n_tokens and max(sizes) < 2 * model.n_tokens / n_passes
+
+    textbook = TextbookModel([text for _, text in training], order)
+    found = sorted(model.score(documents(spark, scored)).select("doc_id", "n_tokens", "n_known", "score").collect())
+    np.testing.assert_allclose(found, [(doc_id, *textbook.row(text)) for doc_id, text in scored], rtol=1e-9)
+
+
+def test_an_order_is_shuffled_once_for_its_own_table_and_for_the_order_below(spark):
+    counts = table(spark, [(1, 2, 3, 1), (2, 3, 4, 2)], "word_0 long, word_1 long, word_2 long, count long")
+    sums = kneser_ney.sum_ngrams(counts, 3, shard_bits=2)
+    plan = final_plan(sums[2].unionByName(sums[1], allowMissingColumns=True))
+    assert len(re.findall(r"- Exchange hashpartitioning\(word_0#\d+L, word_1", plan)) == 1
+
+
 @pytest.mark.parametrize("context", [(START, START), (b"w1", b"w2"), (b"new", b"w2"), (b"new", b"new")])
 def test_the_textbook_model_sums_to_one(context):
     model = TextbookModel([prose(seed, 80, vocabulary=5 + seed) for seed in range(60)], 3)
