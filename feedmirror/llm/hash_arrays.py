@@ -6,11 +6,12 @@ Rows are held as matrices with one line per column. The leading bits of a row's
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from feedmirror.llm.arrays import hash_columns, offsets_of, run_slices
+from feedmirror.llm.arrays import hash_columns, offsets_of
 from feedmirror.llm.tasks import SharedFiles
 
 _OPEN_SHARDS = 2048
@@ -22,6 +23,7 @@ class _Shard(NamedTuple):
 
     directory: np.ndarray
     entries: np.ndarray
+    byte_pairs: np.ndarray
     values: np.ndarray
 
 
@@ -39,29 +41,38 @@ class HashArrays:
     name: str
     n_values: int
     shard_bits: int
-    entry_bytes: int = 6
+    entry_bytes: Literal[4, 6, 8] = 6
 
     def write(self, shard: int, sorted_hashes: np.ndarray, values: np.ndarray) -> None:
-        _, first, rank = np.unique(hash_columns(values), return_index=True, return_inverse=True)
+        encoded = pa.array(hash_columns(values)).dictionary_encode()
+        rank, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        example[rank] = np.arange(len(rank))
         n_slots = 1 << (len(rank) // _ENTRIES_PER_SLOT).bit_length()
-        slots, keys = self._locate(sorted_hashes, n_slots, len(first))
-        header, directory = np.array([n_slots, len(first)]), offsets_of(np.bincount(slots, minlength=n_slots))
+        slots, keys = self._locate(sorted_hashes, n_slots, len(example))
+        header, directory = np.array([n_slots, len(example)]), offsets_of(np.bincount(slots, minlength=n_slots))
         entries = (keys | rank.astype(np.uint64)).view(np.uint8).reshape(-1, 8)[:, : self.entry_bytes]
-        self.files.publish(f"{self.name}-{shard}", header, values[:, first], directory.astype(np.int32), entries)
+        self.files.publish(f"{self.name}-{shard}", header, values[:, example], directory.astype(np.int32), entries)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash; zeros for an absent one. Each shard is visited once, in ascending order."""
-        wanted, place = np.unique(hashes, return_inverse=True)
-        shards, found = shard_of(wanted, self.shard_bits), np.zeros((self.n_values, len(wanted)), np.int64)
-        for part in run_slices(shards):
-            shard = self._open(int(shards[part.start]))
-            if len(shard.entries):
-                found[:, part] = self._search(shard, wanted[part])
-        return found.take(place, axis=1)
+        # Only the leading bits have to be in order, and sorting with the place in the others beats an argsort.
+        place_mask = _rank_mask(len(hashes))
+        tagged, found = hashes & ~place_mask, np.zeros((self.n_values, len(hashes)), np.int64)
+        tagged |= np.arange(len(hashes), dtype=np.uint64)
+        tagged.sort()
+        shard_starts = np.arange(1, 1 << self.shard_bits, dtype=np.uint64) << 1 << (63 - self.shard_bits)
+        for number, part in enumerate(np.split(tagged, tagged.searchsorted(shard_starts))):
+            if len(part) and len((shard := self._open(number)).entries):
+                places = (part & place_mask).view(np.int64)
+                hits, ranks = self._search(shard, hashes.take(places))
+                places = places.take(hits)
+                for line, values in zip(found, shard.values):
+                    line[places] = values.take(ranks)
+        return found
 
     def value_frequencies(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct values of a shard, and how many entries have each."""
-        _, entries, values = self._read(shard)
+        _, entries, _, values = self._read(shard)
         ranks = entries >> self._spare_bits & _rank_mask(values.shape[1])
         return values, np.bincount(ranks.view(np.int64), minlength=values.shape[1])
 
@@ -74,16 +85,28 @@ class HashArrays:
         rest, slot_bits = hashes << self.shard_bits, n_slots.bit_length() - 1
         return shard_of(rest, slot_bits), rest << slot_bits >> self._spare_bits & ~_rank_mask(n_distinct)
 
-    def _search(self, shard: _Shard, hashes: np.ndarray) -> np.ndarray:
-        """Bisect each hash's slot, all at once."""
-        directory, entries, values = shard
+    def _search(self, shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are present, and the numbers of their values.
+
+        All slots are bisected at once by the entries' two leading bytes, which are aligned and so quick to gather.
+        The few entries that tie in those are then stepped over.
+        """
+        directory, entries, byte_pairs, values = shard
         slots, keys = self._locate(hashes, len(directory) - 1, values.shape[1])
-        place, end = directory[slots].astype(np.int64), directory[slots + 1]
-        for power in reversed(range(int((end - place).max()).bit_length())):
-            further = np.minimum(place + (1 << power), end)
-            place = np.where(entries[further - 1] >> self._spare_bits < keys, further, place)
-        rank = (entries[np.minimum(place, end - 1)] >> self._spare_bits) - keys
-        return values.take(rank.view(np.int64), axis=1, mode="clip") * ((place < end) & (rank < values.shape[1]))
+        place, last = directory.take(slots).astype(np.int64), directory[1:].take(slots).astype(np.int64) - 1
+        width, leads = self.entry_bytes // 2, (keys >> (48 - self._spare_bits)).astype(np.uint16)
+        for power in reversed(range(int((last - place).max() + 1).bit_length())):
+            probes = np.minimum(place + ((1 << power) - 1), last) * width
+            place += (byte_pairs[width - 1 :].take(probes) < leads).astype(np.int64) << power
+        found = entries[np.minimum(place, last)] >> self._spare_bits
+        behind = np.flatnonzero((found < keys) & (place < last))
+        while len(behind):
+            place[behind] += 1
+            found[behind] = entries[place[behind]] >> self._spare_bits
+            behind = behind[(found[behind] < keys[behind]) & (place[behind] < last[behind])]
+        ranks = found - keys
+        hits = np.flatnonzero((place <= last) & (ranks < values.shape[1]))
+        return hits, ranks.view(np.int64).take(hits)
 
     @cached_property
     def _open(self) -> Callable[[int], _Shard]:
@@ -96,9 +119,10 @@ class HashArrays:
         n_slots, n_distinct = header = np.frombuffer(content, np.int64, 2)
         values = np.frombuffer(content, np.int64, self.n_values * n_distinct, header.nbytes)
         directory = np.frombuffer(content, np.int32, n_slots + 1, header.nbytes + values.nbytes)
-        start = header.nbytes + values.nbytes + directory.nbytes + self.entry_bytes - 8
-        entries = np.ndarray(directory[-1], "<u8", content, start, (self.entry_bytes,))
-        return _Shard(directory, entries, values.reshape(self.n_values, -1))
+        start = header.nbytes + values.nbytes + directory.nbytes
+        entries = np.ndarray(directory[-1], "<u8", content, start + self.entry_bytes - 8, (self.entry_bytes,))
+        byte_pairs = np.frombuffer(content, "<u2", offset=start)
+        return _Shard(directory, entries, byte_pairs, values.reshape(self.n_values, -1))
 
 
 def shard_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:

@@ -1,13 +1,14 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) of a whole corpus, unpruned.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text. Start marks pad the
-first contexts. Spark counts the words, then the longest n-grams; each order then passes its continuation counts and
-context totals down to the next. Every order is stored as sorted hash arrays, which scoring tasks memory-map, so
-scoring shuffles nothing and the model passes through no single machine.
+first contexts. Spark counts the words, then the longest n-grams; each order then passes its continuation counts down
+to the next. Every order is stored as sorted hash arrays, which scoring tasks memory-map, so scoring shuffles nothing
+and the model passes through no single machine.
 
 The shuffles are several times larger than the corpus, so a large one is counted in passes, each of which frees its own.
 A pass takes the n-grams whose last word but one lies in its share of the vocabulary. Their tails have the same last
 word but one, and their heads end with it, so only the counts of single words have to be added up across passes.
+The passes read the texts as word ids from scratch space, which spares each of them the splitting into words.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmirror.llm.arrays import hash_columns, offsets_of, ranges, runs
+from feedmirror.llm.arrays import hash_columns, offsets_of, ranges, runs, sums_by_stretch
 from feedmirror.llm.hash_arrays import HashArrays, shard_of
 from feedmirror.llm.tasks import SharedFiles, map_text_blocks, on_all_cores
 from feedmirror.llm.texts import id_and_text, text_bytes
 from feedmirror.llm.words import split_words
-from feedmirror.session import materialize, releasing_shuffles, work_folder
+from feedmirror.session import materialize, releasing_shuffles, scratch_scope, work_folder
 from feedmirror.sources.filesystem import Folder, NewFolder
 
 # Discounts for counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -36,13 +38,15 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _COUNTING_BLOCK_BYTES = 8 << 20
 _SCORING_BLOCK_BYTES = 4 << 20
+# Arithmetic goes through a block in stretches, whose temporary arrays stay in the processor's cache.
+_TOKENS_PER_STRETCH = 1 << 14
 _MOST_PASS_BITS = 3
 _END_HASH = np.uint64(0)
 # Unknown words have the id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
-# Per n-gram: its count; then, as a context, its followers, those of them with a count of 2 and of 3 or more, and what
-# their counts have beyond 3.
-_STATISTICS = ("count", "followers", "twice", "often", "excess")
+# Per context: its followers, those of them with a count of 2 and of 3 or more, and what their counts have beyond 3.
+_FOLLOWERS = ("followers", "twice", "often", "excess")
+_STATISTICS = ("count", *_FOLLOWERS)
 _DESCRIPTION = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -73,7 +77,9 @@ class LanguageModel:
         A null text is empty and has only its end mark. Long texts are scored whole, repeated rows each get the
         same row, a null `doc_id` is carried along, other columns are ignored, and no rows give no rows.
         """
-        convert = partial(_score_block, self, self.vocabulary(), [self.table(n + 1) for n in range(self.order)])
+        tables = {length: self.table(length) for length in range(1, self.order + 1)}
+        contexts = {length: self.contexts(length) for length in range(2, self.order)}
+        convert = partial(_score_block, self, self.vocabulary(), tables, contexts)
         scores = map_text_blocks(on_all_cores(id_and_text(documents)), convert, _SCORES, _SCORING_BLOCK_BYTES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -82,10 +88,17 @@ class LanguageModel:
         return HashArrays(self.files, "words", 2, self.shard_bits, entry_bytes=8)
 
     def table(self, length: int) -> HashArrays:
-        """The statistics of the n-grams of one length. The longest are no contexts, and have only a count."""
-        n_values = 1 if length == self.order else len(_STATISTICS)
+        """The counts of the n-grams of one length. Single words also have their statistics as contexts here."""
+        n_values = len(_STATISTICS) if length == 1 < self.order else 1
         return HashArrays(self.files, f"order-{length}", n_values, self.shard_bits)
 
+    def contexts(self, length: int) -> HashArrays:
+        """The statistics of the contexts of one length, from two words on.
+
+        Most contexts occur once. They need no entry, since `table` tells them from those that never occur.
+        """
+        return HashArrays(self.files, f"contexts-{length}", len(_FOLLOWERS), self.shard_bits)
+
 
 def train(documents: DataFrame, order: int = 3, path: str | None = None, shard_bytes: int = 8 << 20) -> LanguageModel:
     """Count every `text` and store the model in the new shared folder `path`, or else in scratch space.
@@ -100,46 +113,52 @@ def train(documents: DataFrame, order: int = 3, path: str | None = None, shard_b
     size_bits = (text_bytes(documents) // shard_bytes).bit_length()
     pass_bits = min(size_bits, _MOST_PASS_BITS) if order > 1 else 0
     shard_bits = max(size_bits, pass_bits + (spark.sparkContext.defaultParallelism - 1).bit_length())
-    model = _store_vocabulary(LanguageModel(files, order, shard_bits, pass_bits=pass_bits), texts)
-
-    singles = reduce(DataFrame.union, [_count_share(model, texts, share) for share in range(1 << pass_bits)])
-    sums = singles.groupBy("word_0").agg(*(F.sum(name).alias(name) for name in _STATISTICS[: model.table(1).n_values]))
-    placed = sums.withColumn("shard", _shard([F.col("word_0")], shard_bits))
-    with releasing_shuffles(spark):
-        _for_each_shard(shard_bits, placed, partial(_store_ngrams, model, 1, 0)).groupBy().sum().collect()
+    model, id_type = _store_vocabulary(LanguageModel(files, order, shard_bits, pass_bits=pass_bits), texts)
+
+    with scratch_scope(spark), releasing_shuffles(spark):
+        encode = partial(_encode_block, model, model.vocabulary(), id_type)
+        encoded = materialize(map_text_blocks(texts, encode, "text binary", _COUNTING_BLOCK_BYTES))
+        shares = [_count_share(model, encoded, id_type, share) for share in range(1 << pass_bits)]
+        singles = _summed(reduce(DataFrame.union, shares), _words(1))
+        placed = singles.withColumn("shard", _shard([F.col("word_0")], shard_bits))
+        _for_each_shard(shard_bits, placed, partial(_store_ngrams, model, 1, 0)).count()
     model = _with_discounts(spark, model)
     description = {name: value for name, value in vars(model).items() if name != "files"}
     Folder(spark, files.uri).write_file(_DESCRIPTION, json.dumps(description).encode())
     return model
 
 
-def sum_ngrams(counts: DataFrame, order: int, shard_bits: int) -> dict[int, DataFrame]:
-    """The statistics and the `shard` of the n-grams of each length, from the blocks' counts of the longest.
+def sum_ngrams(
+    counts: DataFrame, order: int, shard_bits: int, store: Callable[[int, int, pa.Table], None] | None = None
+) -> dict[int, DataFrame]:
+    """The `count` and the `shard` of the n-grams of each length, from partial counts of the longest.
 
     `counts` has the ids `word_0`, `word_1` and so on, and a `count`. Each n-gram adds one to the count of its tail,
-    and is a follower of its head.
+    and a pair is also a follower of its first word. Computing the single words takes the longer n-grams through
+    `store(length, shard, rows)` on the way, so that none has to be summed a second time for that.
     """
 
     def placed(rows: DataFrame, words: list[str]) -> DataFrame:
-        return rows.withColumn("shard", _shard([F.col(word) for word in words], shard_bits))
+        return rows.withColumn("shard", _shard(_placing([F.col(word) for word in words]), shard_bits))
 
-    # A block names an n-gram once, so no key is hot, and one shuffle can serve both the sum and the shards.
     words, count = _words(order), F.col("count")
-    by_shard = placed(counts, words).repartition(1 << shard_bits, "shard")
-    sums = {order: by_shard.groupBy("shard", *words).agg(F.sum(count).alias("count"))}
+    sums = {order: _summed(placed(counts, words), ["shard", *words])}
     for length in range(order - 1, 0, -1):
         longer, words = [F.col(word) for word in words], _words(length)
-        tail_and_head = [
-            F.struct(*(F.lit(value).cast("long").alias(name) for name, value in zip([*words, *_STATISTICS], values)))
-            for values in (
-                [*longer[1:], 1, 0, 0, 0, 0],
-                [*longer[:-1], 0, 1, count == 2, count >= 3, F.greatest(count - 3, F.lit(0))],
-            )
-        ]
-        # No statistic is negative. With some of them unused, Spark would shuffle the rest a second time.
-        is_counted = F.least(count - 1, *(name for name in _STATISTICS if name in sums[length + 1].columns)) >= 0
-        shorter = sums[length + 1].where(is_counted).select(F.inline(F.array(*tail_and_head)))
-        sums[length] = placed(shorter.groupBy(*words).agg(*(F.sum(name).alias(name) for name in _STATISTICS)), words)
+        rows = _for_each_shard(shard_bits, sums[length + 1], partial(store, length + 1)) if store else sums[length + 1]
+        if length > 1:
+            shorter = rows.select(*longer[1:], F.lit(1)).toDF(*words, "count")
+        else:
+            names = [*words, *_STATISTICS]
+            tail_and_head = [
+                F.struct(*(F.lit(value).cast("long").alias(name) for name, value in zip(names, values)))
+                for values in (
+                    [longer[1], 1, 0, 0, 0, 0],
+                    [longer[0], 0, 1, count == 2, count >= 3, F.greatest(count - 3, F.lit(0))],
+                )
+            ]
+            shorter = rows.select(F.inline(F.array(*tail_and_head)))
+        sums[length] = placed(_summed(shorter, words), words)
     return sums
 
 
@@ -169,7 +188,9 @@ class _Tokens:
         return sequence, places
 
 
-def _store_vocabulary(model: LanguageModel, texts: DataFrame) -> LanguageModel:
+def _store_vocabulary(model: LanguageModel, texts: DataFrame) -> tuple[LanguageModel, np.dtype]:
+    """The model with its numbers of tokens and words, and the smallest type that holds every id."""
+
     def count(block: pa.RecordBatch) -> pa.RecordBatch:
         tokens = _Tokens(block["text"])
         hashes, counts = hash_columns([tokens.hashes]), np.bincount(tokens.index)
@@ -186,35 +207,56 @@ def _store_vocabulary(model: LanguageModel, texts: DataFrame) -> LanguageModel:
         model.vocabulary().write(shard, hashes[order], np.array([ids, counts]))
 
     counts = map_text_blocks(texts, count, "shard long, hash long, count long", _COUNTING_BLOCK_BYTES)
-    sums = counts.groupBy("shard", "hash").agg(F.sum("count").alias("count"))
+    stored = _for_each_shard(model.shard_bits, _summed(counts, ["shard", "hash"]), store)
+    shards = stored.groupBy("shard").agg(F.count("*").alias("n_words"), F.sum("count").alias("n_tokens"))
     with releasing_shuffles(texts.sparkSession):
-        n_words, n_tokens = _for_each_shard(model.shard_bits, sums, store).groupBy().sum().first()
-    return replace(model, n_tokens=n_tokens, n_words=n_words)
+        n_tokens, n_words, fullest = shards.agg(F.sum("n_tokens"), F.sum("n_words"), F.max("n_words")).fillna(0).first()
+    id_type = np.min_scalar_type(_FIRST_WORD_ID + (fullest << model.shard_bits))
+    return replace(model, n_tokens=n_tokens, n_words=n_words), id_type
+
 
+def _encode_block(
+    model: LanguageModel, vocabulary: HashArrays, id_type: np.dtype, block: pa.RecordBatch
+) -> pa.RecordBatch:
+    """Each `text` as the bytes of its ids, start marks included."""
+    tokens = _Tokens(block["text"])
+    sequence, _ = tokens.padded(vocabulary.look_up(hash_columns([tokens.hashes]))[0], model.order)
+    offsets = offsets_of(tokens.per_text + model.order) * id_type.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(sequence.astype(id_type))]
+    return pa.record_batch({"text": pa.Array.from_buffers(pa.large_binary(), len(block), buffers).cast(pa.binary())})
 
-def _count_share(model: LanguageModel, texts: DataFrame, share: int) -> DataFrame:
+
+def _count_share(model: LanguageModel, encoded: DataFrame, id_type: np.dtype, share: int) -> DataFrame:
     """One pass: store its n-grams of two words or more, and give what they add to the statistics of single words."""
-    schema = ", ".join(f"{name} long" for name in [*_words(model.order), "count"])
-    count, shard_bits = partial(_count_ngrams, model, model.vocabulary(), share), model.shard_bits - model.pass_bits
-    sums = sum_ngrams(map_text_blocks(texts, count, schema, _COUNTING_BLOCK_BYTES), model.order, shard_bits)
-    # In one action, the orders share their shuffles.
-    outputs = sums.pop(1).drop("shard")
-    for length, ngrams in sums.items():
-        stored = _for_each_shard(shard_bits, ngrams, partial(_store_ngrams, model, length, share))
-        outputs = outputs.unionByName(stored, allowMissingColumns=True)
-    with releasing_shuffles(texts.sparkSession):
-        return materialize(outputs).where("word_0 IS NOT NULL")
+
+    def list_ngrams(block: pa.RecordBatch) -> pa.RecordBatch:
+        sequence = np.frombuffer(b"".join(block["text"].to_numpy(zero_copy_only=False)), id_type)
+        places = np.flatnonzero((_shard([sequence[:-1]], model.pass_bits) == share) & (sequence[1:] != _START_ID)) + 1
+        ids = [sequence[places - back].astype(np.int64) for back in reversed(range(model.order))]
+        return pa.record_batch(ids, words)
+
+    def store(length: int, shard: int, rows: pa.Table) -> None:
+        _store_ngrams(model, length, share, shard, rows)
+
+    words = _words(model.order)
+    ngrams = map_text_blocks(encoded, list_ngrams, ", ".join(f"{word} long" for word in words), _COUNTING_BLOCK_BYTES)
+    sums = sum_ngrams(ngrams.withColumn("count", F.lit(1)), model.order, model.shard_bits - model.pass_bits, store)
+    return materialize(sums[1].drop("shard"))
+
+
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 def _for_each_shard(shard_bits: int, sums: DataFrame, store: Callable[[int, pa.Table], None]) -> DataFrame:
-    """Store every shard, even an empty one, and give its `n_rows` and the `total` of their counts."""
+    """Store every shard, even an empty one, and hand its rows on."""
 
-    def store_and_tally(key, rows, _):
+    def store_and_hand_on(key, rows, _):
         store(key[0].as_py(), rows)
-        return pa.table({"n_rows": [len(rows)], "total": [rows["count"].to_numpy().sum()]})
+        return rows
 
     every_shard = sums.sparkSession.range(0, 1 << shard_bits, numPartitions=1).toDF("shard").groupBy("shard")
-    return sums.groupBy("shard").cogroup(every_shard).applyInArrow(store_and_tally, "n_rows long, total long")
+    return sums.groupBy("shard").cogroup(every_shard).applyInArrow(store_and_hand_on, sums.schema)
 
 
 def _words(length: int) -> list[str]:
@@ -223,7 +265,17 @@ def _words(length: int) -> list[str]:
 
 def _shard(words: Sequence[Column] | Sequence[np.ndarray], shard_bits: int) -> Column | np.ndarray:
     """The last bits of an id come from its word's hash, so their sum spreads distinct n-grams evenly."""
-    return sum(words) % (1 << shard_bits)
+    total, mask = reduce(add, words), (1 << shard_bits) - 1
+    return total.bitwiseAND(mask) if isinstance(total, Column) else total & mask
+
+
+def _placing(words: Sequence) -> Sequence:
+    """The words that choose an n-gram's shard.
+
+    From three words on, these are its context. The task that stores a shard then has all followers of its contexts,
+    which saves their statistics a shuffle. They arrive summed, so even the commonest context has a word only once.
+    """
+    return words[:-1] if len(words) > 2 else words
 
 
 def _stored_shard(model: LanguageModel, share: int | np.ndarray, shard: int | np.ndarray) -> int | np.ndarray:
@@ -232,30 +284,38 @@ def _stored_shard(model: LanguageModel, share: int | np.ndarray, shard: int | np
 
 
 def _ngram_hashes(model: LanguageModel, words: Sequence[np.ndarray], share: int | np.ndarray) -> np.ndarray:
-    """Hashes that start with their shard. Single words belong to no pass."""
+    """Single words belong to no pass."""
     if len(words) == 1:
-        shard = _shard(words, model.shard_bits)
-    else:
-        shard = _stored_shard(model, share, _shard(words, model.shard_bits - model.pass_bits))
-    return shard.view(np.uint64) << 1 << (63 - model.shard_bits) | hash_columns(words) >> model.shard_bits
+        return _hashes_in(model, words, _shard(words, model.shard_bits))
+    shard = _shard(_placing(words), model.shard_bits - model.pass_bits)
+    return _hashes_in(model, words, _stored_shard(model, share, shard))
 
 
-def _count_ngrams(model: LanguageModel, vocabulary: HashArrays, share: int, block: pa.RecordBatch) -> pa.RecordBatch:
-    tokens = _Tokens(block["text"])
-    sequence, places = tokens.padded(vocabulary.look_up(hash_columns([tokens.hashes]))[0], model.order)
-    places = places[_shard([sequence[places - 1]], model.pass_bits) == share]
-    words = [sequence[places - back] for back in reversed(range(model.order))]
-    hashes = hash_columns(words)
-    order = np.argsort(hashes)
-    starts, counts = runs(hashes[order])
-    return pa.record_batch([*(ids[order[starts]] for ids in words), counts], [*_words(model.order), "count"])
+def _context_hashes(model: LanguageModel, words: Sequence[np.ndarray], share: int | np.ndarray) -> np.ndarray:
+    """The hashes of the n-grams' contexts, each of which lies in the shard of its followers."""
+    shard = _shard(_placing(words), model.shard_bits - model.pass_bits)
+    return _hashes_in(model, words[:-1], _stored_shard(model, share, shard))
+
+
+def _hashes_in(model: LanguageModel, words: Sequence[np.ndarray], shard: np.ndarray) -> np.ndarray:
+    """Hashes that start with their shard."""
+    return shard.view(np.uint64) << 1 << (63 - model.shard_bits) | hash_columns(words) >> model.shard_bits
 
 
 def _store_ngrams(model: LanguageModel, length: int, share: int, shard: int, rows: pa.Table) -> None:
-    hashes = _ngram_hashes(model, [rows[word].to_numpy() for word in _words(length)], share)
+    words, stored_shard = [rows[word].to_numpy() for word in _words(length)], _stored_shard(model, share, shard)
+    hashes = _ngram_hashes(model, words, share)
     table, order = model.table(length), np.argsort(hashes)
-    statistics = [rows[name].to_numpy()[order] for name in _STATISTICS[: table.n_values]]
-    table.write(_stored_shard(model, share, shard), hashes[order], np.array(statistics))
+    statistics = np.array([rows[name].to_numpy() for name in _STATISTICS[: table.n_values]])
+    table.write(stored_shard, hashes[order], statistics.take(order, axis=1))
+    if length > 2:
+        hashes = _context_hashes(model, words, share)
+        order = np.argsort(hashes)
+        starts, sizes = runs(hashes[order])
+        counts = statistics[0][order]
+        followers = np.array([sums_by_stretch(values, sizes) for values in _as_follower(counts)])
+        repeated = np.flatnonzero((sizes > 1) | (counts[starts] > 1))
+        model.contexts(length - 1).write(stored_shard, hashes[order[starts[repeated]]], followers[:, repeated])
 
 
 def _as_follower(count: np.ndarray) -> list[np.ndarray]:
@@ -285,27 +345,63 @@ def _with_discounts(spark: SparkSession, model: LanguageModel) -> LanguageModel:
     )
 
 
+def _weights(discounts: Sequence[float], contexts: np.ndarray) -> np.ndarray:
+    """Each context's total count, and how much of it the discounts set aside for the order below."""
+    followers, twice, often, excess = contexts
+    set_aside = discounts[0] * (followers - twice - often) + discounts[1] * twice + discounts[2] * often
+    return np.array([followers + twice + 2 * often + excess, set_aside])
+
+
+def _interpolate(discounts: Sequence[float], count: np.ndarray, weights: np.ndarray, probability: np.ndarray) -> None:
+    """Raise the probabilities by one order, in place. Those with an unknown context stay."""
+    total, set_aside = weights
+    mass = count - np.array([0, *discounts]).take(count, mode="clip") + set_aside * probability
+    np.divide(mass, total, out=probability, where=total > 0)
+
+
 def _score_block(
-    model: LanguageModel, vocabulary: HashArrays, tables: list[HashArrays], block: pa.RecordBatch
+    model: LanguageModel,
+    vocabulary: HashArrays,
+    tables: dict[int, HashArrays],
+    contexts: dict[int, HashArrays],
+    block: pa.RecordBatch,
 ) -> pa.RecordBatch:
     tokens = _Tokens(block["text"])
     ids, word_counts = vocabulary.look_up(hash_columns([tokens.hashes]))
     sequence, places = tokens.padded(ids, model.order)
-
-    probability = np.full(len(places), 1 / (model.n_words + 1))
-    context, shares = np.array(model.empty_context)[:, None], _shard([sequence], model.pass_bits)
-    for length, (table, discounts) in enumerate(zip(tables, model.discounts), 1):
-        words = [np.roll(sequence, back) for back in reversed(range(length))]
-        statistics = table.look_up(_ngram_hashes(model, words, np.roll(shares, 1)))
-        count, (followers, twice, often, excess) = statistics[0][places], context
-        total = followers + twice + 2 * often + excess
-        set_aside = discounts[0] * (followers - twice - often) + discounts[1] * twice + discounts[2] * often
-        mass = count - np.array([0, *discounts]).take(count, mode="clip") + set_aside * probability
-        np.divide(mass, total, out=probability, where=total > 0)
-        if model.pass_bits and 1 < length < model.order:
-            # As a context, an n-gram is stored by the pass of its last word.
-            statistics = table.look_up(_ngram_hashes(model, words, shares))
-        context = statistics[1:].take(places - 1, axis=1)
+    stretches = [slice(start, start + _TOKENS_PER_STRETCH) for start in range(0, len(places), _TOKENS_PER_STRETCH)]
+
+    def of_previous(values: np.ndarray, at_start: int) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[offsets_of(tokens.per_text)[:-1]] = at_start
+        return shifted
+
+    def look_up(table: HashArrays, hash_ngrams: Callable, length: int) -> np.ndarray:
+        hashes = np.empty(len(places), np.uint64)
+        for part in stretches:
+            words = [sequence.take(places[part] - back) for back in reversed(range(length))]
+            hashes[part] = hash_ngrams(model, words, _shard([words[-2]], model.pass_bits))
+        return table.look_up(hashes)
+
+    # Single words are looked up once each, with the start mark as the last.
+    singles = tables[1].look_up(_ngram_hashes(model, [np.append(ids, _START_ID)], 0))
+    probability, discounts = np.full(len(ids) + 1, 1 / (model.n_words + 1)), model.discounts[0]
+    _interpolate(discounts, singles[0], _weights(discounts, np.array(model.empty_context)), probability)
+    probability = probability.take(tokens.index)
+
+    if model.order > 1:
+        [count], discounts = look_up(tables[2], _ngram_hashes, 2), model.discounts[1]
+        weights, previous = _weights(discounts, singles[1:]), of_previous(tokens.index, len(ids))
+        for part in stretches:
+            _interpolate(discounts, count[part], weights.take(previous[part], axis=1), probability[part])
+
+    for length, discounts in enumerate(model.discounts[2:], 3):
+        context = look_up(contexts[length - 1], _context_hashes, length)
+        # A known n-gram without an entry has one follower, once.
+        np.maximum(context[0], of_previous(count > 0, model.n_tokens > 0), out=context[0])
+        [count] = look_up(tables[length], _ngram_hashes, length)
+        for part in stretches:
+            _interpolate(discounts, count[part], _weights(discounts, context[:, part]), probability[part])
 
     unigram_scores = np.log10((word_counts + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
     by_text = partial(np.add.reduceat, indices=offsets_of(tokens.per_text)[:-1])

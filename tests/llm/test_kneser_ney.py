@@ -86,6 +86,31 @@ def test_a_large_corpus_is_shuffled_a_part_at_a_time(spark, monkeypatch, order,
     np.testing.assert_allclose(found, [(doc_id, *textbook.row(text)) for doc_id, text in scored], rtol=1e-9)
 
 
+def test_more_passes_do_not_read_the_texts_more_often(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = documents(spark, [(seed, prose(seed, 80)) for seed in range(60)])
+    model = kneser_ney.train(rows.mapInArrow(counted, rows.schema), shard_bytes=6000)
+    # For their size, their vocabulary and their ids.
+    assert model.pass_bits >= 2 and reads.value == 3 * 60
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_contexts_that_occur_once_take_no_room_and_still_count(spark, order):
+    training, scored = "a b c a b d e", list(enumerate(["a b c a b d e", "a b e", "b c d", "e a b", "d e d", ""]))
+    model, textbook = kneser_ney.train(documents(spark, [(1, training)]), order), TextbookModel([training], order)
+    found = sorted(model.score(documents(spark, scored)).select("doc_id", "n_tokens", "n_known", "score").collect())
+    np.testing.assert_allclose(found, [(doc_id, *textbook.row(text)) for doc_id, text in scored], rtol=1e-9)
+    tables, shards = map(model.contexts, range(2, order)), range(1 << model.shard_bits)
+    sizes = [sum(contexts.value_frequencies(shard)[1].sum() for shard in shards) for contexts in tables]
+    assert sizes == [1, 0][: order - 2]
+
+
 def test_an_order_is_shuffled_once_for_its_own_table_and_for_the_order_below(spark):
     counts = table(spark, [(1, 2, 3, 1), (2, 3, 4, 2)], "word_0 long, word_1 long, word_2 long, count long")
     sums = kneser_ney.sum_ngrams(counts, 3, shard_bits=2)
@@ -123,6 +148,12 @@ def test_hash_arrays_give_back_what_was_stored_and_nothing_else(tmp_path, n_keys
     assert (arrays.look_up(stored[::-1]) == values[:, ::-1]).all() and not arrays.look_up(absent).any()
 
 
+def test_hash_arrays_tell_apart_hashes_with_the_same_leading_bits(tmp_path):
+    arrays, hashes = HashArrays(SharedFiles(str(tmp_path)), "table", 1, 0), np.arange(41, dtype=np.uint64) << 32
+    arrays.write(0, hashes[1::2], np.arange(41)[None, 1::2].copy())
+    assert arrays.look_up(hashes).tolist() == [[n * (n % 2) for n in range(41)]]
+
+
 def test_counts_and_continuation_counts_are_summed_by_built_in_aggregates(spark):
     blocks = [Counter(map(tuple, block)) for block in np.random.default_rng(0).zipf(1.5, (6, 500, 2)).tolist()]
     rows = [(*pair, n) for block in blocks for pair, n in block.items()]
