@@ -25,11 +25,15 @@ AUDIT_COLUMNS = ("dws_job", "insert_date", "date")
 
 @dataclass(frozen=True)
 class Changes:
-    """What one load changed. Both outputs derive from the `shared_steps`, so whoever writes both caches those."""
+    """What one load changed. The outputs derive from the `shared_steps`, so whoever writes several caches those.
+
+    `merged` is the mirror with the delta merged in, if the capture has worked that out on the way.
+    """
 
     delta: DataFrame
     duplicates: DataFrame
     shared_steps: tuple[DataFrame, ...]
+    merged: DataFrame | None = None
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -60,6 +64,10 @@ class Entity(ABC):
     def newest(self, versions: DataFrame) -> DataFrame:
         """The versions that make up the current state."""
 
+    def capture_for_merge(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
+        """Like `capture`, for a load that is then merged into the same mirror."""
+        return self.capture(staged, mirror, run)
+
     def version_order(self) -> list[Column]:
         return newest_then(*self.tie_breakers, "dws_job")
 
@@ -121,6 +129,23 @@ class KeyedEntity(Entity):
                 delta = delta.union(deletes.select(*self._delta_columns))
         return Changes(delta, labelled.where("group_size > 1").select(*self._delta_columns), shared_steps=(labelled,))
 
+    def capture_for_merge(self, staged: DataFrame, mirror: DataFrame, run: Run) -> Changes:
+        """A large load meets the mirror in a single shuffle, which settles the merge as well as the labels."""
+        if self.full_snapshots or not is_large(staged, mirror):
+            return self.capture(staged, mirror, run)
+        sent = stamp_run(staged, run).select(*AUDIT_COLUMNS, *self.fields)
+        hot = HotKeys.find(sent, self.key)
+        settled = by_owner(self._beside_known(sent, mirror).where(~hot.is_hot), self.owner, self._settle)
+        delta = settled.where("is_sent AND place = 1").select(*self._delta_columns)
+        duplicates = settled.where("is_sent AND group_size > 1").select(*self._delta_columns)
+        merged = settled.where("is_newest").select(*mirror.columns)
+        if not hot:
+            return Changes(delta, duplicates, (settled,), merged)
+        crowds = self.capture(staged.where(hot.is_hot), mirror.where(hot.is_hot), run)
+        merged = merged.unionByName(self.merge(mirror.where(hot.is_hot), crowds.delta))
+        shared_steps = (settled, *crowds.shared_steps)
+        return Changes(delta.union(crowds.delta), duplicates.union(crowds.duplicates), shared_steps, merged)
+
     def versions(self, log: DataFrame) -> DataFrame:
         return log.select("dws_job", soft_delete_flag().alias("deleted_flag"), "insert_date", *self.fields)
 
@@ -131,11 +156,36 @@ class KeyedEntity(Entity):
         """A join is shuffled by all its keys. Written as a union, it needs just one shuffle, by the owner."""
         if not (self.full_snapshots or is_large(sent, mirror)):
             return self._rank(self.match(sent, mirror))
+        match = self._match_snapshot if self.full_snapshots else self._match_load
+        return by_owner(self._beside_known(sent, mirror), self.owner, lambda rows: self._rank(match(rows)))
+
+    def _beside_known(self, sent: DataFrame, mirror: DataFrame) -> DataFrame:
+        """The sent rows, and the mirror's rows with everything but their key packed into `known`."""
         known = as_known(mirror, self.key)
         packed = known.select(*self.key, F.struct(*known.drop(*self.key).columns).alias("known"))
-        both = sent.unionByName(packed, allowMissingColumns=True).withColumn("is_sent", F.isnull("known"))
-        match = self._match_snapshot if self.full_snapshots else self._match_load
-        return by_owner(both, self.owner, lambda rows: self._rank(match(rows)))
+        return sent.unionByName(packed, allowMissingColumns=True).withColumn("is_sent", F.isnull("known"))
+
+    def _settle(self, both: DataFrame) -> DataFrame:
+        """Labelled and ranked sent rows, and the mirror rows that outlast them. One row per key `is_newest`."""
+        same_key, is_sent = Window.partitionBy(*self.key), F.col("is_sent")
+        met = both.withColumn("all_known", F.collect_list("known").over(same_key))
+        # A mirror row is matched with itself, so filling unpacks it.
+        partners = F.when(~is_sent, F.array("known")).when(self.has_whole_key, F.col("all_known"))
+        labelled = self._label(met.select("*", F.inline_outer(partners)))
+        flagged = labelled.withColumn("deleted_flag", F.when(is_sent, soft_delete_flag()))
+        filled = fill_from_known(flagged, [*self.values, "dws_job", "insert_date", "deleted_flag"])
+
+        rivals = same_key.orderBy(is_sent.desc(), *self._survivor_order())
+        all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = filled.select(
+            *self._delta_columns,
+            "deleted_flag",
+            "is_sent",
+            F.count_if(is_sent).over(all_rivals).alias("group_size"),
+            F.row_number().over(rivals).alias("place"),
+        )
+        versions = same_key.orderBy(is_sent & (F.col("place") > 1), *self.version_order())
+        return ranked.withColumn("is_newest", F.row_number().over(versions) == 1).where("is_sent OR is_newest")
 
     def _match_load(self, both: DataFrame) -> DataFrame:
         """What `match` gives, from the union of sent and `known` rows."""

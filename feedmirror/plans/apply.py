@@ -37,10 +37,12 @@ def prepare_load(branch: Branch, staged: DataFrame, run: Run, load: str, may_pat
     """
     with (
         branch.mirror.split_before(load, staged, may_patch) as split,
-        captured(branch.entity, staged, split.affected, run) as changes,
+        captured(branch.entity, staged, split.affected, run, for_merge=True) as changes,
     ):
         branch.delta.replace_partition(changes.delta, load)
-        merged = branch.entity.merge(split.affected, branch.delta.read_partitions(load))
+        merged = changes.merged
+        if merged is None:
+            merged = branch.entity.merge(split.affected, branch.delta.read_partitions(load))
         writes = [
             partial(branch.mirror.prepare, merged, load, split),
             partial(branch.duplicates.replace_partition, changes.duplicates, load),
@@ -75,11 +77,13 @@ def _append_once(log: FileTable, rows: DataFrame, run: Run) -> None:
 
 
 @contextmanager
-def captured(entity: Entity, staged: DataFrame, mirror: DataFrame, run: Run) -> Iterator[Changes]:
-    """A load's changes, with the steps that delta and duplicates share computed only once."""
+def captured(
+    entity: Entity, staged: DataFrame, mirror: DataFrame, run: Run, for_merge: bool = False
+) -> Iterator[Changes]:
+    """A load's changes, with the steps that their outputs share computed only once."""
     if entity.full_snapshots and staged.isEmpty():
         raise EmptySnapshot(f"no {entity.name} rows are staged for {run.load_date}")
-    changes = entity.capture(staged, mirror, run)
+    changes = (entity.capture_for_merge if for_merge else entity.capture)(staged, mirror, run)
     with ExitStack() as caches:
         for step in changes.shared_steps:
             caches.enter_context(cached(step))
